@@ -52,11 +52,17 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def field_named(name: Column, header: Column, fields: Column) -> Column:
-    """The field under the last header entry equal to ``name``; null if empty or absent."""
-    from_end = F.array_position(F.reverse(header), name).cast("int")
-    field = F.when(from_end > 0, F.get(fields, F.size(header) - from_end))
-    return F.nullif(field, F.lit(""))
+def positions_by_name(header: Column) -> Column:
+    """A map from each header name to its index; of equal names the last one wins."""
+    entries = F.transform(header, lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    after = F.size(header)
+    last = F.filter(entries, lambda e: ~F.array_contains(F.slice(header, e.at + 2, after), e["name"]))
+    return F.map_from_entries(last)
+
+
+def field_at(fields: Column, index: Column) -> Column:
+    """The field at an index; null if it is empty or absent, or if the index is null."""
+    return F.nullif(F.get(fields, index), F.lit(""))
 
 
 def is_well_quoted(record: Column) -> Column:

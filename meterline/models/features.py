@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import minutes_between
+from meterline.operators.shaping import with_columns_once
 from meterline.trips.audit import in_range
 
 PLAUSIBLE_MINUTES = (1, 180)
@@ -14,10 +15,9 @@ HELD_OUT_EVERY = 5
 
 def with_minutes(trips: DataFrame) -> DataFrame:
     """Add the duration as ``minutes``, which is null if it is unknown or implausible."""
-    minutes = minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    duration = F.col("dropoff_datetime") - F.col("pickup_datetime")
-    shortest, longest = (F.make_dt_interval(mins=F.lit(bound)) for bound in PLAUSIBLE_MINUTES)
-    return trips.withColumn("minutes", F.when(duration.between(shortest, longest), minutes))
+    elapsed = minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    plausible = F.when(F.col("minutes").between(*PLAUSIBLE_MINUTES), F.col("minutes"))
+    return with_columns_once(trips, {"minutes": elapsed}).withColumn("minutes", plausible)
 
 
 def usable_trips(trips: DataFrame) -> DataFrame:

@@ -45,10 +45,14 @@ def segment_trips(trips: DataFrame, segments: int = 8, seed: int = 0) -> DataFra
 
 def _seed_centres(points: DataFrame, count: int, segments: int, seed: int) -> Centres:
     sample = points.where(uniform("trip_id", seed, "segment seeds") < _SEEDING_TRIPS / count)
+    weighted = sample.groupBy(F.array(*_AXES).alias("point")).count()
     # MLlib's seeding depends on the order of its input, so the sample is put in a fixed one.
-    ordered = sample.repartition(1).sortWithinPartitions("trip_id")
-    vectors = pin(ordered.select(array_to_vector(F.array(*_AXES)).alias("features")))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.02).fit(vectors)
+    ordered = pin(weighted.repartition(1).sortWithinPartitions("point"))
+    few = [row["point"] for row in ordered.take(segments + 1)]
+    if len(few) <= segments:
+        return few
+    solver = KMeans(k=segments, weightCol="count", seed=seed, maxIter=30, tol=0.02)
+    model = solver.fit(ordered.withColumn("features", array_to_vector("point")))
     return [centre.round(_DIGITS).tolist() for centre in model.clusterCenters()]
 
 

@@ -25,8 +25,10 @@ class Borders:
         The array travels as JSON, so that no value is bent by Python's types or time zone.
         """
         ordered = F.sort_array(F.collect_list(values.columns[0]))
-        picked = F.array_distinct(F.filter(ordered, lambda _, index: (index + 1) % every == 0))
-        borders = values.agg(picked.alias("borders"))
+        picked = F.filter(ordered, lambda _, index: (index + 1) % every == 0)
+        # array_distinct would take quadratic time on structs.
+        distinct = F.filter("picked", lambda value, at: ~value.eqNullSafe(F.get("picked", at - 1)))
+        borders = values.agg(picked.alias("picked")).select(distinct.alias("borders"))
         text, count = borders.select(F.to_json("borders", _EXACT_JSON), F.size("borders")).first()
         return cls(F.from_json(F.lit(text), borders.schema[0].dataType, _EXACT_JSON), count)
 

@@ -12,7 +12,7 @@ import uuid
 from abc import ABC, abstractmethod
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import settings
@@ -53,10 +53,17 @@ class ArrangedCopy(ABC):
 
     def create(self, trips: DataFrame, folder: str) -> None:
         """Write the copy into a fresh subfolder of ``folder``, unless it exists already."""
-        if not self.exists():
-            location = f"{folder.rstrip('/')}/copy-{uuid.uuid4().hex}"
-            writer = self._arranged(trips, {_LOAD: F.lit(_FIRST_LOAD)})
-            writer.saveAsTable(self.table_name, path=location)
+        if self.exists():
+            return
+        root = Folder(self.spark, folder) / f"copy-{uuid.uuid4().hex}"
+        self._write_load(trips, root, _FIRST_LOAD)
+        columns = self._with_derived(trips).schema.toNullable().add(_LOAD, "string").toDDL()
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join([_LOAD, *self._folders()])}) LOCATION ?",
+            [self.table_name, root.path],
+        )
+        self.spark.catalog.recoverPartitions(self.table_name)
 
     def drop(self) -> None:
         """Take the copy out of the catalog, if it is there. Its files stay in their folder."""
@@ -74,12 +81,7 @@ class ArrangedCopy(ABC):
         """
         if load_name == _FIRST_LOAD or not re.fullmatch(r"[A-Za-z0-9_-]+", load_name):
             raise ValueError(f"{load_name!r} cannot name a load")
-        root = Folder(self.spark, self.location())
-        target = root / f"{_LOAD}={load_name}"
-        if not target.exists():
-            staged = root.new_staging()
-            self._arranged(trips, {}).save(staged.path)
-            staged.publish_as(target)
+        self._write_load(trips, Folder(self.spark, self.location()), load_name)
         self.spark.catalog.recoverPartitions(self.table_name)
 
     def trips(self) -> DataFrame:
@@ -101,13 +103,19 @@ class ArrangedCopy(ABC):
     def _read(self, may_match: Column) -> DataFrame:
         return self.spark.table(self.table_name).where(may_match).select(TRIPS.names)
 
-    def _arranged(self, trips: DataFrame, outer_folders: dict[str, Column]) -> DataFrameWriter:
-        folders = {**outer_folders, **self._folders()}
+    def _with_derived(self, trips: DataFrame) -> DataFrame:
+        return conform(trips, TRIPS).withColumns({**self._helpers(), **self._folders()})
+
+    def _write_load(self, trips: DataFrame, root: Folder, load_name: str) -> None:
+        staged, target = root.new_staging(), root / f"{_LOAD}={load_name}"
+        if target.exists():
+            return
+        folders = list(self._folders())
         order = [*folders, *self._order(), "trip_id"]
-        rows = conform(trips, TRIPS).withColumns({**self._helpers(), **folders})
         tasks = settings.tasks_for(self.spark, trips.count())
-        arranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        return arranged.write.format("parquet").partitionBy(list(folders))
+        cut = self._with_derived(trips).repartitionByRange(tasks, *order)
+        cut.sortWithinPartitions(*order).write.partitionBy(folders).parquet(staged.path)
+        staged.publish_as(target)
 
 
 class ByZoneAndFare(ArrangedCopy):

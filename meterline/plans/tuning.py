@@ -10,7 +10,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import TimeRange
@@ -113,15 +113,10 @@ def _run_queries(
         "revenue": (revenue.sorted_by_revenue(zones), "revenue"),
     }
     for name, (result, amount) in queries.items():
-        figures = Observation()
-        observed = result.observe(
-            figures,
-            F.count("*").alias("row_count"),
-            F.sum(amount).alias("amount_sum"),
-            F.bit_xor(F.xxhash64(*result.columns)).alias("checksum"),
-        )
         started = time.perf_counter()
-        observed.write.format("noop").mode("append").save()
+        figures = result.agg(
+            F.count("*"), F.sum(amount), F.bit_xor(F.xxhash64(*result.columns))
+        ).first()
         seconds = time.perf_counter() - started
         logger.info("Query %s on layout %s took %.3f s", name, layout, seconds)
-        yield Measurement(layout, name, seconds=seconds, **figures.get)
+        yield Measurement(layout, name, *figures, seconds)

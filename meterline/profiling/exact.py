@@ -16,7 +16,7 @@ from meterline.functions.clock import hour_start
 from meterline.operators.grouping import first_per_group
 from meterline.operators.lookup import Lookup
 from meterline.operators.ordering import with_running_totals
-from meterline.operators.shaping import with_row_for_each
+from meterline.operators.shaping import union_all, with_row_for_each
 from meterline.profiling.values import (
     COLUMN,
     SLOTS,
@@ -165,12 +165,12 @@ def drift(
     the two cumulative shares (the Kolmogorov-Smirnov statistic). Null and NaN are left out.
     """
     columns = [*categorical, *ordered]
-    both = stored.select(*columns, F.lit(False).alias("is_new")).union(
-        incoming.select(*columns, F.lit(True))
+    both = union_all(
+        stack_columns(rows, columns).withColumn("is_new", F.lit(is_new))
+        for rows, is_new in ((stored, False), (incoming, True))
     )
     counts = (
-        stack_columns(both, columns, is_new=lambda _: F.col("is_new"))
-        .where(is_ordered())
+        both.where(is_ordered())
         .groupBy(COLUMN, *SLOTS)
         .agg(F.count_if(~F.col("is_new")).alias("stored"), F.count_if("is_new").alias("new"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline.records.errors import ExtractError, LoadError, TransformError, stage
 from meterline.records.loading import COUNTS, RecordTables, judged_once, write_tables
-from meterline.sources.csv_files import read_records
+from meterline.sources.csv_files import open_source
 from meterline.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -51,9 +51,7 @@ def run_etl(
     """
     logger.info("Loading %s into %s in environment %s", source, target, environment)
     with stage(ExtractError):
-        if not source:
-            raise ValueError("a source path is required")
-        records = read_records(spark, source)
+        records = open_source(spark, source).records()
     with stage(TransformError), judged_once(records) as judged:
         judged.count()
         with stage(LoadError):

@@ -11,7 +11,9 @@ from meterline.functions.clock import day_of
 from meterline.functions.number_text import finite
 from meterline.operators.grouping import sum_per_key
 from meterline.operators.lookup import Lookup
+from meterline.records.errors import ExtractError, stage
 from meterline.records.loading import RecordTables, judged_once, write_tables
+from meterline.sources.csv_files import CsvSource
 from meterline.sources.folders import Folder, Versions
 
 
@@ -54,18 +56,17 @@ class RecordStore:
             write_tables(judged, staged.path)
         return PendingRun(staged, self._runs.folder(number))
 
-    def write_new_files(self, records: DataFrame) -> PendingRun | None:
-        """Write the CSV records of the files that are not done yet, if there are any."""
+    def write_new_files(self, source: CsvSource) -> PendingRun | None:
+        """Write the records of the files that are not done yet. The others are not read again."""
         number = self._runs.latest() + 1
-        if number > 1:
-            done = Lookup(self.tables().files().select("file_id"), ["file_id"])
-            # Spark moves this join below the parsing, so finished files are not parsed again.
-            records = done.not_matching(records)
-        return None if records.select("file_id").isEmpty() else self.write_run(records, number)
+        with stage(ExtractError):
+            files = source.files()
+        new = Lookup(files.join(self.tables().files(), "file_id", "left_anti"), ["file_id"])
+        return self.write_run(source.records(only=new), number) if new.row_count else None
 
-    def load_new_files(self, records: DataFrame) -> RecordTables | None:
+    def load_new_files(self, source: CsvSource) -> RecordTables | None:
         """Do one whole run, and return what it has added. Without new files, nothing changes."""
-        run = self.write_new_files(records)
+        run = self.write_new_files(source)
         if run is None:
             return None
         run.finish()

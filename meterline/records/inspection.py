@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.csv_text import field_named
+from meterline.functions.csv_text import field_at
 
 
 def fields_by_name(records: DataFrame) -> DataFrame:
@@ -16,12 +16,12 @@ def fields_by_name(records: DataFrame) -> DataFrame:
 
 def ragged_records(records: DataFrame) -> DataFrame:
     """The records with fewer or more fields than their header, and the surplus fields."""
-    expected, found = F.size("header"), F.size("fields")
+    expected, found = F.col("header_fields"), F.size("fields")
     surplus = F.slice("fields", expected + 1, F.greatest(found - expected, F.lit(0)))
     return records.where((F.col("record_no") > 0) & (found != expected)).select(
         "file_id",
         "record_no",
-        expected.alias("header_fields"),
+        "header_fields",
         found.alias("record_fields"),
         surplus.alias("surplus"),
     )
@@ -55,6 +55,5 @@ def field_profile(records: DataFrame) -> DataFrame:
 
 
 def _by_name(records: DataFrame) -> DataFrame:
-    names = records.withColumn("column_name", F.explode(F.array_distinct("header")))
-    field = field_named(F.col("column_name"), F.col("header"), F.col("fields"))
-    return names.withColumn("field_text", field)
+    names = records.select("*", F.explode("positions").alias("column_name", "position"))
+    return names.withColumn("field_text", field_at(F.col("fields"), F.col("position")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType
 
-from meterline.functions.csv_text import field_named
+from meterline.functions.csv_text import field_at
 from meterline.operators.lookup import Lookup
 from meterline.operators.shaping import with_columns_once
 from meterline.records.validation import (
@@ -70,19 +70,18 @@ def judge(records: DataFrame) -> DataFrame:
     The header rows, number 0, stay in so that every file is accounted for. They have no values
     and no reason.
     """
-    header, fields, is_record = F.col("header"), F.col("fields"), F.col("record_no") > 0
-    other_names = F.array_except(header, F.lit(RECORD_TEXT.names))
-    other_values = F.transform(other_names, lambda name: field_named(name, header, fields))
-    values = {name: field_named(F.lit(name), header, fields) for name in RECORD_TEXT.names}
-    values["other_fields"] = F.map_from_arrays(other_names, other_values)
+    positions, fields, is_record = F.col("positions"), F.col("fields"), F.col("record_no") > 0
+    others = F.map_filter(positions, lambda name, _: ~name.isin(RECORD_TEXT.names))
+    values = {name: field_at(fields, positions[name]) for name in RECORD_TEXT.names}
+    values["other_fields"] = F.transform_values(others, lambda _, index: field_at(fields, index))
     named = records.withColumns({name: F.when(is_record, value) for name, value in values.items()})
     judged = with_columns_once(named, {REASON: F.when(is_record, RECORD_RULES.first_failure())})
     return judged.select(
         *CLEAN.names,
         REASON,
         F.when(F.col(REASON).isNotNull(), F.col("record_text")).alias("record_text"),
-        F.array_contains(header, "name").alias("has_name"),
-        F.array_contains(header, "amount").alias("has_amount"),
+        positions["name"].isNotNull().alias("has_name"),
+        positions["amount"].isNotNull().alias("has_amount"),
     )
 
 

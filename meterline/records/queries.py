@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import wall_clock
@@ -15,7 +15,7 @@ from meterline.records.loading import COUNTS, judge, write_file_report
 from meterline.records.reload import LatestRecords
 from meterline.records.validation import RECORD_RULES, Rules, write_rejects
 from meterline.schemas import RECORD_TEXT
-from meterline.sources.csv_files import delivered_records
+from meterline.sources.csv_files import Deliveries, delivered_records
 from meterline.sources.datasets import read_parquet, read_table, table_path
 from meterline.sources.scratch import scratch_path
 
@@ -27,6 +27,10 @@ def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_records(read_table(spark, data_dir, "record_files"))
 
 
+def _landed_early() -> Column:
+    return F.col("landed_at") < wall_clock(SECOND_LOAD_FROM)
+
+
 def records_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all delivered CSV files and return the stored clean table."""
     result = run_etl(spark, table_path(data_dir, "record_files"), scratch_path(spark, "etl"))
@@ -42,21 +46,20 @@ def records_etl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_etl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files in three runs, of which the first never finishes, and total them per day."""
-    records = _delivered(spark, data_dir)
+    files = read_table(spark, data_dir, "record_files")
     store = RecordStore(spark, scratch_path(spark, "record-store"))
-    store.write_new_files(records.where(F.col("landed_at") < wall_clock(SECOND_LOAD_FROM)))
-    store.load_new_files(records)
-    store.load_new_files(records)
+    store.write_new_files(Deliveries(files.where(_landed_early())))
+    store.load_new_files(Deliveries(files))
+    store.load_new_files(Deliveries(files))
     return daily_loads(store.tables())
 
 
 def records_reload_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier files, merge the later ones, and return each path's records in force."""
-    records = _delivered(spark, data_dir)
-    is_earlier = F.col("landed_at") < wall_clock(SECOND_LOAD_FROM)
+    files = read_table(spark, data_dir, "record_files")
     latest = LatestRecords(spark, scratch_path(spark, "latest-records"))
-    latest.merge(records.where(is_earlier))
-    latest.merge(records.where(~is_earlier))
+    latest.merge(Deliveries(files.where(_landed_early())))
+    latest.merge(Deliveries(files.where(~_landed_early())))
     return latest.read().select("file_path", "file_id", *RECORD_TEXT.names)
 
 

@@ -10,9 +10,12 @@ from meterline.operators.lookup import Lookup
 from meterline.records.loading import CLEAN, judge
 from meterline.records.validation import REASON, RECORD_RULES
 from meterline.schemas import FILE_IDENTITY, conform
-from meterline.sources.scratch import pin
+from meterline.sources.csv_files import CsvSource
+from meterline.sources.scratch import pin_as_table
 from meterline.sources.table import Table
 
+_VERSION = ["landed_at", "file_id"]
+
 
 class LatestRecords:
     """The valid records of the version in force of each path.
@@ -29,18 +32,25 @@ class LatestRecords:
         """The records in force."""
         return self.table.read().where(F.col("record_no") > 0)
 
-    def merge(self, records: DataFrame) -> None:
-        """Merge the CSV records of delivered files, in whatever order and however often."""
+    def merge(self, source: CsvSource) -> None:
+        """Merge delivered files, in whatever order and however often they come."""
         base = self.table.manifest()
-        usable = judge(records).where(F.col("has_name") & F.col("has_amount") & F.isnull(REASON))
-        arrived = pin(conform(RECORD_RULES.with_numbers(usable), CLEAN))
-        versions = _versions(arrived, stored=False).union(_versions(self.table.read(), stored=True))
-        in_force = latest_per_key(versions, ["file_path"], ["landed_at", "file_id", "stored"])
-        newer = Lookup(in_force.where(~F.col("stored")).select("file_id"), ["file_id"])
-        if newer.row_count:
-            self.table.merge(newer.matching(arrived), ["file_path"], base=base)
-
-
-def _versions(rows: DataFrame, stored: bool) -> DataFrame:
-    headers = rows.where(F.col("record_no") == 0)
-    return headers.select(*FILE_IDENTITY.names, F.lit(stored).alias("stored"))
+        newer = Lookup(self._newer_than_stored(source.files()), ["file_id"])
+        if not newer.row_count:
+            return
+        judged = judge(source.records(only=newer))
+        usable = judged.where(F.col("has_name") & F.col("has_amount") & F.isnull(REASON))
+        arrived = pin_as_table(conform(RECORD_RULES.with_numbers(usable), CLEAN))
+        winners = latest_per_key(_versions(arrived), ["file_path"], _VERSION)
+        records = Lookup(winners.select("file_id"), ["file_id"]).matching(arrived)
+        self.table.merge(records, ["file_path"], base=base)
+
+    def _newer_than_stored(self, files: DataFrame) -> DataFrame:
+        version = F.struct(*_VERSION)
+        stored = _versions(self.table.read()).select("file_path", version.alias("in_force"))
+        compared = Lookup(stored, ["file_path"]).attach(files, keep_unmatched=True)
+        return compared.where(F.isnull("in_force") | (version > F.col("in_force"))).drop("in_force")
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("record_no") == 0).select(FILE_IDENTITY.names)

@@ -6,8 +6,8 @@ these columns instead:
 
 ``file_id``, ``file_path``, ``landed_at``
     The delivery. A file on storage is known by its path, size and modification time.
-``header``
-    The names in the file's first record.
+``positions``, ``header_fields``
+    The index of each name in the file's first record, and the number of fields in it.
 ``record_no``
     From 1. Every file also has a row 0 for its header, so that files without records are seen.
 ``record_text``, ``fields``
@@ -16,6 +16,8 @@ these columns instead:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from meterline import settings
 from meterline.functions import csv_text
 from meterline.operators.lookup import Lookup
 from meterline.schemas import FILE_IDENTITY, RECORD_FILES
-from meterline.sources.scratch import pin
+from meterline.sources.folders import as_glob
+from meterline.sources.scratch import pin_as_table
 
 FILE = FILE_IDENTITY.names
 # A split is the stretch of a file that one task reads, named by its first byte.
@@ -31,11 +34,57 @@ _SPLIT = ["file_id", "split"]
 _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
-def read_records(spark: SparkSession, source: str) -> DataFrame:
-    """The records of a Parquet table of deliveries (``*.parquet``), or else of CSV files."""
-    if str(source).rstrip("/").endswith(".parquet"):
-        return delivered_records(spark.read.schema(RECORD_FILES).parquet(str(source)))
-    return file_records(spark, str(source))
+@dataclass(frozen=True)
+class Deliveries:
+    """A table with one delivered CSV file per row."""
+
+    table: DataFrame
+
+    def files(self) -> DataFrame:
+        """The files, without reading their text."""
+        return self.table.select(FILE)
+
+    def records(self, only: Lookup | None = None) -> DataFrame:
+        """The records of all files, or of some rows of ``files()`` keyed by ``file_id``."""
+        if only is None:
+            return delivered_records(self.table)
+        # The wanted files are usually recent ones, and a range lets the scan skip the others.
+        lowest, highest = only.table.agg(F.min("file_id"), F.max("file_id")).first()
+        nearby = self.table.where(F.col("file_id").between(lowest, highest))
+        return delivered_records(only.matching(nearby))
+
+
+@dataclass(frozen=True)
+class StoredFiles:
+    """The CSV files under a path or glob."""
+
+    spark: SparkSession
+    path: str
+
+    def files(self) -> DataFrame:
+        """The files, without opening them."""
+        listed = self.spark.read.format("binaryFile").load(self.path)
+        return listed.withColumns(_file_identity()).select(FILE)
+
+    def records(self, only: Lookup | None = None) -> DataFrame:
+        """The records of all files, or of some rows of ``files()`` keyed by ``file_id``."""
+        if only is None:
+            return file_records(self.spark, self.path)
+        # These paths are part of the listing that Spark already holds in this process.
+        paths = [row["file_path"] for row in only.table.select("file_path").collect()]
+        return file_records(self.spark, [as_glob(path) for path in paths])
+
+
+CsvSource = Deliveries | StoredFiles
+
+
+def open_source(spark: SparkSession, path: str) -> CsvSource:
+    """A Parquet table of deliveries if the path ends in ``.parquet``, or else CSV files."""
+    if not path:
+        raise ValueError("a source path is required")
+    if str(path).rstrip("/").endswith(".parquet"):
+        return Deliveries(spark.read.schema(RECORD_FILES).parquet(str(path)))
+    return StoredFiles(spark, str(path))
 
 
 def delivered_records(deliveries: DataFrame) -> DataFrame:
@@ -44,8 +93,10 @@ def delivered_records(deliveries: DataFrame) -> DataFrame:
     return _records_of_texts(deliveries, csv_text.with_unix_line_ends(text))
 
 
-def file_records(spark: SparkSession, path: str, keep_carriage_returns: bool = False) -> DataFrame:
-    """The records of the UTF-8 files under a path or glob. Files of zero bytes are not seen.
+def file_records(
+    spark: SparkSession, path: str | list[str], keep_carriage_returns: bool = False
+) -> DataFrame:
+    """The records of the UTF-8 files under paths or globs. Files of zero bytes are not seen.
 
     Small files are read whole, without a shuffle. A large file is read as lines by many tasks,
     and so is a compressed one, whose size says little. With ``keep_carriage_returns`` only LF
@@ -68,9 +119,10 @@ def file_records(spark: SparkSession, path: str, keep_carriage_returns: bool = F
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files under a path or glob, with ``line_no`` from 1 in each file."""
     lines = _located(spark.read.text(str(path)))
-    in_earlier_splits = F.sum(F.count("*")).over(_earlier_splits())
-    offsets = lines.groupBy(*_SPLIT).agg(F.coalesce(in_earlier_splits, F.lit(0)).alias("offset"))
-    numbered = lines.withColumn("line_no", F.row_number().over(_lines_of_split()))
+    # Two scans might split the files differently, so the one scan is kept.
+    numbered = pin_as_table(lines.withColumn("line_no", F.row_number().over(_lines_of_split())))
+    earlier_lines = F.coalesce(F.sum(F.count("*")).over(_earlier_splits()), F.lit(0))
+    offsets = numbered.groupBy(*_SPLIT).agg(earlier_lines.alias("offset"))
     return (
         Lookup(offsets, _SPLIT)
         .attach(numbered)
@@ -79,22 +131,29 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _records_of_texts(files: DataFrame, text: Column) -> DataFrame:
-    header = csv_text.split_fields(F.get("texts", 0))
+    header = F.coalesce(csv_text.split_fields(F.get("texts", 0)), F.array().cast("array<string>"))
     return (
         files.select(*FILE, csv_text.split_records(text).alias("texts"))
-        .withColumn("header", F.coalesce(header, F.array().cast("array<string>")))
-        .select(*FILE, "header", F.posexplode_outer("texts").alias("record_no", "record_text"))
+        .withColumn("header", header)
+        .select(*FILE, "texts", *_header_columns(F.col("header")))
+        .select("*", F.posexplode_outer("texts").alias("record_no", "record_text"))
+        .drop("texts")
         .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
         .withColumn("fields", csv_text.split_fields(F.col("record_text")))
     )
 
 
+def _header_columns(header: Column) -> list[Column]:
+    positions = csv_text.positions_by_name(header)
+    return [positions.alias("positions"), F.size(header).alias("header_fields")]
+
+
 def _file_identity() -> dict[str, Column]:
     path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return {
         "file_id": F.xxhash64(path, modified, "_metadata.file_size"),
-        "file_path": path,
+        "file_path": F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))),
         "landed_at": F.timestamp_add("MICROSECOND", F.unix_micros(modified), epoch),
     }
 
@@ -158,7 +217,7 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
         lines = lines.withColumn(f"continues_{case}", F.lag(case, 1, quoted).over(in_split))
         starts_record = ~F.col(f"continues_{case}") & (text != "")
         lines = lines.withColumn(f"records_{case}", F.count_if(starts_record).over(so_far))
-    lines = pin(lines)
+    lines = pin_as_table(lines)
 
     def actual(prefix: str) -> Column:
         inside, outside = F.col(f"{prefix}from_inside"), F.col(f"{prefix}from_outside")
@@ -201,7 +260,6 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     records = single.unionByName(joined).withColumn(
         "fields", csv_text.split_fields(F.col("record_text"))
     )
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_id", F.col("fields").alias("header")
-    )
+    first_records = records.where(F.col("record_no") == 0)
+    headers = first_records.select("file_id", *_header_columns(F.col("fields")))
     return Lookup(headers, ["file_id"]).attach(records)

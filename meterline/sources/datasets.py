@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from meterline import schemas
-from meterline.sources.folders import Folder
+from meterline.sources.folders import Folder, as_glob
 
 SCHEMAS = {
     "trips": schemas.TRIPS,
@@ -22,6 +23,7 @@ SCHEMAS = {
 }
 
 FILES_PER_BATCH = 1000
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,7 +56,21 @@ def stream_parquet(
     watched = source.path
     if source.is_file():
         # The file source takes folders and globs only, so one file is named by a glob.
-        watched = f"{watched.removesuffix(source.name)}{{{source.name}}}"
+        watched = f"{as_glob(watched.removesuffix(source.name))}{{{as_glob(source.name)}}}"
+    return _file_stream(spark, schema, files_per_batch).parquet(watched)
+
+
+def stream_file_paths(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream the ``path`` of each file that lands in a folder, without reading any of them."""
+    reader = _file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
+    return reader.load(str(folder)).select("path")
+
+
+def _file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int
+) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default a file is skipped if it is a week older than the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(watched)
+    return reader.option("maxFileAge", "36500d")

@@ -11,13 +11,20 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 STAGING = "_staging"
 REPLACED = "_replaced"
 
 
+def as_glob(path: str) -> str:
+    """The glob that matches just this path. Spark's readers take every path as a glob."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer published under the same name first; nothing of this write is visible."""
 
@@ -29,9 +36,15 @@ class Folder:
         if not str(path):
             raise ValueError("a path is required")
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = str(path).rstrip("/") or "/"
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -53,7 +66,7 @@ class Folder:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
         if not self.exists():
             return []
-        matches = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         entries = self._files.listStatus(self._location, matches)
         return sorted(entry.getPath().getName() for entry in entries)
 

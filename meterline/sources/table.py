@@ -94,17 +94,21 @@ class Table:
         rows: DataFrame,
         load: Load | None = None,
         *,
+        clustered: bool = False,
         notes: Mapping[str, int] | None = None,
         base: Manifest | None = None,
     ) -> None:
         """Add rows, matched to the declared columns by name.
 
+        ``clustered`` says that each partition holds few buckets already, which saves a shuffle.
         ``notes`` are stored in the manifest together with the rows. Pass as ``base`` the state
         from which the rows were worked out, and the write fails if the table has moved on.
         """
         base = base or self.manifest()
-        if not base.has(load):
-            self._commit(base, rows, (), load, notes)
+        if base.has(load):
+            return
+        rows = conform(rows, self.schema)
+        self._commit(base, rows if clustered else self._gathered(rows, base), (), load, notes)
 
     def merge(
         self,
@@ -129,19 +133,21 @@ class Table:
         if not touched:
             return
         replaced = base.folders_of(touched)
-        rows = combine(changes) if combine else changes
+        stored = self._scan(replaced)
         if replaced:
-            stored = self._scan(replaced)
             changed_keys = Lookup(changes.select(*keys).distinct(), keys)
             if combine:
-                rows = combine(changed_keys.matching(stored).unionByName(changes))
-            rows = changed_keys.not_matching(stored).unionByName(conform(rows, self.schema))
-        self._commit(base, rows, replaced, load, notes)
+                changes = changed_keys.matching(stored).union(changes)
+            stored = changed_keys.not_matching(stored)
+            if not changed_keys.is_broadcast:
+                stored = self._gathered(stored, base)
+        merged = conform(combine(changes), self.schema) if combine else changes
+        self._commit(base, stored.union(self._gathered(merged, base)), replaced, load, notes)
 
     def compact(self) -> None:
         """Rewrite the many small files that frequent appends leave into few large ones."""
         base = self.manifest()
-        self._commit(base, self._scan(base.folders), base.folders, None, None)
+        self._commit(base, self._gathered(self._scan(base.folders), base), base.folders, None, None)
 
     def unused_folders(self) -> list[str]:
         """Folders that merges have replaced. They can be removed once no reader is on them."""
@@ -156,6 +162,10 @@ class Table:
     def _bucket(self, base: Manifest) -> Column:
         return F.lit(0) if self._locality is None else F.pmod(self._locality, base.buckets)
 
+    def _gathered(self, rows: DataFrame, base: Manifest) -> DataFrame:
+        """Bring each bucket's rows together. Unlike repartition, rebalance splits a large one."""
+        return rows.withColumn(_BUCKET, self._bucket(base)).hint("rebalance", _BUCKET).drop(_BUCKET)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.root.path}/{name}" for name in folders]
         return read_parquet(self.spark, paths, self.schema)
@@ -169,9 +179,6 @@ class Table:
         notes: Mapping[str, int] | None,
     ) -> None:
         bucketed = conform(rows, self.schema).withColumn(_BUCKET, self._bucket(base))
-        if self._locality is not None:
-            # Unlike repartition, rebalance splits a large bucket over several tasks.
-            bucketed = bucketed.hint("rebalance", _BUCKET)
         staged, target = self.root.new_staging(), self._versions.folder(base.version + 1)
         bucketed.write.partitionBy(_BUCKET).parquet(staged.path)
         written = [f"{target.name}/{bucket}" for bucket in staged.names(f"{_BUCKET}=*")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,9 @@ from meterline.functions.clock import hour_start
 from meterline.records.incremental import RecordStore
 from meterline.records.loading import RecordTables
 from meterline.records.validation import INVALID_AMOUNT, MISSING_NAME, RECORD_RULES
-from meterline.sources.csv_files import delivered_records
+from meterline.sources.csv_files import delivered_records, file_records
+from meterline.sources.datasets import stream_file_paths
+from meterline.sources.folders import as_glob
 from meterline.sources.table import Load, Table
 from meterline.streaming.runner import start_stream
 
@@ -36,16 +40,31 @@ class RecordLoader:
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of deliveries, one file per row."""
-        return start_stream(deliveries, self.path, "deliveries", self._load, interval)
+        return self._start(deliveries, delivered_records, interval)
+
+    def watch(self, folder: str, interval: str | None = None) -> StreamingQuery:
+        """Follow the CSV files that land in a folder, which must appear there complete."""
+        spark = self._store.spark
+
+        def records_of(files: DataFrame) -> DataFrame:
+            # A batch has a bounded number of paths. Reading by path lets large files be split.
+            return file_records(spark, [as_glob(row["path"]) for row in files.collect()])
+
+        return self._start(stream_file_paths(spark, folder), records_of, interval)
 
     def tables(self) -> RecordTables:
         """The clean, reject and file tables so far."""
         return self._store.tables()
 
-    def _load(self, deliveries: DataFrame, load: Load) -> None:
-        run = load.number + 1
-        if not self._store.has_run(run):
-            self._store.write_run(delivered_records(deliveries), run).finish()
+    def _start(
+        self, files: DataFrame, records_of: Callable[[DataFrame], DataFrame], interval: str | None
+    ) -> StreamingQuery:
+        def load_batch(batch: DataFrame, load: Load) -> None:
+            run = load.number + 1
+            if not self._store.has_run(run):
+                self._store.write_run(records_of(batch), run).finish()
+
+        return start_stream(files, self.path, "files", load_batch, interval)
 
 
 class RejectRates:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -21,7 +23,8 @@ def append_continuously(
     store: TripStore, arriving: DataFrame, name: str = "new_trips", interval: str | None = None
 ) -> StreamingQuery:
     """Insert a stream of trips without ids. Ids stay consecutive across batches and restarts."""
-    return start_stream(arriving, store.table.root.path, name, store.append, interval)
+    append = partial(store.append, order=["received_at"])
+    return start_stream(arriving, store.table.root.path, name, append, interval)
 
 
 class NewestTrips:

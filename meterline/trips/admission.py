@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.grouping import sum_per_key
 from meterline.operators.lookup import Lookup
 from meterline.operators.ordering import SLICE, Slices
 from meterline.operators.shaping import union_all
@@ -33,23 +34,24 @@ def batch_outcomes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """
     claims = pin(feed.groupBy("batch_id", "trip_id").agg(F.count("*").alias("rows")))
     fed_ids = Lookup(claims.select("trip_id").distinct(), ["trip_id"])
-    taken = fed_ids.matching(stored.select("trip_id")).withColumn("stored", F.lit(True))
+    holders = claims.select("trip_id", F.lit(1).alias("batches"), F.lit(0).alias("stored")).union(
+        fed_ids.matching(stored).select("trip_id", F.lit(0), F.lit(1))
+    )
+    shared_ids = sum_per_key(holders, ["trip_id"]).where(F.col("batches") + F.col("stored") > 1)
+    claims = Lookup(shared_ids, ["trip_id"]).attach(claims, keep_unmatched=True)
     fault = (
         F.when(F.bool_or(F.isnull("trip_id")), "null_key")
         .when(F.max("rows") > 1, "repeated_key")
-        .when(F.bool_or("stored"), "existing_key")
+        .when(F.max("stored") > 0, "existing_key")
     )
     batches = Lookup(
-        Lookup(taken, ["trip_id"])
-        .attach(claims, keep_unmatched=True)
-        .groupBy("batch_id")
-        .agg(F.sum("rows").alias("row_count"), fault.alias("fault")),
+        claims.groupBy("batch_id").agg(F.sum("rows").alias("row_count"), fault.alias("fault")),
         ["batch_id"],
     )
-    sound_claims = batches.attach(claims).where(F.isnull("fault")).select("batch_id", "trip_id")
+    contested = batches.attach(claims.where(F.col("batches") > 1)).where(F.isnull("fault"))
     beaten = [
         losers.withColumns({"row_count": F.lit(0), "fault": F.lit("existing_key")})
-        for losers in _beaten_batches(sound_claims)
+        for losers in _beaten_batches(pin(contested.select("batch_id", "trip_id")))
     ]
     return (
         union_all([batches.table, *beaten])
@@ -64,8 +66,6 @@ def batch_outcomes(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _beaten_batches(claims: DataFrame) -> Iterator[DataFrame]:
     """Pass by pass, the batches that lose an id to an earlier accepted batch."""
-    shared = claims.groupBy("trip_id").count().where(F.col("count") > 1).select("trip_id")
-    claims = pin(Lookup(shared, ["trip_id"]).matching(claims))
     while not claims.isEmpty():
         slices = Slices.cut(claims, ["batch_id", "trip_id"])
         verdicts = Lookup(_verdicts(slices), ["batch_id"])
@@ -102,10 +102,13 @@ def _verdicts(slices: Slices) -> DataFrame:
             verdicts.append((batch_id, verdict))
         return pd.DataFrame(verdicts, columns=["batch_id", "verdict"])
 
-    first_slices = slices.rows.groupBy("trip_id").agg(F.min(SLICE).alias("first_slice"))
+    claims = slices.rows.withColumn("first_slice", F.lit(0))
+    if slices.count > 1:
+        first_slices = slices.rows.groupBy("trip_id").agg(F.min(SLICE).alias("first_slice"))
+        claims = Lookup(first_slices, ["trip_id"]).attach(slices.rows)
     return (
-        Lookup(first_slices, ["trip_id"])
-        .attach(slices.rows)
+        Slices(claims, slices.count)
+        .shuffled()
         .groupBy(SLICE)
         .applyInPandas(play_through, "batch_id long, verdict int")
         .groupBy("batch_id")

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline import settings
 from meterline.functions.typed_text import format_value
-from meterline.schemas import TRIPS
+from meterline.schemas import TRIP_CSV_LINES, TRIPS
 from meterline.sources.csv_files import file_records
 from meterline.sources.folders import Folder
 
@@ -36,26 +35,35 @@ class Export:
     sample_path: str
 
 
-def export_trips(trips: DataFrame, target: str) -> Export:
+def export_trips(trips: DataFrame, target: str, rows_per_file: int = 200_000) -> Export:
     """Write all trips to ``<target>/current/trips``, and the ten lowest ids to ``sample``.
 
     Every file starts with the header. A rerun replaces the export once the new one is complete.
     """
     root = Folder(trips.sparkSession, target)
     with root.replacing("current") as staged:
-        _write(trips, (staged / "trips").path)
-        _write(trips.orderBy("trip_id").limit(SAMPLE_ROWS), (staged / "sample").path)
+        _write(trips, (staged / "trips").path, rows_per_file)
+        _write(_lowest_ids(trips), (staged / "sample").path, SAMPLE_ROWS)
     return Export(f"{root.path}/current/trips", f"{root.path}/current/sample")
 
 
 def exported_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each trip's record exactly as it stands in the files, line breaks inside quotes included."""
+    """The records of an export exactly as they stand in its files, in the form an import takes.
+
+    A record with line breaks inside quotes counts as one line. Headers are left out.
+    """
     records = file_records(spark, path, keep_carriage_returns=True).where(F.col("record_no") > 0)
-    trip_id = F.substring_index("record_text", ",", 1).cast("long")
-    return records.select(trip_id.alias("trip_id"), F.col("record_text").alias("line_text"))
+    lines = records.select("file_id", F.col("record_no") + 1, "record_text")
+    return lines.toDF(*TRIP_CSV_LINES.names)
+
+
+def _lowest_ids(trips: DataFrame) -> DataFrame:
+    """Find the ids first, so that only their row groups are read with all columns."""
+    ids = trips.select("trip_id").orderBy("trip_id").take(SAMPLE_ROWS)
+    sample = trips.where(F.col("trip_id").isin([row["trip_id"] for row in ids]))
+    return sample.repartition(1).sortWithinPartitions("trip_id")
 
 
-def _write(trips: DataFrame, path: str) -> None:
+def _write(trips: DataFrame, path: str, rows_per_file: int) -> None:
     texts = [format_value(F.col(field.name), field.dataType).alias(field.name) for field in TRIPS]
-    rows_per_file = max(SAMPLE_ROWS, settings.TASK_MAX_ROWS.of(trips.sparkSession))
     trips.select(texts).write.options(maxRecordsPerFile=rows_per_file, **_CSV_OPTIONS).csv(path)

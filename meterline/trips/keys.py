@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.grouping import latest_per_key, sum_per_key
 from meterline.operators.ordering import nulls_last, with_position, with_previous
 from meterline.sources.scratch import pin
 
-_WORD_BITS = 64
+# Keys per bitmap word. The spare bits of a long keep a carry from overflowing.
+_WORD_BITS = 60
 
 
 class Numbered(NamedTuple):
@@ -64,10 +65,10 @@ def violations(stored: DataFrame, incoming: DataFrame, key: str = "trip_id") ->
 def id_gaps(rows: DataFrame, key: str = "trip_id") -> DataFrame:
     """The maximal stretches of integers between the lowest and the highest key that are no key.
 
-    Keys are folded into 64-bit words on the map side, which shrinks the shuffle of a serial key
-    64-fold. Only the words' runs of consecutive keys are then put in order.
+    Keys are folded into bitmap words on the map side, which shrinks the shuffle of a serial key
+    sixtyfold. Only the words' runs of consecutive keys are then put in order.
     """
-    bits, base = F.col("bits"), F.col("base")
+    bits, base, at = F.col("bits"), F.col("base"), F.col("at")
     offset = F.pmod(key, _WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
     words = (
@@ -75,19 +76,15 @@ def id_gaps(rows: DataFrame, key: str = "trip_id") -> DataFrame:
         .groupBy((F.col(key) - offset).alias("base"))
         .agg(F.bit_or(bit).alias("bits"))
     )
-
-    def edges(neighbours: Column, of_full_word: int) -> Column:
-        """The offsets of the set bits whose neighbour on one side is not set."""
-        marks = bits.bitwiseAND(F.bitwise_not(neighbours))
-        offsets = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
-        marked = F.filter(offsets, lambda at: F.bit_get(marks, at) == 1)
-        return F.when(bits == -1, F.array(F.lit(of_full_word))).otherwise(marked)
-
-    run_edges = F.arrays_zip(
-        edges(F.shiftleft(bits, 1), 0), edges(F.shiftrightunsigned(bits, 1), _WORD_BITS - 1)
-    )
-    runs = words.select(base, F.inline(run_edges).alias("first", "last")).select(
-        (base + F.col("first")).alias("first"), (base + F.col("last")).alias("last")
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    last_candidate = F.when(run_starts == 1, 0).otherwise(_WORD_BITS - 1)
+    # Adding one flips the trailing ones and the zero after them, which measures the run.
+    from_start = F.call_function("shiftright", bits, at)
+    run_length = F.bit_count(from_start.bitwiseXOR(from_start + 1)) - 1
+    runs = (
+        words.withColumn("at", F.explode(F.sequence(F.lit(0), last_candidate)))
+        .where(F.bit_get(run_starts, at) == 1)
+        .select((base + at).alias("first"), (base + at + (run_length - 1)).alias("last"))
     )
     start, end = F.col("previous") + 1, F.col("first") - 1
     return (

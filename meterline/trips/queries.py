@@ -6,6 +6,7 @@ Jobs that change the table work on a copy in shared scratch space; the data fold
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.sources.datasets import read_table
 from meterline.sources.scratch import scratch_path
@@ -21,6 +22,12 @@ def _new_store(trips: DataFrame) -> TripStore:
     return TripStore(spark, scratch_path(spark, "trip-store")).create(trips)
 
 
+def _exported_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = read_table(spark, data_dir, "trips")
+    export = csv_export.export_trips(trips, scratch_path(spark, "trip-export"))
+    return csv_export.exported_lines(spark, export.trips_path)
+
+
 def generate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return random trips: as many as there are real ones, and 500,000 at least."""
     count = max(MIN_GENERATED_TRIPS, read_table(spark, data_dir, "trips").count())
@@ -32,6 +39,12 @@ def create_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_store(read_table(spark, data_dir, "trips")).read()
 
 
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting trips numbered from 1 in order of arrival, without storing anything."""
+    waiting = read_table(spark, data_dir, "new_trips")
+    return keys.with_serial_ids(waiting, waiting.columns).rows
+
+
 def append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the waiting trips under consecutive serial ids, and return them as stored."""
     store = _new_store(read_table(spark, data_dir, "trips"))
@@ -96,6 +109,11 @@ def trips_csv_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the trips as CSV files, and return each trip's record as read back from them."""
-    trips = read_table(spark, data_dir, "trips")
-    export = csv_export.export_trips(trips, scratch_path(spark, "trip-export"))
-    return csv_export.exported_lines(spark, export.trips_path)
+    trip_id = F.substring_index("line_text", ",", 1).cast("long")
+    return _exported_lines(spark, data_dir).select(trip_id.alias("trip_id"), "line_text")
+
+
+def trips_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the trips and import the files again, to see what a receiving system would get."""
+    lines = _exported_lines(spark, data_dir)
+    return csv_import.import_trips(lines, scratch_path(spark, "trip-import")).trips

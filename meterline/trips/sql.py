@@ -12,6 +12,9 @@ QUALIFY row_number() OVER (
 
 ALL_TRIPS = "SELECT * FROM trips"
 
+NUMBERED_NEW_TRIPS = f"""
+SELECT row_number() OVER (ORDER BY received_at, {VALUES}) AS trip_id, * FROM new_trips"""
+
 APPEND_NEW_TRIPS = f"""
 SELECT (SELECT coalesce(max(trip_id), 0) FROM trips)
        + row_number() OVER (ORDER BY received_at, {VALUES}) AS trip_id, {VALUES}
@@ -144,3 +147,9 @@ SELECT trip_id, concat(
     ',', fare_amount, ',', tip_amount, ',', total_amount, ',', {_quoted("payment_type")}
 ) AS line_text
 FROM trips"""
+
+# An import reads empty text as null, and refuses an infinite distance.
+TRIPS_CSV_ROUND_TRIP = """
+SELECT * REPLACE (nullif(pickup_zone, '') AS pickup_zone, nullif(dropoff_zone, '') AS dropoff_zone,
+                  nullif(payment_type, '') AS payment_type)
+FROM trips WHERE isinf(trip_distance) IS NOT TRUE"""

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from meterline import settings
 from meterline.operators.lookup import Lookup
-from meterline.schemas import NEW_TRIPS, TRIP_FEED, TRIPS
+from meterline.schemas import NEW_TRIPS, TRIP_FEED, TRIPS, conform
 from meterline.sources.table import Load, Manifest, Table
 from meterline.trips.admission import ACCEPTED, batch_outcomes
 from meterline.trips.keys import newest_versions, with_serial_ids
@@ -42,6 +43,10 @@ class TripStore:
         self.table = Table(spark, f"{path}/trips", TRIPS, id_block("trip_id"), buckets)
         self.set_aside = Table(spark, f"{path}/set_aside", SET_ASIDE, id_block("message_id"))
 
+    def exists(self) -> bool:
+        """Whether the table has been written to."""
+        return self.table.manifest().version > 0
+
     def read(self) -> DataFrame:
         """All stored trips."""
         return self.table.read()
@@ -51,7 +56,7 @@ class TripStore:
         base = self.table.manifest()
         if base.version:
             raise FileExistsError(f"{self.table.root.path} already holds a table")
-        self.table.append(trips, notes=_last_id(base, trips), base=base)
+        self._insert(base, trips, None)
         return self
 
     def append(
@@ -68,7 +73,7 @@ class TripStore:
             columns = [name for name in NEW_TRIPS.names if name in trips.columns]
             order = columns if order is None else order
             numbered, last_id = with_serial_ids(trips.select(columns), order, last_id + 1)
-            self.table.append(numbered, load, notes={_LAST_ID: last_id}, base=base)
+            self.table.append(numbered, load, clustered=True, notes={_LAST_ID: last_id}, base=base)
         return self.table.read(since=base)
 
     def insert_batches(self, feed: DataFrame, load: Load | None = None) -> DataFrame:
@@ -78,7 +83,7 @@ class TripStore:
         judged = outcomes.attach(feed)
         accepted = judged.where(F.col("outcome") == ACCEPTED)
         self.set_aside.append(judged.where(F.col("outcome") != ACCEPTED), load)
-        self.table.append(accepted, load, notes=_last_id(base, accepted), base=base)
+        self._insert(base, accepted, load)
         return outcomes.table
 
     def upsert(self, feed: DataFrame, load: Load | None = None) -> None:
@@ -87,17 +92,28 @@ class TripStore:
         Messages without an id are set aside, once each however often they are delivered.
         """
         base = self.table.manifest()
-        keyed = feed.where(F.col("trip_id").isNotNull())
         self.set_aside.merge(without_id(feed).distinct(), ["message_id"], load)
-        winners = newest_versions(keyed)
-        self.table.merge(winners, ["trip_id"], load, notes=_last_id(base, keyed), base=base)
-
-
-def _last_id(base: Manifest, trips: DataFrame) -> dict[str, int]:
-    """The manifest note with the greatest id once the trips are in. Each must have an id."""
-    trip_id = F.col("trip_id").cast("long")
-    greatest, missing = trips.agg(F.max(trip_id), F.count_if(trip_id.isNull())).first()
-    if missing:
-        raise ValueError(f"{missing} trips have no trip_id")
-    known = [value for value in (greatest, base.notes.get(_LAST_ID)) if value is not None]
+        notes = _last_id(base, feed.agg(F.max("trip_id")).first()[0])
+        self.table.merge(newest_versions(feed), ["trip_id"], load, notes=notes, base=base)
+
+    def _insert(self, base: Manifest, trips: DataFrame, load: Load | None) -> None:
+        trips = conform(trips, TRIPS)
+        ids = trips.select("trip_id", F.spark_partition_id().alias("task"))
+        count, greatest, missing, files = ids.agg(
+            F.count("*"),
+            F.max("trip_id"),
+            F.count_if(F.isnull("trip_id")),
+            F.count_distinct("task", F.pmod(id_block("trip_id"), base.buckets)),
+        ).first()
+        if missing:
+            raise ValueError(f"{missing} trips have no trip_id")
+        # Trips that come roughly in id order make large files without being shuffled.
+        clustered = count >= files * settings.TASK_MIN_ROWS.of(trips.sparkSession)
+        notes = _last_id(base, greatest)
+        self.table.append(trips, load, clustered=clustered, notes=notes, base=base)
+
+
+def _last_id(base: Manifest, greatest_new: int | None) -> dict[str, int]:
+    """The manifest note with the greatest id after a write; none while there is no trip."""
+    known = [value for value in (greatest_new, base.notes.get(_LAST_ID)) if value is not None]
     return {_LAST_ID: max(known)} if known else {}
