@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,]*+'
 _FIELD_TO_LINE_END = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
-_RECORD = rf"(?=[^\n]){_FIELD_TO_LINE_END}(?:,{_FIELD_TO_LINE_END})*+"
+_LINE_WITHOUT_QUOTES = r'[^\n"]++(?!")'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?=[^\n]){_FIELD_TO_LINE_END}(?:,{_FIELD_TO_LINE_END})*+"
 _CLOSED_FIELD = rf'(?>"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _STRICT_FIELD = rf'(?>"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 
@@ -54,10 +55,12 @@ def _unquote(field: Column) -> Column:
 
 def positions_by_name(header: Column) -> Column:
     """A map from each header name to its index; of equal names the last one wins."""
+
+    def is_last(entry: Column) -> Column:
+        return ~F.array_contains(F.slice(header, entry["at"] + 2, F.size(header)), entry["name"])
+
     entries = F.transform(header, lambda name, at: F.struct(name.alias("name"), at.alias("at")))
-    after = F.size(header)
-    last = F.filter(entries, lambda e: ~F.array_contains(F.slice(header, e.at + 2, after), e["name"]))
-    return F.map_from_entries(last)
+    return F.map_from_entries(F.filter(entries, is_last))
 
 
 def field_at(fields: Column, index: Column) -> Column:

@@ -41,12 +41,13 @@ def ordinary_fares(trips: DataFrame) -> DataFrame:
     A step removes all fares more than three population standard deviations from the mean of those
     left; ``rounds`` counts the steps that removed something.
     """
-    fares = trips.where(F.col("fare_amount").isNotNull()).groupBy(*_ZONE, "fare_amount").count()
-    fares = pin(fares.select(*_ZONE, (F.col("fare_amount") * 100).cast("long").alias("cents"), "count"))
+    counts = trips.where(F.col("fare_amount").isNotNull()).groupBy(*_ZONE, "fare_amount").count()
+    cents = (F.col("fare_amount") * 100).cast("long")
+    fares = pin(counts.select(*_ZONE, cents.alias("cents"), "count"))
+    limit = settings.TASK_MAX_ROWS.of(trips.sparkSession)
     parts = []
     for steps_done in count():
         widths = fares.groupBy(*_ZONE).agg(F.count("*").alias("width"))
-        limit = settings.TASK_MAX_ROWS.of(trips.sparkSession)
         wide = Lookup(widths.where(F.col("width") > limit).drop("width"), _ZONE)
         in_tasks = wide.not_matching(fares).groupBy(*_ZONE).applyInPandas(_clip_zone, _CLIPPED)
         parts.append(in_tasks.withColumn("rounds", F.col("rounds") + steps_done))
@@ -54,24 +55,24 @@ def ordinary_fares(trips: DataFrame) -> DataFrame:
             break
         outcome, fares = _clip_once(wide.matching(fares))
         parts.append(outcome.withColumn("rounds", F.lit(steps_done)))
-
-    def money(cents: str) -> Column:
-        return (F.max(cents).cast("decimal(12,0)") * Decimal("0.01")).cast(MONEY)
-
     return (
         union_all(parts)
         .groupBy(*_ZONE)
         .agg(
             F.sum("fare_count").alias("fare_count"),
             F.max("kept_count").alias("kept_count"),
-            money("lowest").alias("min_kept"),
-            money("highest").alias("max_kept"),
+            _money(F.max("lowest")).alias("min_kept"),
+            _money(F.max("highest")).alias("max_kept"),
             (F.max("mean") / 100).alias("mean_kept"),
             F.max("rounds").alias("rounds"),
         )
     )
 
 
+def _money(cents: Column) -> Column:
+    return (cents.cast("decimal(12,0)") * Decimal("0.01")).cast(MONEY)
+
+
 def _limits(size: int, total: int, squares: int) -> tuple[int, int]:
     """The lowest and highest whole number within the allowed distance of the mean.
 
@@ -104,8 +105,9 @@ def _clip_once(fares: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One distributed step: a row per zone for the fares it is done with, and the fares left."""
     cents, weight = F.col("cents").cast("decimal(11,0)"), F.col("count").cast("decimal(14,0)")
     limits = F.udf(lambda *sums: _limits(*map(int, sums)), "low long, high long")
+    sums = F.sum("count"), F.sum(weight * cents), F.sum(weight * cents * cents)
     zones = fares.groupBy(*_ZONE).agg(
-        limits(F.sum("count"), F.sum(weight * cents), F.sum(weight * cents * cents)).alias("limits"),
+        limits(*sums).alias("limits"),
         F.min("cents").alias("lowest"),
         F.max("cents").alias("highest"),
     )

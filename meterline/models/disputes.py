@@ -30,7 +30,8 @@ def _inputs(tariff: Tariff) -> dict[str, Column]:
 
 def _features() -> dict[str, Column]:
     # Without a measured distance every fare looks too high, which says nothing about the trip.
-    overcharge = F.when(F.col("unmeasured"), 0).otherwise(F.col("overcharge_step") / _STEPS_PER_UNIT)
+    step = F.when(F.col("unmeasured"), 0).otherwise(F.col("overcharge_step"))
+    overcharge = step / _STEPS_PER_UNIT
     ramps = {
         f"overcharge_from_{low}": F.least(F.greatest(overcharge, F.lit(low)), F.lit(high))
         for low, high in zip(_KNOTS, _KNOTS[1:])

@@ -56,7 +56,8 @@ class DurationModel:
         """Add ``predicted_minutes`` to trips that have a pickup time and an ordinary distance."""
         shortest, longest = (F.lit(float(bound)) for bound in PLAUSIBLE_MINUTES)
         minutes = F.least(F.greatest(F.exp(self.log_minutes.score(_features())), shortest), longest)
-        return trips.withColumns(_inputs()).select(*trips.columns, minutes.alias("predicted_minutes"))
+        with_inputs = trips.withColumns(_inputs())
+        return with_inputs.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
 def estimate_durations(trips: DataFrame) -> DataFrame:

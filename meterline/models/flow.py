@@ -6,6 +6,8 @@ iterated within a task. A graph beyond the task limit is iterated with joins ins
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,7 +43,7 @@ def _iterate_in_task(routes: DataFrame, follow: float, tolerance: float) -> Data
         counts, size = graph["count"].to_numpy(), len(names)
         pickups, dropoffs = (np.bincount(end, counts, size) for end in (sources, targets))
         chances = follow * counts / pickups[sources]
-        ranks, moved = np.full(size, 1 / size), 1.0
+        ranks, moved = np.full(size, 1 / size), math.inf
         while moved > tolerance:
             followed = np.bincount(targets, ranks[sources] * chances, size)
             updated = followed + (1 - followed.sum()) / size
@@ -54,24 +56,30 @@ def _iterate_in_task(routes: DataFrame, follow: float, tolerance: float) -> Data
 
 
 def _iterate_with_joins(routes: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    count, none = F.col("count"), F.lit(0)
-    ends = routes.select("pickup_zone", count, none).union(routes.select("dropoff_zone", none, count))
-    zones = pin(sum_per_key(ends.toDF("zone_name", "pickups", "dropoffs"), ["zone_name"]))
+    trips, none = F.col("count"), F.lit(0)
+    starts = routes.select("pickup_zone", trips, none).toDF("zone_name", "pickups", "dropoffs")
+    ends = routes.select("dropoff_zone", none, trips)
+    zones = pin(sum_per_key(starts.union(ends), ["zone_name"]))
     size = zones.count()
-    edges = routes.withColumnRenamed("pickup_zone", "zone_name")
-    rank, has_trips = F.col("flow_rank"), F.col("pickups") > 0
-    ranks, moved = zones.withColumns({"flow_rank": F.lit(1 / size), "earlier": F.lit(0.0)}), 2.0
-    while True:
-        mobile, movement = ranks.agg(
-            F.sum(F.when(has_trips, rank)), F.sum(F.abs(rank - F.col("earlier")))
-        ).first()
+    ranks, moved = zones.withColumn("flow_rank", F.lit(1 / size)), math.inf
+    while moved > tolerance:
+        ranks = pin_as_table(_step(ranks, routes, follow, size))
+        movement = ranks.agg(F.sum(F.abs(F.col("flow_rank") - F.col("earlier")))).first()[0]
         moved = min(movement, moved * follow)
-        if moved <= tolerance:
-            return ranks.drop("earlier")
-        sent = Lookup(ranks, ["zone_name"]).attach(edges).select(
-            F.col("dropoff_zone").alias("zone_name"),
-            (follow * rank * count / F.col("pickups")).alias("flow_rank"),
-        )
-        jumped = ranks.withColumns({"earlier": rank, "flow_rank": F.lit((1 - follow * mobile) / size)})
-        arrived = jumped.unionByName(sent, allowMissingColumns=True)
-        ranks = pin_as_table(sum_per_key(arrived, ["zone_name"]))
+    return ranks.drop("earlier")
+
+
+def _step(ranks: DataFrame, routes: DataFrame, follow: float, size: int) -> DataFrame:
+    """The ranks after one more move, with those before it as ``earlier``."""
+    rank = F.col("flow_rank")
+    can_follow = ranks.where(F.col("pickups") > 0).agg(F.sum(rank)).first()[0]
+    by_chance = F.lit((1 - follow * can_follow) / size)
+    leaving = routes.withColumnRenamed("pickup_zone", "zone_name")
+    by_trip = (
+        Lookup(ranks, ["zone_name"])
+        .attach(leaving)
+        .select("dropoff_zone", follow * rank * F.col("count") / F.col("pickups"))
+        .toDF("zone_name", "flow_rank")
+    )
+    jumped = ranks.withColumns({"earlier": rank, "flow_rank": by_chance})
+    return sum_per_key(jumped.unionByName(by_trip, allowMissingColumns=True), ["zone_name"])

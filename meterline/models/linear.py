@@ -53,4 +53,5 @@ def fit_on_cells(
         family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3
     )
     fitted = solver.fit(cells.withColumn("features", vector))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.models import anomalies, clipping, disputes, duration, flow, forecast, segments, tariff
+from meterline.models import (
+    anomalies,
+    clipping,
+    disputes,
+    duration,
+    flow,
+    forecast,
+    segments,
+    tariff,
+)
 from meterline.reports.queries import REPORT_YEAR
 from meterline.sources.datasets import read_table
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.draws import uniform
@@ -60,28 +60,37 @@ def _settle(points: DataFrame, centres: Centres, segments: int) -> tuple[Centres
     """Centres under which nearly every trip is closest to its own segment's mean, and the means."""
     earlier: Centres | None = None
     while True:
-        assigned = _with_nearest(_with_nearest(points, earlier or centres, "was"), centres, "now")
-        point = F.array(*_AXES)
-        found = (
-            assigned.groupBy("now")
-            .agg(
-                F.count("*").alias("trips"),
-                F.count_if(F.col("was") == F.col("now")).alias("stayed"),
-                F.array(*[F.round(F.avg(axis), _DIGITS) for axis in _AXES]).alias("mean"),
-            )
-            .collect()
-        )
-        means = [row["mean"] for row in sorted(found)]
-        if len(means) < segments:
-            # An empty segment starts again at the trip that is farthest from its centre.
-            gap, farthest = assigned.agg(F.max(F.struct("now_distance", point))).first()[0]
-            if gap > 10**-_DIGITS:
-                earlier, centres = None, [*means, farthest]
-                continue
-        stayed = sum(row["stayed"] for row in found) / sum(row["trips"] for row in found)
-        if earlier and stayed >= _SETTLED_SHARE:
+        means, stayed = _lloyd_step(points, centres, earlier or centres)
+        if len(means) < segments and (farthest := _farthest_point(points, centres)):
+            # An empty segment starts again at the trip that is served worst.
+            earlier, centres = None, [*means, farthest]
+        elif earlier and stayed >= _SETTLED_SHARE:
             return earlier, centres
-        earlier, centres = (centres if len(means) == len(centres) else None), means
+        else:
+            earlier, centres = (centres if len(means) == len(centres) else None), means
+
+
+def _lloyd_step(points: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
+    """The means of the non-empty segments, and the share of points in the same one as earlier."""
+    found = (
+        _with_nearest(_with_nearest(points, earlier, "was"), centres, "now")
+        .groupBy("now")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(F.col("was") == F.col("now")).alias("stayed"),
+            F.array(*[F.round(F.avg(axis), _DIGITS) for axis in _AXES]).alias("mean"),
+        )
+        .collect()
+    )
+    stayed = sum(row["stayed"] for row in found) / sum(row["trips"] for row in found)
+    return [row["mean"] for row in sorted(found)], stayed
+
+
+def _farthest_point(points: DataFrame, centres: Centres) -> Sequence[float] | None:
+    """The point farthest from its centre, unless every point lies on one."""
+    candidate = F.struct("nearest_distance", F.array(*_AXES))
+    distance, point = _with_nearest(points, centres, "nearest").agg(F.max(candidate)).first()[0]
+    return point if distance > 10**-_DIGITS else None
 
 
 def _with_nearest(points: DataFrame, centres: Centres, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ _FLAT_RATE_SHARE = 0.01
 
 
 def zone_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
-    """The prices and ``rmse`` of each zone with enough usable trips; null if they are not unique."""
+    """The prices and ``rmse`` of each zone with enough usable trips; null if not unique."""
     usable = usable_trips(trips)
     zone = ["pickup_zone"]
     fits = pin(_least_squares(usable, zone).where(F.col("trip_count") >= min_trips))
@@ -76,7 +76,8 @@ def _metered(base_fare: Column, per_mile: Column, per_minute: Column) -> Column:
 def _least_squares(usable: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: the prices, the fare's ``variance`` and the mean squared ``error`` left of it."""
     miles, minutes, fare = F.col("trip_distance"), F.col("minutes"), F.col("fare")
-    miles_var, minutes_var, shared = F.var_pop(miles), F.var_pop(minutes), F.covar_pop(miles, minutes)
+    miles_var, minutes_var = F.var_pop(miles), F.var_pop(minutes)
+    shared = F.covar_pop(miles, minutes)
     with_miles, with_minutes = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
     determinant = miles_var * minutes_var - shared * shared
     determinant = F.when(determinant > miles_var * minutes_var * _COLLINEAR, determinant)

@@ -83,39 +83,25 @@ def with_running_totals(
     sum over its whole group. The result is sorted by group and order.
     """
     slices = Slices.cut(rows, [*within, *order])
-    local = Window.partitionBy(SLICE, *within).orderBy(*order)
-    summed = slices.shuffled().withColumns(_sums_over(local, weights))
+    local_sums = _sums_over(Window.partitionBy(SLICE, *within).orderBy(*order), weights)
+    summed = slices.shuffled().withColumns(local_sums)
     if slices.count == 1:
         return summed.drop(SLICE)
 
-    across = Window.partitionBy(*within).orderBy(SLICE)
-    sums = _sums_over(across, weights)
     keys = [SLICE, *within]
-    # Only a slice's first and last group can continue elsewhere: two rows per slice at most.
-    elsewhere = (
-        slices.rows.groupBy(*keys)
-        .agg(*[F.sum(weight).alias(weight) for weight in weights])
-        .select(
-            *[F.col(key).alias(f"_other_{key}") for key in keys],
-            *[
-                (total - F.col(name.rpartition("_")[0])).alias(f"_other_{name}")
-                for name, total in sums.items()
-            ],
-            F.count("*").over(_whole(across)).alias("_pieces"),
-        )
-        .where(F.col("_pieces") > 1)
-    )
     same_piece = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
-    return summed.join(F.broadcast(elsewhere), same_piece, "left").select(
-        *rows.columns,
-        *[(F.col(name) + F.coalesce(f"_other_{name}", F.lit(0))).alias(name) for name in sums],
-    )
+    elsewhere = F.broadcast(_sums_elsewhere(slices, weights, within))
+    corrected = [
+        (F.col(name) + F.coalesce(f"_other_{name}", F.lit(0))).alias(name) for name in local_sums
+    ]
+    return summed.join(elsewhere, same_piece, "left").select(*rows.columns, *corrected)
 
 
 def with_previous(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the next lower value of a unique column; null for the lowest."""
     slices = Slices.cut(rows, [column])
     before_slice = F.lag(F.max(column)).over(Window.orderBy(SLICE)).alias("_before_slice")
+    # One row per slice, so at most MAX_SLICES.
     carried = slices.rows.groupBy(SLICE).agg(before_slice)
     in_slice = F.lag(column).over(Window.partitionBy(SLICE).orderBy(column))
     return (
@@ -126,6 +112,27 @@ def with_previous(rows: DataFrame, column: str, name: str) -> DataFrame:
     )
 
 
+def _sums_elsewhere(slices: Slices, weights: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """For each piece of a group that spans slices, what the earlier and all other pieces add.
+
+    Only a slice's first and last group can go on in another, so there are at most two rows per
+    slice, and ``2 * MAX_SLICES`` in all.
+    """
+    keys = [SLICE, *within]
+    across = Window.partitionBy(*within).orderBy(SLICE)
+    others = [
+        (total - F.col(weight)).alias(f"_other_{name}")
+        for weight in weights
+        for name, total in _sums_over(across, [weight]).items()
+    ]
+    pieces = slices.rows.groupBy(*keys).agg(*[F.sum(weight).alias(weight) for weight in weights])
+    return pieces.select(
+        *[F.col(key).alias(f"_other_{key}") for key in keys],
+        *others,
+        F.count("*").over(_whole(across)).alias("_pieces"),
+    ).where(F.col("_pieces") > 1)
+
+
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

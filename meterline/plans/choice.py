@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,38 +40,43 @@ def rows_read_per_layout(trips: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def _reads(grid: FilterGrid, trips: DataFrame, trip_count: int) -> DataFrame:
-    """``filter_id``, ``layout`` and ``rows`` for each group that one of the grid's filters reads."""
+    """``filter_id``, ``layout`` and ``rows`` for each group that a filter of the grid reads."""
+    pieces = pin(_group_pieces(grid.locate(trips)))
+    # The grid bounds its number of filters, and with it the cells that they cover.
+    one_zone = pieces.join(F.broadcast(grid.filters), F.col("zone") == F.col("wanted_zone"))
+    any_zone = grid.filters.select(
+        "filter_id",
+        F.lit("by_zone").alias("layout"),
+        F.when(F.isnull("wanted_zone"), trip_count).otherwise(0).alias("rows"),
+    )
+    covered_cells = union_all(
+        grid.filters.select("filter_id", F.explode(cells).alias("cell")).withColumn(
+            "layout", F.lit(layout)
+        )
+        for layout, cells in (("by_month", "time_cells"), ("by_total", "total_cells"))
+    )
+    in_range = (
+        pieces.groupBy("layout", "group")
+        .agg(F.sum("rows").alias("rows"), F.collect_list("cell").alias("cells"))
+        .select("layout", "group", "rows", F.explode("cells").alias("cell"))
+        .join(F.broadcast(covered_cells), ["layout", "cell"])
+        .drop("cell")
+        .distinct()
+    )
+    parts = (one_zone, any_zone, in_range)
+    return union_all(part.select("filter_id", "layout", "rows") for part in parts)
+
+
+def _group_pieces(located: DataFrame) -> DataFrame:
+    """The ``rows`` of each zone, and of each month and band within each cell, from one scan."""
     month = F.unix_date(month_of(F.col("pickup_datetime"))).cast("long")
     band = F.floor(F.col("total_amount").cast("double") / TOTAL_BAND_WIDTH)
     nothing = F.lit(None)
+    names = ["layout", "zone", "group", "cell"]
     placements = [
         (F.lit("by_zone"), F.col("pickup_zone"), nothing, nothing),
         (F.lit("by_month"), nothing, month, F.col("time_cell")),
         (F.lit("by_total"), nothing, band, F.col("total_cell")),
     ]
-    names = ["layout", "wanted_zone", "group", "cell"]
-    stacked = F.stack(F.lit(len(placements)), *[part for row in placements for part in row])
-    pieces = pin(grid.locate(trips).select(stacked.alias(*names)).groupBy(*names).count())
-
-    # The grid bounds its number of filters, and with it the cells that they cover.
-    covers = union_all(
-        grid.filters.select("filter_id", F.lit(layout).alias("layout"), F.explode(cells))
-        for layout, cells in (("by_month", "time_cells"), ("by_total", "total_cells"))
-    ).toDF("filter_id", "layout", "cell")
-    groups = pieces.groupBy("layout", "group").agg(
-        F.sum("count").alias("rows"), F.collect_list("cell").alias("cells")
-    )
-    ranged = (
-        groups.select("layout", "group", "rows", F.explode("cells").alias("cell"))
-        .join(F.broadcast(covers), ["layout", "cell"])
-        .drop("cell")
-        .distinct()
-    )
-    zoned = pieces.withColumnRenamed("count", "rows").join(F.broadcast(grid.filters), "wanted_zone")
-    unzoned = grid.filters.withColumns(
-        {
-            "layout": F.lit("by_zone"),
-            "rows": F.when(F.isnull("wanted_zone"), trip_count).otherwise(0),
-        }
-    )
-    return union_all(part.select("filter_id", "layout", "rows") for part in (ranged, zoned, unzoned))
+    stacked = F.stack(F.lit(len(placements)), *chain.from_iterable(placements))
+    return located.select(stacked.alias(*names)).groupBy(*names).agg(F.count("*").alias("rows"))

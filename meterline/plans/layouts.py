@@ -23,6 +23,8 @@ from meterline.sources.folders import Folder
 
 _LOAD = "load"
 _FIRST_LOAD = "initial"
+# A row group is the unit that a scan skips or hands to a task, so a copy keeps them small.
+_ROW_GROUP_ROWS = 150_000
 
 
 class ArrangedCopy(ABC):
@@ -48,8 +50,12 @@ class ArrangedCopy(ABC):
         return {}
 
     def exists(self) -> bool:
-        """Whether the copy has been created and not dropped."""
-        return self.spark.catalog.tableExists(self.table_name)
+        """Whether the copy has been created and not dropped. Another table's name is an error."""
+        if not self.spark.catalog.tableExists(self.table_name):
+            return False
+        if self._details().get("Comment") != self._comment():
+            raise ValueError(f"{self.table_name} exists, but is no {self._comment()}")
+        return True
 
     def create(self, trips: DataFrame, folder: str) -> None:
         """Write the copy into a fresh subfolder of ``folder``, unless it exists already."""
@@ -60,19 +66,19 @@ class ArrangedCopy(ABC):
         columns = self._with_derived(trips).schema.toNullable().add(_LOAD, "string").toDDL()
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet "
-            f"PARTITIONED BY ({', '.join([_LOAD, *self._folders()])}) LOCATION ?",
-            [self.table_name, root.path],
+            f"PARTITIONED BY ({', '.join([_LOAD, *self._folders()])}) LOCATION ? COMMENT ?",
+            [self.table_name, root.path, self._comment()],
         )
         self.spark.catalog.recoverPartitions(self.table_name)
 
     def drop(self) -> None:
         """Take the copy out of the catalog, if it is there. Its files stay in their folder."""
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self.table_name])
+        if self.exists():
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [self.table_name])
 
     def location(self) -> str:
         """The folder that holds the copy's files."""
-        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.table_name])
-        return details.where(F.col("col_name") == "Location").first()["data_type"]
+        return self._details()["Location"]
 
     def add(self, trips: DataFrame, load_name: str) -> None:
         """Add newly inserted trips in files of their own; no stored file is rewritten.
@@ -100,6 +106,13 @@ class ArrangedCopy(ABC):
         """The trips whose total lies in a range, both ends included."""
         return self.trips().where(F.col("total_amount").between(lowest, highest))
 
+    def _comment(self) -> str:
+        return f"copy of trips arranged {type(self).__name__}"
+
+    def _details(self) -> dict[str, str]:
+        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.table_name])
+        return {name: value for name, value, _ in described.collect()}
+
     def _read(self, may_match: Column) -> DataFrame:
         return self.spark.table(self.table_name).where(may_match).select(TRIPS.names)
 
@@ -114,7 +127,8 @@ class ArrangedCopy(ABC):
         order = [*folders, *self._order(), "trip_id"]
         tasks = settings.tasks_for(self.spark, trips.count())
         cut = self._with_derived(trips).repartitionByRange(tasks, *order)
-        cut.sortWithinPartitions(*order).write.partitionBy(folders).parquet(staged.path)
+        writer = cut.sortWithinPartitions(*order).write.partitionBy(folders)
+        writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(staged.path)
         staged.publish_as(target)
 
 

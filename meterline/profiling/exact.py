@@ -1,32 +1,16 @@
-"""Exact statistics of columns.
-
-Each starts by counting distinct values with map-side combining, so a value that fills a third of
-a column is a single row from then on.
-"""
+"""Exact profiles and most common values of columns, each from one scan."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from meterline.functions.clock import hour_start
 from meterline.operators.grouping import first_per_group
-from meterline.operators.lookup import Lookup
-from meterline.operators.ordering import with_running_totals
-from meterline.operators.shaping import union_all, with_row_for_each
-from meterline.profiling.values import (
-    COLUMN,
-    SLOTS,
-    as_number,
-    has_value,
-    is_ordered,
-    slot_of,
-    stack_columns,
-)
-from meterline.sources.scratch import pin
+from meterline.operators.shaping import with_row_for_each
+from meterline.profiling.values import COLUMN, SLOTS, as_number, has_value, value_counts
 
 
 def profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -35,19 +19,34 @@ def profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     NaN is one distinct value but never a minimum or maximum, and zero equals minus zero.
     """
     columns = columns or rows.columns
-    counts = stack_columns(rows, columns).groupBy(COLUMN, *SLOTS).count()
-    kinds = {"number": as_number(), "time": F.col("time"), "text": F.col("text")}
-    report = counts.groupBy(COLUMN).agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(~has_value(), F.col("count"))).alias("null_count"),
-        F.count_if(has_value()).alias("distinct_count"),
-        *[
-            extreme(value).alias(f"{end}_{kind}")
-            for kind, value in kinds.items()
-            for end, extreme in (("min", F.min), ("max", F.max))
-        ],
+    counts = {
+        "row_count": F.sum("count"),
+        "null_count": F.sum(F.when(~has_value(), F.col("count"))),
+        "distinct_count": F.count_if(has_value()),
+    }
+    extremes = [
+        ("min_number", F.min, as_number()),
+        ("max_number", F.max, as_number()),
+        ("min_time", F.min, "time"),
+        ("max_time", F.max, "time"),
+    ]
+    # The minimum of a text would make Spark sort all values. With the text still in the key, the
+    # far more numerous ids and times are first reduced by hashing.
+    reduced = (
+        value_counts(rows, columns)
+        .groupBy(COLUMN, "text")
+        .agg(
+            *[count.alias(name) for name, count in counts.items()],
+            *[end(value).alias(name) for name, end, value in extremes],
+        )
+    )
+    report = reduced.groupBy(COLUMN).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        *[end(name).alias(name) for name, end, _ in extremes],
+        F.min("text").alias("min_text"),
+        F.max("text").alias("max_text"),
     )
-    return with_row_for_each(report, COLUMN, columns, ["row_count", "null_count", "distinct_count"])
+    return with_row_for_each(report, COLUMN, columns, list(counts))
 
 
 def common_values(trips: DataFrame, columns: Sequence[str], top: int = 100) -> DataFrame:
@@ -58,7 +57,7 @@ def common_values(trips: DataFrame, columns: Sequence[str], top: int = 100) -> D
         if isinstance(data_type := trips.schema[name].dataType, DecimalType)
     ]
     text = F.coalesce(*spellings, *[F.col(slot).cast("string") for slot in SLOTS])
-    counts = stack_columns(trips, columns).where(has_value()).groupBy(COLUMN, *SLOTS).count()
+    counts = value_counts(trips, columns).where(has_value())
     spelt = counts.select(COLUMN, text.alias("value_text"), F.col("count").alias("trip_count"))
     order = [-F.col("trip_count"), "value_text"]
     return first_per_group(spelt, top, "value_rank", order, [COLUMN]).select(
@@ -68,134 +67,3 @@ def common_values(trips: DataFrame, columns: Sequence[str], top: int = 100) -> D
         "trip_count",
         F.try_divide("trip_count", F.lit(trips.count())).alias("frequency"),
     )
-
-
-def histogram_bounds(rows: DataFrame, columns: Sequence[str], buckets: int = 100) -> DataFrame:
-    """The bounds of an equal-depth histogram of each number or time column.
-
-    Bound ``k`` of ``n`` values is the one at position ``ceil(k * n / buckets)``, at least 1; null
-    and NaN are no values. Times hardly repeat, so they are first counted by the hour, and only
-    the hours that hold a bound are read again and put in order.
-    """
-    values = stack_columns(rows, columns).where(is_ordered())
-    coarse = values.withColumn("time", hour_start(F.col("time"))).groupBy(COLUMN, *SLOTS).count()
-    rounded_up = F.expr(f"(bound_no * count_total + {buckets - 1}) div {buckets}")
-    wanted = (
-        with_running_totals(pin(coarse), ["count"], SLOTS, [COLUMN])
-        .withColumn("bound_no", F.explode(_bounds_reached(buckets)))
-        .withColumn("position", F.greatest(rounded_up, F.lit(1)) - _rows_before())
-    )
-    wanted = pin(wanted.select(COLUMN, "bound_no", "position", as_number().alias("number"), "time"))
-    bounds = wanted.where(F.isnull("time")).drop("position")
-    times = [name for name in columns if slot_of(rows.schema[name].dataType) == "time"]
-    if times:
-        in_hours = _times_at(stack_columns(rows, times), wanted.where(F.col("time").isNotNull()))
-        bounds = bounds.unionByName(in_hours, allowMissingColumns=True)
-    return bounds.toDF(COLUMN, "bound_no", "number_bound", "time_bound")
-
-
-def _rows_before() -> Column:
-    return F.col("count_through") - F.col("count")
-
-
-def _bounds_reached(buckets: int) -> Column:
-    """The numbers of the bounds whose position falls on a counted value; null if there is none."""
-
-    def last_bound_within(rows: Column) -> Column:
-        return F.call_function("div", rows * buckets, F.col("count_total")).cast("int")
-
-    first = F.when(_rows_before() == 0, 0).otherwise(last_bound_within(_rows_before()) + 1)
-    last = last_bound_within(F.col("count_through"))
-    return F.when(first <= last, F.sequence(first, last))
-
-
-def _times_at(values: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The times at the wanted positions within the wanted hours."""
-    keys = [COLUMN, "hour"]
-    positions = F.collect_list(F.struct("bound_no", "position")).alias("wanted")
-    hours = Lookup(wanted.groupBy(COLUMN, F.col("time").alias("hour")).agg(positions), keys)
-    candidates = hours.matching(values.withColumn("hour", hour_start(F.col("time"))))
-    counts = pin(candidates.groupBy(*keys, "time").count())
-    return (
-        hours.attach(with_running_totals(counts, ["count"], ["time"], keys))
-        .select("*", F.inline("wanted"))
-        .where(F.col("position").between(_rows_before() + 1, F.col("count_through")))
-        .select(COLUMN, "bound_no", "time")
-    )
-
-
-def order_correlation(rows: DataFrame, columns: Sequence[str], key: str = "trip_id") -> DataFrame:
-    """Spearman's correlation between a unique key and each column, over its non-null values.
-
-    One pass in key order ranks the keys for all columns. Equal values share their mean rank, so
-    a value needs only its count and the sum of its keys' ranks, and no rank is joined back to a
-    row. Ranks are centred first, which keeps the sums accurate for any number of rows.
-    """
-    flags = {f"has_{name}": F.col(name).isNotNull().cast("int") for name in columns}
-    ranked = with_running_totals(rows.select(key, *columns).withColumns(flags), list(flags), [key])
-
-    def key_rank(name: str) -> Column:
-        return F.col(f"has_{name}_through") - (F.col(f"has_{name}_total") + 1) / 2
-
-    values = (
-        stack_columns(ranked, columns, key_rank=key_rank)
-        .where(has_value())
-        .groupBy(COLUMN, *SLOTS)
-        .agg(F.count("*").alias("count"), F.sum("key_rank").alias("key_ranks"))
-    )
-    rank = F.col("count_through") - (F.col("count") + F.col("count_total")) / 2
-    size = F.sum("count").cast("double")
-    spreads = (size * size * size - size) / 12 * F.sum(F.col("count") * rank * rank)
-    correlation = F.try_divide(F.sum(rank * F.col("key_ranks")), F.sqrt(spreads))
-    clamped = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
-    report = (
-        with_running_totals(pin(values), ["count"], SLOTS, [COLUMN])
-        .groupBy(COLUMN)
-        .agg(F.sum("count").alias("value_count"), clamped.alias("rank_correlation"))
-    )
-    return with_row_for_each(report, COLUMN, columns, ["value_count"])
-
-
-def drift(
-    stored: DataFrame, incoming: DataFrame, categorical: Sequence[str], ordered: Sequence[str]
-) -> DataFrame:
-    """How far each column's distribution in the incoming rows is from the stored one, 0 to 1.
-
-    Categorical columns get the total variation distance, and ordered ones the greatest gap between
-    the two cumulative shares (the Kolmogorov-Smirnov statistic). Null and NaN are left out.
-    """
-    columns = [*categorical, *ordered]
-    both = union_all(
-        stack_columns(rows, columns).withColumn("is_new", F.lit(is_new))
-        for rows, is_new in ((stored, False), (incoming, True))
-    )
-    counts = (
-        both.where(is_ordered())
-        .groupBy(COLUMN, *SLOTS)
-        .agg(F.count_if(~F.col("is_new")).alias("stored"), F.count_if("is_new").alias("new"))
-    )
-
-    def gap(suffix: str) -> Column:
-        stored_share = F.try_divide(f"stored{suffix}", "stored_total")
-        return F.abs(stored_share - F.try_divide(f"new{suffix}", "new_total"))
-
-    is_categorical = F.col(COLUMN).isin(list(categorical))
-    variation = F.sum(gap("")) / 2
-    distance = (
-        F.when(~is_categorical, F.max(gap("_through")))
-        .when(variation > 1, 1.0)
-        .otherwise(variation)
-    )
-    report = (
-        with_running_totals(pin(counts), ["stored", "new"], SLOTS, [COLUMN])
-        .groupBy(COLUMN)
-        .agg(
-            F.sum("stored").alias("stored_values"),
-            F.sum("new").alias("new_values"),
-            distance.alias("drift"),
-        )
-    )
-    measure = F.when(is_categorical, "total_variation").otherwise("cumulative_gap")
-    return with_row_for_each(report, COLUMN, columns, ["stored_values", "new_values"]).select(
-        COLUMN, measure.alias("measure"), "stored_values", "new_values", "drift"
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.profiling import exact, sampling, sketches
+from meterline.profiling import correlation, drift, exact, histograms, sampling, sketches
 from meterline.sources.datasets import read_table
 from meterline.sources.scratch import scratch_path
 
@@ -27,18 +27,18 @@ def column_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_histogram_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact percentiles of each time, distance and amount column."""
-    return exact.histogram_bounds(read_table(spark, data_dir, "trips"), [*TIMES, *MEASURES])
+    return histograms.histogram_bounds(read_table(spark, data_dir, "trips"), [*TIMES, *MEASURES])
 
 
 def column_order_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each layout column follows insertion order; near 1, a copy gains nothing."""
-    return exact.order_correlation(read_table(spark, data_dir, "trips"), LAYOUT_COLUMNS)
+    return correlation.order_correlation(read_table(spark, data_dir, "trips"), LAYOUT_COLUMNS)
 
 
 def new_trips_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the waiting trips differ from the stored ones, column by column."""
     incoming = read_table(spark, data_dir, "new_trips")
-    return exact.drift(read_table(spark, data_dir, "trips"), incoming, CATEGORIES, MEASURES)
+    return drift.column_drift(read_table(spark, data_dir, "trips"), incoming, CATEGORIES, MEASURES)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

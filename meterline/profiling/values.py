@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 
 COLUMN = "column_name"
 _SLOT_TYPES = {"whole": "long", "number": "double", "time": "timestamp_ntz", "text": "string"}
+SLOTS = list(_SLOT_TYPES)
 # Decimals of up to this many digits keep their order and their distinctness as doubles.
 _EXACT_DOUBLE_DIGITS = 15
 
@@ -32,9 +33,6 @@ def slot_of(data_type: DataType) -> str:
     raise TypeError(f"cannot profile a column of type {data_type.simpleString()}")
 
 
-SLOTS = list(_SLOT_TYPES)
-
-
 def stack_columns(
     rows: DataFrame, columns: Sequence[str], **extras: Callable[[str], Column]
 ) -> DataFrame:
@@ -52,6 +50,14 @@ def stack_columns(
     return rows.select(F.stack(F.lit(len(columns)), *parts).alias(COLUMN, *SLOTS, *extras))
 
 
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stacked values, null included, with their ``count``.
+
+    Counting starts on the map side, so a value that fills a third of a column is one row per task.
+    """
+    return stack_columns(rows, columns).groupBy(COLUMN, *SLOTS).count()
+
+
 def has_value() -> Column:
     """Whether a stacked row holds a value, which may be NaN."""
     return ~(F.isnull("whole") & F.isnull("number") & F.isnull("time") & F.isnull("text"))

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from meterline.records.errors import ExtractError, LoadError, TransformError, stage
 from meterline.records.loading import COUNTS, RecordTables, judged_once, write_tables
 from meterline.sources.csv_files import open_source
-from meterline.sources.folders import Folder
+from meterline.sources.folders import CURRENT, Folder
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_ENVIRONMENT = "DEVELOPMENT"
-CURRENT = "current"
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,11 @@ class StoredTotals:
     """A table of ``trip_count`` and ``revenue`` per group, to which trips come and go."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Mapping[str, DataType], locality: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Mapping[str, DataType],
+        locality: Column | None = None,
     ) -> None:
         self.keys = list(keys)
         schema = StructType([StructField(*column) for column in {**keys, **_MEASURES}.items()])

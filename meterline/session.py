@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -23,9 +24,15 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit is used.
 
-    This is a convenience: every job also works on a session that was built elsewhere.
+    Unless it is set, the number of shuffle partitions follows the number of cores. All this is a
+    convenience: every job also works on a session that was built elsewhere.
     """
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        is_local = spark.sparkContext.master.startswith("local")
+        spark.conf.set(_SHUFFLE_PARTITIONS, cores if is_local else max(200, 4 * cores))
+    return spark

@@ -18,19 +18,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import settings
 from meterline.functions import csv_text
 from meterline.operators.lookup import Lookup
+from meterline.operators.ordering import with_position
+from meterline.operators.shaping import with_columns_once
 from meterline.schemas import FILE_IDENTITY, RECORD_FILES
 from meterline.sources.folders import as_glob
-from meterline.sources.scratch import pin_as_table
+from meterline.sources.scratch import pin
+from meterline.sources.split_files import numbered_lines, numbered_records, with_file_identity
 
 FILE = FILE_IDENTITY.names
-# A split is the stretch of a file that one task reads, named by its first byte.
-_SPLIT = ["file_id", "split"]
+_BLOCK_RECORDS = 1_000
+_WORTH_SHARING_BYTES = 1024 * 1024
 _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
@@ -46,12 +49,19 @@ class Deliveries:
 
     def records(self, only: Lookup | None = None) -> DataFrame:
         """The records of all files, or of some rows of ``files()`` keyed by ``file_id``."""
-        if only is None:
-            return delivered_records(self.table)
-        # The wanted files are usually recent ones, and a range lets the scan skip the others.
-        lowest, highest = only.table.agg(F.min("file_id"), F.max("file_id")).first()
-        nearby = self.table.where(F.col("file_id").between(lowest, highest))
-        return delivered_records(only.matching(nearby))
+        files = self.table
+        if only is not None:
+            # The wanted files are usually recent ones, and a range lets the scan skip the others.
+            lowest, highest = only.table.agg(F.min("file_id"), F.max("file_id")).first()
+            files = only.matching(files.where(F.col("file_id").between(lowest, highest)))
+        records = _split_texts(files, F.col("csv_text"))
+        # A text is cut into records where it lies. The rest of the work is several times dearer,
+        # and is dealt out in blocks if a huge delivery would leave most of it to one task.
+        if _is_lopsided(files):
+            block = F.floor(F.col("record_no") / _BLOCK_RECORDS)
+            tasks = settings.parallelism(files.sparkSession)
+            records = records.repartition(tasks, "file_id", block)
+        return _with_fields(records)
 
 
 @dataclass(frozen=True)
@@ -64,7 +74,7 @@ class StoredFiles:
     def files(self) -> DataFrame:
         """The files, without opening them."""
         listed = self.spark.read.format("binaryFile").load(self.path)
-        return listed.withColumns(_file_identity()).select(FILE)
+        return with_file_identity(listed).select(FILE)
 
     def records(self, only: Lookup | None = None) -> DataFrame:
         """The records of all files, or of some rows of ``files()`` keyed by ``file_id``."""
@@ -87,12 +97,6 @@ def open_source(spark: SparkSession, path: str) -> CsvSource:
     return StoredFiles(spark, str(path))
 
 
-def delivered_records(deliveries: DataFrame) -> DataFrame:
-    """The records of a batch or stream of deliveries. Nothing is shuffled."""
-    text = csv_text.without_byte_order_mark(F.col("csv_text"))
-    return _records_of_texts(deliveries, csv_text.with_unix_line_ends(text))
-
-
 def file_records(
     spark: SparkSession, path: str | list[str], keep_carriage_returns: bool = False
 ) -> DataFrame:
@@ -104,162 +108,54 @@ def file_records(
     """
     is_small = F.col("_metadata.file_size") <= settings.WHOLE_FILE_MAX_BYTES.of(spark)
     is_small &= ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    text = csv_text.without_byte_order_mark(F.col("value"))
-    if not keep_carriage_returns:
-        text = csv_text.with_unix_line_ends(text)
-    whole_files = spark.read.text(path, wholetext=True).where(is_small)
-    records = _records_of_texts(whole_files.withColumns(_file_identity()), text)
+    small_files = with_file_identity(spark.read.text(path, wholetext=True).where(is_small))
+    records = _with_fields(_split_texts(small_files, F.col("value"), keep_carriage_returns))
 
     lines = spark.read.text(path, lineSep="\n" if keep_carriage_returns else None).where(~is_small)
     if lines.isEmpty():
         return records
-    return records.unionByName(_records_of_lines(_located(lines)))
+    of_large_files = _with_fields(numbered_records(lines))
+    first_records = of_large_files.where(F.col("record_no") == 0)
+    headers = Lookup(first_records.select("file_id", *_header_columns("fields")), ["file_id"])
+    return records.unionByName(headers.attach(of_large_files))
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files under a path or glob, with ``line_no`` from 1 in each file."""
-    lines = _located(spark.read.text(str(path)))
-    # Two scans might split the files differently, so the one scan is kept.
-    numbered = pin_as_table(lines.withColumn("line_no", F.row_number().over(_lines_of_split())))
-    earlier_lines = F.coalesce(F.sum(F.count("*")).over(_earlier_splits()), F.lit(0))
-    offsets = numbered.groupBy(*_SPLIT).agg(earlier_lines.alias("offset"))
-    return (
-        Lookup(offsets, _SPLIT)
-        .attach(numbered)
-        .select(*FILE, (F.col("offset") + F.col("line_no")).alias("line_no"), "line_text")
-    )
+    """The lines under a path or glob. ``file_id`` follows the paths, and ``line_no`` the lines."""
+    lines = numbered_lines(spark.read.text(str(path))).drop("file_id")
+    files = with_position(pin(lines.select("file_path").distinct()), "file_id", ["file_path"])
+    return Lookup(files, ["file_path"]).attach(lines).select(*FILE, "line_no", "line_text")
+
+
+def _is_lopsided(deliveries: DataFrame) -> bool:
+    """Whether some task holds more than twice a core's fair share of the text."""
+    size = F.sum(F.octet_length("csv_text")).alias("size")
+    per_task = deliveries.groupBy(F.spark_partition_id()).agg(size)
+    total, fullest = per_task.agg(F.sum("size"), F.max("size")).first()
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    return bool(total) and fullest > max(2 * total / cores, _WORTH_SHARING_BYTES)
 
 
-def _records_of_texts(files: DataFrame, text: Column) -> DataFrame:
+def _split_texts(files: DataFrame, text: Column, keep_carriage_returns: bool = False) -> DataFrame:
+    """One row per record of whole texts. The header is worked out once per file."""
+    text = csv_text.without_byte_order_mark(text)
+    if not keep_carriage_returns:
+        text = csv_text.with_unix_line_ends(text)
+    texts = files.select(*FILE, csv_text.split_records(text).alias("texts"))
     header = F.coalesce(csv_text.split_fields(F.get("texts", 0)), F.array().cast("array<string>"))
     return (
-        files.select(*FILE, csv_text.split_records(text).alias("texts"))
-        .withColumn("header", header)
-        .select(*FILE, "texts", *_header_columns(F.col("header")))
+        with_columns_once(texts, {"header": header})
+        .select(*FILE, "texts", *_header_columns("header"))
         .select("*", F.posexplode_outer("texts").alias("record_no", "record_text"))
-        .drop("texts")
         .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
-        .withColumn("fields", csv_text.split_fields(F.col("record_text")))
-    )
-
-
-def _header_columns(header: Column) -> list[Column]:
-    positions = csv_text.positions_by_name(header)
-    return [positions.alias("positions"), F.size(header).alias("header_fields")]
-
-
-def _file_identity() -> dict[str, Column]:
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return {
-        "file_id": F.xxhash64(path, modified, "_metadata.file_size"),
-        "file_path": F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))),
-        "landed_at": F.timestamp_add("MICROSECOND", F.unix_micros(modified), epoch),
-    }
-
-
-def _located(lines: DataFrame) -> DataFrame:
-    """Lines with their file, their split and a number that rises along the split."""
-    return lines.withColumns(_file_identity()).select(
-        *FILE,
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_order"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def _lines_of_split() -> WindowSpec:
-    return Window.partitionBy(*_SPLIT).orderBy("line_order")
-
-
-def _splits_of_file() -> WindowSpec:
-    return Window.partitionBy("file_id").orderBy("split")
-
-
-def _earlier_splits() -> WindowSpec:
-    return _splits_of_file().rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _chained(stretches: DataFrame, order: WindowSpec) -> DataFrame:
-    """Carry the quoting state along consecutive stretches of a file.
-
-    A stretch is described by whether it ends inside quotes, given that it starts outside
-    (``from_outside``) or inside (``from_inside``). So it either fixes the state, keeps it or flips
-    it, and the state anywhere is the last fixed one, flipped as often as since then. Afterwards
-    the two columns describe everything from the first stretch through the row's own.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
-    fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    return stretches.withColumn(
-        "flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1
-    ).withColumns(
-        {
-            "from_outside": F.coalesce(fixed, F.lit(False)) != flipped,
-            "from_inside": F.coalesce(fixed, F.lit(True)) != flipped,
-        }
+        .drop("texts")
     )
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Each line's ``record_no``, and whether it starts and ends inside quotes.
-
-    A task cannot know whether its split begins inside a quoted field, so it follows both cases.
-    One summary row per split then settles which is true, and how many records came before.
-    """
-    cases = {"from_outside": False, "from_inside": True}
-    text = F.col("line_text")
-    in_split = _lines_of_split()
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = {case: csv_text.ends_in_quotes(text, quoted) for case, quoted in cases.items()}
-    lines = _chained(lines.withColumns(ends), in_split)
-    for case, quoted in cases.items():
-        lines = lines.withColumn(f"continues_{case}", F.lag(case, 1, quoted).over(in_split))
-        starts_record = ~F.col(f"continues_{case}") & (text != "")
-        lines = lines.withColumn(f"records_{case}", F.count_if(starts_record).over(so_far))
-    lines = pin_as_table(lines)
-
-    def actual(prefix: str) -> Column:
-        inside, outside = F.col(f"{prefix}from_inside"), F.col(f"{prefix}from_outside")
-        return F.when(F.col("begins_inside"), inside).otherwise(outside)
-
-    summary = [*cases, *(f"records_{case}" for case in cases)]
-    splits = lines.groupBy(*_SPLIT).agg(*[F.max_by(c, "line_order").alias(c) for c in summary])
-    splits = (
-        _chained(splits, _splits_of_file())
-        .withColumn("begins_inside", F.lag("from_outside", 1, False).over(_splits_of_file()))
-        .withColumn("earlier", F.sum(actual("records_")).over(_earlier_splits()))
-        .select(*_SPLIT, "begins_inside", F.coalesce("earlier", F.lit(0)).alias("earlier"))
-    )
-    return (
-        Lookup(splits, _SPLIT)
-        .attach(lines)
-        .withColumns(
-            {
-                "record_no": F.col("earlier") + actual("records_") - 1,
-                "starts_inside": actual("continues_"),
-                "ends_inside": actual(""),
-            }
-        )
-    )
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("fields", csv_text.split_fields(F.col("record_text")))
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Assemble records from lines. Only records that span several lines are shuffled again."""
-    lines = _numbered_lines(lines)
-    is_piece = F.col("starts_inside") | F.col("ends_inside")
-    single = lines.where(~is_piece & (F.col("line_text") != "")).select(
-        *FILE, "record_no", F.col("line_text").alias("record_text")
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line_order", "line_text")))
-    joined = (
-        lines.where(is_piece)
-        .groupBy(*FILE, "record_no")
-        .agg(F.array_join(pieces["line_text"], "\n").alias("record_text"))
-    )
-    records = single.unionByName(joined).withColumn(
-        "fields", csv_text.split_fields(F.col("record_text"))
-    )
-    first_records = records.where(F.col("record_no") == 0)
-    headers = first_records.select("file_id", *_header_columns(F.col("fields")))
-    return Lookup(headers, ["file_id"]).attach(records)
+def _header_columns(header: str) -> list[Column]:
+    positions = csv_text.positions_by_name(F.col(header))
+    return [positions.alias("positions"), F.size(header).alias("header_fields")]

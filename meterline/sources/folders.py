@@ -16,6 +16,7 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+CURRENT = "current"
 STAGING = "_staging"
 REPLACED = "_replaced"
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline import settings
 from meterline.operators.lookup import Lookup
 from meterline.schemas import conform
 from meterline.sources.datasets import read_parquet
@@ -25,6 +26,7 @@ from meterline.sources.scratch import pin
 _MANIFEST = "_manifest.json"
 _BUCKET = "bucket"
 _MIN_BUCKETS = 8
+_FILES_PER_TASK = 8
 
 
 class Load(NamedTuple):
@@ -36,7 +38,7 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """The state of a table at one version."""
+    """The state of a table at one version. Folders are named like ``v00000007/bucket=3``."""
 
     version: int
     buckets: int
@@ -52,13 +54,17 @@ class Manifest:
         """The folders in force that belong to the given buckets."""
         return [name for name in self.folders if int(name.rpartition("=")[2]) in buckets]
 
+    def folders_after(self, version: int) -> list[str]:
+        """The folders in force that were written after a version."""
+        return [name for name in self.folders if int(name.partition("/")[0][1:]) > version]
+
 
 class Table:
     """Rows under a declared schema, spread over a fixed number of buckets.
 
     ``locality`` is a never-null whole number computed from a row's key, such as its month or its
     block of ids. Rows with equal numbers share a bucket, and a merge rewrites only the buckets it
-    touches. A table that is only appended to needs none. ``buckets`` is fixed by the first write
+    touches. Without it there is a single bucket. ``buckets`` is fixed by the first write
     and defaults to the cluster's number of cores.
     """
 
@@ -86,8 +92,7 @@ class Table:
 
     def read(self, since: Manifest | None = None) -> DataFrame:
         """The rows as they stand now, or only those written since an earlier state."""
-        earlier = set(since.folders if since else ())
-        return self._scan([name for name in self.manifest().folders if name not in earlier])
+        return self._scan(self.manifest().folders_after(since.version if since else 0))
 
     def append(
         self,
@@ -133,21 +138,35 @@ class Table:
         if not touched:
             return
         replaced = base.folders_of(touched)
-        stored = self._scan(replaced)
+        kept = stored = self._scan(replaced)
         if replaced:
             changed_keys = Lookup(changes.select(*keys).distinct(), keys)
+            kept = changed_keys.not_matching(stored)
             if combine:
                 changes = changed_keys.matching(stored).union(changes)
-            stored = changed_keys.not_matching(stored)
-            if not changed_keys.is_broadcast:
-                stored = self._gathered(stored, base)
         merged = conform(combine(changes), self.schema) if combine else changes
-        self._commit(base, stored.union(self._gathered(merged, base)), replaced, load, notes)
-
-    def compact(self) -> None:
-        """Rewrite the many small files that frequent appends leave into few large ones."""
+        if replaced and changed_keys.is_broadcast and self.is_clustered(stored):
+            rows = kept.union(self._gathered(merged, base))
+        else:
+            rows = self._gathered(kept.union(merged), base)
+        self._commit(base, rows, replaced, load, notes)
+
+    def compact(self, after_version: int = 0) -> None:
+        """Rewrite the small files that appends have left since a version into few large ones."""
         base = self.manifest()
-        self._commit(base, self._gathered(self._scan(base.folders), base), base.folders, None, None)
+        recent = base.folders_after(after_version)
+        self._commit(base, self._gathered(self._scan(recent), base), recent, None, None)
+
+    def is_clustered(self, rows: DataFrame) -> bool:
+        """Whether the rows would make large files without a shuffle. This scans their key."""
+        bucket = self._bucket(self.manifest()).alias(_BUCKET)
+        placed = rows.select(F.spark_partition_id().alias("task"), bucket)
+        files = placed.groupBy("task", _BUCKET).count()
+        tasks, file_count, row_count = files.agg(
+            F.max("task") + 1, F.count("*"), F.sum("count")
+        ).first()
+        min_rows = settings.TASK_MIN_ROWS.of(self.spark)
+        return not file_count or file_count <= min(tasks * _FILES_PER_TASK, row_count / min_rows)
 
     def unused_folders(self) -> list[str]:
         """Folders that merges have replaced. They can be removed once no reader is on them."""
@@ -164,6 +183,8 @@ class Table:
 
     def _gathered(self, rows: DataFrame, base: Manifest) -> DataFrame:
         """Bring each bucket's rows together. Unlike repartition, rebalance splits a large one."""
+        if self._locality is None:
+            return rows.hint("rebalance")
         return rows.withColumn(_BUCKET, self._bucket(base)).hint("rebalance", _BUCKET).drop(_BUCKET)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from meterline.functions.clock import hour_start
 from meterline.records.incremental import RecordStore
 from meterline.records.loading import RecordTables
 from meterline.records.validation import INVALID_AMOUNT, MISSING_NAME, RECORD_RULES
-from meterline.sources.csv_files import delivered_records, file_records
+from meterline.sources.csv_files import Deliveries, file_records
 from meterline.sources.datasets import stream_file_paths
 from meterline.sources.folders import as_glob
 from meterline.sources.table import Load, Table
@@ -40,7 +40,7 @@ class RecordLoader:
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of deliveries, one file per row."""
-        return self._start(deliveries, delivered_records, interval)
+        return self._start(deliveries, lambda batch: Deliveries(batch).records(), interval)
 
     def watch(self, folder: str, interval: str | None = None) -> StreamingQuery:
         """Follow the CSV files that land in a folder, which must appear there complete."""

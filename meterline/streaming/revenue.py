@@ -29,7 +29,7 @@ class LiveZoneRevenue:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         keys = {"pickup_zone": StringType(), "is_new": BooleanType()}
-        self._totals = StoredTotals(spark, f"{path}/totals", keys, F.xxhash64("pickup_zone"))
+        self._totals = StoredTotals(spark, f"{path}/totals", keys)
 
     def start(
         self, stored: DataFrame, arriving: DataFrame, interval: str | None = None

@@ -32,13 +32,7 @@ def batch_outcomes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     The outcome is the first that applies of ``null_key``, ``repeated_key`` (within the batch),
     ``existing_key`` (stored, or in an earlier accepted batch) and ``accepted``.
     """
-    claims = pin(feed.groupBy("batch_id", "trip_id").agg(F.count("*").alias("rows")))
-    fed_ids = Lookup(claims.select("trip_id").distinct(), ["trip_id"])
-    holders = claims.select("trip_id", F.lit(1).alias("batches"), F.lit(0).alias("stored")).union(
-        fed_ids.matching(stored).select("trip_id", F.lit(0), F.lit(1))
-    )
-    shared_ids = sum_per_key(holders, ["trip_id"]).where(F.col("batches") + F.col("stored") > 1)
-    claims = Lookup(shared_ids, ["trip_id"]).attach(claims, keep_unmatched=True)
+    claims = _claims(stored, feed)
     fault = (
         F.when(F.bool_or(F.isnull("trip_id")), "null_key")
         .when(F.max("rows") > 1, "repeated_key")
@@ -64,6 +58,21 @@ def batch_outcomes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _claims(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per batch and id, with its ``rows``.
+
+    An id that is wanted more than once also has the number of ``batches`` that claim it, and 1 in
+    ``stored`` if the table holds it.
+    """
+    claims = pin(feed.groupBy("batch_id", "trip_id").agg(F.count("*").alias("rows")))
+    fed_ids = Lookup(claims.select("trip_id").distinct(), ["trip_id"])
+    in_batches = claims.select("trip_id", F.lit(1).alias("batches"), F.lit(0).alias("stored"))
+    in_table = fed_ids.matching(stored.select("trip_id")).select("trip_id", F.lit(0), F.lit(1))
+    holders = sum_per_key(in_batches.union(in_table), ["trip_id"])
+    shared_ids = Lookup(holders.where(F.col("batches") + F.col("stored") > 1), ["trip_id"])
+    return shared_ids.attach(claims, keep_unmatched=True)
+
+
 def _beaten_batches(claims: DataFrame) -> Iterator[DataFrame]:
     """Pass by pass, the batches that lose an id to an earlier accepted batch."""
     while not claims.isEmpty():
@@ -82,6 +91,8 @@ def _beaten_batches(claims: DataFrame) -> Iterator[DataFrame]:
 
 
 def _verdicts(slices: Slices) -> DataFrame:
+    """Per batch, whether it is clear to go in, blocked, or open until the next pass."""
+
     # Defined here so that it is sent to the executors by value.
     def play_through(claims: pd.DataFrame) -> pd.DataFrame:
         claims = claims.sort_values("batch_id")

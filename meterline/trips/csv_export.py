@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterline.functions.typed_text import format_value
 from meterline.schemas import TRIP_CSV_LINES, TRIPS
 from meterline.sources.csv_files import file_records
-from meterline.sources.folders import Folder
+from meterline.sources.folders import CURRENT, Folder
 
 SAMPLE_ROWS = 10
 
@@ -41,10 +41,10 @@ def export_trips(trips: DataFrame, target: str, rows_per_file: int = 200_000) ->
     Every file starts with the header. A rerun replaces the export once the new one is complete.
     """
     root = Folder(trips.sparkSession, target)
-    with root.replacing("current") as staged:
+    with root.replacing(CURRENT) as staged:
         _write(trips, (staged / "trips").path, rows_per_file)
         _write(_lowest_ids(trips), (staged / "sample").path, SAMPLE_ROWS)
-    return Export(f"{root.path}/current/trips", f"{root.path}/current/sample")
+    return Export((root / CURRENT / "trips").path, (root / CURRENT / "sample").path)
 
 
 def exported_lines(spark: SparkSession, path: str) -> DataFrame:

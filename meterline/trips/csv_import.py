@@ -18,7 +18,7 @@ from meterline.operators.lookup import Lookup
 from meterline.operators.shaping import with_columns_once
 from meterline.schemas import TRIP_CSV_LINES, TRIP_VALUES, TRIPS
 from meterline.sources.datasets import read_parquet
-from meterline.sources.folders import Folder
+from meterline.sources.folders import CURRENT, Folder
 from meterline.sources.scratch import pin
 
 REFUSED_LINES = StructType(
@@ -46,7 +46,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     ``bad_column``), or null for a good line. An empty field is null.
     """
     text = F.col("line_text")
-    data = lines.where((text != "") & ~text.startswith(_HEADER_START))
+    data = _data_lines(lines)
     raw = {f"_{name}": F.get("_fields", index) for index, name in enumerate(TRIPS.names)}
     values = {field.name: parse_value(F.col(f"_{field.name}"), field.dataType) for field in TRIPS}
     parsed = data.withColumn("_fields", split_fields(text)).withColumns(raw).withColumns(values)
@@ -80,22 +80,25 @@ def refused_lines(lines: DataFrame) -> DataFrame:
 
 def import_trips(lines: DataFrame, target: str) -> ImportedTrips:
     """Replace ``<target>/current/trips`` and ``refused``, which share out all data lines."""
-    spark = lines.sparkSession
+    root = Folder(lines.sparkSession, target)
     judged = _with_repeated_keys(typed_lines(lines))
     is_good = F.isnull("reject_reason")
-    parts = {
-        "trips": judged.where(is_good).select(TRIPS.names),
-        "refused": judged.where(~is_good).drop(*TRIPS.names),
-    }
-    root = Folder(spark, target)
-    with root.replacing("current") as staged:
-        for name, rows in parts.items():
-            rows.write.parquet((staged / name).path)
-    stored = [
-        read_parquet(spark, [f"{root.path}/current/{name}"], rows.schema)
-        for name, rows in parts.items()
-    ]
-    return ImportedTrips(*stored)
+    trips = judged.where(is_good).select(TRIPS.names)
+    refused = judged.where(~is_good).drop(*TRIPS.names)
+
+    def stored_in(folder: Folder) -> ImportedTrips:
+        return ImportedTrips(
+            read_parquet(root.spark, [(folder / "trips").path], TRIPS),
+            read_parquet(root.spark, [(folder / "refused").path], refused.schema),
+        )
+
+    with root.replacing(CURRENT) as staged:
+        trips.write.parquet((staged / "trips").path)
+        refused.write.parquet((staged / "refused").path)
+        written = stored_in(staged)
+        if written.trips.count() + written.refused.count() != _data_lines(lines).count():
+            raise RuntimeError("the loaded and the refused lines do not add up to all data lines")
+    return stored_in(root / CURRENT)
 
 
 def reconcile(lines: DataFrame, trips: DataFrame) -> DataFrame:
@@ -126,6 +129,11 @@ def reconcile(lines: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    return lines.where((text != "") & ~text.startswith(_HEADER_START))
+
+
 def _as_exported(field: StructField) -> Column:
     """A stored value as a line can carry it: a line has no way to tell empty text from null."""
     value = F.col(field.name)
@@ -141,10 +149,9 @@ def _with_repeated_keys(typed: DataFrame) -> DataFrame:
         .groupBy("trip_id")
         .agg(F.min(place).alias("first"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
-        .select("trip_id", "first.*")
-        .toDF("trip_id", "first_file", "first_line")
+        .drop("lines")
     )
-    is_later = (F.col("file_id") != F.col("first_file")) | (F.col("line_no") != F.col("first_line"))
+    is_later = place != F.col("first")
     return (
         Lookup(first_places, ["trip_id"])
         .attach(typed, keep_unmatched=True)

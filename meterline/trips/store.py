@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from meterline import settings
 from meterline.operators.lookup import Lookup
 from meterline.schemas import NEW_TRIPS, TRIP_FEED, TRIPS, conform
 from meterline.sources.table import Load, Manifest, Table
@@ -77,8 +76,13 @@ class TripStore:
         return self.table.read(since=base)
 
     def insert_batches(self, feed: DataFrame, load: Load | None = None) -> DataFrame:
-        """Insert the batches that keep the key unique, set the others aside, and return outcomes."""
+        """Insert the batches that keep the key unique, and set the others aside.
+
+        Returns each batch's outcome, or no rows if the load had taken effect before.
+        """
         base = self.table.manifest()
+        if base.has(load):
+            feed = feed.limit(0)
         outcomes = Lookup(batch_outcomes(self.read(), feed), ["batch_id"])
         judged = outcomes.attach(feed)
         accepted = judged.where(F.col("outcome") == ACCEPTED)
@@ -98,17 +102,10 @@ class TripStore:
 
     def _insert(self, base: Manifest, trips: DataFrame, load: Load | None) -> None:
         trips = conform(trips, TRIPS)
-        ids = trips.select("trip_id", F.spark_partition_id().alias("task"))
-        count, greatest, missing, files = ids.agg(
-            F.count("*"),
-            F.max("trip_id"),
-            F.count_if(F.isnull("trip_id")),
-            F.count_distinct("task", F.pmod(id_block("trip_id"), base.buckets)),
-        ).first()
+        greatest, missing = trips.agg(F.max("trip_id"), F.count_if(F.isnull("trip_id"))).first()
         if missing:
             raise ValueError(f"{missing} trips have no trip_id")
-        # Trips that come roughly in id order make large files without being shuffled.
-        clustered = count >= files * settings.TASK_MIN_ROWS.of(trips.sparkSession)
+        clustered = self.table.is_clustered(trips)
         notes = _last_id(base, greatest)
         self.table.append(trips, load, clustered=clustered, notes=notes, base=base)
 

@@ -15,7 +15,7 @@ MICROSECOND = timedelta(microseconds=1)
 ZONES = [
     *["JFK"] * 8,
     *[None, "", " ", "jfk", "JFK ", "NULL", "a/b=c", 'Old "Mill", North', "back\\slash", "#hash"],
-    *["Café", "Café", "～", "\U0001f695", "two\nlines", "cr\r\nlf", "x" * 2000],
+    *["Caf\xe9", "Cafe\u0301", "\uff5e", "\U0001f695", "two\nlines", "cr\r\nlf", "x" * 2000],
 ]
 TIMES = [
     None,
@@ -44,9 +44,9 @@ PAYMENTS = [None, "", "cash", "Cash", "credit_card", "dispute", "no_charge"]
 
 NAMES = [None, "", " ", "0", "Ada", "ada", "Ada", "Ada", 'Di "D", Jr', "\U0001f600"]
 AMOUNT_TEXTS = [
-    *["12.50", "-2.5", "+3", "007", ".5", "5.", "1E-2", " 7 ", " 7\n", "1_000", "-0.0"],
-    *["nan", "-nan", "INF", "-Infinity", "1e999", "١٢", "２.5"],
-    *[None, "", " ", ".", "1e", "1,000", "$12.50", "$5.00", "N/A", "1__0", "1d", "0x1p3", "5²"],
+    *["12.50", "-2.5", "+3", "007", ".5", "5.", "1E-2", " 7 ", "\xa07\n", "1_000", "-0.0"],
+    *["nan", "-nan", "INF", "-Infinity", "1e999", "\u0661\u0662", "\uff12.5"],
+    *[None, "", " ", ".", "1e", "1,000", "$12.50", "$5.00", "N/A", "1__0", "1d", "0x1p3", "5\xb2"],
 ]
 NOTES = [None, "", "plain", "a,b", 'say "hi"', "two\nlines", "ends in \\", "NULL", "n" * 20_000]
 HEADERS = [
@@ -59,6 +59,8 @@ HEADERS = [
 ]
 
 GOOD_LINE = "7,2023-03-12 02:30:00,2023-03-12 02:45:00.5,JFK,Harlem,1,2.5,10.00,1.00,11.00,cash"
+# Stored trip 2002 in another spelling.
+RESPELT_LINE = "2002,2023-05-01 12:00:00.000,2023-05-01 12:20:00,tie b,Harlem,01,4.50,20,2,22,cash"
 # For each field of a trip line, other spellings: some fit its type and some do not.
 FIELD_VARIANTS = [
     ["", '""', "007", "-3", "+7", " 7", "7.0", "9223372036854775807", "9223372036854775808"],
@@ -66,7 +68,7 @@ FIELD_VARIANTS = [
     ["2023-01-01 24:00:00", "2023-01-01 00:00:60", "2023-01-01 00:00:00.1234567"],
     ["", '""', '"Old ""Mill"", North"', 'in"side', " JFK", "NULL"],
     ['"a,b"', '"Harlem"'],
-    ["", "-0", "1.0", "two", "2147483647", "2147483648", "٣"],
+    ["", "-0", "1.0", "two", "2147483647", "2147483648", "\u0663"],
     ["", "NaN", "nan", "-0", "1e3", ".5", "5.", "Infinity"],
     ["10.005", "-10.005", "10.0049", "99999999.994", "99999999.995", "$5"],
     ["", "1", '"1.00"', "1,00"],
@@ -77,9 +79,10 @@ FIELD_VARIANTS = [
 
 def random_trip(rng, trip_id=None, **values):
     pickup = rng.choice(TIMES) if rng.random() < 0.6 else NOON + timedelta(rng.uniform(-200, 300))
+    dropoff = None if rng.random() < 0.1 else (pickup or NOON) + rng.choice(DURATIONS)
     drawn = {
         "pickup_datetime": pickup,
-        "dropoff_datetime": None if rng.random() < 0.1 else (pickup or NOON) + rng.choice(DURATIONS),
+        "dropoff_datetime": dropoff,
         "pickup_zone": rng.choice(ZONES),
         "dropoff_zone": rng.choice(ZONES[5:12]),
         "passenger_count": rng.choice([None, -1, 0, 1, 1, 4, 5, 208]),
@@ -133,7 +136,7 @@ def _feed(rng):
 
 def _lines(rng):
     texts = ["trip_id,pickup_datetime", "", " ", GOOD_LINE, GOOD_LINE, GOOD_LINE[:40], "," * 10]
-    texts.append("2002,2023-05-01 12:00:00.000,2023-05-01 12:20:00,tie b,Harlem,01,4.50,20,2,22,cash")
+    texts.append(RESPELT_LINE)
     for place, variants in enumerate(FIELD_VARIANTS):
         for variant in variants:
             fields = [str(rng.choice([7, rng.randrange(1100)])), *GOOD_LINE.split(",")[1:]]
@@ -167,12 +170,12 @@ def random_csv(rng, records):
     for _ in range(records):
         fields = [_record(rng).get(name.strip().lower(), "other") for name in header]
         writer.writerow(rng.choice([*[fields] * 6, fields[:-1], [*fields, "", "surplus"], []]))
-    text = rng.choice(["", "﻿", "\n"]) + out.getvalue().removesuffix(rng.choice(["", "\n"]))
+    text = rng.choice(["", "\ufeff", "\n"]) + out.getvalue().removesuffix(rng.choice(["", "\n"]))
     return text.replace("\n", rng.choice(["\n", "\r\n", "\r"]))
 
 
 def _files(rng):
-    texts = ["", "\n\n", "﻿", "name,amount", 'name,amount\nin"side,1\n" ",2\n \n,\n']
+    texts = ["", "\n\n", "\ufeff", "name,amount", 'name,amount\nin"side,1\n" ",2\n \n,\n']
     texts += [random_csv(rng, rng.choice([0, 3, 12])) for _ in range(35)]
     times = [datetime(2024, 2, 15) + step * MICROSECOND for step in (-1, 0, 0, 10**12, -(10**12))]
     return [

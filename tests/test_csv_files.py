@@ -8,9 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.sources.csv_files import file_lines, file_records
+from meterline.schemas import RECORD_FILES
+from meterline.sources.csv_files import Deliveries, file_lines, file_records
 from tests.odd_tables import random_csv
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, column, delivery, frame, plan_of, tuples
 
 
 def python_records(name, text):
@@ -64,3 +65,17 @@ def test_lines_are_numbered_through_the_splits_of_a_file(spark, tmp_path, config
     (tmp_path / "lines.csv").write_text("\n".join(lines))
     numbered = file_lines(spark, str(tmp_path)).select("line_no", "line_text")
     assert sorted(tuples(numbered)) == list(enumerate(lines, 1))
+
+
+def test_files_of_lines_are_numbered_by_path(spark, tmp_path):
+    for name in "cab":
+        (tmp_path / f"{name}.csv").write_text(name)
+    numbered = file_lines(spark, str(tmp_path)).select("file_id", "line_text")
+    assert_same_rows(numbered, [(1, "a"), (2, "b"), (3, "c")])
+
+
+def test_the_records_of_a_huge_delivery_are_shared_out(spark):
+    texts = ["name,amount\n" + "Ada,12.50\n" * count for count in (200_000, 5, 5)]
+    files = frame(spark, RECORD_FILES, [delivery(*numbered) for numbered in enumerate(texts)])
+    per_task = Deliveries(files).records().groupBy(F.spark_partition_id()).count()
+    assert max(column(per_task, "count")) < 50_000

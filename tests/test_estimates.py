@@ -75,7 +75,8 @@ def test_the_stratified_sample_has_exact_sizes_and_no_bias(spark, any_dir):
     ids = {zone: sorted(row["trip_id"] for row in rows) for zone, rows in by_zone(any_dir).items()}
     sample = queries.zone_stratified_sample(spark, any_dir)
     drawn = tuples(sample.select("pickup_zone", "trip_id"))
-    assert Counter(zone for zone, _ in drawn) == {z: math.ceil(len(i) / 100) for z, i in ids.items()}
+    quotas = {zone: math.ceil(len(members) / 100) for zone, members in ids.items()}
+    assert Counter(zone for zone, _ in drawn) == quotas
     assert sample.exceptAll(read_table(spark, any_dir, "trips")).isEmpty()
     places = [(ids[zone].index(trip_id) + 0.5) / len(ids[zone]) for zone, trip_id in drawn]
     assert not places or abs(fmean(places) - 0.5) <= 1.5 / math.sqrt(len(places))

@@ -111,3 +111,10 @@ def test_the_tuning_report_fails_on_a_changed_result_and_cleans_up(spark, monkey
     with pytest.raises(LayoutChangedResult, match="by_total"):
         compare_layouts(frame(spark, TRIPS, [trip(1)]), 2023, "JFK")
     assert leftovers() == before
+
+
+def test_a_table_that_is_no_copy_is_left_alone(spark, tmp_path):
+    spark.range(3).write.saveAsTable("someone_elses_table", path=str(tmp_path / "table"))
+    with pytest.raises(ValueError, match="is no copy"):
+        ByTotal(spark, "someone_elses_table").drop()
+    assert spark.table("someone_elses_table").count() == 3

@@ -131,7 +131,8 @@ def test_the_forecast_beats_zero_and_the_last_week(spark, sample_dir):
     zones = {zone for zone, day in daily if day.year == 2023}
     days = [date(2024, 1, 1) + timedelta(ahead) for ahead in range(28)]
     report = tuples(queries.zone_revenue_forecast(spark, sample_dir))
-    assert Counter(row[:3] for row in report) == {(z, d, daily[z, d]): 1 for z in zones for d in days}
+    outcomes = [(zone, day, daily[zone, day]) for zone in zones for day in days]
+    assert Counter(row[:3] for row in report) == Counter(outcomes)
 
     actual, forecast = np.array([row[2:] for row in report], float).T
     last_week = [daily[zone, date(2023, 12, 25 + day.weekday())] for zone, day, *_ in report]
@@ -163,7 +164,7 @@ def test_segments_are_tight_settled_and_repeatable(spark, sample_dir):
     assert_same_rows(segment_trips(read_table(spark, sample_dir, "trips").repartition(3)), result)
 
 
-def test_all_segments_are_used_even_if_the_seeding_sample_is_one_point(spark, tmp_path, monkeypatch):
+def test_all_segments_are_used_even_if_seeded_from_one_point(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("meterline.models.segments._SEEDING_TRIPS", 20)
     rare = [metered(-n, 3.0 * n, 20, 20) for n in range(1, 10)]
     data_dir = write_tables(tmp_path, trips=[*rare, *map(trip, range(3_000))])
@@ -249,7 +250,7 @@ def test_flow_ranks_solve_the_walks_equations(spark, any_dir):
 def test_flow_ranks_of_a_graph_too_large_for_a_task(spark, configure):
     configure(settings.TASK_MAX_ROWS, 2)
     rng = random.Random(8)
-    ends = [(rng.choice(["a", "b", "", None]), rng.choice(["a", "", "dead end"])) for _ in range(60)]
-    rows = [trip(pickup_zone=start, dropoff_zone=end) for start, end in ends]
+    starts, ends = ["a", "b", "", None], ["a", "", "dead end"]
+    rows = [trip(pickup_zone=rng.choice(starts), dropoff_zone=rng.choice(ends)) for _ in range(60)]
     ranks = flow_ranks(frame(spark, TRIPS, rows), follow=0.5, tolerance=1e-10)
     assert_same_rows(ranks, solved_flow(rows, follow=0.5), tolerance=1e-9)

@@ -26,7 +26,8 @@ def test_row_by_row_jobs_use_no_shuffle_and_no_python(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["trip_quality_audit", "revenue_subtotals", "approx_column_profile", "csv_field_profile"]
+    "name",
+    ["trip_quality_audit", "revenue_subtotals", "approx_column_profile", "csv_field_profile"],
 )
 def test_reports_with_many_parts_scan_once(plan, name):
     assert plan(name).count("FileScan") == 1
@@ -39,7 +40,8 @@ def test_a_year_reaches_the_scan_as_two_bounds(plan):
 
 
 def test_validation_counts_leave_the_long_notes_unread(plan):
-    assert "ReadSchema: struct<run_id:bigint,name:string,amount:string>" in plan("validation_counts")
+    columns = "struct<run_id:bigint,name:string,amount:string>"
+    assert f"ReadSchema: {columns}" in plan("validation_counts")
 
 
 def test_top_fares_are_cut_before_the_shuffle(plan):

@@ -171,7 +171,8 @@ def test_reloading_keeps_each_paths_newest_usable_version(spark, tmp_path):
     later, long_ago = NOON + timedelta(1), datetime(2020, 1, 1)
     latest = LatestRecords(spark, str(tmp_path))
     paths = ["replaced", "emptied", "broken", "tied"]
-    latest.merge(source(spark, *[delivery(n, "name,amount\nold,1", p) for n, p in enumerate(paths)]))
+    first = [delivery(number, "name,amount\nold,1", path) for number, path in enumerate(paths)]
+    latest.merge(source(spark, *first))
     second = source(
         spark,
         delivery(10, "name,amount\nnew,2\nnew,2", "replaced", later),
