@@ -100,16 +100,15 @@ def with_running_totals(
 def with_previous(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the next lower value of a unique column; null for the lowest."""
     slices = Slices.cut(rows, [column])
-    before_slice = F.lag(F.max(column)).over(Window.orderBy(SLICE)).alias("_before_slice")
-    # One row per slice, so at most MAX_SLICES.
-    carried = slices.rows.groupBy(SLICE).agg(before_slice)
     in_slice = F.lag(column).over(Window.partitionBy(SLICE).orderBy(column))
-    return (
-        slices.shuffled()
-        .withColumn(name, in_slice)
-        .join(F.broadcast(carried), SLICE, "left")
-        .select(*rows.columns, F.coalesce(name, "_before_slice").alias(name))
-    )
+    linked = slices.shuffled().withColumn(name, in_slice)
+    if slices.count == 1:
+        return linked.drop(SLICE)
+    # One row per slice, so at most MAX_SLICES.
+    before_slice = F.lag(F.max(column)).over(Window.orderBy(SLICE)).alias("_before_slice")
+    carried = F.broadcast(slices.rows.groupBy(SLICE).agg(before_slice))
+    previous = F.coalesce(name, "_before_slice").alias(name)
+    return linked.join(carried, SLICE, "left").select(*rows.columns, previous)
 
 
 def _sums_elsewhere(slices: Slices, weights: Sequence[str], within: Sequence[str]) -> DataFrame:

@@ -67,7 +67,7 @@ class ArrangedCopy(ABC):
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet "
             f"PARTITIONED BY ({', '.join([_LOAD, *self._folders()])}) LOCATION ? COMMENT ?",
-            [self.table_name, root.path, self._comment()],
+            [self.table_name, root.absolute(), self._comment()],
         )
         self.spark.catalog.recoverPartitions(self.table_name)
 

@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default of 100 classes is less than one job needs, so streams would recompile each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs about two milliseconds per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

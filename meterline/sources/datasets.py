@@ -33,13 +33,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, [table_path(data_dir, name)], SCHEMAS[name])
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read any number of Parquet folders under one schema; no folders give no rows."""
+    """Read Parquet folders, named literally, under one schema. No folders give no rows."""
     if paths:
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*map(as_glob, paths))
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 

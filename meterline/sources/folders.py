@@ -55,6 +55,10 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    def absolute(self) -> str:
+        """The full address. The catalog would take a relative one as lying in its warehouse."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._files.exists(self._location)

@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Checksum files and long plan descriptions only slow down many small jobs.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 from decimal import Decimal
 from itertools import pairwise
@@ -118,3 +119,8 @@ def test_a_table_that_is_no_copy_is_left_alone(spark, tmp_path):
     with pytest.raises(ValueError, match="is no copy"):
         ByTotal(spark, "someone_elses_table").drop()
     assert spark.table("someone_elses_table").count() == 3
+
+
+def test_a_copy_may_lie_under_a_relative_path(spark, tmp_path):
+    copy = create(spark, "by_time", frame(spark, TRIPS, [trip(1)]), os.path.relpath(tmp_path))
+    assert column(copy.trips(), "trip_id") == [1]

@@ -85,6 +85,12 @@ def test_compaction_keeps_rows_and_loads_in_fewer_files(spark, table):
     assert table.manifest().has(Load("first"))
 
 
+def test_a_tables_path_is_not_taken_as_a_glob(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "odd [1] {a,b} *"), StructType.fromDDL(ROWS))
+    table.append(frame(spark, ROWS, [(1, 1)]))
+    assert_same_rows(table.read(), [(1, 1)])
+
+
 def test_a_failed_replacement_leaves_the_folder_as_it_was(spark, tmp_path):
     root = Folder(spark, str(tmp_path))
     with root.replacing("current") as staged:
