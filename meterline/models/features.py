@@ -27,6 +27,11 @@ def usable_trips(trips: DataFrame) -> DataFrame:
     return timed.withColumn("fare", F.col("fare_amount").cast("double"))
 
 
+def variance(value: Column | str) -> Column:
+    """The population variance, and exactly 0 for a constant, where merging can leave 1e-34."""
+    return F.when(F.max(value) > F.min(value), F.var_pop(value)).otherwise(0.0)
+
+
 def is_held_out() -> Column:
     """Whether a trip is kept out of all fitting, so that a model can be judged on it."""
     return F.col("trip_id") % HELD_OUT_EVERY == 0

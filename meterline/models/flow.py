@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +37,10 @@ def flow_ranks(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-13)
 
 
 def _iterate_in_task(routes: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(pd.concat([graph["pickup_zone"], graph["dropoff_zone"]]))
-        sources, targets = np.split(codes, 2)
+    def iterate(graph: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays([*graph["pickup_zone"].chunks, *graph["dropoff_zone"].chunks])
+        encoded = ends.dictionary_encode()
+        names, (sources, targets) = encoded.dictionary, np.split(encoded.indices.to_numpy(), 2)
         counts, size = graph["count"].to_numpy(), len(names)
         pickups, dropoffs = (np.bincount(end, counts, size) for end in (sources, targets))
         chances = follow * counts / pickups[sources]
@@ -49,10 +50,10 @@ def _iterate_in_task(routes: DataFrame, follow: float, tolerance: float) -> Data
             updated = followed + (1 - followed.sum()) / size
             # Each step shrinks the movement by "follow" at least, whatever rounding suggests.
             ranks, moved = updated, min(np.abs(updated - ranks).sum(), moved * follow)
-        columns = (names, pickups.astype("int64"), dropoffs.astype("int64"), ranks)
-        return pd.DataFrame(dict(enumerate(columns)))
+        columns = [names, pickups.astype("int64"), dropoffs.astype("int64"), ranks]
+        return pa.table(columns, ["zone_name", "pickups", "dropoffs", "flow_rank"])
 
-    return routes.groupBy().applyInPandas(iterate, _RANKS)
+    return routes.groupBy().applyInArrow(iterate, _RANKS)
 
 
 def _iterate_with_joins(routes: DataFrame, follow: float, tolerance: float) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.draws import uniform
-from meterline.models.features import usable_trips
+from meterline.models.features import usable_trips, variance
 from meterline.sources.scratch import pin
 
 Centres = Sequence[Sequence[float]]
@@ -29,10 +29,10 @@ _DIGITS = 9
 def segment_trips(trips: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Each usable trip's ``segment_no``, numbered from 1 by ascending mean fare."""
     usable = usable_trips(trips)
-    count, *spreads = usable.agg(F.count("*"), *map(F.stddev_pop, _AXES)).first()
+    count, *variances = usable.agg(F.count("*"), *map(variance, _AXES)).first()
     if not count:
         return usable.select("trip_id", F.lit(1).alias("segment_no"))
-    scales = [round(1 / spread, _DIGITS) if spread else 0.0 for spread in spreads]
+    scales = [round(value**-0.5, _DIGITS) if value else 0.0 for value in variances]
     points = usable.select(
         "trip_id", *[(F.col(axis) * scale).alias(axis) for axis, scale in zip(_AXES, scales)]
     )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.models.features import usable_trips
+from meterline.models.features import usable_trips, variance
 from meterline.operators.lookup import Lookup
 from meterline.sources.scratch import pin
 
@@ -31,7 +31,7 @@ def zone_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     zone = ["pickup_zone"]
     fits = pin(_least_squares(usable, zone).where(F.col("trip_count") >= min_trips))
     fit_columns = [*zone, "trip_count", *PRICES]
-    nearly_exact = F.coalesce(F.col("error") < F.col("variance") * _NEARLY_EXACT, F.lit(False))
+    nearly_exact = F.coalesce(F.col("error") <= F.col("variance") * _NEARLY_EXACT, F.lit(False))
     tariffs = fits.where(~nearly_exact).select(*fit_columns, F.sqrt("error").alias("rmse"))
 
     recheck = Lookup(fits.where(nearly_exact), zone)
@@ -76,7 +76,7 @@ def _metered(base_fare: Column, per_mile: Column, per_minute: Column) -> Column:
 def _least_squares(usable: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: the prices, the fare's ``variance`` and the mean squared ``error`` left of it."""
     miles, minutes, fare = F.col("trip_distance"), F.col("minutes"), F.col("fare")
-    miles_var, minutes_var = F.var_pop(miles), F.var_pop(minutes)
+    miles_var, minutes_var = variance(miles), variance(minutes)
     shared = F.covar_pop(miles, minutes)
     with_miles, with_minutes = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
     determinant = miles_var * minutes_var - shared * shared

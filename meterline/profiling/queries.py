@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.profiling import correlation, drift, exact, histograms, sampling, sketches
+from meterline.profiling import (
+    correlation,
+    drift,
+    exact,
+    histograms,
+    independence,
+    sampling,
+    sketches,
+)
 from meterline.sources.datasets import read_table
 from meterline.sources.scratch import scratch_path
 
@@ -41,6 +49,12 @@ def new_trips_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.column_drift(read_table(spark, data_dir, "trips"), incoming, CATEGORIES, MEASURES)
 
 
+def filter_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off each saved filter's row estimate is if its columns are taken as independent."""
+    filters = read_table(spark, data_dir, "trip_filters")
+    return independence.estimate_errors(read_table(spark, data_dir, "trips"), filters)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's estimated distinct values, per pickup month and overall."""
     return sketches.distinct_by_month(read_table(spark, data_dir, "trips"))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 
 from meterline.profiling.queries import AMOUNTS, CATEGORIES, LAYOUT_COLUMNS, MEASURES, TIMES
+from meterline.reports.sql import FILTER_SELECTIVITY, MEETS_TIME, MEETS_TOTAL, MEETS_ZONE
 from meterline.schemas import TRIPS
 
 _TYPES = {"number": "DOUBLE", "time": "TIMESTAMP", "text": "VARCHAR"}
@@ -94,3 +95,16 @@ COLUMN_COMMON_VALUES = _for_each([*CATEGORIES, *AMOUNTS], _common_values)
 COLUMN_HISTOGRAM_BOUNDS = _for_each([*TIMES, *MEASURES], _histogram_bounds)
 COLUMN_ORDER_CORRELATION = _for_each(LAYOUT_COLUMNS, _order_correlation)
 NEW_TRIPS_DRIFT = _for_each([*CATEGORIES, *MEASURES], _drift)
+
+FILTER_ESTIMATE_ERRORS = f"""
+WITH counts AS (
+    SELECT filter_id, (SELECT count(*)::DOUBLE FROM trips) AS size,
+           (SELECT count(*) FROM trips t WHERE {MEETS_ZONE}) AS in_zone,
+           (SELECT count(*) FROM trips t WHERE {MEETS_TIME}) AS in_time,
+           (SELECT count(*) FROM trips t WHERE {MEETS_TOTAL}) AS in_total
+    FROM trip_filters f
+)
+SELECT filter_id, matched,
+       if(size = 0, 0, in_zone / size * in_time / size * in_total) AS independent_estimate,
+       exp(abs(ln(greatest(matched, 1) / greatest(independent_estimate, 1)))) AS error_factor
+FROM counts JOIN ({FILTER_SELECTIVITY}) USING (filter_id)"""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import wall_clock
-from meterline.records import inspection, summaries
+from meterline.records import inspection, repairs, resends, summaries
 from meterline.records.etl import run_etl
 from meterline.records.incremental import RecordStore, daily_loads
 from meterline.records.loading import COUNTS, judge, write_file_report
@@ -63,6 +63,11 @@ def records_reload_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.read().select("file_path", "file_id", *RECORD_TEXT.names)
 
 
+def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each file that was sent again added, removed and left unchanged."""
+    return resends.resend_changes(Deliveries(read_table(spark, data_dir, "record_files")))
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every delivered file as text, under its own file's header."""
     return inspection.fields_by_name(_delivered(spark, data_dir))
@@ -111,6 +116,11 @@ def invalid_amount_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.refused_shapes(read_table(spark, data_dir, "raw_records"))
 
 
+def amount_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skipped records whose amount has one clear reading, such as ``$1,200.50``."""
+    return repairs.suggested_amounts(read_table(spark, data_dir, "raw_records"))
+
+
 def amount_totals_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid amounts totalled per name, with NaN and infinities counted apart."""
     return summaries.totals_by_name(read_table(spark, data_dir, "raw_records"))

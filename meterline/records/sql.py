@@ -108,6 +108,27 @@ SELECT column_name, files, count(record_no) AS records, count(field_text) AS fil
        first_landed, last_landed
 FROM seen LEFT JOIN named_fields USING (column_name) GROUP BY ALL"""
 
+RESENT_FILE_CHANGES = f"""{_CSV_RECORDS}, pairs AS (
+    SELECT file_path, row_number() OVER sends AS version, file_id,
+           lag(file_id) OVER sends AS previous_file_id
+    FROM files WINDOW sends AS (PARTITION BY file_path ORDER BY landed_at, file_id)
+), contents AS (
+    SELECT file_id,
+           coalesce(list([column_name, field_text] ORDER BY column_name)
+                    FILTER (field_text IS NOT NULL), []) AS content,
+           row_number() OVER (PARTITION BY file_id, content) AS repeat_no
+    FROM named_fields GROUP BY file_id, record_no
+), shared AS (
+    SELECT *, (SELECT count(*) FROM contents a JOIN contents b USING (content, repeat_no)
+               WHERE a.file_id = pairs.file_id AND b.file_id = previous_file_id) AS unchanged
+    FROM pairs WHERE version > 1
+)
+SELECT * EXCLUDE (unchanged),
+       (SELECT count(*) FROM contents c WHERE c.file_id = shared.file_id) - unchanged AS added,
+       (SELECT count(*) FROM contents c WHERE c.file_id = previous_file_id) - unchanged AS removed,
+       unchanged
+FROM shared"""
+
 REQUIRE_NON_EMPTY = "SELECT * FROM raw_records WHERE name <> ''"
 
 COERCE_NUMERIC = f"""{JUDGED_RAW_RECORDS}
@@ -129,6 +150,31 @@ SELECT regexp_replace(regexp_replace(amount, '[0-9]+', '9', 'g'), '[A-Za-z]+', '
        count(*) AS records, count(DISTINCT run_id) AS runs, min(amount) AS example
 FROM judged WHERE reject_reason = 'invalid_amount' GROUP BY 1"""
 
+AMOUNT_REPAIR_SUGGESTIONS = (
+    JUDGED_RAW_RECORDS
+    + r""", parts AS (
+    SELECT *, unnest(regexp_extract(
+        trim(amount, ' '), '(?s)^(?:(\p{Sc}|[A-Z]{3}) ?)?(.*?)(?: ?(\p{Sc}|[A-Z]{3}))?$',
+        ['lead', 'signed', 'trail']))
+    FROM judged WHERE reject_reason = 'invalid_amount'
+), unsigned AS (
+    SELECT *, CASE WHEN signed LIKE '(%)' THEN signed[2:-2]
+                   WHEN signed[1] IN ('-', chr(8722)) THEN signed[2:]
+                   WHEN signed LIKE '%-' THEN signed[:-2] ELSE signed END AS m
+    FROM parts WHERE lead = '' OR trail = ''
+)
+SELECT run_id, read_at, id, name, amount, note, nullif(lead || trail, '') AS currency,
+       if(m = signed, 1, -1) * try_cast(CASE
+           WHEN regexp_full_match(m, '\d+(\.\d+|,\d\d?)?|[1-9]\d?\d?( \d{3})+([.,]\d+)?')
+               THEN translate(m, ', ', '.')
+           WHEN regexp_full_match(m, '[1-9]\d?\d?(,\d{3})+(\.\d+|,\d{3})')
+               THEN replace(m, ',', '')
+           WHEN regexp_full_match(m, '[1-9]\d?\d?(\.\d{3})+(,\d+|\.\d{3})')
+               THEN translate(m, ',.', '.')
+       END AS DOUBLE) AS suggested_amount
+FROM unsigned WHERE suggested_amount IS NOT NULL"""
+)
+
 AMOUNT_TOTALS_BY_NAME = f"""{JUDGED_RAW_RECORDS}
 SELECT name, count(*) AS records, count(*) FILTER (NOT isfinite(number)) AS non_finite,
        sum(number) FILTER (isfinite(number)) AS amount_sum,

@@ -37,7 +37,7 @@ BROADCAST_MAX_BYTES = Limit("spark.meterline.broadcast.maxBytes", 64 * _MIB)
 # The largest CSV file that one task reads whole; larger ones are split.
 WHOLE_FILE_MAX_BYTES = Limit("spark.meterline.csv.wholeFileMaxBytes", 32 * _MIB)
 # How many saved filters share one scan of the trips.
-FILTERS_PER_SCAN = Limit("spark.meterline.filters.perScan", 256)
+FILTERS_PER_SCAN = Limit("spark.meterline.filters.perScan", 500)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -13,7 +13,7 @@ from meterline.operators.ordering import nulls_last, with_position, with_previou
 from meterline.sources.scratch import pin
 
 # Keys per bitmap word. The spare bits of a long keep a carry from overflowing.
-_WORD_BITS = 60
+_WORD_BITS = 32
 
 
 class Numbered(NamedTuple):
@@ -66,7 +66,7 @@ def id_gaps(rows: DataFrame, key: str = "trip_id") -> DataFrame:
     """The maximal stretches of integers between the lowest and the highest key that are no key.
 
     Keys are folded into bitmap words on the map side, which shrinks the shuffle of a serial key
-    sixtyfold. Only the words' runs of consecutive keys are then put in order.
+    32-fold. Only the words' runs of consecutive keys are then put in order.
     """
     bits, base, at = F.col("bits"), F.col("base"), F.col("at")
     offset = F.pmod(key, _WORD_BITS)

@@ -74,6 +74,16 @@ def test_tariffs_of_exact_collinear_and_small_zones(spark):
     assert_same_rows(zone_tariffs(frame(spark, TRIPS, rows)), expected, tolerance=1e-10)
 
 
+def test_a_constant_distance_is_noticed_however_the_trips_are_partitioned(spark):
+    rows = [
+        metered(0, tenths / 10, minutes, 10 + minutes % 7, pickup_zone=str(tenths))
+        for tenths in range(1, 40)
+        for minutes in range(1, 40 + tenths)
+    ]
+    tariffs = zone_tariffs(frame(spark, TRIPS, rows).repartition(7))
+    assert column(tariffs, "per_mile") == [None] * 39
+
+
 def test_durations_beat_the_median_on_held_out_trips(spark, sample_dir):
     taken = by_id(run_sql(sample_dir, TIMED))
     is_training = taken["minutes"].between(1, 180) & (taken.index % 5 != 0)

@@ -16,6 +16,7 @@ STATEMENTS = {
     "records_etl_run_report": records.RECORDS_ETL_RUN_REPORT,
     "records_etl_resume": records.RECORDS_ETL_RESUME,
     "records_reload_latest": records.RECORDS_RELOAD_LATEST,
+    "resent_file_changes": records.RESENT_FILE_CHANGES,
     "csv_scan": records.CSV_SCAN,
     "csv_ragged_rows": records.CSV_RAGGED_ROWS,
     "csv_field_profile": records.CSV_FIELD_PROFILE,
@@ -25,6 +26,7 @@ STATEMENTS = {
     "rejected_records": records.REJECTED_RECORDS,
     "validation_counts": records.VALIDATION_COUNTS,
     "invalid_amount_shapes": records.INVALID_AMOUNT_SHAPES,
+    "amount_repair_suggestions": records.AMOUNT_REPAIR_SUGGESTIONS,
     "amount_totals_by_name": records.AMOUNT_TOTALS_BY_NAME,
     "approx_frequent_names": records.FREQUENT_NAMES,
     "create_typed_table": trips.ALL_TRIPS,
@@ -63,6 +65,7 @@ STATEMENTS = {
     "column_common_values": profiling.COLUMN_COMMON_VALUES,
     "column_histogram_bounds": profiling.COLUMN_HISTOGRAM_BOUNDS,
     "column_order_correlation": profiling.COLUMN_ORDER_CORRELATION,
+    "filter_estimate_errors": profiling.FILTER_ESTIMATE_ERRORS,
     "new_trips_drift": profiling.NEW_TRIPS_DRIFT,
     "stream_records_etl": streaming.RECORD_OUTCOMES,
     "stream_reject_rates": streaming.HOURLY_REJECT_RATES,

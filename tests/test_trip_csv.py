@@ -1,11 +1,12 @@
 """Exporting and importing trips through real files. The damaged lines are made up."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
 from meterline.schemas import TRIPS
 from meterline.sources.csv_files import file_lines
-from meterline.trips.csv_export import export_trips
+from meterline.trips.csv_export import export_trips, exported_lines
 from meterline.trips.csv_import import import_trips
 from tests.odd_tables import GOOD_LINE
 from tests.support import assert_same_rows, column, frame, trip
@@ -34,6 +35,22 @@ def test_an_export_spells_every_type_in_one_way(spark, tmp_path):
     assert texts(export.trips_path) == texts(export.sample_path) == [f"{HEADER}\n{line}\n"]
 
 
+def test_any_text_is_quoted_exactly_when_needed_and_comes_back(spark, tmp_path):
+    rng = random.Random(1)
+    pieces = [*'a ,"\'\\#\t\r\n\x00\x85', "\N{LINE SEPARATOR}", "\N{BYTE ORDER MARK}"]
+    zones = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(2_000)]
+    zones.append('long "' * 50_000)
+    rows = [trip(n, pickup_zone=zone, payment_type=zone) for n, zone in enumerate(zones)]
+    trips = frame(spark, TRIPS, rows)
+    lines = exported_lines(spark, export_trips(trips, str(tmp_path / "csv")).trips_path)
+
+    for line in column(lines, "line_text"):
+        zone = zones[int(line.partition(",")[0])]
+        quoted = '"' + zone.replace('"', '""') + '"'
+        assert line.endswith(",22.00," + (quoted if set(zone) & set(',"\r\n') else zone))
+    assert_same_rows(import_trips(lines, str(tmp_path / "back")).trips, trips)
+
+
 def test_every_file_has_the_header_and_a_rerun_replaces_them(spark, tmp_path):
     export_trips(frame(spark, TRIPS, [trip(999)]), str(tmp_path))
     trips = frame(spark, TRIPS, [trip(trip_id) for trip_id in range(25, 0, -1)])

@@ -9,6 +9,7 @@ from meterline.schemas import NEW_TRIPS, TRIP_FEED, TRIP_VALUES, TRIPS
 from meterline.sources.table import Load
 from meterline.trips import queries
 from meterline.trips.admission import batch_outcomes
+from meterline.trips.keys import id_gaps
 from meterline.trips.store import TripStore
 from tests.support import NOON, assert_same_rows, column, failing, frame, message, stored_rows, trip
 
@@ -36,6 +37,12 @@ def one_after_another(stored_ids, claims):
     return outcomes
 
 
+def test_gaps_are_found_up_to_the_ends_of_the_id_range(spark):
+    lowest, highest = -(2**63), 2**63 - 1
+    ids = frame(spark, "trip_id long", [(lowest,), (-1,), (0,), (highest - 1,), (highest,)])
+    assert_same_rows(id_gaps(ids), [(lowest + 1, -2, highest - 1), (1, highest - 2, highest - 2)])
+
+
 def test_a_table_is_created_once_and_needs_ids(spark, store, tmp_path):
     with pytest.raises(FileExistsError):
         store.create(frame(spark, TRIPS, [trip(1)]))
