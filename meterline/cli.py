@@ -86,6 +86,13 @@ def upsert(spark: SparkSession, args: Arguments) -> None:
     TripStore(spark, args.target).upsert(_source(spark, args, schemas.TRIP_FEED), args.load)
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a trip store, and print the folders that it no longer needs."""
+    table = TripStore(spark, args.target).table
+    table.compact(args.after_version)
+    print("\n".join(table.unused_folders()))
+
+
 def import_csv(spark: SparkSession, args: Arguments) -> None:
     """Read trip CSV files into a typed, keyed table, setting aside the lines that do not fit."""
     read_lines = exported_lines if args.multiline else file_lines
@@ -195,6 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int, default=0)
     for job in (append, insert_batches, upsert):
         command(job).add_argument("--load", type=Load, help="a name that makes a rerun harmless")
+    command(compact, ["target"]).add_argument("--after-version", type=int, default=0)
     command(import_csv).add_argument(
         "--multiline", action="store_true", help="let quoted text span LF-ended lines"
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 _VALUE = "_value"
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -13,34 +15,44 @@ _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Borders:
-    """Sorted distinct values of any orderable type, held as one array literal."""
+    """Sorted distinct values of any orderable type.
 
-    values: Column
-    count: int
+    They are held as JSON that Spark writes and reads itself, so that no value is bent by Python's
+    types or time zone.
+    """
+
+    texts: Sequence[str]
+    schema: StructType
 
     @classmethod
     def collect(cls, values: DataFrame, every: int = 1) -> Borders:
-        """Take every ``every``-th value of a one-column table whose size the caller has bounded.
+        """Take every ``every``-th value of a one-column table whose size the caller has bounded."""
+        ordered = values.toDF(_VALUE).dropna().repartition(1).sortWithinPartitions(_VALUE)
+        picked = ordered.where((F.monotonically_increasing_id() + 1) % every == 0)
+        rows = picked.select(F.to_json(F.struct(_VALUE), _EXACT_JSON)).collect()
+        return cls(list(dict.fromkeys(text for (text,) in rows)), ordered.schema)
 
-        The array travels as JSON, so that no value is bent by Python's types or time zone.
-        """
-        ordered = F.sort_array(F.collect_list(values.columns[0]))
-        picked = F.filter(ordered, lambda _, index: (index + 1) % every == 0)
-        # array_distinct would take quadratic time on structs.
-        distinct = F.filter("picked", lambda value, at: ~value.eqNullSafe(F.get("picked", at - 1)))
-        borders = values.agg(picked.alias("picked")).select(distinct.alias("borders"))
-        text, count = borders.select(F.to_json("borders", _EXACT_JSON), F.size("borders")).first()
-        return cls(F.from_json(F.lit(text), borders.schema[0].dataType, _EXACT_JSON), count)
+    def __len__(self) -> int:
+        return len(self.texts)
+
+    def number_of(self, border: Column) -> Column:
+        """The number, from 1, of a value that is itself a border."""
+        return F.array_position(self._literal(self.texts), border).cast("int")
 
     def place(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add column ``name``: how many borders are at or below the value, 0 for null.
 
-        This is a binary search with one projection per step, which keeps it in generated code.
+        This is a binary search that finds one bit of the answer per projection, which keeps it in
+        generated code.
         """
-        passed, searched = F.col(name), F.col(_VALUE)
+        bits, searched = F.col(name), F.col(_VALUE)
         rows = rows.withColumns({_VALUE: value, name: F.lit(0)})
-        for power in reversed(range(self.count.bit_length())):
-            step = 2**power
-            reaches = F.get(self.values, passed + (step - 1)) <= searched
-            rows = rows.withColumn(name, passed + F.when(reaches, step).otherwise(0))
+        for power in reversed(range(len(self).bit_length())):
+            midpoints = self._literal(self.texts[2**power - 1 :: 2 ** (power + 1)])
+            in_upper_half = F.when(F.get(midpoints, bits) <= searched, 1).otherwise(0)
+            rows = rows.withColumn(name, bits * 2 + in_upper_half)
         return rows.drop(_VALUE)
+
+    def _literal(self, texts: Sequence[str]) -> Column:
+        array = F.lit(f"[{','.join(texts)}]")
+        return F.from_json(array, ArrayType(self.schema), _EXACT_JSON)[_VALUE]

@@ -59,7 +59,7 @@ class Slices:
         samples = min(row_count, wanted * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
         sample = rows.sample(samples / row_count, seed=0).select(sort_key.alias("key"))
         borders = Borders.collect(sample, every=-(-samples // wanted))
-        return cls(borders.place(rows, sort_key, SLICE), borders.count + 1)
+        return cls(borders.place(rows, sort_key, SLICE), len(borders) + 1)
 
     def shuffled(self) -> DataFrame:
         """The rows with slice ``n`` in partition ``n``: sorting each partition sorts them all."""

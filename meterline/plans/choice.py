@@ -49,11 +49,10 @@ def _reads(grid: FilterGrid, trips: DataFrame, trip_count: int) -> DataFrame:
         F.lit("by_zone").alias("layout"),
         F.when(F.isnull("wanted_zone"), trip_count).otherwise(0).alias("rows"),
     )
+    names = ["filter_id", "layout", "cell"]
     covered_cells = union_all(
-        grid.filters.select("filter_id", F.explode(cells).alias("cell")).withColumn(
-            "layout", F.lit(layout)
-        )
-        for layout, cells in (("by_month", "time_cells"), ("by_total", "total_cells"))
+        grid.covers(cell).select("filter_id", F.lit(layout), cell).toDF(*names)
+        for layout, cell in (("by_month", "time_cell"), ("by_total", "total_cell"))
     )
     in_range = (
         pieces.groupBy("layout", "group")

@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.shaping import union_all
 from meterline.reports.saved_filters import selectivity
-from meterline.schemas import TRIP_FILTERS
 
 _WHOLE = "whole"
 _PARTS = {
-    _WHOLE: TRIP_FILTERS.names[1:],
     "zone": ["pickup_zone"],
     "time": ["pickup_from", "pickup_before"],
     "total": ["total_min", "total_max"],
@@ -28,7 +25,6 @@ def estimate_errors(trips: DataFrame, filters: DataFrame) -> DataFrame:
 
     The factor is the greater of the two over the smaller, each taken as at least one trip.
     """
-    parts = union_all(_only(filters, part) for part in _PARTS)
     is_whole = F.col("filter_id.part") == _WHOLE
     matched = F.max(F.when(is_whole, F.col("matched")))
     share = F.product(F.when(~is_whole, F.col("matched_fraction")))
@@ -36,7 +32,7 @@ def estimate_errors(trips: DataFrame, filters: DataFrame) -> DataFrame:
     floored = [F.greatest(count, F.lit(1)) for count in (matched, estimate)]
     factor = F.greatest(*floored) / F.least(*floored)
     return (
-        selectivity(trips, parts)
+        selectivity(trips, _with_parts(filters))
         .groupBy(F.col("filter_id.of").alias("filter_id"))
         .agg(
             matched.alias("matched"),
@@ -46,12 +42,14 @@ def estimate_errors(trips: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def _only(filters: DataFrame, part: str) -> DataFrame:
-    """The filters with just that part of their conditions, under an id that names the part."""
-    dropped = {
-        name: F.lit(None).cast(TRIP_FILTERS[name].dataType)
-        for name in _PARTS[_WHOLE]
-        if name not in _PARTS[part]
-    }
-    part_id = F.struct(F.col("filter_id").alias("of"), F.lit(part).alias("part"))
-    return filters.withColumns({**dropped, "filter_id": part_id})
+def _with_parts(filters: DataFrame) -> DataFrame:
+    """Each filter whole, and once per column with just the conditions on that column."""
+    part = F.col("part")
+    return filters.withColumn("part", F.explode(F.lit([_WHOLE, *_PARTS]))).select(
+        F.struct(F.col("filter_id").alias("of"), part).alias("filter_id"),
+        *[
+            F.when(part.isin(_WHOLE, owner), F.col(condition)).alias(condition)
+            for owner, conditions in _PARTS.items()
+            for condition in conditions
+        ],
+    )

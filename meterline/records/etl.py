@@ -58,7 +58,7 @@ def run_etl(
             with root.replacing(CURRENT) as staged:
                 counts = count_run(write_tables(judged, staged.path))
     log_counts(counts)
-    return EtlResult(RecordTables(spark, [(root / CURRENT).path]), counts)
+    return EtlResult(RecordTables(root / CURRENT), counts)
 
 
 def count_run(tables: RecordTables) -> RunCounts:

@@ -43,7 +43,7 @@ class RecordStore:
 
     def tables(self) -> RecordTables:
         """The tables over all finished runs."""
-        return RecordTables(self.spark, self._runs.paths())
+        return RecordTables(self.root, Versions.PATTERN)
 
     def has_run(self, number: int) -> bool:
         """Whether the run with that number, from 1, has finished."""
@@ -70,7 +70,7 @@ class RecordStore:
         if run is None:
             return None
         run.finish()
-        return RecordTables(self.spark, [run.target.path])
+        return RecordTables(run.target)
 
 
 def daily_loads(tables: RecordTables) -> DataFrame:

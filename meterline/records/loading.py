@@ -11,12 +11,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType
 
@@ -32,7 +32,7 @@ from meterline.records.validation import (
 )
 from meterline.schemas import FILE_IDENTITY, RECORD_TEXT, conform
 from meterline.sources.datasets import read_parquet
-from meterline.sources.folders import Folder
+from meterline.sources.folders import Folder, as_glob
 
 COUNTS = ("total", "kept", MISSING_NAME, INVALID_AMOUNT)
 
@@ -115,7 +115,7 @@ def file_report(judged: DataFrame) -> DataFrame:
 def write_file_report(judged: DataFrame, path: str) -> RecordTables:
     """Write only the ``files`` table into a new folder."""
     file_report(judged).write.parquet(f"{path}/files")
-    return RecordTables(judged.sparkSession, [path])
+    return RecordTables(Folder(judged.sparkSession, path))
 
 
 def write_tables(judged: DataFrame, path: str) -> RecordTables:
@@ -131,10 +131,10 @@ def write_tables(judged: DataFrame, path: str) -> RecordTables:
 
 @dataclass(frozen=True)
 class RecordTables:
-    """Reads the three tables from the folders of any number of loads."""
+    """Reads the three tables in ``root``, or in all its subfolders that match the glob ``runs``."""
 
-    spark: SparkSession
-    folders: Sequence[str]
+    root: Folder
+    runs: str | None = None
 
     def clean(self) -> DataFrame:
         """The valid records."""
@@ -164,5 +164,7 @@ class RecordTables:
         return loaded.union(skipped.select(*columns, REASON))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        parts = [Folder(self.spark, f"{folder}/{name}") for folder in self.folders]
-        return read_parquet(self.spark, [part.path for part in parts if part.exists()], schema)
+        pattern = f"{self.runs}/{name}" if self.runs else name
+        if self.root.last_name(pattern) is None:
+            return read_parquet(self.root.spark, [], schema)
+        return self.root.spark.read.schema(schema).parquet(f"{as_glob(self.root.path)}/{pattern}")

@@ -46,16 +46,12 @@ class _Axis:
         cell = F.when(self.value.isNull(), _NULL_CELL).otherwise(F.col(self.cell))
         return placed.withColumn(self.cell, cell)
 
-    def covered(self) -> Column:
-        """The cells that a filter's range covers; none if its bounds are reversed."""
-
-        def borders_up_to(bound: Column) -> Column:
-            return F.size(F.filter(self.borders.values, lambda border: border <= bound))
-
-        is_open = self.start.isNull() & self.end.isNull()
-        first = F.when(is_open, _NULL_CELL).otherwise(borders_up_to(self.start))
-        last = F.when(self.end.isNull(), self.borders.count).otherwise(borders_up_to(self.end) - 1)
-        return F.when(first <= last, F.sequence(first, last))
+    def covered(self) -> list[Column]:
+        """The first and last cell of a filter's range; the last is lower if the range is empty."""
+        without_start = F.when(self.end.isNull(), _NULL_CELL).otherwise(0)
+        first = F.coalesce(self.borders.number_of(self.start), without_start)
+        last = F.coalesce(self.borders.number_of(self.end) - 1, F.lit(len(self.borders)))
+        return [first.alias(f"first_{self.cell}"), last.alias(f"last_{self.cell}")]
 
 
 class FilterGrid:
@@ -72,7 +68,7 @@ class FilterGrid:
         self.filters = filters.select(
             "filter_id",
             F.col("pickup_zone").alias("wanted_zone"),
-            *[axis.covered().alias(f"{axis.cell}s") for axis in self._axes],
+            *[end for axis in self._axes for end in axis.covered()],
         )
 
     @classmethod
@@ -92,29 +88,35 @@ class FilterGrid:
             trips = axis.locate(trips)
         return trips
 
-    def matching_totals(self, trips: DataFrame) -> DataFrame:
-        """The trip count and revenue of every cell and zone, once for each filter it matches."""
-        cells = revenue_by(self.locate(trips), ["pickup_zone", "time_cell", "total_cell"])
-        # n filters cut time into at most 2n + 2 cells, which bounds this side.
-        covers = self.filters.select(
-            "filter_id",
-            "wanted_zone",
-            F.array_min("total_cells").alias("lowest"),
-            F.array_max("total_cells").alias("highest"),
-            F.explode("time_cells").alias("time_cell"),
-        )
+    def covers(self, cell: str) -> DataFrame:
+        """Each filter once for every ``time_cell`` or ``total_cell`` in its range.
+
+        ``n`` filters cut a column into at most ``2n + 2`` cells, so this is fit to broadcast.
+        """
+        first, last = F.col(f"first_{cell}"), F.col(f"last_{cell}")
+        cells = F.when(first <= last, F.sequence(first, last))
+        return self.filters.withColumn(cell, F.explode(cells))
+
+    def matching_totals(self, trips: DataFrame, by_zone: bool) -> DataFrame:
+        """The trip count and revenue of every cell, once for each filter that it matches."""
+        keys = ["time_cell", "total_cell"]
+        # A zone's totals are offered to the filters that name it and to those that name none.
+        offers = F.array_distinct(F.array("pickup_zone", F.lit(None)))
+        cells = revenue_by(self.locate(trips), ["pickup_zone", *keys])
+        cells = cells.withColumn("offered_zone", F.explode(offers))
+        if not by_zone:
+            cells = sum_per_key(cells.drop("pickup_zone"), ["offered_zone", *keys])
         return (
-            cells.join(F.broadcast(covers), "time_cell")
-            .where(F.col("total_cell").between(F.col("lowest"), F.col("highest")))
-            .where(F.isnull("wanted_zone") | (F.col("wanted_zone") == F.col("pickup_zone")))
-            .select("filter_id", "pickup_zone", "trip_count", "revenue")
+            cells.join(F.broadcast(self.covers("time_cell")), "time_cell")
+            .where(F.col("offered_zone").eqNullSafe(F.col("wanted_zone")))
+            .where(F.col("total_cell").between(F.col("first_total_cell"), F.col("last_total_cell")))
         )
 
 
 def revenue_per_filter(trips: DataFrame, filters: DataFrame) -> DataFrame:
     """The trip count and revenue of each zone under each filter that matches a trip there."""
     return (
-        _matching_totals(trips, filters)
+        _matching_totals(trips, filters, by_zone=True)
         .groupBy("filter_id", "pickup_zone")
         .agg(
             F.sum("trip_count").alias("trip_count"),
@@ -126,7 +128,7 @@ def revenue_per_filter(trips: DataFrame, filters: DataFrame) -> DataFrame:
 def selectivity(trips: DataFrame, filters: DataFrame) -> DataFrame:
     """For every filter, how many trips it matches and removes, and the matched fraction."""
     all_trips = F.lit(trips.count())
-    matches = _matching_totals(trips, filters).select("filter_id", "trip_count")
+    matches = _matching_totals(trips, filters, by_zone=False).select("filter_id", "trip_count")
     matched = F.sum("trip_count")
     return (
         matches.union(filters.select("filter_id", F.lit(0)))
@@ -139,5 +141,5 @@ def selectivity(trips: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def _matching_totals(trips: DataFrame, filters: DataFrame) -> DataFrame:
-    return union_all(grid.matching_totals(trips) for grid in FilterGrid.covering(filters))
+def _matching_totals(trips: DataFrame, filters: DataFrame, by_zone: bool) -> DataFrame:
+    return union_all(grid.matching_totals(trips, by_zone) for grid in FilterGrid.covering(filters))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -67,13 +67,18 @@ class Folder:
         """Whether the path names a single file."""
         return self.exists() and self._files.getFileStatus(self._location).isFile()
 
-    def names(self, pattern: str = "*") -> list[str]:
+    def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
-        if not self.exists():
-            return []
-        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        entries = self._files.listStatus(self._location, matches)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of those names, at a cost that hardly depends on how many there are."""
+        entries = self._matches(pattern)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        glob = Folder(self.spark, f"{as_glob(self.path)}/{pattern}")
+        return self._files.globStatus(glob._location) or ()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this folder."""
@@ -132,20 +137,15 @@ class Folder:
 class Versions:
     """Folders ``v00000001``, ``v00000002`` and so on, each published whole and never changed."""
 
+    PATTERN = "v" + "[0-9]" * 8
+
     def __init__(self, root: Folder) -> None:
         self.root = root
 
-    def names(self) -> list[str]:
-        """The names of the published folders."""
-        return [name for name in self.root.names("v*") if re.fullmatch(r"v\d{8,}", name)]
-
-    def paths(self) -> list[str]:
-        """The paths of the published folders."""
-        return [f"{self.root.path}/{name}" for name in self.names()]
-
     def latest(self) -> int:
         """The highest published number, or 0 before the first."""
-        return max((int(name[1:]) for name in self.names()), default=0)
+        name = self.root.last_name(self.PATTERN)
+        return int(name[1:]) if name else 0
 
     def folder(self, number: int) -> Folder:
         """Where that version is, or will be, published."""

@@ -155,7 +155,8 @@ class Table:
         """Rewrite the small files that appends have left since a version into few large ones."""
         base = self.manifest()
         recent = base.folders_after(after_version)
-        self._commit(base, self._gathered(self._scan(recent), base), recent, None, None)
+        if recent:
+            self._commit(base, self._gathered(self._scan(recent), base), recent, None, None)
 
     def is_clustered(self, rows: DataFrame) -> bool:
         """Whether the rows would make large files without a shuffle. This scans their key."""
@@ -172,7 +173,7 @@ class Table:
         """Folders that merges have replaced. They can be removed once no reader is on them."""
         written = [
             f"{version}/{bucket}"
-            for version in self._versions.names()
+            for version in self.root.names(Versions.PATTERN)
             for bucket in (self.root / version).names(f"{_BUCKET}=*")
         ]
         in_force = set(self.manifest().folders)

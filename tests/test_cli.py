@@ -8,7 +8,7 @@ from meterline.records.incremental import RecordStore
 from meterline.records.reload import LatestRecords
 from meterline.sources.datasets import table_path
 from meterline.trips.store import TripStore
-from tests.support import NOON, assert_same_rows, column, message, trip, write_tables
+from tests.support import NOON, assert_same_rows, column, files_under, message, trip, write_tables
 
 
 @pytest.fixture
@@ -62,6 +62,7 @@ def test_a_store_is_filled_changed_exported_and_imported(spark, run, tmp_path):
     for _ in range(2):
         run("append", "--source", table_path(data, "new_trips"), "--target", store, "--load", "a")
     run("upsert", "--source", table_path(data, "trip_feed"), "--target", store)
+    assert "v00000001" in run("compact", "--target", store)
     export = json.loads(run("export-csv", "--source", store, "--target", tmp_path / "csv"))
     counts = run("import-csv", "--source", export["trips_path"], "--target", tmp_path / "back")
 
@@ -71,6 +72,24 @@ def test_a_store_is_filled_changed_exported_and_imported(spark, run, tmp_path):
     assert column(imported.where("trip_id = 2"), "pickup_zone") == ["corrected"]
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "written"),
+    [
+        ("create", "trips", "trips"),
+        ("insert-batches", "trip_feed", "trips"),
+        ("stream-append", "new_trips", "trips"),
+        ("stream-upsert", "trip_feed", "trips"),
+        ("stream-reject-rates", "raw_records", "hourly"),
+        ("stream-hourly-revenue", "new_trips", "totals"),
+        ("stream-zone-revenue", "new_trips", "totals"),
+    ],
+)
+def test_a_command_fills_its_table(run, odd_dir, tmp_path, command, table, written):
+    stored = ["--stored", table_path(odd_dir, "trips")] if command == "stream-zone-revenue" else []
+    run(command, "--source", table_path(odd_dir, table), "--target", tmp_path, *stored)
+    assert files_under(tmp_path / written)
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, odd_dir, tmp_path):
     assert len(run("list").splitlines()) == len(QUERIES)
     run("query", "trip_quality_audit", "--source", odd_dir, "--output", tmp_path / "audit")

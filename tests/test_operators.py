@@ -73,7 +73,7 @@ def test_numbering_splits_a_hot_group(one_hot_key, configure):
 def test_values_are_placed_between_borders(spark):
     borders = Borders.collect(frame(spark, "at int", [(30,), (10,), (None,), (20,), (20,)]))
     values = frame(spark, "value int", [(None,), (9,), (10,), (19,), (20,), (30,), (31,)])
-    assert borders.count == 3
+    assert len(borders) == 3
     assert column(borders.place(values, F.col("value"), "cell"), "cell") == [0, 0, 1, 1, 2, 3, 3]
 
 
