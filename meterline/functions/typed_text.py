@@ -50,8 +50,9 @@ def format_value(value: Column, data_type: DataType) -> Column:
         return _shortest_plain_decimal(value)
     text = value.cast("string")
     if isinstance(data_type, TimestampNTZType):
-        fraction = F.split_part(text, F.lit("."), F.lit(2))
-        return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
+        point = F.instr(text, ".")
+        whole_second = F.concat(text, F.lit(".000000"))
+        return F.when(point == 0, whole_second).otherwise(F.rpad(text, point + 6, "0"))
     return text
 
 
@@ -62,6 +63,7 @@ def _shortest_plain_decimal(number: Column) -> Column:
     may print a digit too many, so there the shortest precision is found by trying each.
     """
     text = number.cast("string")
+    is_everyday = ~text.contains("E") & (F.length(text) < _MAX_DOUBLE_DIGITS)
     precisions = F.transform(
         F.sequence(F.lit(0), F.lit(_MAX_DOUBLE_DIGITS - 1)),
         lambda places: F.printf(F.format_string("%%.%de", places), F.abs(number)),
@@ -70,7 +72,7 @@ def _shortest_plain_decimal(number: Column) -> Column:
     magnitude = F.get(F.transform(F.slice(exact, 1, 1), _without_exponent), 0)
     return (
         F.when(number == 0, "0")
-        .when(~text.contains("E") & (F.length(text) <= 16), F.regexp_replace(text, r"\.?0+\z", ""))
+        .when(is_everyday, F.rtrim(F.rtrim(text, F.lit("0")), F.lit(".")))
         .otherwise(F.concat(F.when(number < 0, "-").otherwise(""), magnitude))
     )
 
