@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import TimeRange, day_of
 from meterline.reports.listings import picked_up_in
-from meterline.reports.revenue import revenue_by
 from meterline.schemas import MONEY_SUM
 from meterline.sources.scratch import pin
 
 _SEASON_DAYS = 28
+# A trip counts with at most this much when learning, so that a keying error is not forecast.
+_BELIEVABLE_TOTAL = 500
 
 
 def forecast_zones(trips: DataFrame, year: int, days: int = 28) -> DataFrame:
@@ -29,12 +30,12 @@ def forecast_zones(trips: DataFrame, year: int, days: int = 28) -> DataFrame:
     horizon = _days_from(date(year + 1, 1, 1), date(year + 1, 1, 1) + timedelta(days))
     day, is_history = F.col("forecast_date"), F.col("forecast_date") <= history[-1]
     span = picked_up_in(trips, TimeRange(history[0], horizon[-1] + timedelta(1)))
-    keys = ["pickup_zone", day_of(F.col("pickup_datetime")).alias("forecast_date")]
-    daily = pin(revenue_by(span, keys).fillna(0, ["revenue"]))
+    daily = pin(_daily_revenue(span))
 
-    city = daily.where(is_history).groupBy(day).agg(F.sum("revenue").cast("double"))
+    # One row per day of the year.
+    city = daily.where(is_history).groupBy(day).agg(F.sum("ordinary_revenue").cast("double"))
     factors = _city_factors(dict(city.collect()), history, horizon)
-    mean_day = F.greatest(F.sum("revenue").cast("double") / len(history), F.lit(0.0))
+    mean_day = F.greatest(F.sum("ordinary_revenue").cast("double") / len(history), F.lit(0.0))
     forecasts = (
         daily.where(is_history)
         .groupBy("pickup_zone")
@@ -57,6 +58,16 @@ def forecast_zones(trips: DataFrame, year: int, days: int = 28) -> DataFrame:
     )
 
 
+def _daily_revenue(trips: DataFrame) -> DataFrame:
+    """Per zone and day, the exact ``revenue`` and the ``ordinary_revenue`` to learn from."""
+    total = F.coalesce("total_amount", F.lit(0))
+    believable = F.least(F.greatest(total, F.lit(-_BELIEVABLE_TOTAL)), F.lit(_BELIEVABLE_TOTAL))
+    day = day_of(F.col("pickup_datetime")).alias("forecast_date")
+    return trips.groupBy("pickup_zone", day).agg(
+        F.sum("total_amount").alias("revenue"), F.sum(believable).alias("ordinary_revenue")
+    )
+
+
 def _days_from(first: date, end: date) -> list[date]:
     return [first + timedelta(offset) for offset in range((end - first).days)]
 

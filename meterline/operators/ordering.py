@@ -25,7 +25,6 @@ from meterline.operators.borders import Borders
 Order = Sequence[Column | str]
 
 SLICE = "_slice"
-MAX_SLICES = 16_000
 _SAMPLES_PER_SLICE = 200
 _MAX_SAMPLES = 400_000
 
@@ -51,7 +50,7 @@ class Slices:
     def cut(cls, rows: DataFrame, order: Order) -> Slices:
         """Count the rows, and cut them into as many slices as that number calls for."""
         row_count = rows.count()
-        wanted = min(settings.tasks_for(rows.sparkSession, row_count), MAX_SLICES)
+        wanted = settings.sort_tasks_for(rows.sparkSession, row_count)
         if wanted == 1:
             return cls(rows.repartition(1).withColumn(SLICE, F.spark_partition_id()), 1)
         keys = [F.col(key) if isinstance(key, str) else key for key in order]
@@ -104,7 +103,7 @@ def with_previous(rows: DataFrame, column: str, name: str) -> DataFrame:
     linked = slices.shuffled().withColumn(name, in_slice)
     if slices.count == 1:
         return linked.drop(SLICE)
-    # One row per slice, so at most MAX_SLICES.
+    # One row per slice, so at most MAX_SORT_TASKS.
     before_slice = F.lag(F.max(column)).over(Window.orderBy(SLICE)).alias("_before_slice")
     carried = F.broadcast(slices.rows.groupBy(SLICE).agg(before_slice))
     previous = F.coalesce(name, "_before_slice").alias(name)
@@ -115,7 +114,7 @@ def _sums_elsewhere(slices: Slices, weights: Sequence[str], within: Sequence[str
     """For each piece of a group that spans slices, what the earlier and all other pieces add.
 
     Only a slice's first and last group can go on in another, so there are at most two rows per
-    slice, and ``2 * MAX_SLICES`` in all.
+    slice, and ``2 * MAX_SORT_TASKS`` in all.
     """
     keys = [SLICE, *within]
     across = Window.partitionBy(*within).orderBy(SLICE)

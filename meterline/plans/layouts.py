@@ -125,10 +125,15 @@ class ArrangedCopy(ABC):
             return
         folders = list(self._folders())
         order = [*folders, *self._order(), "trip_id"]
-        tasks = settings.tasks_for(self.spark, trips.count())
+        tasks = settings.sort_tasks_for(self.spark, trips.count())
         cut = self._with_derived(trips).repartitionByRange(tasks, *order)
-        writer = cut.sortWithinPartitions(*order).write.partitionBy(folders)
-        writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(staged.path)
+        (
+            cut.sortWithinPartitions(*order)
+            .write.partitionBy(folders)
+            .option("maxRecordsPerFile", settings.TASK_MAX_ROWS.of(self.spark))
+            .option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+            .parquet(staged.path)
+        )
         staged.publish_as(target)
 
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 _MIB = 1024 * 1024
+# Beyond this a shuffle drowns in tiny blocks, so its tasks grow and sort on disk instead.
+MAX_SORT_TASKS = 16_000
 
 
 @dataclass(frozen=True)
@@ -51,3 +53,8 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     worthwhile = min(parallelism(spark), -(-row_count // TASK_MIN_ROWS.of(spark)))
     needed = -(-row_count // TASK_MAX_ROWS.of(spark))
     return max(1, worthwhile, needed)
+
+
+def sort_tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share the sorting of ``row_count`` rows after a shuffle."""
+    return min(tasks_for(spark, row_count), MAX_SORT_TASKS)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import TimeRange
+from meterline.functions.clock import TimeRange, wall_clock
 from meterline.plans.layouts import ByTime, ByTotal
 from meterline.plans.tuning import LAYOUTS, LayoutChangedResult, compare_layouts, unique_table_name
 from meterline.reports import listings
@@ -59,6 +59,13 @@ def test_a_time_range_reads_only_its_periods(spark, tmp_path):
     assert all(rows == sorted(rows) for rows in stored_columns(copy, "pickup_datetime"))
 
 
+def test_a_day_skips_most_of_its_month(spark, tmp_path):
+    in_june = F.timestamp_add("SECOND", F.col("trip_id") * 6, wall_clock(datetime(2023, 6, 1)))
+    trips = random_trips(spark, MANY).withColumn("pickup_datetime", in_june)
+    one_day = TimeRange(datetime(2023, 6, 10), datetime(2023, 6, 11))
+    assert rows_scanned(create(spark, "by_time", trips, tmp_path).picked_up_in(one_day)) < MANY / 3
+
+
 def test_totals_lie_in_disjoint_files_that_a_range_skips(spark, tmp_path):
     copy = create(spark, "by_total", random_trips(spark, MANY), tmp_path)
     ranges = sorted((min(rows), max(rows)) for rows in stored_columns(copy, "total_amount"))

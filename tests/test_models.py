@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
@@ -21,6 +21,7 @@ from meterline.models.segments import segment_trips
 from meterline.models.tariff import zone_tariffs
 from meterline.schemas import TRIPS
 from meterline.sources.datasets import read_table
+from tests.odd_tables import ZONES, random_trip
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -50,6 +51,38 @@ def metered(trip_id, miles, minutes, fare, **values):
     return trip(trip_id, trip_distance=miles, dropoff_datetime=dropoff, fare_amount=fare, **values)
 
 
+def city_trip(rng, trip_id):
+    """A trip in a made-up city with slow evenings, where padded fares tend to be disputed."""
+    pickup = datetime(2023, 1, 1) + timedelta(rng.uniform(0, 393))
+    miles = round(rng.lognormvariate(1.3, 0.7), 2)
+    minutes = (2 + miles * (4.5 if pickup.hour >= 16 else 3)) * rng.lognormvariate(0, 0.1)
+    padded = rng.random() < 0.1
+    fare = (4 + 1.8 * miles + 0.3 * minutes) * (1.7 if padded else 1)
+    return trip(
+        trip_id,
+        pickup_datetime=pickup,
+        dropoff_datetime=pickup + timedelta(minutes=minutes),
+        pickup_zone=rng.choice(ZONES),
+        trip_distance=miles,
+        fare_amount=f"{fare:.2f}",
+        total_amount=f"{fare + 2:.2f}",
+        payment_type="dispute" if rng.random() < (0.5 if padded else 0.01) else "cash",
+    )
+
+
+@pytest.fixture(scope="module", params=["sample", "made-up city with odd rows"])
+def learnable_dir(request, tmp_path_factory):
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    rng = random.Random(2)
+    rows = [city_trip(rng, trip_id) for trip_id in range(12_000)]
+    odd = [random_trip(rng, -trip_id) for trip_id in range(1, 60)]
+    # Absurd totals are there to be learnt from. In the weeks that score the forecast, one refund
+    # of a hundred million would make every positive forecast lose to zero.
+    rows += [row for row in odd if not str(row["pickup_datetime"]).startswith("2024-01")]
+    return write_tables(tmp_path_factory.mktemp("city"), trips=rows)
+
+
 def test_tariffs_are_the_least_squares_fit(spark, any_dir):
     expected = []
     for _, zone in by_id(run_sql(any_dir, USABLE)).groupby("pickup_zone", dropna=False):
@@ -84,10 +117,10 @@ def test_a_constant_distance_is_noticed_however_the_trips_are_partitioned(spark)
     assert column(tariffs, "per_mile") == [None] * 39
 
 
-def test_durations_beat_the_median_on_held_out_trips(spark, sample_dir):
-    taken = by_id(run_sql(sample_dir, TIMED))
+def test_durations_beat_the_median_on_held_out_trips(spark, learnable_dir):
+    taken = by_id(run_sql(learnable_dir, TIMED))
     is_training = taken["minutes"].between(1, 180) & (taken.index % 5 != 0)
-    result = by_id(queries.trip_duration_model(spark, sample_dir))
+    result = by_id(queries.trip_duration_model(spark, learnable_dir))
     assert result.index.equals(taken.index[~is_training])
 
     held_out = result[result["row_kind"] == "held_out"]
@@ -98,10 +131,10 @@ def test_durations_beat_the_median_on_held_out_trips(spark, sample_dir):
     assert (actual - held_out["predicted_minutes"]).abs().mean() <= 0.6 * baseline
 
 
-def test_dispute_risks_rank_and_calibrate_on_held_out_trips(spark, sample_dir):
-    paid = by_id(run_sql(sample_dir, f"{USABLE} AND payment_type IS NOT NULL"))
+def test_dispute_risks_rank_and_calibrate_on_held_out_trips(spark, learnable_dir):
+    paid = by_id(run_sql(learnable_dir, f"{USABLE} AND payment_type IS NOT NULL"))
     disputed, is_held_out = paid["payment_type"] == "dispute", paid.index % 5 == 0
-    result = by_id(queries.dispute_risk_model(spark, sample_dir))
+    result = by_id(queries.dispute_risk_model(spark, learnable_dir))
     assert result["disputed"].equals(disputed[is_held_out])
 
     actual, risk = result["disputed"], result["risk"]
@@ -133,14 +166,14 @@ def test_predictions_stay_in_range_on_odd_and_tiny_tables(spark, odd_dir, tmp_pa
     assert all(0 <= forecast < np.inf for forecast in forecasts)
 
 
-def test_the_forecast_beats_zero_and_the_last_week(spark, sample_dir):
+def test_the_forecast_beats_zero_and_the_last_week(spark, learnable_dir):
     daily = defaultdict(Decimal)
-    for row in stored_rows(sample_dir, "trips"):
+    for row in stored_rows(learnable_dir, "trips"):
         if row["pickup_datetime"]:
             daily[row["pickup_zone"], row["pickup_datetime"].date()] += row["total_amount"] or 0
     zones = {zone for zone, day in daily if day.year == 2023}
     days = [date(2024, 1, 1) + timedelta(ahead) for ahead in range(28)]
-    report = tuples(queries.zone_revenue_forecast(spark, sample_dir))
+    report = tuples(queries.zone_revenue_forecast(spark, learnable_dir))
     outcomes = [(zone, day, daily[zone, day]) for zone in zones for day in days]
     assert Counter(row[:3] for row in report) == Counter(outcomes)
 
@@ -149,7 +182,7 @@ def test_the_forecast_beats_zero_and_the_last_week(spark, sample_dir):
     for baseline in (0, np.array(last_week, float)):
         assert ((forecast - actual) ** 2).sum() < ((baseline - actual) ** 2).sum()
 
-    only_2023 = read_table(spark, sample_dir, "trips").where(F.year("pickup_datetime") == 2023)
+    only_2023 = read_table(spark, learnable_dir, "trips").where(F.year("pickup_datetime") == 2023)
     blind = forecast_zones(only_2023, 2023).drop("actual_revenue")
     assert_same_rows(blind, [(zone, day, value) for zone, day, _, value in report])
 
@@ -168,10 +201,11 @@ def assert_good_segments(data_dir, result):
     assert own.sum() <= 0.15 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_segments_are_tight_settled_and_repeatable(spark, sample_dir):
-    result = queries.trip_segments(spark, sample_dir)
-    assert_good_segments(sample_dir, result)
-    assert_same_rows(segment_trips(read_table(spark, sample_dir, "trips").repartition(3)), result)
+def test_segments_are_tight_settled_and_repeatable(spark, learnable_dir):
+    result = queries.trip_segments(spark, learnable_dir)
+    assert_good_segments(learnable_dir, result)
+    reordered = read_table(spark, learnable_dir, "trips").repartition(3)
+    assert_same_rows(segment_trips(reordered), result)
 
 
 def test_all_segments_are_used_even_if_seeded_from_one_point(spark, tmp_path, monkeypatch):
