@@ -62,7 +62,8 @@ def reload(spark: SparkSession, args: Arguments) -> None:
 
 def generate(spark: SparkSession, args: Arguments) -> None:
     """Create a trip store and fill it with random trips."""
-    TripStore(spark, args.target).create(random_trips(spark, args.rows, args.seed))
+    trips = random_trips(spark, args.rows, args.seed)
+    TripStore(spark, args.target).create(trips, ids_are_unique=True)
 
 
 def create(spark: SparkSession, args: Arguments) -> None:

@@ -29,7 +29,8 @@ def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_append_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting trips into a copy of the table, and return them with their new ids."""
     store = TripStore(spark, scratch_path(spark, "trip-store"))
-    before = store.create(read_table(spark, data_dir, "trips")).table.manifest()
+    store.create(read_table(spark, data_dir, "trips"), ids_are_unique=True)
+    before = store.table.manifest()
     append_continuously(store, stream_table(spark, data_dir, "new_trips")).awaitTermination()
     return store.table.read(since=before)
 

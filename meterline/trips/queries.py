@@ -19,7 +19,7 @@ MIN_GENERATED_TRIPS = 500_000
 
 def _new_store(trips: DataFrame) -> TripStore:
     spark = trips.sparkSession
-    return TripStore(spark, scratch_path(spark, "trip-store")).create(trips)
+    return TripStore(spark, scratch_path(spark, "trip-store")).create(trips, ids_are_unique=True)
 
 
 def _exported_lines(spark: SparkSession, data_dir: str) -> DataFrame:

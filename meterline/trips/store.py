@@ -50,11 +50,18 @@ class TripStore:
         """All stored trips."""
         return self.table.read()
 
-    def create(self, trips: DataFrame) -> TripStore:
-        """Fill a new table from trips whose ids are known to be unique, such as another table."""
+    def create(self, trips: DataFrame, ids_are_unique: bool = False) -> TripStore:
+        """Fill a new table, unless an id is null or repeated.
+
+        Say ``ids_are_unique`` for trips from another keyed table, to save shuffling their ids.
+        """
         base = self.table.manifest()
         if base.version:
             raise FileExistsError(f"{self.table.root.path} already holds a table")
+        if not ids_are_unique:
+            ids = conform(trips, TRIPS).groupBy("trip_id").count().dropna()
+            if repeated := ids.where(F.col("count") > 1).first():
+                raise ValueError(f"trip_id {repeated['trip_id']} occurs more than once")
         self._insert(base, trips, None)
         return self
 

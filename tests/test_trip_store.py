@@ -43,11 +43,15 @@ def test_gaps_are_found_up_to_the_ends_of_the_id_range(spark):
     assert_same_rows(id_gaps(ids), [(lowest + 1, -2, highest - 1), (1, highest - 2, highest - 2)])
 
 
-def test_a_table_is_created_once_and_needs_ids(spark, store, tmp_path):
+def test_a_table_is_created_once_and_needs_unique_ids(spark, store, tmp_path):
     with pytest.raises(FileExistsError):
         store.create(frame(spark, TRIPS, [trip(1)]))
+    other = TripStore(spark, str(tmp_path / "other"))
     with pytest.raises(ValueError, match="no trip_id"):
-        TripStore(spark, str(tmp_path / "other")).create(frame(spark, TRIPS, [trip()]))
+        other.create(frame(spark, TRIPS, [trip()]))
+    with pytest.raises(ValueError, match="trip_id 7 occurs more than once"):
+        other.create(frame(spark, TRIPS, [trip(7), trip(7)]))
+    assert not other.exists()
 
 
 def test_appends_continue_the_sequence_after_reopening(spark, store, tmp_path):
