@@ -72,11 +72,10 @@ def compare_layouts(trips: DataFrame, year: int, zone: str) -> DataFrame:
     """Write the three copies, run and time every query everywhere, and drop the copies again.
 
     Returns ``layout``, ``query_name``, ``row_count``, ``amount_sum`` and ``seconds``, or raises
-    ``LayoutChangedResult``.
+    ``LayoutChangedResult``. Each query runs once, so the times of a small table are rough.
     """
     spark = trips.sparkSession
-    runs = list(_run_queries(PLAIN, _PlainTable(trips), year, zone))
-    expected = {run.query_name: run.result for run in runs}
+    runs: list[Measurement] = []
     for layout, kind in LAYOUTS.items():
         with ExitStack() as cleanup:
             folder = cleanup.enter_context(Folder(spark, shared_folder(spark)).temporary(layout))
@@ -84,6 +83,9 @@ def compare_layouts(trips: DataFrame, year: int, zone: str) -> DataFrame:
             cleanup.callback(copy.drop)
             copy.create(trips, folder.path)
             runs += _run_queries(layout, copy, year, zone)
+    # The plain table goes last, or it alone would be charged with a new session's warm-up.
+    plain = list(_run_queries(PLAIN, _PlainTable(trips), year, zone))
+    expected = {run.query_name: run.result for run in plain}
     for run in runs:
         if run.result != expected[run.query_name]:
             raise LayoutChangedResult(f"{run} differs from {expected[run.query_name]}")
@@ -95,7 +97,7 @@ def compare_layouts(trips: DataFrame, year: int, zone: str) -> DataFrame:
             F.lit(run.amount_sum).cast(MONEY_SUM).alias("amount_sum"),
             F.lit(run.seconds).alias("seconds"),
         )
-        for run in runs
+        for run in plain + runs
     ]
     return spark.tvf.inline(F.array(*rows))
 
@@ -117,6 +119,6 @@ def _run_queries(
         figures = result.agg(
             F.count("*"), F.sum(amount), F.bit_xor(F.xxhash64(*result.columns))
         ).first()
-        seconds = time.perf_counter() - started
+        seconds = round(time.perf_counter() - started, 3)
         logger.info("Query %s on layout %s took %.3f s", name, layout, seconds)
         yield Measurement(layout, name, *figures, seconds)
