@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -25,12 +25,29 @@ class Borders:
     schema: StructType
 
     @classmethod
-    def collect(cls, values: DataFrame, every: int = 1) -> Borders:
-        """Take every ``every``-th value of a one-column table whose size the caller has bounded."""
-        ordered = values.toDF(_VALUE).dropna().repartition(1).sortWithinPartitions(_VALUE)
-        picked = ordered.where((F.monotonically_increasing_id() + 1) % every == 0)
-        rows = picked.select(F.to_json(F.struct(_VALUE), _EXACT_JSON)).collect()
-        return cls(list(dict.fromkeys(text for (text,) in rows)), ordered.schema)
+    def collect(cls, values: DataFrame) -> Borders:
+        """Take all values of a one-column table whose size the caller has bounded."""
+        values = values.toDF(_VALUE).dropna()
+        return cls(list(dict.fromkeys(text for (text,) in _in_order(values))), values.schema)
+
+    @classmethod
+    def evenly(
+        cls, values: DataFrame, parts_for: Callable[[int], int], rate: float, max_samples: int
+    ) -> Borders:
+        """Cut a one-column table of any size into ``parts_for(row count)`` nearly equal parts.
+
+        One scan gives both the borders and an estimate of the count. Rows are drawn at ``rate``
+        and compete for ``max_samples`` slots, each of which keeps one and counts the others.
+        """
+        values = values.toDF(_VALUE)
+        drawn = values.sample(rate, seed=0).withColumn("draw", F.rand(seed=2**32))
+        slots = drawn.groupBy(F.floor(F.col("draw") * max_samples)).agg(
+            F.min_by(_VALUE, "draw").alias(_VALUE), F.count("*").alias("drawn")
+        )
+        sample = _in_order(slots, "drawn")
+        parts = min(len(sample), parts_for(round(sum(drawn for _, drawn in sample) / rate)))
+        picked = (sample[part * len(sample) // parts][0] for part in range(1, parts))
+        return cls(list(dict.fromkeys(picked)), values.schema)
 
     def __len__(self) -> int:
         return len(self.texts)
@@ -56,3 +73,8 @@ class Borders:
     def _literal(self, texts: Sequence[str]) -> Column:
         array = F.lit(f"[{','.join(texts)}]")
         return F.from_json(array, ArrayType(self.schema), _EXACT_JSON)[_VALUE]
+
+
+def _in_order(values: DataFrame, *others: str) -> list[Row]:
+    ordered = values.repartition(1).sortWithinPartitions(_VALUE)
+    return ordered.select(F.to_json(F.struct(_VALUE), _EXACT_JSON), *others).collect()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from meterline import settings
+from meterline.operators.figures import Figures
 from meterline.sources.scratch import pin
 
 _SALT = "_salt"
@@ -18,18 +19,20 @@ _HOT_SHARE = 0.0005
 
 
 class Lookup:
-    """A table with unique keys, computed once and measured.
+    """A table with one row per key, or a few, computed once and measured.
 
     It is broadcast if its measured size is within the limit. Otherwise both sides are shuffled,
-    and the rows of each hot key are dealt over all tasks, which each get a copy of that key's one
-    lookup row. Null matches null, as it does in ``groupBy``.
+    and the rows of each hot key are dealt over all tasks, which each get a copy of that key's
+    lookup rows. Null matches null, as it does in ``groupBy``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table = pin(table)
+        figures = Figures(rows=F.count("*"), size=F.sum(_row_bytes(table)))
+        self.table = pin(figures.of(table))
         self.keys = list(keys)
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
-        self.is_broadcast = (size or 0) <= settings.BROADCAST_MAX_BYTES.of(table.sparkSession)
+        self.row_count = figures["rows"] or 0
+        limit = settings.BROADCAST_MAX_BYTES.of(table.sparkSession)
+        self.is_broadcast = (figures["size"] or 0) <= limit
 
     def attach(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """The rows with the lookup's other columns added."""

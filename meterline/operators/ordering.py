@@ -8,7 +8,7 @@ of its values, so lost tasks can be recomputed.
 
 An order is a list of ascending keys with nulls first; ``descending`` and ``nulls_last`` express
 the other directions. It should end in a unique key, because equal rows share a slice. The input
-is read several times, so pin it first unless it is a plain scan.
+is read twice, for the sample and for the shuffle, so pin it first if it is costly to compute.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ Order = Sequence[Column | str]
 
 SLICE = "_slice"
 _SAMPLES_PER_SLICE = 200
-_MAX_SAMPLES = 400_000
+_MIN_SAMPLES, _MAX_SAMPLES = 20_000, 200_000
 
 
 def descending(number: str) -> Column:
@@ -39,6 +39,12 @@ def nulls_last(*names: str) -> list[Column]:
     return [key for name in names for key in (F.isnull(name), F.col(name))]
 
 
+def sort_key(order: Order) -> Column:
+    """One value that compares as the order does."""
+    keys = [F.col(key) if isinstance(key, str) else key for key in order]
+    return F.struct(*[key.alias(f"key{index}") for index, key in enumerate(keys)])
+
+
 @dataclass(frozen=True)
 class Slices:
     """Rows with a ``SLICE`` column, from 0 to ``count - 1``, that never falls along their order."""
@@ -48,22 +54,46 @@ class Slices:
 
     @classmethod
     def cut(cls, rows: DataFrame, order: Order) -> Slices:
-        """Count the rows, and cut them into as many slices as that number calls for."""
-        row_count = rows.count()
-        wanted = settings.sort_tasks_for(rows.sparkSession, row_count)
-        if wanted == 1:
+        """Sample the rows in one scan, and cut them into as many slices as their number needs."""
+        spark, key = rows.sparkSession, sort_key(order)
+        for_all_cores = _SAMPLES_PER_SLICE * settings.parallelism(spark)
+        borders = Borders.evenly(
+            rows.select(key),
+            lambda row_count: settings.sort_tasks_for(spark, row_count),
+            rate=min(1.0, _SAMPLES_PER_SLICE / settings.TASK_MIN_ROWS.of(spark)),
+            max_samples=min(max(for_all_cores, _MIN_SAMPLES), _MAX_SAMPLES),
+        )
+        if not borders:
             return cls(rows.repartition(1).withColumn(SLICE, F.spark_partition_id()), 1)
-        keys = [F.col(key) if isinstance(key, str) else key for key in order]
-        sort_key = F.struct(*[key.alias(f"key{index}") for index, key in enumerate(keys)])
-        samples = min(row_count, wanted * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
-        sample = rows.sample(samples / row_count, seed=0).select(sort_key.alias("key"))
-        borders = Borders.collect(sample, every=-(-samples // wanted))
-        return cls(borders.place(rows, sort_key, SLICE), len(borders) + 1)
+        return cls(borders.place(rows, key, SLICE), len(borders) + 1)
 
     def shuffled(self) -> DataFrame:
         """The rows with slice ``n`` in partition ``n``: sorting each partition sorts them all."""
         return self.rows.repartitionById(self.count, SLICE) if self.count > 1 else self.rows
 
+    def piece(self, within: Sequence[str]) -> list[Column | str]:
+        """The keys of the piece of a group that lies in one slice.
+
+        The last is a constant that mentions every column. Spark then prunes none of them, and so
+        the windows and the summary of the pieces read one and the same shuffle.
+        """
+        unpruned = F.size(F.array_repeat(F.struct(*self.rows.columns), 1))
+        return [SLICE, *within, unpruned] if self.count > 1 else [SLICE, *within]
+
+
+def numbered_report(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """``with_position`` for rows that were only filtered or aggregated from stored tables.
+
+    They cannot outgrow those tables, so if the tables' files are small, no sample is needed to
+    know that one task can number them.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    if stored > settings.SMALL_TABLE_MAX_BYTES.of(rows.sparkSession):
+        return with_position(rows, name, order)
+    in_order = rows.repartition(1).sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.monotonically_increasing_id() + 1)
+
 
 def with_position(
     rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()
@@ -82,53 +112,61 @@ def with_running_totals(
     sum over its whole group. The result is sorted by group and order.
     """
     slices = Slices.cut(rows, [*within, *order])
-    local_sums = _sums_over(Window.partitionBy(SLICE, *within).orderBy(*order), weights)
-    summed = slices.shuffled().withColumns(local_sums)
+    shuffled, piece = slices.shuffled(), slices.piece(within)
+    local_sums = _sums_over(Window.partitionBy(*piece).orderBy(*order), weights)
+    summed = shuffled.withColumns(local_sums)
     if slices.count == 1:
         return summed.drop(SLICE)
 
-    keys = [SLICE, *within]
-    same_piece = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
-    elsewhere = F.broadcast(_sums_elsewhere(slices, weights, within))
+    across = Window.partitionBy(*within).orderBy(SLICE)
+    pieces = shuffled.groupBy(*piece).agg(*[F.sum(weight).alias(weight) for weight in weights])
+    others = {
+        name: total - F.col(weight)
+        for weight in weights
+        for name, total in _sums_over(across, [weight]).items()
+    }
+    others["spans_slices"] = F.count("*").over(_whole(across)) > 1
     corrected = [
         (F.col(name) + F.coalesce(f"_other_{name}", F.lit(0))).alias(name) for name in local_sums
     ]
-    return summed.join(elsewhere, same_piece, "left").select(*rows.columns, *corrected)
-
+    elsewhere = pieces.withColumns(others).where("spans_slices").select(SLICE, *within, *local_sums)
+    return _with_other_pieces(summed, elsewhere, within).select(*rows.columns, *corrected)
 
-def with_previous(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the next lower value of a unique column; null for the lowest."""
-    slices = Slices.cut(rows, [column])
-    in_slice = F.lag(column).over(Window.partitionBy(SLICE).orderBy(column))
-    linked = slices.shuffled().withColumn(name, in_slice)
-    if slices.count == 1:
-        return linked.drop(SLICE)
-    # One row per slice, so at most MAX_SORT_TASKS.
-    before_slice = F.lag(F.max(column)).over(Window.orderBy(SLICE)).alias("_before_slice")
-    carried = F.broadcast(slices.rows.groupBy(SLICE).agg(before_slice))
-    previous = F.coalesce(name, "_before_slice").alias(name)
-    return linked.join(carried, SLICE, "left").select(*rows.columns, previous)
 
-
-def _sums_elsewhere(slices: Slices, weights: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """For each piece of a group that spans slices, what the earlier and all other pieces add.
+def with_adjacent(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    order: Order,
+    within: Sequence[str] = (),
+    following: bool = False,
+) -> DataFrame:
+    """Add the ``value`` of the previous row of the group, or of the following; null if none."""
+    slices = Slices.cut(rows, [*within, *order])
+    shuffled, piece = slices.shuffled(), slices.piece(within)
+    shift, outermost = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    # The wrapping tells a neighbour whose value is null from no neighbour.
+    wrapped = F.struct(value.alias("value"))
+    near = shift(wrapped).over(Window.partitionBy(*piece).orderBy(*order))
+    linked = shuffled.withColumn("_near", near)
+    if slices.count > 1:
+        across = Window.partitionBy(*within).orderBy(SLICE)
+        pieces = shuffled.groupBy(*piece).agg(outermost(wrapped, sort_key(order)).alias("edge"))
+        edges = pieces.select(SLICE, *within, shift("edge").over(across).alias("edge"))
+        linked = _with_other_pieces(linked, edges.where(F.isnotnull("edge")), within)
+        linked = linked.withColumn("_near", F.coalesce("_near", "_other_edge"))
+    return linked.select(*rows.columns, F.col("_near.value").alias(name))
+
+
+def _with_other_pieces(rows: DataFrame, summary: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add, as ``_other_<name>``, a summary that has rows only for groups that span slices.
 
     Only a slice's first and last group can go on in another, so there are at most two rows per
     slice, and ``2 * MAX_SORT_TASKS`` in all.
     """
-    keys = [SLICE, *within]
-    across = Window.partitionBy(*within).orderBy(SLICE)
-    others = [
-        (total - F.col(weight)).alias(f"_other_{name}")
-        for weight in weights
-        for name, total in _sums_over(across, [weight]).items()
-    ]
-    pieces = slices.rows.groupBy(*keys).agg(*[F.sum(weight).alias(weight) for weight in weights])
-    return pieces.select(
-        *[F.col(key).alias(f"_other_{key}") for key in keys],
-        *others,
-        F.count("*").over(_whole(across)).alias("_pieces"),
-    ).where(F.col("_pieces") > 1)
+    same_piece = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in (SLICE, *within)]
+    renamed = summary.toDF(*[f"_other_{name}" for name in summary.columns])
+    return rows.join(F.broadcast(renamed), same_piece, "left")
 
 
 def _whole(window: WindowSpec) -> WindowSpec:

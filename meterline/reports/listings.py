@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import TimeRange
 from meterline.operators.grouping import first_per_group
-from meterline.operators.ordering import Order, descending, with_position
+from meterline.operators.ordering import Order, descending, numbered_report
 
 
 def fare_order() -> Order:
@@ -32,7 +32,7 @@ def sorted_by_fare(trips: DataFrame) -> DataFrame:
 
 def numbered_by_fare(trips: DataFrame) -> DataFrame:
     """All given trips in fare order, led by their ``sort_position`` from 1."""
-    numbered = with_position(trips, "sort_position", fare_order())
+    numbered = numbered_report(trips, "sort_position", fare_order())
     return numbered.select("sort_position", *trips.columns)
 
 

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import month_of, seconds_between
 from meterline.operators.lookup import Lookup
-from meterline.operators.ordering import descending, nulls_last, with_position, with_running_totals
+from meterline.operators.ordering import (
+    descending,
+    nulls_last,
+    numbered_report,
+    with_running_totals,
+)
 from meterline.schemas import MONEY_SUM
 from meterline.sources.scratch import pin
 
@@ -38,7 +43,7 @@ def sorted_by_revenue(zones: DataFrame) -> DataFrame:
 def numbered_by_revenue(zones: DataFrame) -> DataFrame:
     """Zone totals in that same order, with their ``sort_position`` from 1."""
     order = [descending("revenue"), *nulls_last("pickup_zone")]
-    return with_position(pin(zones), "sort_position", order)
+    return numbered_report(zones, "sort_position", order)
 
 
 def monthly_by_zone(trips: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.grouping import latest_per_key, sum_per_key
-from meterline.operators.ordering import nulls_last, with_position, with_previous
+from meterline.operators.ordering import nulls_last, with_adjacent, with_position
 from meterline.sources.scratch import pin
 
 # Keys per bitmap word. The spare bits of a long keep a carry from overflowing.
@@ -88,7 +88,7 @@ def id_gaps(rows: DataFrame, key: str = "trip_id") -> DataFrame:
     )
     start, end = F.col("previous") + 1, F.col("first") - 1
     return (
-        with_previous(pin(runs), "last", "previous")
+        with_adjacent(pin(runs), "previous", F.col("last"), ["last"])
         .where(start < F.col("first"))
         .select(start.alias("gap_start"), end.alias("gap_end"))
         .withColumn("missing_ids", F.col("gap_end") - F.col("gap_start") + 1)

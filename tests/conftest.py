@@ -55,6 +55,7 @@ def tight_limits(configure):
     """Limits so low that a few hundred rows take the paths meant for billions."""
     configure(settings.TASK_MIN_ROWS, 4)
     configure(settings.TASK_MAX_ROWS, 200)
+    configure(settings.SMALL_TABLE_MAX_BYTES, 1)
     configure(settings.BROADCAST_MAX_BYTES, 1)
     configure(settings.WHOLE_FILE_MAX_BYTES, 1)
     configure(settings.FILTERS_PER_SCAN, 25)
@@ -67,14 +68,20 @@ def any_limits(request):
         request.getfixturevalue("tight_limits")
 
 
+def data_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

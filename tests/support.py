@@ -139,6 +139,12 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_of(rows):
+    """Run a query, and return the plan that adaptive execution ended up with."""
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
 def rows_scanned(rows):
     """Run a query without a shuffle, and return how many rows its file scan put out."""
     rows.collect()

@@ -12,8 +12,8 @@ from meterline.operators.lookup import Lookup
 from meterline.operators.ordering import (
     descending,
     nulls_last,
+    with_adjacent,
     with_position,
-    with_previous,
     with_running_totals,
 )
 from tests.support import assert_same_rows, column, frame, plan_of, tuples
@@ -62,7 +62,18 @@ def test_positions_follow_mixed_directions_and_arrive_sorted(spark):
 def test_previous_value_reaches_across_slices(spark):
     values = sorted(random.Random(3).sample(range(10**9), 300))
     table = frame(spark, "value long", [(value,) for value in reversed(values)])
-    assert_same_rows(with_previous(table, "value", "previous"), zip(values, [None, *values]))
+    linked = with_adjacent(table, "previous", F.col("value"), ["value"])
+    assert_same_rows(linked, zip(values, [None, *values]))
+
+
+@pytest.mark.usefixtures("any_limits")
+def test_the_following_value_stays_within_its_group_and_may_be_null(spark):
+    sizes = {"hot": 90, None: 7, "single": 1}
+    rows = [(key, n, n % 3 or None) for key, size in sizes.items() for n in range(size)]
+    expected = [(k, n, v, ((n + 1) % 3 or None) if n + 1 < sizes[k] else None) for k, n, v in rows]
+    table = frame(spark, "key string, n int, value int", rows)
+    linked = with_adjacent(table, "next", F.col("value"), ["n"], ["key"], following=True)
+    assert_same_rows(linked, expected)
 
 
 def test_numbering_splits_a_hot_group(one_hot_key, configure):
@@ -90,6 +101,13 @@ def test_lookup_joins_treat_null_as_a_key(spark):
     assert_same_rows(lookup.not_matching(rows), [("", 3)])
 
 
+def test_a_lookup_that_spark_finds_to_be_empty_has_no_rows(spark):
+    keys = spark.range(9).toDF("key")
+    for empty in (keys.limit(0), keys.where("key < 0").distinct().join(keys, "key")):
+        assert Lookup(empty, ["key"]).row_count == 0
+    assert Lookup(keys.distinct(), ["key"]).row_count == 9
+
+
 def test_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, configure):
     configure(settings.BROADCAST_MAX_BYTES, 1_000)
     assert Lookup(frame(spark, "key string", [("short",)]), ["key"]).is_broadcast

@@ -8,7 +8,7 @@ from meterline.catalog import QUERIES
 from meterline.operators.lookup import Lookup
 from meterline.sources.csv_files import Deliveries
 from meterline.sources.datasets import read_table
-from tests.support import plan_of
+from tests.support import final_plan_of, plan_of
 
 
 @pytest.fixture
@@ -61,3 +61,18 @@ def test_finished_files_are_dropped_before_they_are_parsed(spark, odd_dir):
     source = Deliveries(read_table(spark, odd_dir, "record_files"))
     text = plan_of(source.records(only=Lookup(source.files().limit(5), ["file_id"])))
     assert text.rindex("regexp_extract_all") < text.index("LeftSemi")
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_numbering_takes_its_offsets_from_its_own_shuffle(spark, sample_dir):
+    final = final_plan_of(QUERIES["zone_trips_by_fare"](spark, sample_dir))
+    assert "ReusedExchange" in final
+    assert final.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("name", ["zone_trips_by_fare", "revenue_by_zone"])
+def test_a_report_on_a_small_table_starts_no_job_of_its_own(spark, sample_dir, name):
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    QUERIES[name](spark, sample_dir)
+    assert set(tracker.getJobIdsForGroup()) <= before
