@@ -96,6 +96,11 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of this folder a name that is not taken."""
+        if not self._files.rename((self / name)._location, (self / new_name)._location):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def new_staging(self) -> Folder:
         """A fresh folder below this one that Spark's readers skip."""
         return self / f"{STAGING}/_{uuid.uuid4().hex}"
@@ -121,6 +126,15 @@ class Folder:
         if (target / self.name).exists():
             raise ConcurrentWriteError(f"{target.path} was published by another writer")
 
+    @contextmanager
+    def creating(self) -> Iterator[Folder]:
+        """Yield a hidden folder beside this new one, which it becomes if the block succeeds."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        staged = Folder(self.spark, self.absolute().rpartition("/")[0]).new_staging()
+        yield staged
+        staged.publish_as(self)
+
     @contextmanager
     def replacing(self, name: str) -> Iterator[Folder]:
         """Yield a staging folder that takes the place of ``name`` if the block succeeds.

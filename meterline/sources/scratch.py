@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.sources.folders import Folder, as_glob
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -29,18 +32,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def workspace(spark: SparkSession, purpose: str) -> AbstractContextManager[Folder]:
+    """A fresh folder for tables that only a ``with`` block reads; it is removed afterwards."""
+    return Folder(spark, shared_folder(spark)).temporary(purpose)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def pin_as_table(rows: DataFrame) -> DataFrame:
+def pin_as_table(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Like ``pin``, but as a Parquet table, of which later steps read only the columns they need.
 
     It also suits the state of a loop: a checkpoint inherits the size estimates of the joins before
-    it, which multiply from pass to pass until planning stalls.
+    it, which multiply from pass to pass until planning stalls. Name a ``workspace`` as ``folder``,
+    and the table is freed with it.
     """
-    path = scratch_path(rows.sparkSession, "pinned")
+    spark = rows.sparkSession
+    path = (folder / uuid.uuid4().hex).path if folder else scratch_path(spark, "pinned")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(as_glob(path))
