@@ -34,6 +34,13 @@ def by_size(
         yield pa.concat_batches(held)
 
 
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """Rows as dicts, for rows so large that only one should be copied at a time."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield batch.slice(row, 1).to_pylist()[0]
+
+
 def from_records(
     records: Iterable[Mapping[str, Any]], schema: pa.Schema, column: str
 ) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import settings
-from meterline.llm.batches import by_size
+from meterline.llm.batches import by_size, one_by_one
 from meterline.llm.binary_files import read_files, write_blocks
 from meterline.llm.encoding import encoder_for
 from meterline.llm.grammar import Grammar
@@ -147,14 +147,8 @@ def _named_files(spark: SparkSession, *paths: str) -> DataFrame:
     return read_files(spark, *paths).select(name, "content")
 
 
-def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield batch.slice(row, 1).to_pylist()[0]
-
-
 def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in _files(batches):
+    for file in one_by_one(batches):
         n_tokens, doc_ids = 0, []
         for shard in shards_in(file["content"]):
             n_tokens += int(shard.ends[-1])
@@ -172,7 +166,7 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _documents(
     batches: Iterable[pa.RecordBatch], between: tuple[int, int] | None
 ) -> Iterator[pa.RecordBatch]:
-    for file in _files(batches):
+    for file in one_by_one(batches):
         start = file["start"]
         for doc_ids, ends, grammar in shards_in(file["content"]):
             first, stop = 0, len(ends)
