@@ -120,7 +120,7 @@ def plant(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
         if passages and rng.random() < 0.6:
             parts = rng.choice(passages).replace(_EDGE, "").split(" ")
             for line in lines[: rng.randint(0, 2)]:
-                parts.insert(rng.randint(0, len(parts)), line)
+                parts.insert(rng.randint(0, len(parts)), line + rng.choice(["", "", ".", ","]))
             examples.append(_labelled(" ".join(parts)))
         else:
             lines += [_filled(rng, _CODE) for _ in range(rng.choice([0, 0, 2, 4]))]

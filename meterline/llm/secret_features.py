@@ -41,6 +41,7 @@ def _byte_kinds() -> np.ndarray:
 
 
 _KINDS = _byte_kinds().tobytes()
+_IS_KEY_MARK = np.isin(np.arange(256), list(b"-_+/."))
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -91,23 +92,26 @@ class Tokens:
         length, mixing = _step(lengths, _LENGTH_STEPS), _step(changes, _CHANGE_STEPS)
         shape = _both(_both(kind, length), mixing)
 
-        # Tokens that touch form a run, such as a key with dashes in it.
+        # Touching tokens that could all be part of one key form a run, and share its features.
         touches = np.r_[False, self.starts[1:] == self.ends[:-1]]
-        glue = 2 * touches + np.roll(touches, -1), 4
-        firsts, run = np.flatnonzero(~touches), np.cumsum(~touches) - 1
-        run_shapes, run_shape_count = _both(
-            _step(np.add.reduceat(lengths, firsts), _LENGTH_STEPS),
-            _step(np.add.reduceat(changes, firsts), _CHANGE_STEPS),
-        )
-        glued_word, glued_shape = _both(word, glue), _both(_both(kind, mixing), glue)
+        may_be_key = ((kinds & _ALPHANUMERIC) > 0) | _IS_KEY_MARK[self._data[self.starts]]
+        joins = touches & may_be_key & np.roll(may_be_key, 1)
+        glue, place_in_run = ((2 * flags + np.roll(flags, -1), 4) for flags in (touches, joins))
+        firsts, run = np.flatnonzero(~joins), np.cumsum(~joins) - 1
+        run_length = _step(np.add.reduceat(lengths, firsts)[run], _LENGTH_STEPS)
+        run_mixing = _step(np.add.reduceat(changes, firsts)[run], _CHANGE_STEPS)
+        run_start = firsts[run]
+
+        glued_word = _both(word, glue)
         templates = [
             shape,
-            _both(length, mixing),
-            _both((run_shapes[run], run_shape_count), glue),
-            _both(self._file_kind(kinds), mixing),
-            *[_neighbour(glued_shape, step) for step in (-1, 0, 1)],
+            _both(run_length, run_mixing),
+            _both(run_mixing, place_in_run),
+            _both(self._file_kind(kinds), run_mixing),
+            _both(word, place_in_run),
+            *[_neighbour(_both(kind, glue), step) for step in (-1, 1)],
             *[_neighbour(glued_word, step) for step in (-1, 0, 1)],
-            *[_neighbour(word, step) for step in (*range(-_REACH, -1), 2)],
+            *[(word[0][run_start - back], word[1]) for back in range(_REACH + 1)],
         ]
         features, total = [], 0
         for values, count in templates:
