@@ -61,7 +61,8 @@ def read_warc(archives: DataFrame, payloads: bool = True) -> DataFrame:
     with lower-case names. A record whose block does not match its stated SHA-1 has the ``problem``
     ``bad_digest``. After a ``bad_header`` or ``bad_length``, reading goes on at the next record.
     """
-    return read_records(archives, _records, f"headers map<string, string>, {BLOCK_FIELDS}", payloads)
+    fields = f"headers map<string, string>, {BLOCK_FIELDS}"
+    return read_records(archives, _records, fields, payloads)
 
 
 def inventory(archives: DataFrame, label: Column) -> DataFrame:
