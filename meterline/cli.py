@@ -6,7 +6,8 @@ import argparse
 import json
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,20 @@ from pyspark.sql.types import StructType
 
 from meterline import schemas
 from meterline.catalog import QUERIES
+from meterline.plans.copies import StoreCopies
+from meterline.plans.layouts import LAYOUTS
 from meterline.plans.tuning import compare_layouts
 from meterline.records.errors import ExtractError, StageError, stage
-from meterline.records.etl import DEFAULT_ENVIRONMENT, count_run, log_counts, run_etl
+from meterline.records.etl import DEFAULT_ENVIRONMENT, count_run, log_run, run_etl
 from meterline.records.incremental import RecordStore
 from meterline.records.reload import LatestRecords
+from meterline.reports.listings import sorted_by_fare
 from meterline.reports.queries import REPORT_YEAR, REPORT_ZONE
 from meterline.session import build_session
-from meterline.sources.csv_files import CsvSource, file_lines, open_source
+from meterline.sources.csv_files import file_lines
+from meterline.sources.csv_sources import CsvSource, NamedFiles, open_source
 from meterline.sources.datasets import read_parquet, stream_parquet
+from meterline.sources.scratch import workspace
 from meterline.sources.table import Load
 from meterline.streaming.records import RecordLoader, RejectRates
 from meterline.streaming.revenue import HourlyRevenue, LiveZoneRevenue
@@ -46,11 +52,17 @@ def etl(spark: SparkSession, args: Arguments) -> None:
     print(json.dumps(asdict(run_etl(spark, args.source, args.target, args.environment).counts)))
 
 
+def load_files(spark: SparkSession, args: Arguments) -> None:
+    """Like etl, but for exactly the named files; each missing or unreadable one is reported."""
+    source = NamedFiles.at(spark, *args.files)
+    print(json.dumps(asdict(run_etl(spark, source, args.target).counts)))
+
+
 def load_new(spark: SparkSession, args: Arguments) -> None:
     """Add the CSV files that no earlier run has finished."""
     added = RecordStore(spark, args.target).load_new_files(_csv_source(spark, args))
     if added:
-        log_counts(count_run(added))
+        log_run(added, count_run(added))
     else:
         logger.info("There are no new files")
 
@@ -73,31 +85,56 @@ def create(spark: SparkSession, args: Arguments) -> None:
 
 def append(spark: SparkSession, args: Arguments) -> None:
     """Insert trips without ids into a trip store, under consecutive serial ids."""
-    TripStore(spark, args.target).append(_source(spark, args, schemas.NEW_TRIPS), args.load)
+    with _changing(spark, args.target) as store:
+        store.append(_source(spark, args, schemas.NEW_TRIPS), args.load)
 
 
 def insert_batches(spark: SparkSession, args: Arguments) -> None:
     """Insert each batch of a feed into a trip store whole, or set it aside."""
-    feed = _source(spark, args, schemas.TRIP_FEED)
-    TripStore(spark, args.target).insert_batches(feed, args.load).groupBy("outcome").count().show()
+    with _changing(spark, args.target) as store:
+        outcomes = store.insert_batches(_source(spark, args, schemas.TRIP_FEED), args.load)
+    outcomes.groupBy("outcome").count().show()
 
 
 def upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge a feed of new trips and corrections into a trip store."""
-    TripStore(spark, args.target).upsert(_source(spark, args, schemas.TRIP_FEED), args.load)
+    with _changing(spark, args.target) as store:
+        store.upsert(_source(spark, args, schemas.TRIP_FEED), args.load)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the small files of a trip store, and print the folders that it no longer needs."""
-    table = TripStore(spark, args.target).table
-    table.compact(args.after_version)
-    print("\n".join(table.unused_folders()))
+    """Merge the small files of a trip store or of one copy, and print the paths left unused."""
+    with _changing(spark, args.target) as store:
+        table = StoreCopies(store)[args.layout].table if args.layout else store.table
+        table.compact(args.after_version)
+    print("\n".join(table.unused_paths()))
+
+
+def create_copy(spark: SparkSession, args: Arguments) -> None:
+    """Give a trip store a lasting arranged copy, unless it has that one."""
+    print(json.dumps({"changed": _copies(spark, args.target)[args.layout].create()}))
+
+
+def drop_copy(spark: SparkSession, args: Arguments) -> None:
+    """Take an arranged copy of a trip store out of use, if there is one."""
+    print(json.dumps({"changed": _copies(spark, args.target)[args.layout].drop()}))
+
+
+def refresh_copies(spark: SparkSession, args: Arguments) -> None:
+    """Bring the arranged copies of a trip store up to date, as after a stream or a stop."""
+    _copies(spark, args.target).refresh()
+
+
+def list_zone(spark: SparkSession, args: Arguments) -> None:
+    """List one zone of a trip store from the highest fare down, from a copy if one is current."""
+    _deliver(sorted_by_fare(_copies(spark, args.source).picked_up_at(args.zone)), args)
 
 
 def import_csv(spark: SparkSession, args: Arguments) -> None:
     """Read trip CSV files into a typed, keyed table, setting aside the lines that do not fit."""
     read_lines = exported_lines if args.multiline else file_lines
-    imported = import_trips(read_lines(spark, args.source), args.target)
+    with workspace(spark, "import") as scratch:
+        imported = import_trips(read_lines(spark, args.source, scratch), args.target)
     print(json.dumps({"loaded": imported.trips.count(), "refused": imported.refused.count()}))
 
 
@@ -148,7 +185,25 @@ def stream_hourly_revenue(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a data folder, and store its result or show the first rows."""
-    result = QUERIES[args.name](spark, args.source)
+    _deliver(QUERIES[args.name](spark, args.source), args)
+
+
+@contextmanager
+def _changing(spark: SparkSession, path: str) -> Iterator[TripStore]:
+    """A trip store whose arranged copies follow what the block does to it."""
+    store = TripStore(spark, path)
+    yield store
+    StoreCopies(store).refresh()
+
+
+def _copies(spark: SparkSession, path: str) -> StoreCopies:
+    store = TripStore(spark, path)
+    if not store.exists():
+        raise ExtractError(f"{path} holds no trip store")
+    return StoreCopies(store)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -196,6 +251,7 @@ def build_parser() -> argparse.ArgumentParser:
     options, source = command(etl, ["target"]), os.getenv("DATA_FILEPATH")
     options.add_argument("--source", metavar="PATH", default=source, required=not source)
     options.add_argument("--environment", default=os.getenv("PIPELINE_ENV", DEFAULT_ENVIRONMENT))
+    command(load_files, ["target"]).add_argument("files", nargs="+", metavar="FILE")
     for job in (load_new, reload, create, export_csv):
         command(job)
     options = command(generate, ["target"])
@@ -203,7 +259,15 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int, default=0)
     for job in (append, insert_batches, upsert):
         command(job).add_argument("--load", type=Load, help="a name that makes a rerun harmless")
-    command(compact, ["target"]).add_argument("--after-version", type=int, default=0)
+    options = command(compact, ["target"])
+    options.add_argument("--after-version", type=int, default=0)
+    options.add_argument("--layout", choices=LAYOUTS, help="compact this copy instead")
+    for job in (create_copy, drop_copy):
+        command(job, ["target"]).add_argument("layout", choices=LAYOUTS)
+    command(refresh_copies, ["target"])
+    options = command(list_zone, ["source"])
+    options.add_argument("--zone", default=REPORT_ZONE)
+    options.add_argument("--output", metavar="PATH", help="a new folder for the result")
     command(import_csv).add_argument(
         "--multiline", action="store_true", help="let quoted text span LF-ended lines"
     )

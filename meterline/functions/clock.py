@@ -7,7 +7,7 @@ times that fall into a daylight-saving gap. Nothing here depends on that zone.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +63,11 @@ class TimeRange:
             return period
         return cls(datetime(period, 1, 1), datetime(period + 1, 1, 1))
 
+    def days(self) -> tuple[date, date]:
+        """The first and the last calendar date that the range touches."""
+        start, end = (datetime.fromisoformat(bound.isoformat()) for bound in (self.start, self.end))
+        return start.date(), (end - timedelta(microseconds=1)).date()
+
     def contains(self, time: Column) -> Column:
         """Whether a time lies in the range; null for a null time."""
         return (time >= wall_clock(self.start)) & (time < wall_clock(self.end))

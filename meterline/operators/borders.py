@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from meterline.operators.shaping import EXACT_JSON
+
 _VALUE = "_value"
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -72,9 +73,9 @@ class Borders:
 
     def _literal(self, texts: Sequence[str]) -> Column:
         array = F.lit(f"[{','.join(texts)}]")
-        return F.from_json(array, ArrayType(self.schema), _EXACT_JSON)[_VALUE]
+        return F.from_json(array, ArrayType(self.schema), EXACT_JSON)[_VALUE]
 
 
 def _in_order(values: DataFrame, *others: str) -> list[Row]:
     ordered = values.repartition(1).sortWithinPartitions(_VALUE)
-    return ordered.select(F.to_json(F.struct(_VALUE), _EXACT_JSON), *others).collect()
+    return ordered.select(F.to_json(F.struct(_VALUE), EXACT_JSON), *others).collect()

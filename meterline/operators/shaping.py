@@ -5,8 +5,23 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# By default Spark's JSON keeps only the milliseconds of a time.
+EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
+    """A few rows as a table of literals, which needs no Python worker to be read."""
+    row_type = StructType.fromDDL(schema)
+    return spark.tvf.inline(F.array(*[F.struct(*map(F.lit, row)).cast(row_type) for row in rows]))
+
+
+def row_digest(names: Sequence[str]) -> Column:
+    """A SHA-256 that is equal for two rows just if the named columns are identical."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*names), EXACT_JSON), 256))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

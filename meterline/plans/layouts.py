@@ -1,98 +1,121 @@
 """Arranged copies of the trips, which do for Parquet what indexes do for a database.
 
-A copy is a catalog table whose files are cut and sorted so that a selective query can skip most
-of them, by folder or by the minimum and maximum in a file's footer. Every cut ends in ``trip_id``,
-so a hot zone, period or amount is written by as many tasks as its size calls for.
+A copy is a table whose files are cut and sorted so that a selective query can skip most of them,
+by folder or by the minimum and maximum in a file's footer. Every cut ends in ``trip_id``, so a hot
+zone, period or amount is written by as many tasks as its size calls for.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
+import zlib
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from meterline import settings
-from meterline.functions.clock import TimeRange, day_of, month_of, wall_clock
+from meterline.functions.clock import TimeRange, day_of, month_of
+from meterline.operators.lookup import Lookup
+from meterline.operators.ordering import with_position
+from meterline.operators.shaping import row_digest
 from meterline.reports import listings
 from meterline.schemas import TRIPS, conform
-from meterline.sources.folders import Folder
+from meterline.sources.table import Load, Manifest, Table
 
-_LOAD = "load"
-_FIRST_LOAD = "initial"
-# A row group is the unit that a scan skips or hands to a task, so a copy keeps them small.
-_ROW_GROUP_ROWS = 150_000
+# The note of a copy's table that tells which version of its source it shows.
+_SOURCE_VERSION = "source_version"
+
+
+class CopyNotCurrent(RuntimeError):
+    """A copy was read that does not exist, or that lags behind its source."""
 
 
 class ArrangedCopy(ABC):
-    """All trips with all columns, stored under a table name in some order.
+    """All trips with all columns, stored in a folder in some order.
 
     The three kinds of query give the same rows on every copy; a subclass makes one of them cheap.
+    A copy of a ``source`` table can follow that table's changes, and refuses to be read until it
+    has. Without one it holds the trips that it is given.
     """
 
-    def __init__(self, spark: SparkSession, table_name: str) -> None:
-        self.spark = spark
-        self.table_name = table_name
+    SCHEMA = TRIPS
+
+    def __init__(self, spark: SparkSession, path: str, source: Table | None = None) -> None:
+        self.table = Table(spark, path, self.SCHEMA, [*self._order(), "trip_id"], self._part())
+        self.source = source
+        self._in_use = f"copy arranged {type(self).__name__}"
 
     @abstractmethod
     def _order(self) -> list[Column]:
         """The order of the rows within a folder."""
 
-    def _folders(self) -> dict[str, Column]:
-        """The derived columns whose values name the folders."""
-        return {}
+    def _part(self) -> Column | None:
+        """The number that names a row's folder."""
+        return None
 
-    def _helpers(self) -> dict[str, Column]:
-        """Derived columns that are stored in the files for the sake of their statistics."""
-        return {}
+    def _stored(self, trips: DataFrame) -> DataFrame:
+        return conform(trips, TRIPS)
 
     def exists(self) -> bool:
-        """Whether the copy has been created and not dropped. Another table's name is an error."""
-        if not self.spark.catalog.tableExists(self.table_name):
+        """Whether the copy has been created and not dropped. Another table's folder is an error."""
+        state = self.table.manifest()
+        if state.version and self._in_use not in state.notes:
+            raise ValueError(f"{self.table.root.path} exists, but is no {self._in_use}")
+        return bool(state.notes.get(self._in_use))
+
+    def is_current(self) -> bool:
+        """Whether the copy exists and shows its source, if it has one, as that stands now."""
+        return self._is_current(self.table.manifest())
+
+    def create(self, trips: DataFrame | None = None) -> bool:
+        """Arrange the source, or else the given trips. Returns False if the copy exists already."""
+        if (trips is None) == (self.source is None):
+            raise ValueError("a copy is made either of its source table or of given trips")
+        if self.exists():
             return False
-        if self._details().get("Comment") != self._comment():
-            raise ValueError(f"{self.table_name} exists, but is no {self._comment()}")
+        notes = {self._in_use: 1}
+        if self.source:
+            state = self.source.manifest()
+            trips, notes[_SOURCE_VERSION] = self.source.scan(state.paths), state.version
+        self.table.replace(self._stored(trips), notes)
         return True
 
-    def create(self, trips: DataFrame, folder: str) -> None:
-        """Write the copy into a fresh subfolder of ``folder``, unless it exists already."""
-        if self.exists():
-            return
-        root = Folder(self.spark, folder) / f"copy-{uuid.uuid4().hex}"
-        self._write_load(trips, root, _FIRST_LOAD)
-        columns = self._with_derived(trips).schema.toNullable().add(_LOAD, "string").toDDL()
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet "
-            f"PARTITIONED BY ({', '.join([_LOAD, *self._folders()])}) LOCATION ? COMMENT ?",
-            [self.table_name, root.absolute(), self._comment()],
-        )
-        self.spark.catalog.recoverPartitions(self.table_name)
-
-    def drop(self) -> None:
-        """Take the copy out of the catalog, if it is there. Its files stay in their folder."""
-        if self.exists():
-            self.spark.sql("DROP TABLE IDENTIFIER(?)", [self.table_name])
+    def drop(self) -> bool:
+        """Take the copy out of use; its files stay, unused. Returns False if there is none."""
+        existed = self.exists()
+        if existed:
+            self.table.replace(None, {self._in_use: 0})
+        return existed
 
-    def location(self) -> str:
-        """The folder that holds the copy's files."""
-        return self._details()["Location"]
+    def add(self, trips: DataFrame, load: Load) -> None:
+        """Add new trips to a copy without a source, once per ``load``; no file is rewritten."""
+        if self.source:
+            raise ValueError("a copy of a table gets new trips from that table, by refresh()")
+        self.table.append(self._stored(trips), load, base=self._current())
 
-    def add(self, trips: DataFrame, load_name: str) -> None:
-        """Add newly inserted trips in files of their own; no stored file is rewritten.
+    def refresh(self) -> None:
+        """Follow what was inserted into or corrected in the source since the copy last did.
 
-        They appear all at once and only once per ``load_name``, so a stopped call can be repeated.
+        Only the source's files that came or went are compared, and only the copy's files that hold
+        a corrected trip are rewritten. It is one commit, so a stopped call can simply be repeated.
         """
-        if load_name == _FIRST_LOAD or not re.fullmatch(r"[A-Za-z0-9_-]+", load_name):
-            raise ValueError(f"{load_name!r} cannot name a load")
-        self._write_load(trips, Folder(self.spark, self.location()), load_name)
-        self.spark.catalog.recoverPartitions(self.table_name)
+        base = self.table.manifest()
+        if not base.notes.get(self._in_use) or self._is_current(base):
+            return
+        then, now = self.source.manifest(base.notes[_SOURCE_VERSION]), self.source.manifest()
+        came, went = (
+            self.source.scan(paths).withColumn("digest", row_digest(TRIPS.names))
+            for paths in (now.paths_after(then.version), self.source.without(then.paths, now.paths))
+        )
+        changed = came.join(went.select("digest"), "digest", "left_anti")
+        notes = {_SOURCE_VERSION: now.version}
+        self.table.merge(self._stored(changed), ["trip_id"], notes=notes, base=base)
 
     def trips(self) -> DataFrame:
         """Every trip."""
-        return self._read(F.lit(True))
+        return self._read().select(TRIPS.names)
 
     def picked_up_in(self, period: int | TimeRange) -> DataFrame:
         """The trips picked up in a calendar year or a half-open time range."""
@@ -104,37 +127,22 @@ class ArrangedCopy(ABC):
 
     def with_total_between(self, lowest: Decimal, highest: Decimal) -> DataFrame:
         """The trips whose total lies in a range, both ends included."""
-        return self.trips().where(F.col("total_amount").between(lowest, highest))
-
-    def _comment(self) -> str:
-        return f"copy of trips arranged {type(self).__name__}"
+        return listings.with_total_between(self.trips(), lowest, highest)
 
-    def _details(self) -> dict[str, str]:
-        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.table_name])
-        return {name: value for name, value, _ in described.collect()}
-
-    def _read(self, may_match: Column) -> DataFrame:
-        return self.spark.table(self.table_name).where(may_match).select(TRIPS.names)
+    def _is_current(self, state: Manifest) -> bool:
+        if not state.notes.get(self._in_use):
+            return False
+        return not self.source or state.notes[_SOURCE_VERSION] == self.source.manifest().version
 
-    def _with_derived(self, trips: DataFrame) -> DataFrame:
-        return conform(trips, TRIPS).withColumns({**self._helpers(), **self._folders()})
+    def _current(self) -> Manifest:
+        state = self.table.manifest()
+        if not self._is_current(state):
+            raise CopyNotCurrent(f"create or refresh the copy in {self.table.root.path} first")
+        return state
 
-    def _write_load(self, trips: DataFrame, root: Folder, load_name: str) -> None:
-        staged, target = root.new_staging(), root / f"{_LOAD}={load_name}"
-        if target.exists():
-            return
-        folders = list(self._folders())
-        order = [*folders, *self._order(), "trip_id"]
-        tasks = settings.sort_tasks_for(self.spark, trips.count())
-        cut = self._with_derived(trips).repartitionByRange(tasks, *order)
-        (
-            cut.sortWithinPartitions(*order)
-            .write.partitionBy(folders)
-            .option("maxRecordsPerFile", settings.TASK_MAX_ROWS.of(self.spark))
-            .option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
-            .parquet(staged.path)
-        )
-        staged.publish_as(target)
+    def _read(self, parts: Collection[int] | None = None) -> DataFrame:
+        state = self._current()
+        return self.table.scan(state.paths if parts is None else state.paths_of(parts))
 
 
 class ByZoneAndFare(ArrangedCopy):
@@ -144,21 +152,41 @@ class ByZoneAndFare(ArrangedCopy):
     it may be too long, and the empty string would come back as null.
     """
 
-    ZONE_GROUPS = 16
-
-    def _zone_group(self, zone: Column) -> Column:
-        return F.pmod(F.xxhash64(zone), self.ZONE_GROUPS)
+    ZONE_GROUPS = 17
 
-    def _folders(self) -> dict[str, Column]:
-        return {"zone_group": self._zone_group(F.col("pickup_zone"))}
+    def _part(self) -> Column:
+        return F.coalesce(F.crc32("pickup_zone") % self.ZONE_GROUPS, F.lit(0))
 
     def _order(self) -> list[Column]:
         return [F.col("pickup_zone"), F.desc_nulls_first("fare_amount")]
 
     def picked_up_at(self, zone: str) -> DataFrame:
-        group = self._read(F.col("zone_group") == self._zone_group(F.lit(zone)))
+        group = self._read([zlib.crc32(zone.encode()) % self.ZONE_GROUPS])
         return listings.picked_up_at(group, zone)
 
+    def with_zone_positions(self) -> DataFrame:
+        """Every trip with its ``zone_position``, its place from 1 in its zone's fare order.
+
+        The files of one write do not overlap, so there a trip's place follows from its row in its
+        file, and nothing is shuffled. After later writes the trips have to be numbered afresh.
+        """
+        state, zone, order = self._current(), "pickup_zone", listings.fare_order()
+        trips = self.table.scan(state.paths)
+        if not state.paths or state.paths != state.paths_after(state.version - 1):
+            return with_position(trips, "zone_position", order, within=[zone])
+        file, at = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        located = trips.select("*", file.alias("file"), at.alias("at"))
+        earlier = Window.partitionBy(zone).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum("trips").over(earlier), F.lit(0))
+        pieces = located.groupBy("file", zone).agg(
+            F.count("*").alias("trips"),
+            F.min("at").alias("first_row"),
+            *[F.min_by(name, "at").alias(name) for name in ("fare_amount", "trip_id")],
+        )
+        shifts = pieces.select("file", zone, (before - F.col("first_row") + 1).alias("shift"))
+        position = (F.col("at") + F.col("shift")).alias("zone_position")
+        return Lookup(shifts, ["file", zone]).attach(located).select(*TRIPS.names, position)
+
 
 class ByTime(ArrangedCopy):
     """Arranged by pickup time in a folder per month, so that a range reads only its periods.
@@ -167,30 +195,35 @@ class ByTime(ArrangedCopy):
     also hold the pickup date, which narrows a read from whole months to days.
     """
 
-    def _helpers(self) -> dict[str, Column]:
-        return {"pickup_date": day_of(F.col("pickup_datetime"))}
+    SCHEMA = StructType([*TRIPS, StructField("pickup_date", DateType())])
 
-    def _folders(self) -> dict[str, Column]:
-        return {"pickup_month": month_of(F.col("pickup_datetime"))}
+    def _part(self) -> Column:
+        return F.coalesce(F.year("pickup_date") * 100 + F.month("pickup_date"), F.lit(0))
 
     def _order(self) -> list[Column]:
         return [F.col("pickup_datetime")]
 
+    def _stored(self, trips: DataFrame) -> DataFrame:
+        return conform(trips, TRIPS).withColumn("pickup_date", day_of(F.col("pickup_datetime")))
+
     def picked_up_in(self, period: int | TimeRange) -> DataFrame:
         period = TimeRange.of(period)
-        first = wall_clock(period.start)
-        last = wall_clock(period.end) - F.expr("INTERVAL 1 MICROSECOND")
-        in_months = F.col("pickup_month").between(month_of(first), month_of(last))
-        in_days = F.col("pickup_date").between(day_of(first), day_of(last))
-        return listings.picked_up_in(self._read(in_months & in_days), period)
-
-    def growth_by_month(self, load_name: str) -> DataFrame:
-        """Per month, the trips without and with one load, and the revenue with it."""
+        first, last = period.days()
+        months = range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
+        in_days = self._read(months).where(F.col("pickup_date").between(first, last))
+        return listings.picked_up_in(in_days.select(TRIPS.names), period)
+
+    def growth_by_month(self, since: Manifest) -> DataFrame:
+        """Per month, the trips without and with those added since a state, and the revenue."""
+        now = self._current()
+        added = now.paths_after(since.version)
+        old, new = self.table.scan(self.table.without(now.paths, added)), self.table.scan(added)
         return (
-            self.spark.table(self.table_name)
-            .groupBy("pickup_month")
+            old.withColumn("is_old", F.lit(True))
+            .unionByName(new, allowMissingColumns=True)
+            .groupBy(month_of(F.col("pickup_date")).alias("pickup_month"))
             .agg(
-                F.count_if(F.col(_LOAD) != load_name).alias("trips_before"),
+                F.count("is_old").alias("trips_before"),
                 F.count("*").alias("trips_after"),
                 F.sum("total_amount").alias("revenue"),
             )
@@ -198,7 +231,10 @@ class ByTime(ArrangedCopy):
 
 
 class ByTotal(ArrangedCopy):
-    """Clustered by total amount: the files of a load overlap at most in their end values."""
+    """Clustered by total amount: the files of a write overlap at most in their end values."""
 
     def _order(self) -> list[Column]:
         return [F.col("total_amount")]
+
+
+LAYOUTS = {"by_time": ByTime, "by_zone_fare": ByZoneAndFare, "by_total": ByTotal}

@@ -9,31 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import TimeRange
-from meterline.operators.ordering import with_position
+from meterline.operators.shaping import union_all
 from meterline.plans.choice import rows_read_per_layout
-from meterline.plans.layouts import ArrangedCopy
-from meterline.plans.tuning import LAYOUTS, compare_layouts, unique_table_name
-from meterline.reports.listings import fare_order
+from meterline.plans.copies import StoreCopies
+from meterline.plans.layouts import LAYOUTS, ArrangedCopy
+from meterline.plans.tuning import compare_layouts, time_zone_copy
 from meterline.reports.queries import REPORT_YEAR, REPORT_ZONE
 from meterline.sources.datasets import read_table
-from meterline.sources.scratch import shared_folder
+from meterline.sources.scratch import pin_as_table, scratch_path
+from meterline.sources.table import Load
 from meterline.trips.keys import with_serial_ids
+from meterline.trips.store import TripStore
 
 MIDSUMMER = TimeRange(datetime(2023, 6, 15), datetime(2023, 7, 15))
 HIGH_TOTALS = (Decimal("100.00"), Decimal("105.00"))
 
 
 def _new_copy(spark: SparkSession, data_dir: str, layout: str) -> ArrangedCopy:
-    copy = LAYOUTS[layout](spark, unique_table_name(layout))
-    copy.create(read_table(spark, data_dir, "trips"), shared_folder(spark))
+    copy = LAYOUTS[layout](spark, scratch_path(spark, f"trips-{layout}"))
+    copy.create(read_table(spark, data_dir, "trips"))
     return copy
 
 
+def _new_store(spark: SparkSession, data_dir: str) -> StoreCopies:
+    store = TripStore(spark, scratch_path(spark, "trip-store"))
+    return StoreCopies(store.create(read_table(spark, data_dir, "trips"), ids_are_unique=True))
+
+
 def layout_zone_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrange the trips by zone and fare, and return each one's place in its zone."""
-    trips = _new_copy(spark, data_dir, "by_zone_fare").trips()
-    fares = trips.select("trip_id", "pickup_zone", "fare_amount")
-    return with_position(fares, "zone_position", fare_order(), within=["pickup_zone"])
+    trips = _new_copy(spark, data_dir, "by_zone_fare").with_zone_positions()
+    return trips.select("trip_id", "pickup_zone", "fare_amount", "zone_position")
 
 
 def layout_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +56,27 @@ def layout_refresh_after_append(spark: SparkSession, data_dir: str) -> DataFrame
     """Add the waiting trips to the copy arranged by time, and return how each month has grown."""
     copy = _new_copy(spark, data_dir, "by_time")
     last_id = read_table(spark, data_dir, "trips").agg(F.max("trip_id")).first()[0] or 0
-    waiting = read_table(spark, data_dir, "new_trips")
-    copy.add(with_serial_ids(waiting, waiting.columns, last_id + 1).rows, "new_trips")
-    return copy.growth_by_month("new_trips")
+    waiting, before = read_table(spark, data_dir, "new_trips"), copy.table.manifest()
+    copy.add(with_serial_ids(waiting, waiting.columns, last_id + 1).rows, Load("new_trips"))
+    return copy.growth_by_month(before)
+
+
+def layouts_follow_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into a table with all three copies, and return the trips of each copy."""
+    copies = _new_store(spark, data_dir)
+    for layout in LAYOUTS:
+        copies[layout].create()
+    copies.store.upsert(read_table(spark, data_dir, "trip_feed"))
+    copies.refresh()
+    return union_all(
+        copies[layout].trips().select(F.lit(layout).alias("layout"), "*") for layout in LAYOUTS
+    )
+
+
+def layout_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and drop the copy by zone and fare twice each, listing JFK after every step."""
+    report = pin_as_table(time_zone_copy(_new_store(spark, data_dir), REPORT_ZONE))
+    return report.drop("step_seconds", "listing_seconds")
 
 
 def report_before_after_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

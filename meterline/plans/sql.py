@@ -1,6 +1,14 @@
 """What the layout queries return, stated as plain DuckDB SQL. The tests compare the two."""
 
-from meterline.reports.sql import MEETS_TIME, MEETS_TOTAL, MEETS_ZONE, REVENUE, TRIPS_IN_YEAR
+from meterline.reports.sql import (
+    MEETS_TIME,
+    MEETS_TOTAL,
+    MEETS_ZONE,
+    REVENUE,
+    TRIPS_IN_YEAR,
+    ZONE_TRIPS_BY_FARE,
+)
+from meterline.trips.sql import TRIPS_UPSERT
 
 LAYOUT_ZONE_FARE = """
 SELECT trip_id, pickup_zone, fare_amount,
@@ -18,6 +26,17 @@ SELECT date_trunc('month', pickup_datetime)::DATE AS pickup_month, count(trip_id
        count(*) AS trips_after, {REVENUE}
 FROM (FROM trips UNION ALL BY NAME FROM new_trips) GROUP BY 1"""
 
+LAYOUTS_FOLLOW_CORRECTIONS = f"""
+SELECT unnest(['by_time', 'by_zone_fare', 'by_total']) AS layout, * FROM ({TRIPS_UPSERT})"""
+
+LAYOUT_LIFECYCLE = f"""
+SELECT step_no::INT AS step_no, step_no IN (2, 4) AS changed,
+       if(step_no IN (2, 3), 'copy', 'table') AS served_from, row_count, order_sum
+FROM range(1, 6) steps(step_no), (
+    SELECT count(*) AS row_count,
+           coalesce(sum(trip_id::HUGEINT * sort_position), 0)::DECIMAL(38,0) AS order_sum
+    FROM ({ZONE_TRIPS_BY_FARE}))"""
+
 REPORT_BEFORE_AFTER_LAYOUTS = f"""
 SELECT unnest(['plain', 'by_time', 'by_zone_fare', 'by_total']) AS layout, query_name, row_count,
        revenue AS amount_sum

@@ -1,29 +1,35 @@
-"""The tuning report: the frequent queries on the plain table and on every arranged copy."""
+"""Tuning reports: what the frequent queries cost with and without arranged copies."""
 
 from __future__ import annotations
 
 import logging
 import time
-import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import TimeRange
-from meterline.plans.layouts import ArrangedCopy, ByTime, ByTotal, ByZoneAndFare
+from meterline.operators.figures import Figures
+from meterline.operators.shaping import small_table
+from meterline.plans.copies import PlainTable, StoreCopies
+from meterline.plans.layouts import LAYOUTS, ArrangedCopy
 from meterline.reports import listings, revenue
-from meterline.schemas import MONEY_SUM
-from meterline.sources.folders import Folder
-from meterline.sources.scratch import shared_folder
+from meterline.sources.scratch import workspace
 
 logger = logging.getLogger(__name__)
 
 PLAIN = "plain"
-LAYOUTS = {"by_time": ByTime, "by_zone_fare": ByZoneAndFare, "by_total": ByTotal}
+
+_COMPARISON = (
+    "layout string, query_name string, row_count long, amount_sum decimal(20,2), seconds double"
+)
+_LIFECYCLE = (
+    "step_no int, changed boolean, served_from string, row_count long, order_sum decimal(38,0), "
+    "step_seconds double, listing_seconds double"
+)
 
 
 class LayoutChangedResult(RuntimeError):
@@ -47,29 +53,8 @@ class Measurement:
         return self.row_count, self.amount_sum, self.checksum
 
 
-@dataclass(frozen=True)
-class _PlainTable:
-    """The unarranged trips, answering the same questions as a copy."""
-
-    rows: DataFrame
-
-    def trips(self) -> DataFrame:
-        return self.rows
-
-    def picked_up_in(self, period: TimeRange) -> DataFrame:
-        return listings.picked_up_in(self.rows, period)
-
-    def picked_up_at(self, zone: str) -> DataFrame:
-        return listings.picked_up_at(self.rows, zone)
-
-
-def unique_table_name(layout: str) -> str:
-    """A catalog name that no other run uses."""
-    return f"trips_{layout}_{uuid.uuid4().hex}"
-
-
 def compare_layouts(trips: DataFrame, year: int, zone: str) -> DataFrame:
-    """Write the three copies, run and time every query everywhere, and drop the copies again.
+    """Write the three copies, run and time every query everywhere, and remove the copies again.
 
     Returns ``layout``, ``query_name``, ``row_count``, ``amount_sum`` and ``seconds``, or raises
     ``LayoutChangedResult``. Each query runs once, so the times of a small table are rough.
@@ -77,33 +62,51 @@ def compare_layouts(trips: DataFrame, year: int, zone: str) -> DataFrame:
     spark = trips.sparkSession
     runs: list[Measurement] = []
     for layout, kind in LAYOUTS.items():
-        with ExitStack() as cleanup:
-            folder = cleanup.enter_context(Folder(spark, shared_folder(spark)).temporary(layout))
-            copy = kind(spark, unique_table_name(layout))
-            cleanup.callback(copy.drop)
-            copy.create(trips, folder.path)
+        with workspace(spark, layout) as folder:
+            copy = kind(spark, folder.path)
+            copy.create(trips)
             runs += _run_queries(layout, copy, year, zone)
     # The plain table goes last, or it alone would be charged with a new session's warm-up.
-    plain = list(_run_queries(PLAIN, _PlainTable(trips), year, zone))
+    plain = list(_run_queries(PLAIN, PlainTable(trips), year, zone))
     expected = {run.query_name: run.result for run in plain}
     for run in runs:
         if run.result != expected[run.query_name]:
             raise LayoutChangedResult(f"{run} differs from {expected[run.query_name]}")
-    rows = [
-        F.struct(
-            F.lit(run.layout).alias("layout"),
-            F.lit(run.query_name).alias("query_name"),
-            F.lit(run.row_count).cast("long").alias("row_count"),
-            F.lit(run.amount_sum).cast(MONEY_SUM).alias("amount_sum"),
-            F.lit(run.seconds).alias("seconds"),
-        )
-        for run in plain + runs
-    ]
-    return spark.tvf.inline(F.array(*rows))
+    rows = [(r.layout, r.query_name, r.row_count, r.amount_sum, r.seconds) for r in plain + runs]
+    return small_table(spark, rows, _COMPARISON)
+
+
+def time_zone_copy(copies: StoreCopies, zone: str) -> DataFrame:
+    """Time one zone's sorted listing before, with and after the copy that is arranged for it.
+
+    The steps are to do nothing, to create the copy twice and to drop it twice. Each row tells
+    whether its step ``changed`` anything, what the listing was ``served_from``, its ``row_count``,
+    the sum of each id times its place as ``order_sum``, and the seconds that both took.
+    """
+    copy, rows = copies["by_zone_fare"], []
+    weighted_id = F.col("trip_id").cast("decimal(19,0)") * F.col("sort_position")
+    for number, step in enumerate([None, copy.create, copy.create, copy.drop, copy.drop], 1):
+        started = time.perf_counter()
+        changed = step is not None and step()
+        step_seconds, started = _seconds_since(started), time.perf_counter()
+        listing = listings.numbered_by_fare(copies.picked_up_at(zone))
+        figures = run_to_the_end(listing, rows=F.count("*"), order_sum=F.sum(weighted_id))
+        times = step_seconds, _seconds_since(started)
+        served_from = "copy" if copy.is_current() else "table"
+        totals = figures["rows"] or 0, figures["order_sum"] or 0
+        rows.append((number, changed, served_from, *totals, *times))
+    return small_table(copies.store.table.spark, rows, _LIFECYCLE)
+
+
+def run_to_the_end(result: DataFrame, **aggregates: Column) -> Figures:
+    """Produce every row in its order. Under a plain aggregate, Spark would skip the sort."""
+    figures = Figures(**aggregates)
+    figures.of(result).write.format("noop").mode("append").save()
+    return figures
 
 
 def _run_queries(
-    layout: str, source: ArrangedCopy | _PlainTable, year: int, zone: str
+    layout: str, source: ArrangedCopy | PlainTable, year: int, zone: str
 ) -> Iterator[Measurement]:
     # "year" is the query as it is often first written, with a function around the column. No
     # layout can help it, which is what its time beside that of "range" shows.
@@ -115,10 +118,14 @@ def _run_queries(
         "revenue": (revenue.sorted_by_revenue(zones), "revenue"),
     }
     for name, (result, amount) in queries.items():
-        started = time.perf_counter()
-        figures = result.agg(
-            F.count("*"), F.sum(amount), F.bit_xor(F.xxhash64(*result.columns))
-        ).first()
-        seconds = round(time.perf_counter() - started, 3)
+        started, checksum = time.perf_counter(), F.bit_xor(F.xxhash64(*result.columns))
+        found = run_to_the_end(result, rows=F.count("*"), amount=F.sum(amount), checksum=checksum)
+        seconds = _seconds_since(started)
         logger.info("Query %s on layout %s took %.3f s", name, layout, seconds)
-        yield Measurement(layout, name, *figures, seconds)
+        yield Measurement(
+            layout, name, found["rows"] or 0, found["amount"], found["checksum"], seconds
+        )
+
+
+def _seconds_since(started: float) -> float:
+    return round(time.perf_counter() - started, 3)

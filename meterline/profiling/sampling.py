@@ -16,7 +16,7 @@ from meterline.reports.revenue import revenue_by
 from meterline.reports.saved_filters import selectivity
 from meterline.schemas import MONEY_SUM, TRIPS
 from meterline.sources.datasets import read_parquet
-from meterline.sources.folders import CURRENT, Folder
+from meterline.sources.folders import Folder, Versions
 from meterline.sources.scratch import pin
 
 # Multiples of the sampling rate, below which a zone may already have all the draws it needs.
@@ -73,12 +73,12 @@ class FilterSummary:
         count = trips.count()
         if count > size:
             trips = trips.where(draw < size / count).orderBy(draw).limit(size)
-        with self.root.replacing(CURRENT) as staged:
+        with Versions(self.root).publishing() as (staged, _):
             trips.select(self.SCHEMA.names).write.parquet(staged.path)
         return self
 
     def estimate(self, filters: DataFrame) -> DataFrame:
         """The share of all trips that each filter is estimated to match, from the summary alone."""
-        sample = read_parquet(self.spark, [(self.root / CURRENT).path], self.SCHEMA)
+        sample = read_parquet(self.spark, [Versions(self.root).current().path], self.SCHEMA)
         fraction = F.col("matched_fraction").alias("estimated_fraction")
         return selectivity(sample, filters).select("filter_id", fraction)

@@ -6,6 +6,8 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.sql import DataFrame
+
 logger = logging.getLogger(__name__)
 
 
@@ -24,6 +26,14 @@ class ExtractError(StageError):
     stage = "extract"
 
 
+class NoSourceRead(ExtractError):
+    """Not one file could be read, so nothing was published. ``files`` is the file report."""
+
+    def __init__(self, files: DataFrame) -> None:
+        super().__init__("the source has no file that could be read")
+        self.files = files
+
+
 class TransformError(StageError):
     """The records could not be validated."""
 
@@ -40,8 +50,8 @@ class LoadError(StageError):
 def stage(error_type: type[StageError]) -> Iterator[None]:
     """Log the start of a stage, and raise whatever goes wrong in it as that stage's error.
 
-    Spark reads lazily, so an unreadable file first shows while records are being validated. It is
-    still reported as a failure to extract.
+    One Spark job reads, validates and writes the records. Within it, a file that cannot be read is
+    still reported as a failure to extract, and one that cannot be written as a failure to load.
     """
     logger.info("Starting %s", error_type.stage)
     try:
@@ -49,5 +59,7 @@ def stage(error_type: type[StageError]) -> Iterator[None]:
     except StageError:
         raise
     except Exception as error:
-        unreadable = error_type is TransformError and "FAILED_READ_FILE" in str(error)
-        raise (ExtractError if unreadable else error_type)(error) from error
+        if error_type is TransformError:
+            causes = {"FAILED_READ_FILE": ExtractError, "TASK_WRITE_FAILED": LoadError}
+            error_type = next((causes[sign] for sign in causes if sign in str(error)), error_type)
+        raise error_type(error) from error

@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from meterline.records.errors import ExtractError, LoadError, TransformError, stage
-from meterline.records.loading import COUNTS, RecordTables, judged_once, write_tables
-from meterline.sources.csv_files import open_source
-from meterline.sources.folders import CURRENT, Folder
+from meterline.records.errors import ExtractError, LoadError, NoSourceRead, TransformError, stage
+from meterline.records.loading import COUNTS, FAILED, LOADED, RecordTables, write_tables
+from meterline.sources.csv_sources import CsvSource, Deliveries, open_source
+from meterline.sources.folders import Folder, Versions
+from meterline.sources.scratch import workspace
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_ENVIRONMENT = "DEVELOPMENT"
+_LOGGED_FILES = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,32 +42,45 @@ class EtlResult:
 
 
 def run_etl(
-    spark: SparkSession, source: str, target: str, environment: str = DEFAULT_ENVIRONMENT
+    spark: SparkSession,
+    source: str | CsvSource,
+    target: str,
+    environment: str = DEFAULT_ENVIRONMENT,
 ) -> EtlResult:
-    """Load ``source`` into ``<target>/current/clean``, ``rejected`` and ``files``.
+    """Load ``source`` into the tables ``clean``, ``rejected`` and ``files`` under ``target``.
 
-    The source is a CSV file, a folder or glob of them, or a Parquet table of deliveries. The three
-    tables are replaced together once all are written, so a rerun leaves the same tables and a
-    failed run leaves the earlier ones. A missing source fails before anything is written.
+    A path names a CSV file, a folder or glob of them, or a Parquet table of deliveries. The three
+    tables are published together as the next numbered version, so a rerun leaves the same tables
+    and a stopped run the earlier ones. So does a source of which no file can be read, and a missing
+    one fails before anything is written.
     """
     logger.info("Loading %s into %s in environment %s", source, target, environment)
-    with stage(ExtractError):
-        records = open_source(spark, source).records()
-    with stage(TransformError), judged_once(records) as judged:
-        judged.count()
-        with stage(LoadError):
-            root = Folder(spark, target)
-            with root.replacing(CURRENT) as staged:
-                counts = count_run(write_tables(judged, staged.path))
-    log_counts(counts)
-    return EtlResult(RecordTables(root / CURRENT), counts)
+    with workspace(spark, "etl") as scratch:
+        with stage(ExtractError):
+            source = source if isinstance(source, CsvSource) else open_source(spark, source)
+            records = source.records(scratch=scratch)
+        with stage(LoadError), Versions(Folder(spark, target)).publishing() as (staged, published):
+            staged.write_text("_environment.txt", environment)
+            with stage(TransformError):
+                tables = write_tables(records, staged)
+            counts = count_run(tables)
+            log_run(tables, counts)
+            if counts.files == counts.failed_files and not isinstance(source, Deliveries):
+                if tables.files().where(F.col("status") == FAILED).isEmpty():
+                    raise NoSourceRead(tables.files())
+    return EtlResult(RecordTables(published), counts)
+
+
+def loaded_tables(spark: SparkSession, target: str) -> RecordTables:
+    """The tables of the last load into ``target`` that finished."""
+    return RecordTables(Versions(Folder(spark, target)).current())
 
 
 def count_run(tables: RecordTables) -> RunCounts:
     """Add up the file report, and check that every kept record has reached the clean table."""
     totals = tables.files().agg(
         F.count("*").alias("files"),
-        F.count_if(F.col("status") == "failed").alias("failed_files"),
+        F.count_if(F.col("status") != LOADED).alias("failed_files"),
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS],
     )
     counts = RunCounts(**totals.first().asDict(), loaded=tables.clean().count())
@@ -74,12 +89,18 @@ def count_run(tables: RecordTables) -> RunCounts:
     return counts
 
 
-def log_counts(counts: RunCounts) -> None:
-    """Report a load in a few lines. The skipped records themselves are in the reject table."""
+def log_run(tables: RecordTables, counts: RunCounts) -> None:
+    """Report a load's counts and the files it left out. Skipped records are in the reject table."""
     logger.info("Kept %d of %d records and loaded %d", counts.kept, counts.total, counts.loaded)
     if counts.missing_name:
         logger.warning("Skipped %d records without a name", counts.missing_name)
     if counts.invalid_amount:
         logger.warning("Skipped %d records whose amount is no number", counts.invalid_amount)
     if counts.failed_files:
-        logger.error("%d of %d files have no amount column", counts.failed_files, counts.files)
+        logger.error("%d of %d files were not loaded", counts.failed_files, counts.files)
+        for file in tables.failed_files().orderBy("file_path").take(_LOGGED_FILES):
+            failed_stage = TransformError if file["status"] == FAILED else ExtractError
+            cause = "no amount column" if file["status"] == FAILED else file["status"]
+            logger.error("%s", failed_stage(f"{file['file_path']}: {cause}"))
+    if counts.failed_files > _LOGGED_FILES:
+        logger.error("The other files that were not loaded are in the table of files")

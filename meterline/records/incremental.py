@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from meterline.functions.number_text import finite
 from meterline.operators.grouping import sum_per_key
 from meterline.operators.lookup import Lookup
 from meterline.records.errors import ExtractError, stage
-from meterline.records.loading import RecordTables, judged_once, write_tables
-from meterline.sources.csv_files import CsvSource
+from meterline.records.loading import RecordTables, write_tables
+from meterline.sources.csv_sources import CsvSource, in_batches
 from meterline.sources.folders import Folder, Versions
+from meterline.sources.scratch import workspace
 
 
 @dataclass(frozen=True)
@@ -49,28 +52,32 @@ class RecordStore:
         """Whether the run with that number, from 1, has finished."""
         return self._runs.folder(number).exists()
 
-    def write_run(self, records: DataFrame, number: int) -> PendingRun:
-        """Write all given CSV records as run ``number``."""
+    def write_run(self, records: Callable[[Folder], DataFrame], number: int) -> PendingRun:
+        """Write as run ``number`` the CSV records that a function reads, given scratch space."""
         staged = self.root.new_staging()
-        with judged_once(records) as judged:
-            write_tables(judged, staged.path)
+        with workspace(self.spark, "run") as scratch:
+            write_tables(records(scratch), staged)
         return PendingRun(staged, self._runs.folder(number))
 
     def write_new_files(self, source: CsvSource) -> PendingRun | None:
-        """Write the records of the files that are not done yet. The others are not read again."""
-        number = self._runs.latest() + 1
+        """Write the next run of the files that are not done yet. The others are not read again."""
+        return next(self._pending_runs(source), None)
+
+    def load_new_files(self, source: CsvSource) -> RecordTables | None:
+        """Finish runs until all files are done, and return what they have added, if anything."""
+        finished = []
+        for run in self._pending_runs(source):
+            run.finish()
+            finished.append(run.target.name)
+        return RecordTables(self.root, f"{{{','.join(finished)}}}") if finished else None
+
+    def _pending_runs(self, source: CsvSource) -> Iterator[PendingRun]:
+        first = self._runs.latest() + 1
         with stage(ExtractError):
             files = source.files()
         new = Lookup(files.join(self.tables().files(), "file_id", "left_anti"), ["file_id"])
-        return self.write_run(source.records(only=new), number) if new.row_count else None
-
-    def load_new_files(self, source: CsvSource) -> RecordTables | None:
-        """Do one whole run, and return what it has added. Without new files, nothing changes."""
-        run = self.write_new_files(source)
-        if run is None:
-            return None
-        run.finish()
-        return RecordTables(run.target)
+        for number, batch in enumerate(in_batches(source, new), first):
+            yield self.write_run(partial(source.records, batch), number)
 
 
 def daily_loads(tables: RecordTables) -> DataFrame:

@@ -3,39 +3,39 @@
 ``clean``
     Valid records. Columns other than id, name, amount and note pass through in ``other_fields``.
 ``rejected``
-    Skipped records with their original text, in a folder per reason.
+    Skipped records with their original text, in a folder per reason. In the files, the amount is
+    in the column ``amount_text``.
 ``files``
     One row per file with its status and counts. A file fails if it has named records but no
-    amount column; it then adds no record to either table, and the other files still load.
+    amount column, and one that could not be read has that problem as its status. Neither adds a
+    record to the other tables, and the other files still load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType
 
 from meterline.functions.csv_text import field_at
+from meterline.functions.number_text import to_number
 from meterline.operators.lookup import Lookup
 from meterline.operators.shaping import with_columns_once
-from meterline.records.validation import (
-    INVALID_AMOUNT,
-    MISSING_NAME,
-    REASON,
-    RECORD_RULES,
-    write_rejects,
-)
+from meterline.records.validation import INVALID_AMOUNT, MISSING_NAME, REASON, RECORD_RULES
 from meterline.schemas import FILE_IDENTITY, RECORD_TEXT, conform
 from meterline.sources.datasets import read_parquet
 from meterline.sources.folders import Folder, as_glob
+from meterline.sources.split_files import PROBLEM, PROBLEMS
 
+LOADED, FAILED = "loaded", "failed"
 COUNTS = ("total", "kept", MISSING_NAME, INVALID_AMOUNT)
 
+# A record's outcome is LOADED or its reject reason, and that of a row 0 its file's problem or
+# _HEADER. In a file without an amount column a named record has FAILED, and dooms the _UNDECIDED.
+_OUTCOME, _HEADER, _UNDECIDED = "outcome", "header", "undecided"
+
 _ORIGIN = [*FILE_IDENTITY, StructField("record_no", LongType())]
 CLEAN = StructType(
     [
@@ -76,39 +76,37 @@ def judge(records: DataFrame) -> DataFrame:
     values["other_fields"] = F.transform_values(others, lambda _, index: field_at(fields, index))
     named = records.withColumns({name: F.when(is_record, value) for name, value in values.items()})
     judged = with_columns_once(named, {REASON: F.when(is_record, RECORD_RULES.first_failure())})
+    reason, has_amount = F.col(REASON), positions["amount"].isNotNull()
+    outcome = (
+        F.when(~is_record, F.coalesce(PROBLEM, F.lit(_HEADER)))
+        .when(has_amount, F.coalesce(reason, F.lit(LOADED)))
+        .when(reason == MISSING_NAME, _UNDECIDED)
+        .otherwise(FAILED)
+    )
     return judged.select(
         *CLEAN.names,
         REASON,
-        F.when(F.col(REASON).isNotNull(), F.col("record_text")).alias("record_text"),
+        F.when(reason.isNotNull(), F.col("record_text")).alias("record_text"),
         positions["name"].isNotNull().alias("has_name"),
-        positions["amount"].isNotNull().alias("has_amount"),
+        has_amount.alias("has_amount"),
+        outcome.alias(_OUTCOME),
     )
 
 
-@contextmanager
-def judged_once(records: DataFrame) -> Iterator[DataFrame]:
-    """Judge the records and cache them for the block, so that three tables cost one parse."""
-    judged = judge(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield judged
-    finally:
-        judged.unpersist()
-
-
 def file_report(judged: DataFrame) -> DataFrame:
-    """The ``files`` table. A failed file's counts are null."""
-    reason, is_record = F.col(REASON), F.col("record_no") > 0
-    counted = judged.groupBy(*FILE_IDENTITY.names, "has_amount").agg(
-        F.count_if(is_record).alias("total"),
-        F.count_if(is_record & reason.isNull()).alias("kept"),
-        F.count_if(reason == MISSING_NAME).alias(MISSING_NAME),
-        F.count_if(reason == INVALID_AMOUNT).alias(INVALID_AMOUNT),
+    """The ``files`` table, from each row's file and outcome. Counts are null unless loaded."""
+    outcome = F.col(_OUTCOME)
+    counted = judged.groupBy(*FILE_IDENTITY.names).agg(
+        F.max(F.when(outcome.isin(FAILED, *PROBLEMS), outcome)).alias("fault"),
+        F.count_if(outcome != _HEADER).alias("total"),
+        F.count_if(outcome == LOADED).alias("kept"),
+        F.count_if(outcome.isin(MISSING_NAME, _UNDECIDED)).alias(MISSING_NAME),
+        F.count_if(outcome == INVALID_AMOUNT).alias(INVALID_AMOUNT),
     )
-    loaded = F.col("has_amount") | (F.col(MISSING_NAME) == F.col("total"))
     return counted.select(
         *FILE_IDENTITY.names,
-        F.when(loaded, "loaded").otherwise("failed").alias("status"),
-        *[F.when(loaded, F.col(name)).alias(name) for name in COUNTS],
+        F.coalesce("fault", F.lit(LOADED)).alias("status"),
+        *[F.when(F.isnull("fault"), F.col(name)).alias(name) for name in COUNTS],
     )
 
 
@@ -118,14 +116,34 @@ def write_file_report(judged: DataFrame, path: str) -> RecordTables:
     return RecordTables(Folder(judged.sparkSession, path))
 
 
-def write_tables(judged: DataFrame, path: str) -> RecordTables:
-    """Write all three tables into a new folder."""
-    tables = write_file_report(judged, path)
-    valid = judged.where((F.col("record_no") > 0) & F.col(REASON).isNull())
-    conform(RECORD_RULES.with_numbers(valid), CLEAN).write.parquet(f"{path}/clean")
-    skipped = conform(judged.where(F.col(REASON).isNotNull()), REJECTED)
-    failed = Lookup(tables.failed_files().select("file_id"), ["file_id"])
-    write_rejects(failed.not_matching(skipped), f"{path}/rejected")
+def write_tables(records: DataFrame, folder: Folder) -> RecordTables:
+    """Judge CSV records and write all three tables into a new folder, in one pass over the text.
+
+    The rows are written once, into a folder per outcome. The file report is read from a few narrow
+    columns of those, and the folders of the clean and the skipped records become the other tables.
+    """
+    amount, is_valid = F.col("amount"), F.isnull(REASON)
+    amounts = {
+        "amount": F.when(is_valid, to_number(amount)),
+        "amount_text": F.when(~is_valid, amount),
+    }
+    rows = judge(records).withColumns(amounts).drop(REASON, "has_name", "has_amount")
+    with folder.temporary("_judged") as judged:
+        rows.write.partitionBy(_OUTCOME).parquet((judged / "rows").path)
+
+        def of_outcome(outcome: str) -> Folder:
+            return judged / f"rows/{_OUTCOME}={outcome}"
+
+        written = read_parquet(folder.spark, [(judged / "rows").path], rows.schema)
+        tables = write_file_report(written, folder.path)
+        if of_outcome(_UNDECIDED).exists():
+            failed = Lookup(tables.failed_files().select("file_id"), ["file_id"])
+            unnamed = failed.not_matching(written.where(F.col(_OUTCOME) == _UNDECIDED))
+            unnamed.drop(_OUTCOME).write.parquet(of_outcome(MISSING_NAME).path, mode="append")
+        for outcome in (LOADED, MISSING_NAME, INVALID_AMOUNT):
+            if of_outcome(outcome).exists():
+                table = "clean" if outcome == LOADED else f"rejected/{REASON}={outcome}"
+                of_outcome(outcome).publish_as(folder / table)
     return tables
 
 
@@ -142,25 +160,27 @@ class RecordTables:
 
     def rejected(self) -> DataFrame:
         """The skipped records. A filter on ``reject_reason`` reads only that reason's files."""
+        amount_text = StructField("amount_text", StringType())
+        stored = StructType([amount_text if one.name == "amount" else one for one in REJECTED])
         by_reason = [
-            self._read(f"rejected/{REASON}={reason}", REJECTED).withColumn(REASON, F.lit(reason))
+            self._read(f"rejected/{REASON}={reason}", stored).withColumn(REASON, F.lit(reason))
             for reason in (MISSING_NAME, INVALID_AMOUNT)
         ]
-        return DataFrame.union(*by_reason)
+        return DataFrame.union(*by_reason).withColumnRenamed("amount_text", "amount")
 
     def files(self) -> DataFrame:
         """Every finished file, with its status and counts."""
         return self._read("files", FILES)
 
     def failed_files(self) -> DataFrame:
-        """The files that could not be loaded."""
-        return self.files().where(F.col("status") == "failed").select(FILE_IDENTITY.names)
+        """The files that could not be loaded, with their status."""
+        return self.files().where(F.col("status") != LOADED).drop(*COUNTS)
 
     def outcomes(self) -> DataFrame:
         """Clean and skipped records together; ``outcome`` is ``loaded`` or the reject reason."""
         columns = ["file_id", *RECORD_TEXT.names]
         skipped = self.rejected().withColumn("amount", F.lit(None).cast("double"))
-        loaded = self.clean().select(*columns, F.lit("loaded").alias("outcome"))
+        loaded = self.clean().select(*columns, F.lit(LOADED).alias(_OUTCOME))
         return loaded.union(skipped.select(*columns, REASON))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:

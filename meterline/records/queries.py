@@ -15,7 +15,7 @@ from meterline.records.loading import COUNTS, judge, write_file_report
 from meterline.records.reload import LatestRecords
 from meterline.records.validation import RECORD_RULES, Rules, write_rejects
 from meterline.schemas import RECORD_TEXT
-from meterline.sources.csv_files import Deliveries
+from meterline.sources.csv_sources import Deliveries
 from meterline.sources.datasets import read_parquet, read_table, table_path
 from meterline.sources.scratch import scratch_path
 

@@ -10,8 +10,8 @@ from meterline.operators.lookup import Lookup
 from meterline.records.loading import CLEAN, judge
 from meterline.records.validation import REASON, RECORD_RULES
 from meterline.schemas import FILE_IDENTITY, conform
-from meterline.sources.csv_files import CsvSource
-from meterline.sources.scratch import pin_as_table
+from meterline.sources.csv_sources import CsvSource, in_batches
+from meterline.sources.scratch import pin_as_table, workspace
 from meterline.sources.table import Table
 
 _VERSION = ["landed_at", "file_id"]
@@ -25,8 +25,8 @@ class LatestRecords:
     without valid records still empties its path and still outranks an older one that comes later.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
-        self.table = Table(spark, path, CLEAN, F.xxhash64("file_path"), buckets)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = Table(spark, path, CLEAN, ["file_path", "record_no"])
 
     def read(self) -> DataFrame:
         """The records in force."""
@@ -34,16 +34,15 @@ class LatestRecords:
 
     def merge(self, source: CsvSource) -> None:
         """Merge delivered files, in whatever order and however often they come."""
-        base = self.table.manifest()
         newer = Lookup(self._newer_than_stored(source.files()), ["file_id"])
-        if not newer.row_count:
-            return
-        judged = judge(source.records(only=newer))
-        usable = judged.where(F.col("has_name") & F.col("has_amount") & F.isnull(REASON))
-        arrived = pin_as_table(conform(RECORD_RULES.with_numbers(usable), CLEAN))
-        winners = latest_per_key(_versions(arrived), ["file_path"], _VERSION)
-        records = Lookup(winners.select("file_id"), ["file_id"]).matching(arrived)
-        self.table.merge(records, ["file_path"], base=base)
+        for batch in in_batches(source, newer):
+            with workspace(self.table.spark, "reload") as scratch:
+                base, judged = self.table.manifest(), judge(source.records(batch, scratch))
+                usable = judged.where(F.col("has_name") & F.col("has_amount") & F.isnull(REASON))
+                arrived = pin_as_table(conform(RECORD_RULES.with_numbers(usable), CLEAN), scratch)
+                winners = latest_per_key(_versions(arrived), ["file_path"], _VERSION)
+                records = Lookup(winners.select("file_id"), ["file_id"]).matching(arrived)
+                self.table.merge(records, ["file_path"], base=base)
 
     def _newer_than_stored(self, files: DataFrame) -> DataFrame:
         version = F.struct(*_VERSION)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterline.functions.csv_text import field_at
 from meterline.operators.lookup import Lookup
 from meterline.operators.ordering import with_running_totals
-from meterline.sources.csv_files import Deliveries
+from meterline.sources.csv_sources import Deliveries
 
 
 def resend_changes(deliveries: Deliveries) -> DataFrame:

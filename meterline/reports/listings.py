@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def picked_up_at(trips: DataFrame, zone: str) -> DataFrame:
     return trips.where(F.col("pickup_zone") == zone)
 
 
+def with_total_between(trips: DataFrame, lowest: Decimal, highest: Decimal) -> DataFrame:
+    """The trips whose total lies in a range, both ends included."""
+    return trips.where(F.col("total_amount").between(lowest, highest))
+
+
 def sorted_by_fare(trips: DataFrame) -> DataFrame:
     """All given trips in fare order."""
     return trips.orderBy(F.desc_nulls_first("fare_amount"), "trip_id")

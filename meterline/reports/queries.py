@@ -15,6 +15,7 @@ from meterline.sources.table import Load
 
 REPORT_YEAR = 2023
 REPORT_RANGE = TimeRange(datetime(2023, 1, 1), datetime(2024, 1, 1))
+SUMMER_TIME = TimeRange(datetime(2023, 3, 12, 2, 30), datetime(2023, 11, 5, 1, 30))
 REPORT_ZONE = "JFK"
 
 
@@ -24,8 +25,8 @@ def trips_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All trips picked up from 2023-01-01, included, to 2024-01-01, excluded."""
-    return listings.picked_up_in(read_table(spark, data_dir, "trips"), REPORT_RANGE)
+    """All trips picked up from 2023-03-12 02:30, included, to 2023-11-05 01:30, excluded."""
+    return listings.picked_up_in(read_table(spark, data_dir, "trips"), SUMMER_TIME)
 
 
 def zone_trips_by_fare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_zone_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip count and revenue of each pickup zone within 2023, from the highest down."""
-    return revenue.numbered_by_revenue(revenue.revenue_by(filter_time_range(spark, data_dir)))
+    trips = listings.picked_up_in(read_table(spark, data_dir, "trips"), REPORT_RANGE)
+    return revenue.numbered_by_revenue(revenue.revenue_by(trips))
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ _MATCHES = f"{MEETS_ZONE} AND {MEETS_TIME} AND {MEETS_TOTAL}"
 TRIPS_IN_YEAR = "SELECT * FROM trips WHERE year(pickup_datetime) = 2023"
 
 TRIPS_IN_TIME_RANGE = """
-SELECT * FROM trips WHERE pickup_datetime >= '2023-01-01' AND pickup_datetime < '2024-01-01'"""
+SELECT * FROM trips
+WHERE pickup_datetime >= '2023-03-12 02:30:00' AND pickup_datetime < '2023-11-05 01:30:00'"""
 
 ZONE_TRIPS_BY_FARE = """
 SELECT row_number() OVER (ORDER BY fare_amount DESC NULLS FIRST, trip_id) AS sort_position, *

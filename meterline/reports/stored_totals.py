@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType
 
@@ -17,21 +17,17 @@ from meterline.trips.keys import newest_versions
 
 # "priced" counts the trips with a total, which tells a sum of zero from a sum of nothing.
 _MEASURES = {"trip_count": LongType(), "priced": LongType(), "revenue": MONEY_SUM}
+# Groups are few beside trips and change often, so they are kept in much smaller files.
+_GROUPS_PER_FILE = 4_000
 
 
 class StoredTotals:
     """A table of ``trip_count`` and ``revenue`` per group, to which trips come and go."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Mapping[str, DataType],
-        locality: Column | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, DataType]) -> None:
         self.keys = list(keys)
         schema = StructType([StructField(*column) for column in {**keys, **_MEASURES}.items()])
-        self.table = Table(spark, path, schema, locality)
+        self.table = Table(spark, path, schema, self.keys, file_rows=_GROUPS_PER_FILE)
 
     def read(self) -> DataFrame:
         """One row per group that has a trip."""
@@ -58,17 +54,12 @@ class StoredTotals:
         return sum_per_key(rows, self.keys).where(F.col("trip_count") != 0)
 
 
-def week_number(time: str) -> Column:
-    """Weeks since 1970, or 0 for null: a locality under which recent changes stay together."""
-    return F.coalesce(F.floor(F.unix_date(day_of(F.col(time))) / 7), F.lit(0))
-
-
 class DailyRevenue(StoredTotals):
     """Trip counts and revenue per pickup date and zone."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         keys = {"pickup_date": DateType(), "pickup_zone": StringType()}
-        super().__init__(spark, path, keys, week_number("pickup_date"))
+        super().__init__(spark, path, keys)
 
     def build(self, trips: DataFrame) -> DailyRevenue:
         """Summarise the stored trips, unless that has been done."""

@@ -1,7 +1,8 @@
 """Size limits that decide how work is spread over a cluster.
 
 Each one is a Spark setting that can be changed on a running session. They trade memory against
-shuffles and never change a result: every job has an exact way to go on beyond its limit.
+shuffles and never change a result: every job has an exact way to go on beyond its limit. The one
+exception is the size of a CSV record, which must fit into memory whole.
 """
 
 from __future__ import annotations
@@ -36,10 +37,16 @@ TASK_MIN_ROWS = Limit("spark.meterline.task.minRows", 50_000)
 SMALL_TABLE_MAX_BYTES = Limit("spark.meterline.smallTable.maxBytes", 32 * _MIB)
 # The most rows that one task is meant to sort, write or hold as a group.
 TASK_MAX_ROWS = Limit("spark.meterline.task.maxRows", 2_000_000)
+# The most rows in one file of a table, and so the most that one correction rewrites.
+TABLE_FILE_MAX_ROWS = Limit("spark.meterline.table.fileMaxRows", 500_000)
 # The largest measured size of a lookup table that is still broadcast.
 BROADCAST_MAX_BYTES = Limit("spark.meterline.broadcast.maxBytes", 64 * _MIB)
 # The largest CSV file that one task reads whole; larger ones are split.
 WHOLE_FILE_MAX_BYTES = Limit("spark.meterline.csv.wholeFileMaxBytes", 32 * _MIB)
+# A split file with a larger record, as an unclosed quote makes one, is reported and not loaded.
+RECORD_MAX_BYTES = Limit("spark.meterline.csv.recordMaxBytes", 128 * _MIB)
+# About how many new files on storage one run of an incremental load takes on.
+FILES_PER_RUN = Limit("spark.meterline.csv.filesPerRun", 20_000)
 # How many saved filters share one scan of the trips.
 FILTERS_PER_SCAN = Limit("spark.meterline.filters.perScan", 500)
 

@@ -1,8 +1,7 @@
 """CSV files as records of text, every file read by its own header.
 
 Spark's CSV reader imposes one schema on all files, and cannot split a file whose fields may hold
-line breaks. Both sources here, files on storage and a table with one delivered file per row, give
-these columns instead:
+line breaks. The functions here give these columns instead:
 
 ``file_id``, ``file_path``, ``landed_at``
     The delivery. A file on storage is known by its path, size and modification time.
@@ -12,12 +11,13 @@ these columns instead:
     From 1. Every file also has a row 0 for its header, so that files without records are seen.
 ``record_text``, ``fields``
     The record as written, and all its fields without their quoting.
+``problem``
+    Why the file has nothing but its row 0: ``not_found``, ``hidden``, ``unreadable`` (which
+    includes text that is no UTF-8) or ``oversized_record``. Null for a file that was read.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,136 +26,107 @@ from meterline.functions import csv_text
 from meterline.operators.lookup import Lookup
 from meterline.operators.ordering import with_position
 from meterline.operators.shaping import with_columns_once
-from meterline.schemas import FILE_IDENTITY, RECORD_FILES
-from meterline.sources.folders import as_glob
+from meterline.schemas import FILE_IDENTITY
+from meterline.sources.folders import Folder
 from meterline.sources.scratch import pin
-from meterline.sources.split_files import numbered_lines, numbered_records, with_file_identity
+from meterline.sources.split_files import (
+    PROBLEM,
+    UNREADABLE,
+    located_lines,
+    numbered_lines,
+    numbered_records,
+    with_file_identity,
+)
 
 FILE = FILE_IDENTITY.names
-_BLOCK_RECORDS = 1_000
-_WORTH_SHARING_BYTES = 1024 * 1024
 _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
-@dataclass(frozen=True)
-class Deliveries:
-    """A table with one delivered CSV file per row."""
-
-    table: DataFrame
-
-    def files(self) -> DataFrame:
-        """The files, without reading their text."""
-        return self.table.select(FILE)
-
-    def records(self, only: Lookup | None = None) -> DataFrame:
-        """The records of all files, or of some rows of ``files()`` keyed by ``file_id``."""
-        files = self.table
-        if only is not None:
-            # The wanted files are usually recent ones, and a range lets the scan skip the others.
-            lowest, highest = only.table.agg(F.min("file_id"), F.max("file_id")).first()
-            files = only.matching(files.where(F.col("file_id").between(lowest, highest)))
-        records = _split_texts(files, F.col("csv_text"))
-        # A text is cut into records where it lies. The rest of the work is several times dearer,
-        # and is dealt out in blocks if a huge delivery would leave most of it to one task.
-        if _is_lopsided(files):
-            block = F.floor(F.col("record_no") / _BLOCK_RECORDS)
-            tasks = settings.parallelism(files.sparkSession)
-            records = records.repartition(tasks, "file_id", block)
-        return _with_fields(records)
-
-
-@dataclass(frozen=True)
-class StoredFiles:
-    """The CSV files under a path or glob."""
-
-    spark: SparkSession
-    path: str
-
-    def files(self) -> DataFrame:
-        """The files, without opening them."""
-        listed = self.spark.read.format("binaryFile").load(self.path)
-        return with_file_identity(listed).select(FILE)
-
-    def records(self, only: Lookup | None = None) -> DataFrame:
-        """The records of all files, or of some rows of ``files()`` keyed by ``file_id``."""
-        if only is None:
-            return file_records(self.spark, self.path)
-        # These paths are part of the listing that Spark already holds in this process.
-        paths = [row["file_path"] for row in only.table.select("file_path").collect()]
-        return file_records(self.spark, [as_glob(path) for path in paths])
-
-
-CsvSource = Deliveries | StoredFiles
-
-
-def open_source(spark: SparkSession, path: str) -> CsvSource:
-    """A Parquet table of deliveries if the path ends in ``.parquet``, or else CSV files."""
-    if not path:
-        raise ValueError("a source path is required")
-    if str(path).rstrip("/").endswith(".parquet"):
-        return Deliveries(spark.read.schema(RECORD_FILES).parquet(str(path)))
-    return StoredFiles(spark, str(path))
-
-
 def file_records(
-    spark: SparkSession, path: str | list[str], keep_carriage_returns: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    keep_carriage_returns: bool = False,
+    scratch: Folder | None = None,
 ) -> DataFrame:
-    """The records of the UTF-8 files under paths or globs. Files of zero bytes are not seen.
+    """The records of the UTF-8 files that Spark's readers find under paths or globs.
 
-    Small files are read whole, without a shuffle. A large file is read as lines by many tasks,
-    and so is a compressed one, whose size says little. With ``keep_carriage_returns`` only LF
-    ends a line and CR is ordinary text.
+    Small files are read whole, without a shuffle. The others are read as lines, which are kept in
+    ``scratch``. With ``keep_carriage_returns`` only LF ends a line and CR is ordinary text.
     """
-    is_small = F.col("_metadata.file_size") <= settings.WHOLE_FILE_MAX_BYTES.of(spark)
-    is_small &= ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    small_files = with_file_identity(spark.read.text(path, wholetext=True).where(is_small))
-    records = _with_fields(_split_texts(small_files, F.col("value"), keep_carriage_returns))
+    is_small = is_read_whole(spark, F.col("_metadata.file_name"), F.col("_metadata.file_size"))
+    small = with_file_identity(spark.read.text(path, wholetext=True).where(is_small))
+    records = whole_file_records(small.withColumn(PROBLEM, _no_problem()), keep_carriage_returns)
 
-    lines = spark.read.text(path, lineSep="\n" if keep_carriage_returns else None).where(~is_small)
-    if lines.isEmpty():
+    large = with_file_identity(spark.read.format("binaryFile").load(path).where(~is_small))
+    if large.isEmpty():
         return records
-    of_large_files = _with_fields(numbered_records(lines))
-    first_records = of_large_files.where(F.col("record_no") == 0)
-    headers = Lookup(first_records.select("file_id", *_header_columns("fields")), ["file_id"])
-    return records.unionByName(headers.attach(of_large_files))
+    lines = spark.read.text(path, lineSep="\n" if keep_carriage_returns else None).where(~is_small)
+    return records.unionByName(split_file_records(large, located_lines(lines), scratch))
 
 
-def file_lines(spark: SparkSession, path: str) -> DataFrame:
+def file_lines(spark: SparkSession, path: str, scratch: Folder | None = None) -> DataFrame:
     """The lines under a path or glob. ``file_id`` follows the paths, and ``line_no`` the lines."""
-    lines = numbered_lines(spark.read.text(str(path))).drop("file_id")
+    Folder(spark, path).refuse_hidden_files()
+    lines = numbered_lines(located_lines(spark.read.text(str(path))), scratch).drop("file_id")
     files = with_position(pin(lines.select("file_path").distinct()), "file_id", ["file_path"])
     return Lookup(files, ["file_path"]).attach(lines).select(*FILE, "line_no", "line_text")
 
 
-def _is_lopsided(deliveries: DataFrame) -> bool:
-    """Whether some task holds more than twice a core's fair share of the text."""
-    size = F.sum(F.octet_length("csv_text")).alias("size")
-    per_task = deliveries.groupBy(F.spark_partition_id()).agg(size)
-    total, fullest = per_task.agg(F.sum("size"), F.max("size")).first()
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    return bool(total) and fullest > max(2 * total / cores, _WORTH_SHARING_BYTES)
+def is_read_whole(spark: SparkSession, name: Column, size: Column) -> Column:
+    """Whether a file is small enough for one task. The size of a compressed one says too little."""
+    return (size <= settings.WHOLE_FILE_MAX_BYTES.of(spark)) & ~name.rlike(_COMPRESSED)
+
+
+def whole_file_records(files: DataFrame, keep_carriage_returns: bool = False) -> DataFrame:
+    """The records of files that come with their text as ``value``, or with a ``problem``."""
+    is_text = F.coalesce(F.is_valid_utf8("value"), F.lit(False))
+    problem = F.coalesce(PROBLEM, F.when(~is_text, UNREADABLE))
+    return with_fields(split_texts(files, F.col("value"), problem, keep_carriage_returns))
 
 
-def _split_texts(files: DataFrame, text: Column, keep_carriage_returns: bool = False) -> DataFrame:
+def split_file_records(files: DataFrame, lines: DataFrame, scratch: Folder | None) -> DataFrame:
+    """The records of some files, from their lines. One without records still gets its row 0."""
+    numbered, faults = numbered_records(lines, scratch)
+    records = with_fields(numbered)
+    first_records = records.where(F.col("record_no") == 0)
+    headers = Lookup(first_records.select("file_id", *_header_columns("fields")), ["file_id"])
+    others = faults.attach(headers.not_matching(files.select(FILE)), keep_unmatched=True)
+    read = headers.attach(records).withColumn(PROBLEM, _no_problem())
+    return read.unionByName(whole_file_records(others.withColumn("value", F.lit(""))))
+
+
+def split_texts(
+    files: DataFrame,
+    text: Column,
+    problem: Column | None = None,
+    keep_carriage_returns: bool = False,
+) -> DataFrame:
     """One row per record of whole texts. The header is worked out once per file."""
+    problem = _no_problem() if problem is None else problem
     text = csv_text.without_byte_order_mark(text)
     if not keep_carriage_returns:
         text = csv_text.with_unix_line_ends(text)
-    texts = files.select(*FILE, csv_text.split_records(text).alias("texts"))
+    records = F.when(problem.isNull(), csv_text.split_records(text))
+    texts = files.select(*FILE, problem.alias(PROBLEM), records.alias("texts"))
     header = F.coalesce(csv_text.split_fields(F.get("texts", 0)), F.array().cast("array<string>"))
     return (
         with_columns_once(texts, {"header": header})
-        .select(*FILE, "texts", *_header_columns("header"))
+        .select(*FILE, PROBLEM, "texts", *_header_columns("header"))
         .select("*", F.posexplode_outer("texts").alias("record_no", "record_text"))
         .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
         .drop("texts")
     )
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``record_text``."""
     return records.withColumn("fields", csv_text.split_fields(F.col("record_text")))
 
 
+def _no_problem() -> Column:
+    return F.lit(None).cast("string")
+
+
 def _header_columns(header: str) -> list[Column]:
     positions = csv_text.positions_by_name(F.col(header))
     return [positions.alias("positions"), F.size(header).alias("header_fields")]

@@ -16,9 +16,9 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-CURRENT = "current"
 STAGING = "_staging"
-REPLACED = "_replaced"
+# Hidden files that writers leave beside their data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_(common_)?metadata|_(started|committed)_.*|\..*\.crc")
 
 
 def as_glob(path: str) -> str:
@@ -80,6 +80,32 @@ class Folder:
         glob = Folder(self.spark, f"{as_glob(self.path)}/{pattern}")
         return self._files.globStatus(glob._location) or ()
 
+    def files_passed_over(self) -> Iterator[dict[str, object]]:
+        """The ``path``, ``size`` and time ``modified`` of the files that Spark's readers skip here.
+
+        Those are the empty files, and the others if their name starts with ``_`` or ``.``. Like a
+        reader, this takes the path as a glob and looks into the folders that it matches.
+        """
+
+        def visit(entry: JavaObject, is_named: bool) -> Iterator[dict[str, object]]:
+            path, size = entry.getPath().toString(), entry.getLen()
+            name = path.rpartition("/")[2]
+            if (is_named or "=" in name) and entry.isDirectory():
+                for inner in self._files.listStatus(entry.getPath()):
+                    yield from visit(inner, False)
+            elif name.startswith(("_", ".")) == (size > 0) and entry.isFile():
+                if not _BOOKKEEPING.fullmatch(name):
+                    yield {"path": path, "size": size, "modified": entry.getModificationTime()}
+
+        for match in self._files.globStatus(self._location) or ():
+            yield from visit(match, True)
+
+    def refuse_hidden_files(self) -> None:
+        """Raise an error if reading this path or glob would skip a file that has content."""
+        for file in self.files_passed_over():
+            if file["size"]:
+                raise OSError(f"{file['path']} would be skipped for its name; rename it")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this folder."""
         stream = self._files.open((self / name)._location)
@@ -135,18 +161,6 @@ class Folder:
         yield staged
         staged.publish_as(self)
 
-    @contextmanager
-    def replacing(self, name: str) -> Iterator[Folder]:
-        """Yield a staging folder that takes the place of ``name`` if the block succeeds.
-
-        The earlier content is kept under ``_replaced``; a failed block leaves it where it is.
-        """
-        staged, target = self.new_staging(), self / name
-        yield staged
-        if target.exists():
-            target.publish_as(self / f"{REPLACED}/{name}-{uuid.uuid4().hex}")
-        staged.publish_as(target)
-
 
 class Versions:
     """Folders ``v00000001``, ``v00000002`` and so on, each published whole and never changed."""
@@ -164,3 +178,20 @@ class Versions:
     def folder(self, number: int) -> Folder:
         """Where that version is, or will be, published."""
         return self.root / f"v{number:08d}"
+
+    def current(self) -> Folder:
+        """The latest version."""
+        number = self.latest()
+        if not number:
+            raise FileNotFoundError(f"nothing has been published in {self.root.path}")
+        return self.folder(number)
+
+    @contextmanager
+    def publishing(self) -> Iterator[tuple[Folder, Folder]]:
+        """Yield a staging folder, and the next version, which it becomes if the block succeeds.
+
+        That takes one rename, so whenever a job stops, the latest version is a whole one.
+        """
+        staged, target = self.root.new_staging(), self.folder(self.latest() + 1)
+        yield staged, target
+        staged.publish_as(target)

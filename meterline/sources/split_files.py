@@ -9,73 +9,101 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterline import settings
 from meterline.functions.csv_text import ends_in_quotes
 from meterline.operators.lookup import Lookup
 from meterline.schemas import FILE_IDENTITY
+from meterline.sources.folders import Folder
 from meterline.sources.scratch import pin_as_table
 
+PROBLEM = "problem"
+PROBLEMS = NOT_FOUND, HIDDEN, UNREADABLE, OVERSIZED_RECORD = (
+    "not_found",
+    "hidden",
+    "unreadable",
+    "oversized_record",
+)
+
 _FILE = FILE_IDENTITY.names
 _SPLIT = ["file_id", "split"]
 # A stretch of a file begins either outside or inside a quoted field.
 _CASES = {"if_outside": False, "if_inside": True}
 
 
-def with_file_identity(scan: DataFrame) -> DataFrame:
-    """Add ``file_id``, ``file_path`` and ``landed_at`` (in UTC) to a scan of files.
+def identity(path: Column, size: Column, modified: Column) -> dict[str, Column]:
+    """A stored file's ``file_id``, ``file_path`` and ``landed_at`` (in UTC).
 
     The id is a hash of path, size and modification time, so a file that is sent again is new.
     """
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return scan.withColumns(
-        {
-            "file_id": F.xxhash64(path, modified, "_metadata.file_size"),
-            "file_path": F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))),
-            "landed_at": F.timestamp_add("MICROSECOND", F.unix_micros(modified), epoch),
-        }
+    return {
+        "file_id": F.xxhash64(path, modified, size),
+        "file_path": path,
+        "landed_at": F.timestamp_add("MICROSECOND", F.unix_micros(modified), epoch),
+    }
+
+
+def with_file_identity(scan: DataFrame) -> DataFrame:
+    """Add the ``identity`` of its file to each row of a scan."""
+    parts = (F.col(f"_metadata.file_{part}") for part in ("path", "size", "modification_time"))
+    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    return scan.withColumns(identity(*parts)).withColumn("file_path", decoded)
+
+
+def located_lines(text_scan: DataFrame) -> DataFrame:
+    """Lines with their file, their ``split`` and a ``line_order`` that rises along the split."""
+    return with_file_identity(text_scan).select(
+        *_FILE,
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_order"),
+        F.col("value").alias("line_text"),
     )
 
 
-def numbered_lines(text_scan: DataFrame) -> DataFrame:
+def numbered_lines(located: DataFrame, scratch: Folder | None) -> DataFrame:
     """Each line's file, its ``line_no`` from 1 and its ``line_text``."""
-    in_split = _located(text_scan).withColumn("place", F.row_number().over(_along_split()))
+    in_split = located.withColumn("place", F.row_number().over(_along_split()))
     # Two scans might split the files differently, so the one scan is kept.
-    lines = pin_as_table(in_split)
+    lines = pin_as_table(in_split, scratch)
     offsets = lines.groupBy(*_SPLIT).agg(_sum_over_earlier_splits(F.count("*")).alias("offset"))
     line_no = (F.col("offset") + F.col("place")).alias("line_no")
     return Lookup(offsets, _SPLIT).attach(lines).select(*_FILE, line_no, "line_text")
 
 
-def numbered_records(text_scan: DataFrame) -> DataFrame:
-    """Each CSV record's file, its ``record_no`` from 0 and its ``record_text``.
+def numbered_records(located: DataFrame, scratch: Folder | None) -> tuple[DataFrame, Lookup]:
+    """Each CSV record's file, ``record_no`` from 0 and ``record_text``, and the files' problems.
 
     A task cannot know whether its split begins inside a quoted field, so it follows both cases.
     The splits' summaries then settle which case is true, and how many records came before. Only
     the records that span several lines are shuffled a second time.
+
+    Those are measured first, since one unclosed quote can make a record of the rest of a huge
+    file. A file with too large a record, or with a line that is null or no UTF-8, gives none.
     """
-    lines = pin_as_table(_follow_both_cases(_located(text_scan)))
+    lines = pin_as_table(_follow_both_cases(located), scratch)
     lines = Lookup(_settle_splits(lines), _SPLIT).attach(lines)
     lines = lines.withColumn("record_no", F.col("offset") + _true_case("records") - 1)
+    text, is_piece = F.col("line_text"), _true_case("continues") | _true_case("open")
+
+    size = F.sum(F.octet_length(text) + 1).alias("size")
+    sizes = lines.where(is_piece).groupBy("file_id", "record_no").agg(size)
+    oversized = sizes.where(F.col("size") > settings.RECORD_MAX_BYTES.of(lines.sparkSession))
+    unreadable = lines.where(text.isNull() | ~F.is_valid_utf8(text))
+    problems = unreadable.select("file_id", F.lit(UNREADABLE).alias(PROBLEM)).union(
+        oversized.select("file_id", F.lit(OVERSIZED_RECORD))
+    )
+    faults = Lookup(problems.groupBy("file_id").agg(F.max(PROBLEM).alias(PROBLEM)), ["file_id"])
 
-    is_piece = _true_case("continues") | _true_case("open")
-    one_line = lines.where(~is_piece & (F.col("line_text") != ""))
+    sound = faults.not_matching(lines)
+    one_line = sound.where(~is_piece & (text != ""))
     pieces = F.sort_array(F.collect_list(F.struct("split", "line_order", "line_text")))
-    return (
-        lines.where(is_piece)
+    records = (
+        sound.where(is_piece)
         .groupBy(*_FILE, "record_no")
         .agg(F.array_join(pieces["line_text"], "\n").alias("record_text"))
-        .union(one_line.select(*_FILE, "record_no", "line_text"))
-    )
-
-
-def _located(text_scan: DataFrame) -> DataFrame:
-    """Lines with their file, their split and a number that rises along the split."""
-    return with_file_identity(text_scan).select(
-        *_FILE,
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_order"),
-        F.col("value").alias("line_text"),
+        .union(one_line.select(*_FILE, "record_no", text))
     )
+    return records, faults
 
 
 def _follow_both_cases(lines: DataFrame) -> DataFrame:

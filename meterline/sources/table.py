@@ -2,13 +2,13 @@
 
 A plain Parquet folder offers neither: a failed append leaves files behind, and an overwrite
 deletes before it writes. Here each write is a new version folder, with a small manifest that
-lists the folders in force and the loads applied so far. One writer works on a table at a time.
+lists the paths in force and the loads applied so far. One writer works on a table at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -18,15 +18,19 @@ from pyspark.sql.types import StructType
 
 from meterline import settings
 from meterline.operators.lookup import Lookup
+from meterline.operators.shaping import row_digest
 from meterline.schemas import conform
 from meterline.sources.datasets import read_parquet
 from meterline.sources.folders import Folder, Versions
 from meterline.sources.scratch import pin
 
+# Numbers that are committed together with the rows, or a function to ask once those are written.
+Notes = Mapping[str, int] | Callable[[], Mapping[str, int]] | None
+
 _MANIFEST = "_manifest.json"
-_BUCKET = "bucket"
-_MIN_BUCKETS = 8
-_FILES_PER_TASK = 8
+_PART = "part"
+# A row group is the unit that a scan skips or hands to a task, so a table keeps them small.
+_ROW_GROUP_ROWS = 150_000
 
 
 class Load(NamedTuple):
@@ -38,11 +42,13 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """The state of a table at one version. Folders are named like ``v00000007/bucket=3``."""
+    """The state of a table at one version; version 0 is a table that was never written.
+
+    A path is a folder such as ``v00000007/part=3``, or one file of a folder that has lost others.
+    """
 
-    version: int
-    buckets: int
-    folders: list[str] = field(default_factory=list)
+    version: int = 0
+    paths: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
 
@@ -50,22 +56,21 @@ class Manifest:
         """Whether that load has already taken effect."""
         return load is not None and self.loads.get(load.source, -1) >= load.number
 
-    def folders_of(self, buckets: Collection[int]) -> list[str]:
-        """The folders in force that belong to the given buckets."""
-        return [name for name in self.folders if int(name.rpartition("=")[2]) in buckets]
+    def paths_after(self, version: int) -> list[str]:
+        """The paths in force that were written after a version."""
+        return [path for path in self.paths if int(path.split("/")[0][1:]) > version]
 
-    def folders_after(self, version: int) -> list[str]:
-        """The folders in force that were written after a version."""
-        return [name for name in self.folders if int(name.partition("/")[0][1:]) > version]
+    def paths_of(self, parts: Collection[int]) -> list[str]:
+        """The paths in force that hold the given parts."""
+        return [path for path in self.paths if int(path.split("/")[1].split("=")[1]) in parts]
 
 
 class Table:
-    """Rows under a declared schema, spread over a fixed number of buckets.
+    """Rows under a declared schema, in files of bounded size that are sorted by ``order``.
 
-    ``locality`` is a never-null whole number computed from a row's key, such as its month or its
-    block of ids. Rows with equal numbers share a bucket, and a merge rewrites only the buckets it
-    touches. Without it there is a single bucket. ``buckets`` is fixed by the first write
-    and defaults to the cluster's number of cores.
+    A merge rewrites only the files that hold one of its keys, so its cost follows the change and
+    not the table. ``part`` is a never-null whole number computed from a row, such as its month;
+    each value gets folders of its own, which a reader can pick without opening the others.
     """
 
     def __init__(
@@ -73,26 +78,32 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        locality: Column | None = None,
-        buckets: int | None = None,
+        order: Sequence[Column | str],
+        part: Column | None = None,
+        file_rows: int | None = None,
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = schema
         self._versions = Versions(self.root)
-        self._locality = locality
-        self._buckets = buckets or max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism)
+        self._part = part
+        self._order = list(order) if part is None else [_PART, *order]
+        self._file_rows = file_rows
 
-    def manifest(self) -> Manifest:
-        """The table's current state; version 0 is a table that was never written."""
-        version = self._versions.latest()
+    def manifest(self, version: int | None = None) -> Manifest:
+        """The table's current state, or that of an earlier version."""
+        version = self._versions.latest() if version is None else version
         if not version:
-            return Manifest(version, self._buckets)
+            return Manifest()
         return Manifest(**json.loads(self._versions.folder(version).read_text(_MANIFEST)))
 
     def read(self, since: Manifest | None = None) -> DataFrame:
         """The rows as they stand now, or only those written since an earlier state."""
-        return self._scan(self.manifest().folders_after(since.version if since else 0))
+        return self.scan(self.manifest().paths_after(since.version if since else 0))
+
+    def scan(self, paths: Iterable[str]) -> DataFrame:
+        """The rows under some paths of a manifest."""
+        return read_parquet(self.spark, [(self.root / path).path for path in paths], self.schema)
 
     def append(
         self,
@@ -100,20 +111,23 @@ class Table:
         load: Load | None = None,
         *,
         clustered: bool = False,
-        notes: Mapping[str, int] | None = None,
+        notes: Notes = None,
         base: Manifest | None = None,
     ) -> None:
         """Add rows, matched to the declared columns by name.
 
-        ``clustered`` says that each partition holds few buckets already, which saves a shuffle.
-        ``notes`` are stored in the manifest together with the rows. Pass as ``base`` the state
-        from which the rows were worked out, and the write fails if the table has moved on.
+        ``clustered`` says that the rows are partitioned well enough already, which saves a shuffle.
+        Pass as ``base`` the state from which the rows were worked out, and the write fails if the
+        table has moved on.
         """
         base = base or self.manifest()
-        if base.has(load):
-            return
-        rows = conform(rows, self.schema)
-        self._commit(base, rows if clustered else self._gathered(rows, base), (), load, notes)
+        if not base.has(load):
+            self._commit(base, self._arranged(rows, not clustered), (), load, notes)
+
+    def replace(self, rows: DataFrame | None, notes: Notes = None) -> None:
+        """Put other rows, or none, in the place of all stored ones, and forget the loads."""
+        arranged = None if rows is None else self._arranged(rows)
+        self._commit(Manifest(self._versions.latest()), arranged, (), None, notes)
 
     def merge(
         self,
@@ -122,94 +136,111 @@ class Table:
         load: Load | None = None,
         *,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        notes: Mapping[str, int] | None = None,
+        notes: Notes = None,
         base: Manifest | None = None,
     ) -> None:
         """Replace the stored rows of every key in ``changes``; null is a key like any other.
 
         The changes take their place. With ``combine``, its result does: it is given the changes
-        together with the stored rows of the same keys.
+        together with the stored rows of the same keys. New keys are simply appended, and a merge
+        that would leave all rows as they are rewrites nothing.
         """
         base = base or self.manifest()
         if base.has(load):
             return
         changes = pin(conform(changes, self.schema))
-        touched = {row[0] for row in changes.select(self._bucket(base)).distinct().collect()}
-        if not touched:
-            return
-        replaced = base.folders_of(touched)
-        kept = stored = self._scan(replaced)
-        if replaced:
-            changed_keys = Lookup(changes.select(*keys).distinct(), keys)
-            kept = changed_keys.not_matching(stored)
-            if combine:
-                changes = changed_keys.matching(stored).union(changes)
-        merged = conform(combine(changes), self.schema) if combine else changes
-        if replaced and changed_keys.is_broadcast and self.is_clustered(stored):
-            rows = kept.union(self._gathered(merged, base))
+        changed = Lookup(changes.select(*keys).distinct(), keys)
+        touched = self._files_holding(changed, base)
+        stored = self.scan(touched)
+        if combine:
+            changes = conform(combine(changed.matching(stored).union(changes)), self.schema)
+        if not changed.row_count or (touched and _are_equal(changed.matching(stored), changes)):
+            self._commit(base, None, (), load, notes)
         else:
-            rows = self._gathered(kept.union(merged), base)
-        self._commit(base, rows, replaced, load, notes)
+            rows = changed.not_matching(stored).union(changes)
+            self._commit(base, self._arranged(rows), touched, load, notes)
 
     def compact(self, after_version: int = 0) -> None:
-        """Rewrite the small files that appends have left since a version into few large ones."""
+        """Rewrite the small files that were added since a version into few sorted ones."""
         base = self.manifest()
-        recent = base.folders_after(after_version)
+        recent = base.paths_after(after_version)
         if recent:
-            self._commit(base, self._gathered(self._scan(recent), base), recent, None, None)
-
-    def is_clustered(self, rows: DataFrame) -> bool:
-        """Whether the rows would make large files without a shuffle. This scans their key."""
-        bucket = self._bucket(self.manifest()).alias(_BUCKET)
-        placed = rows.select(F.spark_partition_id().alias("task"), bucket)
-        files = placed.groupBy("task", _BUCKET).count()
-        tasks, file_count, row_count = files.agg(
-            F.max("task") + 1, F.count("*"), F.sum("count")
-        ).first()
-        min_rows = settings.TASK_MIN_ROWS.of(self.spark)
-        return not file_count or file_count <= min(tasks * _FILES_PER_TASK, row_count / min_rows)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that merges have replaced. They can be removed once no reader is on them."""
-        written = [
-            f"{version}/{bucket}"
+            self._commit(base, self._arranged(self.scan(recent)), recent, None, None)
+
+    def unused_paths(self) -> list[str]:
+        """The files that later writes have replaced. They can go once no reader is on them."""
+        folders = [
+            f"{version}/{part}"
             for version in self.root.names(Versions.PATTERN)
-            for bucket in (self.root / version).names(f"{_BUCKET}=*")
+            for part in (self.root / version).names(f"{_PART}=*")
+        ]
+        return [(self.root / path).path for path in self.without(folders, self.manifest().paths)]
+
+    def without(self, paths: Sequence[str], removed: Collection[str]) -> list[str]:
+        """Some paths less others. A folder that loses a file gives way to its other files."""
+        removed = set(removed)
+        broken_up = {path.rpartition("/")[0] for path in removed}
+        return [
+            entry
+            for path in paths
+            for entry in (self._files_in(path) if path in broken_up else [path])
+            if entry not in removed
         ]
-        in_force = set(self.manifest().folders)
-        return [f"{self.root.path}/{name}" for name in written if name not in in_force]
-
-    def _bucket(self, base: Manifest) -> Column:
-        return F.lit(0) if self._locality is None else F.pmod(self._locality, base.buckets)
-
-    def _gathered(self, rows: DataFrame, base: Manifest) -> DataFrame:
-        """Bring each bucket's rows together. Unlike repartition, rebalance splits a large one."""
-        if self._locality is None:
-            return rows.hint("rebalance")
-        return rows.withColumn(_BUCKET, self._bucket(base)).hint("rebalance", _BUCKET).drop(_BUCKET)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.root.path}/{name}" for name in folders]
-        return read_parquet(self.spark, paths, self.schema)
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in (self.root / folder).names("*.parquet")]
+
+    def _files_holding(self, changed: Lookup, base: Manifest) -> list[str]:
+        """This reads the key columns alone, and skips files outside the first key's range."""
+        if not base.paths or not changed.row_count:
+            return []
+        key, key_type = F.col(changed.keys[0]), self.schema[changed.keys[0]].dataType
+        as_text = [end(key).cast("string") for end in (F.min, F.max)]
+        *ends, has_null = changed.table.agg(*as_text, F.bool_or(key.isNull())).first()
+        in_range = key.between(*[F.lit(end).cast(key_type) for end in ends])
+        near = self.scan(base.paths).where(in_range | key.isNull() if has_null else in_range)
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+        files = changed.matching(near.select(*changed.keys, file)).select("file").distinct()
+        return sorted(path for (path,) in files.collect())
+
+    def _arranged(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
+        rows = conform(rows, self.schema)
+        if self._part is not None:
+            rows = rows.withColumn(_PART, self._part)
+        if shuffle:
+            rows = rows.repartitionByRange(*self._order)
+        return rows.sortWithinPartitions(*self._order)
 
     def _commit(
         self,
         base: Manifest,
-        rows: DataFrame,
+        rows: DataFrame | None,
         replaced: Collection[str],
         load: Load | None,
-        notes: Mapping[str, int] | None,
+        notes: Notes,
     ) -> None:
-        bucketed = conform(rows, self.schema).withColumn(_BUCKET, self._bucket(base))
         staged, target = self.root.new_staging(), self._versions.folder(base.version + 1)
-        bucketed.write.partitionBy(_BUCKET).parquet(staged.path)
-        written = [f"{target.name}/{bucket}" for bucket in staged.names(f"{_BUCKET}=*")]
-        manifest = Manifest(
-            version=base.version + 1,
-            buckets=base.buckets,
-            folders=sorted(set(base.folders).difference(replaced)) + written,
-            loads={**base.loads, **({load.source: load.number} if load else {})},
-            notes={**base.notes, **(notes or {})},
-        )
-        staged.write_text(_MANIFEST, json.dumps(asdict(manifest)))
-        staged.publish_as(target)
+        if rows is not None:
+            file_rows = self._file_rows or settings.TABLE_FILE_MAX_ROWS.of(self.spark)
+            writer = rows.write.option("maxRecordsPerFile", file_rows)
+            writer = writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+            if self._part is None:
+                writer.parquet((staged / f"{_PART}=0").path)
+            else:
+                writer.partitionBy(_PART).parquet(staged.path)
+        written = [f"{target.name}/{part}" for part in staged.names(f"{_PART}=*")]
+        state = {
+            "paths": self.without(base.paths, replaced) + written,
+            "loads": {**base.loads, **({load.source: load.number} if load else {})},
+            "notes": {**base.notes, **((notes() if callable(notes) else notes) or {})},
+        }
+        if Manifest(base.version, **state) != base:
+            staged.write_text(_MANIFEST, json.dumps(asdict(Manifest(base.version + 1, **state))))
+            staged.publish_as(target)
+
+
+def _are_equal(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often."""
+    digest = row_digest(rows.columns).alias("digest")
+    signed = rows.select(digest, F.lit(1).alias("sign")).union(others.select(digest, F.lit(-1)))
+    return signed.groupBy("digest").agg(F.sum("sign").alias("net")).where("net != 0").isEmpty()

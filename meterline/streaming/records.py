@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from meterline.functions.clock import hour_start
 from meterline.records.incremental import RecordStore
 from meterline.records.loading import RecordTables
 from meterline.records.validation import INVALID_AMOUNT, MISSING_NAME, RECORD_RULES
-from meterline.sources.csv_files import Deliveries, file_records
+from meterline.sources.csv_files import file_records
+from meterline.sources.csv_sources import Deliveries
 from meterline.sources.datasets import stream_file_paths
-from meterline.sources.folders import as_glob
+from meterline.sources.folders import Folder, as_glob
 from meterline.sources.table import Load, Table
 from meterline.streaming.runner import start_stream
 
@@ -40,15 +42,16 @@ class RecordLoader:
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of deliveries, one file per row."""
-        return self._start(deliveries, lambda batch: Deliveries(batch).records(), interval)
+        return self._start(deliveries, lambda batch, _: Deliveries(batch).records(), interval)
 
     def watch(self, folder: str, interval: str | None = None) -> StreamingQuery:
         """Follow the CSV files that land in a folder, which must appear there complete."""
         spark = self._store.spark
 
-        def records_of(files: DataFrame) -> DataFrame:
+        def records_of(files: DataFrame, scratch: Folder) -> DataFrame:
             # A batch has a bounded number of paths. Reading by path lets large files be split.
-            return file_records(spark, [as_glob(row["path"]) for row in files.collect()])
+            paths = [as_glob(row["path"]) for row in files.collect()]
+            return file_records(spark, paths, scratch=scratch)
 
         return self._start(stream_file_paths(spark, folder), records_of, interval)
 
@@ -57,12 +60,15 @@ class RecordLoader:
         return self._store.tables()
 
     def _start(
-        self, files: DataFrame, records_of: Callable[[DataFrame], DataFrame], interval: str | None
+        self,
+        files: DataFrame,
+        records_of: Callable[[DataFrame, Folder], DataFrame],
+        interval: str | None,
     ) -> StreamingQuery:
         def load_batch(batch: DataFrame, load: Load) -> None:
             run = load.number + 1
             if not self._store.has_run(run):
-                self._store.write_run(records_of(batch), run).finish()
+                self._store.write_run(partial(records_of, batch), run).finish()
 
         return start_stream(files, self.path, "files", load_batch, interval)
 
@@ -76,7 +82,7 @@ class RejectRates:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._table = Table(spark, f"{path}/hourly", _HOURLY_COUNTS, F.year("hour_start"))
+        self._table = Table(spark, f"{path}/hourly", _HOURLY_COUNTS, ["hour_start"])
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of extracted records."""

@@ -15,12 +15,13 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from meterline.functions.clock import hour_start
 from meterline.reports.revenue import numbered_by_revenue
-from meterline.reports.stored_totals import StoredTotals, week_number
+from meterline.reports.stored_totals import StoredTotals
 from meterline.schemas import MONEY_SUM, NEW_TRIPS
 from meterline.sources.table import Load, Table
 from meterline.streaming.runner import start_stream
 
 _NOT_ON_TIME = StructType([*NEW_TRIPS, StructField("reason", StringType())])
+_BY_ARRIVAL = ["received_at", "pickup_datetime"]
 
 
 class LiveZoneRevenue:
@@ -69,8 +70,8 @@ class HourlyRevenue:
         self.path = path
         self.allowed_delay = allowed_delay
         keys = {"hour_start": TimestampNTZType(), "pickup_zone": StringType()}
-        self._totals = StoredTotals(spark, f"{path}/totals", keys, week_number("hour_start"))
-        self.not_on_time = Table(spark, f"{path}/not_on_time", _NOT_ON_TIME)
+        self._totals = StoredTotals(spark, f"{path}/totals", keys)
+        self.not_on_time = Table(spark, f"{path}/not_on_time", _NOT_ON_TIME, _BY_ARRIVAL)
 
     def start(self, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of arriving trips."""

@@ -12,7 +12,7 @@ from meterline.schemas import TRIP_FEED, TRIP_VALUES
 from meterline.sources.table import Load, Table
 from meterline.streaming.runner import start_stream
 from meterline.trips.keys import newest_versions
-from meterline.trips.store import SET_ASIDE, TripStore, id_block, without_id
+from meterline.trips.store import SET_ASIDE, TripStore, without_id
 
 _VERSIONS = StructType(
     [*(TRIP_FEED[name] for name in ("trip_id", "message_id", "changed_at")), *TRIP_VALUES]
@@ -34,10 +34,10 @@ class NewestTrips:
     late message still wins. No state grows in memory and nothing is dropped for being late.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.table = Table(spark, f"{path}/trips", _VERSIONS, id_block("trip_id"), buckets)
-        self.set_aside = Table(spark, f"{path}/set_aside", SET_ASIDE)
+        self.table = Table(spark, f"{path}/trips", _VERSIONS, ["trip_id"])
+        self.set_aside = Table(spark, f"{path}/set_aside", SET_ASIDE, ["message_id"])
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of feed messages; those without a trip id go to ``set_aside``."""

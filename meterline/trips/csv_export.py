@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from meterline.functions.typed_text import format_value
 from meterline.schemas import TRIP_CSV_LINES, TRIPS
 from meterline.sources.csv_files import file_records
-from meterline.sources.folders import CURRENT, Folder
+from meterline.sources.folders import Folder, Versions
+from meterline.sources.split_files import PROBLEM
 
 SAMPLE_ROWS = 10
 
@@ -36,24 +37,27 @@ class Export:
 
 
 def export_trips(trips: DataFrame, target: str, rows_per_file: int = 200_000) -> Export:
-    """Write all trips to ``<target>/current/trips``, and the ten lowest ids to ``sample``.
+    """Publish all trips as ``trips``, and the ten lowest ids as ``sample``, in a new version.
 
-    Every file starts with the header. A rerun replaces the export once the new one is complete.
+    Every file starts with the header. The latest version under ``target`` is the export in force.
     """
-    root = Folder(trips.sparkSession, target)
-    with root.replacing(CURRENT) as staged:
+    with Versions(Folder(trips.sparkSession, target)).publishing() as (staged, published):
         _write(trips, (staged / "trips").path, rows_per_file)
         _write(_lowest_ids(trips), (staged / "sample").path, SAMPLE_ROWS)
-    return Export((root / CURRENT / "trips").path, (root / CURRENT / "sample").path)
+    return Export((published / "trips").path, (published / "sample").path)
 
 
-def exported_lines(spark: SparkSession, path: str) -> DataFrame:
+def exported_lines(spark: SparkSession, path: str, scratch: Folder | None = None) -> DataFrame:
     """The records of an export exactly as they stand in its files, in the form an import takes.
 
-    A record with line breaks inside quotes counts as one line. Headers are left out.
+    A record with line breaks inside quotes counts as one line. Headers are left out. A file that
+    cannot be read fails the job.
     """
-    records = file_records(spark, path, keep_carriage_returns=True).where(F.col("record_no") > 0)
-    lines = records.select("file_id", F.col("record_no") + 1, "record_text")
+    Folder(spark, path).refuse_hidden_files()
+    failure = F.raise_error(F.concat_ws(": ", "file_path", PROBLEM))
+    is_record = F.when(F.isnull(PROBLEM), F.col("record_no") > 0).otherwise(failure)
+    records = file_records(spark, path, keep_carriage_returns=True, scratch=scratch)
+    lines = records.where(is_record).select("file_id", F.col("record_no") + 1, "record_text")
     return lines.toDF(*TRIP_CSV_LINES.names)
 
 

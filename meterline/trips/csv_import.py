@@ -14,11 +14,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline.functions.csv_text import is_well_quoted, split_fields
 from meterline.functions.typed_text import parse_value
+from meterline.operators.figures import Figures
 from meterline.operators.lookup import Lookup
 from meterline.operators.shaping import with_columns_once
 from meterline.schemas import TRIP_CSV_LINES, TRIP_VALUES, TRIPS
 from meterline.sources.datasets import read_parquet
-from meterline.sources.folders import CURRENT, Folder
+from meterline.sources.folders import Folder, Versions
 from meterline.sources.scratch import pin
 
 REFUSED_LINES = StructType(
@@ -79,9 +80,9 @@ def refused_lines(lines: DataFrame) -> DataFrame:
 
 
 def import_trips(lines: DataFrame, target: str) -> ImportedTrips:
-    """Replace ``<target>/current/trips`` and ``refused``, which share out all data lines."""
-    root = Folder(lines.sparkSession, target)
-    judged = _with_repeated_keys(typed_lines(lines))
+    """Publish ``trips`` and ``refused``, which share out all data lines, as a new version."""
+    root, read = Folder(lines.sparkSession, target), Figures(lines=F.count("*"))
+    judged = _with_repeated_keys(typed_lines(read.of(_data_lines(lines))))
     is_good = F.isnull("reject_reason")
     trips = judged.where(is_good).select(TRIPS.names)
     refused = judged.where(~is_good).drop(*TRIPS.names)
@@ -92,13 +93,13 @@ def import_trips(lines: DataFrame, target: str) -> ImportedTrips:
             read_parquet(root.spark, [(folder / "refused").path], refused.schema),
         )
 
-    with root.replacing(CURRENT) as staged:
+    with Versions(root).publishing() as (staged, published):
         trips.write.parquet((staged / "trips").path)
         refused.write.parquet((staged / "refused").path)
         written = stored_in(staged)
-        if written.trips.count() + written.refused.count() != _data_lines(lines).count():
+        if written.trips.count() + written.refused.count() != (read["lines"] or 0):
             raise RuntimeError("the loaded and the refused lines do not add up to all data lines")
-    return stored_in(root / CURRENT)
+    return stored_in(published)
 
 
 def reconcile(lines: DataFrame, trips: DataFrame) -> DataFrame:

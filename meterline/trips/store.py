@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from meterline.operators.figures import Figures
 from meterline.operators.lookup import Lookup
 from meterline.schemas import NEW_TRIPS, TRIP_FEED, TRIPS, conform
 from meterline.sources.table import Load, Manifest, Table
@@ -17,12 +18,6 @@ from meterline.trips.keys import newest_versions, with_serial_ids
 SET_ASIDE = StructType([*TRIP_FEED, StructField("outcome", StringType())])
 
 _LAST_ID = "last_id"
-_ID_BLOCK_BITS = 20
-
-
-def id_block(serial: str) -> Column:
-    """The block of about a million ids that a row is in; recent rows share few blocks."""
-    return F.shiftright(serial, _ID_BLOCK_BITS)
 
 
 def without_id(feed: DataFrame) -> DataFrame:
@@ -38,9 +33,10 @@ class TripStore:
     sequence survives restarts and never needs a scan of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
-        self.table = Table(spark, f"{path}/trips", TRIPS, id_block("trip_id"), buckets)
-        self.set_aside = Table(spark, f"{path}/set_aside", SET_ASIDE, id_block("message_id"))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self.table = Table(spark, f"{path}/trips", TRIPS, ["trip_id"])
+        self.set_aside = Table(spark, f"{path}/set_aside", SET_ASIDE, ["message_id"])
 
     def exists(self) -> bool:
         """Whether the table has been written to."""
@@ -104,17 +100,26 @@ class TripStore:
         """
         base = self.table.manifest()
         self.set_aside.merge(without_id(feed).distinct(), ["message_id"], load)
-        notes = _last_id(base, feed.agg(F.max("trip_id")).first()[0])
-        self.table.merge(newest_versions(feed), ["trip_id"], load, notes=notes, base=base)
+        ids = Figures(greatest=F.max("trip_id"))
+        self.table.merge(
+            ids.of(newest_versions(feed)),
+            ["trip_id"],
+            load,
+            notes=lambda: _last_id(base, ids["greatest"]),
+            base=base,
+        )
 
     def _insert(self, base: Manifest, trips: DataFrame, load: Load | None) -> None:
-        trips = conform(trips, TRIPS)
-        greatest, missing = trips.agg(F.max("trip_id"), F.count_if(F.isnull("trip_id"))).first()
-        if missing:
-            raise ValueError(f"{missing} trips have no trip_id")
-        clustered = self.table.is_clustered(trips)
-        notes = _last_id(base, greatest)
-        self.table.append(trips, load, clustered=clustered, notes=notes, base=base)
+        """The ids are checked while the rows are staged, so that these are read only once."""
+        ids = Figures(greatest=F.max("trip_id"), missing=F.count_if(F.isnull("trip_id")))
+
+        def checked_notes() -> dict[str, int]:
+            if ids["missing"]:
+                raise ValueError(f"{ids['missing']} trips have no trip_id")
+            return _last_id(base, ids["greatest"])
+
+        rows = ids.of(conform(trips, TRIPS))
+        self.table.append(rows, load, clustered=True, notes=checked_notes, base=base)
 
 
 def _last_id(base: Manifest, greatest_new: int | None) -> dict[str, int]:

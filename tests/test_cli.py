@@ -4,6 +4,7 @@ import pytest
 
 from meterline.catalog import QUERIES
 from meterline.cli import main
+from meterline.plans.copies import StoreCopies
 from meterline.records.incremental import RecordStore
 from meterline.records.reload import LatestRecords
 from meterline.sources.datasets import table_path
@@ -67,11 +68,29 @@ def test_a_store_is_filled_changed_exported_and_imported(spark, run, tmp_path):
     counts = run("import-csv", "--source", export["trips_path"], "--target", tmp_path / "back")
 
     assert json.loads(counts) == {"loaded": 31, "refused": 0}
-    imported = spark.read.parquet(str(tmp_path / "back/current/trips"))
+    imported = spark.read.parquet(str(tmp_path / "back/v00000001/trips"))
     assert_same_rows(imported, TripStore(spark, str(store)).read())
     assert column(imported.where("trip_id = 2"), "pickup_zone") == ["corrected"]
 
 
+def test_exactly_the_named_files_are_loaded(run, payments, tmp_path):
+    counts = json.loads(run("load-files", payments, tmp_path / "*.csv", "--target", tmp_path / "o"))
+    assert (counts["files"], counts["failed_files"], counts["loaded"]) == (2, 1, 1)
+
+
+def test_a_copy_lasts_and_follows_until_it_is_dropped(spark, run, tmp_path):
+    store = tmp_path / "store"
+    data = write_tables(tmp_path, trip_feed=[message(1, 2, pickup_zone="Z")])
+    run("generate", "--rows", 30, "--target", store)
+    assert json.loads(run("create-copy", "by_zone_fare", "--target", store)) == {"changed": True}
+    run("upsert", "--source", table_path(data, "trip_feed"), "--target", store)
+    assert StoreCopies(TripStore(spark, str(store)))["by_zone_fare"].is_current()
+    run("list-zone", "--source", store, "--zone", "Z", "--output", tmp_path / "listing")
+    assert column(spark.read.parquet(str(tmp_path / "listing")), "trip_id") == [2]
+    for changed in (True, False):
+        assert json.loads(run("drop-copy", "by_zone_fare", "--target", store))["changed"] is changed
+
+
 @pytest.mark.parametrize(
     ("command", "table", "written"),
     [

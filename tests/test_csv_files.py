@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.schemas import RECORD_FILES
-from meterline.sources.csv_files import Deliveries, file_lines, file_records
+from meterline.sources.csv_files import file_lines, file_records
+from meterline.sources.csv_sources import Deliveries
 from tests.odd_tables import random_csv
-from tests.support import assert_same_rows, column, delivery, frame, plan_of, tuples
+from tests.support import assert_same_rows, column, delivery, frame, plan_of, tuples, write_parquet
 
 
 def python_records(name, text):
@@ -74,8 +75,18 @@ def test_files_of_lines_are_numbered_by_path(spark, tmp_path):
     assert_same_rows(numbered, [(1, "a"), (2, "b"), (3, "c")])
 
 
-def test_the_records_of_a_huge_delivery_are_shared_out(spark):
-    texts = ["name,amount\n" + "Ada,12.50\n" * count for count in (200_000, 5, 5)]
-    files = frame(spark, RECORD_FILES, [delivery(*numbered) for numbered in enumerate(texts)])
+def test_lines_are_not_read_from_a_folder_with_a_hidden_file(spark, tmp_path):
+    (tmp_path / "_trips.csv").write_text("a line")
+    with pytest.raises(OSError, match="_trips.csv would be skipped"):
+        file_lines(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_the_records_of_a_huge_delivery_are_shared_out(spark, tmp_path, is_stored):
+    texts = ["name,amount\n" + "".join(f"Ada,{n}\n" for n in range(size)) for size in (200_000, 5)]
+    rows = [delivery(*numbered) for numbered in enumerate(texts)]
+    files = frame(spark, RECORD_FILES, rows)
+    if is_stored:
+        files = spark.read.parquet(write_parquet(tmp_path / "files.parquet", RECORD_FILES, rows))
     per_task = Deliveries(files).records().groupBy(F.spark_partition_id()).count()
     assert max(column(per_task, "count")) < 50_000

@@ -97,7 +97,7 @@ def test_a_summary_that_holds_every_trip_is_exact(spark, any_dir):
 
 def test_a_bounded_summary_estimates_a_larger_table(spark, large_sample_dir, tmp_path):
     FilterSummary(spark, str(tmp_path)).build(read_table(spark, large_sample_dir, "trips"))
-    assert spark.read.parquet(str(tmp_path / "current")).count() <= 100_000
+    assert spark.read.parquet(str(tmp_path / "v00000001")).count() <= 100_000
 
     filters = read_table(spark, large_sample_dir, "trip_filters")
     estimates = dict(tuples(FilterSummary(spark, str(tmp_path)).estimate(filters)))

@@ -1,4 +1,5 @@
 import os
+import re
 from datetime import datetime
 from decimal import Decimal
 from itertools import pairwise
@@ -6,30 +7,44 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import TimeRange, wall_clock
-from meterline.plans.layouts import ByTime, ByTotal
-from meterline.plans.tuning import LAYOUTS, LayoutChangedResult, compare_layouts, unique_table_name
+from meterline.plans.copies import PlainTable, StoreCopies
+from meterline.plans.layouts import LAYOUTS, ByTime, ByTotal, CopyNotCurrent
+from meterline.plans.tuning import LayoutChangedResult, compare_layouts
 from meterline.reports import listings
-from meterline.schemas import TRIPS
+from meterline.schemas import TRIP_FEED, TRIP_VALUES, TRIPS
 from meterline.sources.datasets import read_table
 from meterline.sources.scratch import shared_folder
+from meterline.sources.table import Load
 from meterline.trips.generator import random_trips
+from meterline.trips.store import TripStore
 from tests.odd_tables import TIMES
-from tests.support import assert_same_rows, column, failing, files_under, frame, rows_scanned, trip
+from tests.support import (
+    assert_same_rows,
+    column,
+    failing,
+    files_under,
+    frame,
+    message,
+    plan_of,
+    rows_scanned,
+    trip,
+)
 
 MANY = 400_000
 
 
 def create(spark, layout, trips, folder):
-    copy = LAYOUTS[layout](spark, unique_table_name(layout))
-    copy.create(trips, str(folder))
+    copy = LAYOUTS[layout](spark, str(folder))
+    copy.create(trips)
     return copy
 
 
 def stored_columns(copy, *names):
-    files = [pq.ParquetFile(path).read(list(names)) for path in files_under(copy.location())]
+    files = [pq.ParquetFile(path).read(list(names)) for path in files_under(copy.table.root.path)]
     return [list(zip(*file.to_pydict().values())) for file in files]
 
 
@@ -83,12 +98,12 @@ def test_a_hot_value_is_written_by_many_tasks(spark, tmp_path):
 def test_creating_and_dropping_twice_changes_nothing(spark, tmp_path):
     copy = create(spark, "by_total", frame(spark, TRIPS, [trip(1)]), tmp_path)
     written = files_under(tmp_path)
-    copy.create(frame(spark, TRIPS, [trip(2)]), str(tmp_path))
+    assert not copy.create(frame(spark, TRIPS, [trip(2)]))
     assert column(copy.trips(), "trip_id") == [1]
-    for _ in range(2):
-        copy.drop()
-        assert not copy.exists()
+    assert [copy.drop(), copy.drop(), copy.exists()] == [True, False, False]
     assert files_under(tmp_path) == written
+    assert copy.create(frame(spark, TRIPS, [trip(2)]))
+    assert column(copy.trips(), "trip_id") == [2]
 
 
 def test_a_refresh_adds_late_trips_once_and_rewrites_nothing(spark, tmp_path):
@@ -97,22 +112,68 @@ def test_a_refresh_adds_late_trips_once_and_rewrites_nothing(spark, tmp_path):
     before = files_under(tmp_path)
     late = frame(spark, TRIPS, [trip(3), trip(4, pickup_datetime=None)])
     with pytest.raises(Exception, match="stopped for the test"):
-        copy.add(failing(late.repartition(2), "payment_type"), "monday")
+        copy.add(failing(late.repartition(2), "payment_type"), Load("monday"))
     assert copy.trips().count() == 2
 
     for _ in range(2):
-        ByTime(spark, copy.table_name).add(late, "monday")
+        ByTime(spark, copy.table.root.path).add(late, Load("monday"))
     assert sorted(column(copy.trips(), "trip_id")) == [1, 2, 3, 4]
     assert sorted(column(copy.picked_up_in(2023), "trip_id")) == [1, 2, 3]
     assert before.items() < files_under(tmp_path).items()
-    with pytest.raises(ValueError, match="cannot name a load"):
-        copy.add(late, "../elsewhere")
+
+
+def test_places_in_a_zone_need_no_shuffle_until_the_copy_changes(spark, tmp_path):
+    trips = frame(spark, TRIPS, [trip(1, fare_amount="9"), trip(2, fare_amount="5")])
+    copy = create(spark, "by_zone_fare", trips, tmp_path)
+    assert not re.search(r"\bExchange", plan_of(copy.with_zone_positions()))
+    copy.add(frame(spark, TRIPS, [trip(3, fare_amount="7")]), Load("monday"))
+    places = copy.with_zone_positions().select("trip_id", "zone_position")
+    assert_same_rows(places, [(1, 1), (3, 2), (2, 3)])
+
+
+def test_copies_follow_corrections_and_are_never_served_stale(spark, tmp_path):
+    def in_month(month):
+        return TimeRange(datetime(2023, month, 1), datetime(2023, month + 1, 1))
+
+    rows = [trip(n, pickup_datetime=datetime(2023, 1 + n % 3, 9)) for n in range(9)]
+    store = TripStore(spark, str(tmp_path)).create(frame(spark, TRIPS, rows).coalesce(1))
+    assert all(StoreCopies(store)[layout].create() for layout in LAYOUTS)
+    copies = StoreCopies(TripStore(spark, str(tmp_path)))
+    february = copies.picked_up_in(in_month(2)).inputFiles()
+
+    moved = message(1, 0, pickup_datetime=datetime(2023, 7, 1), pickup_zone="", total_amount="1")
+    store.upsert(frame(spark, TRIP_FEED, [moved]))
+    store.append(frame(spark, TRIP_VALUES, [trip()]))
+    with pytest.raises(CopyNotCurrent):
+        copies["by_time"].trips()
+    assert isinstance(copies.serving("by_time"), PlainTable)
+    assert column(copies.picked_up_in(in_month(7)), "trip_id") == [0]
+
+    for _ in range(2):
+        copies.refresh()
+    for layout in LAYOUTS:
+        assert_same_rows(copies[layout].trips(), store.read())
+    assert copies.picked_up_in(in_month(2)).inputFiles() == february
+    assert sorted(column(copies.picked_up_in(in_month(1)), "trip_id")) == [3, 6]
+    assert rows_scanned(copies.picked_up_in(in_month(7))) == 1
+    assert rows_scanned(copies.picked_up_at("")) == 1
+
+
+def test_the_tuning_report_times_the_sorts_on_every_layout(spark, monkeypatch):
+    save, plans = DataFrameWriter.save, []
+
+    def recording(writer):
+        plans.append(plan_of(writer._df))
+        save(writer)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    compare_layouts(random_trips(spark, 100), 2023, "JFK")
+    assert ["Sort [" in plan for plan in plans] == [False, False, True, True] * 4
 
 
 def test_the_tuning_report_fails_on_a_changed_result_and_cleans_up(spark, monkeypatch):
     def leftovers():
-        folders = Path(shared_folder(spark).removeprefix("file:")).glob("by_*")
-        return {*folders, *column(spark.sql("SHOW TABLES"), "tableName")}
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("by_*"))
 
     faithful, before = ByTotal.trips, leftovers()
     monkeypatch.setattr(ByTotal, "trips", lambda copy: faithful(copy).replace("cash", "card"))
@@ -122,10 +183,12 @@ def test_the_tuning_report_fails_on_a_changed_result_and_cleans_up(spark, monkey
 
 
 def test_a_table_that_is_no_copy_is_left_alone(spark, tmp_path):
-    spark.range(3).write.saveAsTable("someone_elses_table", path=str(tmp_path / "table"))
-    with pytest.raises(ValueError, match="is no copy"):
-        ByTotal(spark, "someone_elses_table").drop()
-    assert spark.table("someone_elses_table").count() == 3
+    store = TripStore(spark, str(tmp_path)).create(frame(spark, TRIPS, [trip(1)]))
+    impostor = ByTotal(spark, store.table.root.path)
+    for step in (impostor.drop, lambda: impostor.create(frame(spark, TRIPS, []))):
+        with pytest.raises(ValueError, match="is no copy"):
+            step()
+    assert store.read().count() == 1
 
 
 def test_a_copy_may_lie_under_a_relative_path(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from meterline.catalog import QUERIES
 from meterline.operators.lookup import Lookup
-from meterline.sources.csv_files import Deliveries
+from meterline.sources.csv_sources import Deliveries
 from meterline.sources.datasets import read_table
 from tests.support import final_plan_of, plan_of
 

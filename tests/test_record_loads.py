@@ -4,17 +4,23 @@ import gzip
 import logging
 import os
 from datetime import datetime, timedelta
+from itertools import count
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterline import settings
 from meterline.records.errors import ExtractError, LoadError, TransformError, stage
-from meterline.records.etl import RunCounts, run_etl
+from meterline.records.etl import RunCounts, loaded_tables, run_etl
 from meterline.records.incremental import RecordStore
 from meterline.records.reload import LatestRecords
 from meterline.records.validation import Rules
 from meterline.schemas import RECORD_FILES
-from meterline.sources.csv_files import Deliveries, StoredFiles
-from tests.support import NOON, assert_same_rows, column, delivery, files_under, frame
+from meterline.sources.csv_sources import Deliveries, NamedFiles, StoredFiles
+from meterline.sources.folders import Folder
+from meterline.sources.scratch import shared_folder
+from tests.support import NOON, assert_same_rows, column, delivery, files_under, frame, tuples
 
 DIRTY_FILE = '''id,name,amount,note
 1,Ada,10.50,plain
@@ -50,6 +56,10 @@ def source(spark, *deliveries):
     return Deliveries(frame(spark, RECORD_FILES, deliveries))
 
 
+def statuses(tables):
+    return dict(tuples(tables.files().select(F.substring_index("file_path", "/", -1), "status")))
+
+
 def test_a_load_splits_files_into_clean_rejected_and_failed(spark, inbox, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "meterline"):
         result = run_etl(spark, str(inbox), str(tmp_path / "out"), "STAGING")
@@ -83,7 +93,7 @@ def test_a_load_splits_files_into_clean_rejected_and_failed(spark, inbox, tmp_pa
     assert "STAGING" in caplog.text
     assert "Kept 9 of 15 records and loaded 9" in caplog.text
 
-    one_reason = tmp_path / "out/current/rejected/reject_reason=invalid_amount"
+    one_reason = tmp_path / "out/v00000001/rejected/reject_reason=invalid_amount"
     assert sorted(column(spark.read.parquet(str(one_reason)), "id")) == ["12", "3", "7"]
 
 
@@ -115,6 +125,103 @@ def test_an_unwritable_target_is_a_failure_to_load(spark, inbox):
         run_etl(spark, str(inbox), str(inbox / "dirty.csv"))
 
 
+@pytest.mark.parametrize("name", ["_march.csv", ".march.csv", "march [1],*.csv"])
+def test_a_named_file_loads_whatever_it_is_called(spark, tmp_path, name):
+    (tmp_path / name).write_text(DIRTY_FILE)
+    assert run_etl(spark, str(tmp_path / name), str(tmp_path / "out")).counts.loaded == 8
+
+
+@pytest.mark.usefixtures("any_limits")
+def test_every_file_of_a_folder_is_reported_once(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", RecordStore(spark, str(tmp_path / "store"))
+    inbox.mkdir()
+    files = {
+        "plain.csv": (b"name,amount\nAda,1", "loaded"),
+        "zero bytes.csv": (b"", "loaded"),
+        "blank.csv": (b"\n\n", "loaded"),
+        "blank.csv.gz": (gzip.compress(b"\n\n"), "loaded"),
+        "empty.csv.gz": (gzip.compress(b""), "loaded"),
+        "latin.csv": (b"name,amount\nAda,1\nCaf\xe9,2", "unreadable"),
+        "_march.csv": (b"name,amount\nBo,2", "hidden"),
+        ".april.csv": (b"name,amount\nCy,3", "hidden"),
+    }
+    for name, (content, _) in {**files, "_SUCCESS": (b"", None)}.items():
+        (inbox / name).write_bytes(content)
+    added = store.load_new_files(StoredFiles(spark, str(inbox)))
+    assert statuses(added) == {name: status for name, (_, status) in files.items()}
+    assert added.files().count() == len(files) and added.clean().count() == 1
+    assert store.load_new_files(StoredFiles(spark, str(inbox))) is None
+
+
+@pytest.mark.usefixtures("any_limits")
+def test_named_files_fail_one_by_one(spark, inbox, tmp_path, caplog):
+    (inbox / "_good.csv.gz").write_bytes(gzip.compress(DIRTY_FILE.encode()))
+    (inbox / "cut.csv.gz").write_bytes(gzip.compress(DIRTY_FILE.encode())[:-20])
+    expected = {
+        "_good.csv.gz": "loaded",
+        "cut.csv.gz": "unreadable",
+        "extra.csv": "loaded",
+        "no_amount.csv": "failed",
+        "*.csv": "not_found",
+    }
+    named = NamedFiles.at(spark, *[str(inbox / name) for name in [*expected, "extra.csv"]])
+    result = run_etl(spark, named, str(tmp_path / "out"))
+    assert statuses(result.tables) == expected and result.counts.loaded == 9
+    assert f"extract failed: file:{inbox}/*.csv: not_found" in caplog.text
+
+
+def test_a_run_that_reads_nothing_leaves_the_earlier_tables(spark, inbox, tmp_path):
+    target = str(tmp_path / "out")
+    run_etl(spark, str(inbox / "extra.csv"), target)
+    (tmp_path / "hidden").mkdir()
+    (tmp_path / "hidden/_march.csv").write_text(DIRTY_FILE)
+    for nothing in (str(tmp_path / "hidden"), NamedFiles.at(spark, str(inbox / "missing.csv"))):
+        with pytest.raises(ExtractError, match="no file that could be read"):
+            run_etl(spark, nothing, target)
+    assert column(loaded_tables(spark, target).clean(), "name") == ["Ivy"]
+
+
+def test_a_stop_at_any_rename_leaves_the_earlier_tables(spark, inbox, tmp_path, monkeypatch):
+    target, publish = str(tmp_path / "out"), Folder.publish_as
+    run_etl(spark, str(inbox / "extra.csv"), target)
+
+    def stopping(staged, published):
+        if next(renames) == fatal:
+            raise OSError("stopped for the test")
+        publish(staged, published)
+
+    monkeypatch.setattr(Folder, "publish_as", stopping)
+    for fatal in range(4):
+        renames = count()
+        with pytest.raises(Exception, match="stopped for the test"):
+            run_etl(spark, str(inbox / "dirty.csv"), target)
+        assert column(loaded_tables(spark, target).clean(), "name") == ["Ivy"]
+    run_etl(spark, str(inbox / "dirty.csv"), target)
+    assert loaded_tables(spark, target).clean().count() == 8
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_runaway_quote_fails_only_its_own_file(spark, inbox, tmp_path, configure):
+    configure(settings.RECORD_MAX_BYTES, 1_000)
+    (inbox / "runaway.csv").write_text('name,amount\nAda,1\n"Bo,2\n' + "Cy,3\n" * 500)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*.parquet"))
+    result = run_etl(spark, str(inbox), str(tmp_path / "out"))
+    assert statuses(result.tables)["runaway.csv"] == "oversized_record"
+    assert result.counts == RunCounts(5, 2, 15, 9, 3, 3, 9)
+    assert set(scratch.rglob("*.parquet")) == before
+
+
+def test_a_full_inbox_is_loaded_in_bounded_runs(spark, inbox, tmp_path, configure):
+    configure(settings.FILES_PER_RUN, 15)
+    for number in range(26):
+        (inbox / f"{number}.csv").write_text("name,amount\nAda,1")
+    store = RecordStore(spark, str(tmp_path / "store"))
+    added = store.load_new_files(StoredFiles(spark, str(inbox)))
+    assert store.has_run(2) and not store.has_run(3)
+    assert (added.files().count(), added.clean().count()) == (30, 35)
+
+
 def test_a_stage_error_keeps_its_cause():
     with pytest.raises(TransformError, match="^transform failed") as caught, stage(TransformError):
         raise KeyError("amount")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from meterline.records.repairs import suggested_amounts
 from meterline.records.resends import resend_changes
 from meterline.schemas import RECORD_FILES
-from meterline.sources.csv_files import Deliveries
+from meterline.sources.csv_sources import Deliveries
 from tests.support import NOON, assert_same_rows, delivery, frame
 
 

@@ -44,7 +44,8 @@ def test_revenue_order_puts_null_revenue_first_and_the_null_zone_last(spark):
         assert zones == ["unpriced", "top", "", "b", None]
 
 
-def test_a_refresh_moves_trips_between_groups_once(spark, tmp_path):
+def test_a_refresh_moves_trips_between_groups_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("meterline.reports.stored_totals._GROUPS_PER_FILE", 2)
     untouched = datetime(2023, 5, 20)
     trips = frame(
         spark,

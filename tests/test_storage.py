@@ -7,17 +7,17 @@ from pyspark.sql.types import StructType
 
 from meterline import settings
 from meterline.operators.grouping import sum_per_key
-from meterline.sources.folders import ConcurrentWriteError, Folder
+from meterline.sources.folders import ConcurrentWriteError, Folder, Versions
 from meterline.sources.scratch import shared_folder
 from meterline.sources.table import Load, Table
-from tests.support import assert_same_rows, failing, files_under, frame
+from tests.support import assert_same_rows, failing, frame, tuples
 
 ROWS = "key long, value int"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = Table(spark, str(tmp_path), StructType.fromDDL(ROWS), F.col("key"), buckets=4)
+    table = Table(spark, str(tmp_path), StructType.fromDDL(ROWS), ["key"], file_rows=2)
     table.append(frame(spark, ROWS, [(0, 1), (1, 1), (4, 1)]), Load("first"))
     return table
 
@@ -46,25 +46,42 @@ def test_a_failed_write_leaves_no_rows_and_can_be_repeated(spark, table):
 
 
 @pytest.mark.usefixtures("any_limits")
-def test_merge_rewrites_only_its_buckets_and_earlier_readers_go_on(spark, table, tmp_path):
+def test_merge_rewrites_only_its_files_and_earlier_readers_go_on(spark, table):
     earlier = table.read()
     table.merge(frame(spark, ROWS, [(0, 5), (8, 6)]), ["key"])
 
     assert_same_rows(table.read(), [(0, 5), (1, 1), (4, 1), (8, 6)])
     assert_same_rows(earlier, [(0, 1), (1, 1), (4, 1)])
-    assert table.unused_folders() == [f"{tmp_path}/v00000001/bucket=0"]
+    assert_same_rows(spark.read.parquet(*table.unused_paths()), [(0, 1), (1, 1)])
 
 
-def test_merge_can_combine_rows_and_empty_a_bucket(spark, table):
-    changes = frame(spark, ROWS, [(0, 2), (1, -1)])
+def test_merge_can_combine_rows_and_remove_them(spark, table):
+    changes = frame(spark, ROWS, [(0, 2), (1, -1), (4, -1)])
     table.merge(changes, ["key"], combine=lambda r: sum_per_key(r, ["key"]).where("value != 0"))
-    assert_same_rows(table.read(), [(0, 3), (4, 1)])
+    assert_same_rows(table.read(), [(0, 3)])
 
 
-def test_the_first_write_fixes_the_number_of_buckets(spark, table, tmp_path):
-    reopened = Table(spark, str(tmp_path), table.schema, F.col("key"), buckets=7)
-    reopened.merge(frame(spark, ROWS, [(4, 2)]), ["key"])
-    assert_same_rows(reopened.read(), [(0, 1), (1, 1), (4, 2)])
+def test_null_is_a_key_like_any_other(spark, table):
+    for value in (1, 2):
+        table.merge(frame(spark, ROWS, [(None, value)]), ["key"])
+    assert_same_rows(table.read().where("key IS NULL"), [(None, 2)])
+
+
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_a_merge_costs_what_it_changes_whatever_the_tables_size(spark, tmp_path, configure, size):
+    configure(settings.TABLE_FILE_MAX_ROWS, 500)
+    table = Table(spark, str(tmp_path), StructType.fromDDL(ROWS), ["key"])
+    table.append(spark.range(size).select(F.expr("2 * id AS key"), F.lit(0).alias("value")))
+
+    def rows_written(*changes):
+        before = table.manifest()
+        table.merge(frame(spark, ROWS, changes), ["key"])
+        return table.read(since=before).count()
+
+    assert rows_written((10, 1)) == 500
+    assert rows_written((10, 1)) == 0
+    assert rows_written((11, 1), (size + 1, 1), (9 * size, 1)) == 3
+    assert tuples(table.read().agg(F.count("*"), F.sum("value"))) == [(size + 3, 4)]
 
 
 def test_a_write_from_an_outdated_state_is_refused(spark, table):
@@ -81,25 +98,27 @@ def test_compaction_keeps_rows_and_loads_in_fewer_files(spark, table):
     before = table.read()
     table.compact()
     assert_same_rows(table.read(), before)
-    assert len(table.read().inputFiles()) == 2 < len(before.inputFiles())
+    assert len(table.read().inputFiles()) == 3 < len(before.inputFiles())
     assert table.manifest().has(Load("first"))
 
 
 def test_a_tables_path_is_not_taken_as_a_glob(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "odd [1] {a,b} *"), StructType.fromDDL(ROWS))
+    table = Table(spark, str(tmp_path / "odd [1] {a,b} *"), StructType.fromDDL(ROWS), ["key"])
     table.append(frame(spark, ROWS, [(1, 1)]))
-    assert_same_rows(table.read(), [(1, 1)])
+    table.merge(frame(spark, ROWS, [(1, 2)]), ["key"])
+    assert_same_rows(table.read(), [(1, 2)])
 
 
-def test_a_failed_replacement_leaves_the_folder_as_it_was(spark, tmp_path):
-    root = Folder(spark, str(tmp_path))
-    with root.replacing("current") as staged:
+def test_a_failed_version_leaves_the_earlier_one_current(spark, tmp_path):
+    versions = Versions(Folder(spark, str(tmp_path)))
+    with pytest.raises(FileNotFoundError):
+        versions.current()
+    with versions.publishing() as (staged, _):
         spark.range(3).write.parquet(staged.path)
-    before = files_under(tmp_path)
-    with pytest.raises(KeyError), root.replacing("current") as staged:
+    with pytest.raises(KeyError), versions.publishing() as (staged, _):
         spark.range(5).write.parquet(staged.path)
         raise KeyError
-    assert files_under(tmp_path) == before
+    assert spark.read.parquet(versions.current().path).count() == 3
 
 
 def test_a_temporary_folder_removes_only_itself(spark, tmp_path):
