@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline.sources.datasets import read_table
 from meterline.sources.scratch import scratch_path
-from meterline.trips import audit, csv_export, csv_import, keys
+from meterline.trips import audit, csv_export, csv_import, history, keys, spellings
 from meterline.trips.generator import random_trips
 from meterline.trips.store import TripStore
 
@@ -64,6 +64,19 @@ def trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every version of every trip, with the period in which it held."""
+    trips, feed = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trip_feed")
+    return history.write_history(trips, feed, scratch_path(spark, "trip-history"))
+
+
+def zone_spelling_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips with one spelling per zone, and return the zones and whether any changed."""
+    trips = read_table(spark, data_dir, "trips")
+    cleaned = spellings.write_cleaned(trips, scratch_path(spark, "cleaned-zones"))
+    return cleaned.select("trip_id", "pickup_zone", "dropoff_zone", "changed")
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated ids that would break the key if the whole feed were inserted."""
     trips, feed = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trip_feed")

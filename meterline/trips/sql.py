@@ -24,6 +24,18 @@ TRIPS_UPSERT = f"""
 SELECT * FROM trips ANTI JOIN trip_feed USING (trip_id)
 UNION ALL SELECT trip_id, {VALUES} FROM ({WINNING_MESSAGES})"""
 
+TRIP_VERSION_HISTORY = f"""
+WITH changes AS (
+    FROM (FROM trips UNION ALL BY NAME SELECT DISTINCT * FROM trip_feed WHERE trip_id IS NOT NULL)
+    WINDOW by_age AS (PARTITION BY trip_id ORDER BY changed_at NULLS FIRST, message_id NULLS FIRST)
+    QUALIFY ({VALUES}) IS DISTINCT FROM lag(({VALUES})) OVER by_age
+)
+SELECT trip_id, row_number() OVER by_age AS version_no, message_id, changed_at AS valid_from,
+       lead(changed_at) OVER by_age AS valid_to, lead(trip_id) OVER by_age IS NULL AS is_current,
+       {VALUES}
+FROM changes
+WINDOW by_age AS (PARTITION BY trip_id ORDER BY changed_at NULLS FIRST, message_id NULLS FIRST)"""
+
 KEY_VIOLATIONS = """
 SELECT trip_id,
        CASE WHEN trip_id IS NULL THEN 'null_key' WHEN bool_or(stored) THEN 'already_stored'

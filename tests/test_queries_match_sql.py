@@ -33,6 +33,7 @@ STATEMENTS = {
     "assign_ids": trips.NUMBERED_NEW_TRIPS,
     "append_new_trips": trips.APPEND_NEW_TRIPS,
     "trips_upsert": trips.TRIPS_UPSERT,
+    "trip_version_history": trips.TRIP_VERSION_HISTORY,
     "key_violations": trips.KEY_VIOLATIONS,
     "trip_id_gaps": trips.TRIP_ID_GAPS,
     "duplicate_trips": trips.DUPLICATE_TRIPS,
@@ -59,6 +60,8 @@ STATEMENTS = {
     "layout_by_time": plans.LAYOUT_BY_TIME,
     "layout_by_total": plans.LAYOUT_BY_TOTAL,
     "layout_refresh_after_append": plans.LAYOUT_REFRESH_AFTER_APPEND,
+    "layouts_follow_corrections": plans.LAYOUTS_FOLLOW_CORRECTIONS,
+    "layout_lifecycle": plans.LAYOUT_LIFECYCLE,
     "report_before_after_layouts": plans.REPORT_BEFORE_AFTER_LAYOUTS,
     "layout_choice_for_filters": plans.LAYOUT_CHOICE_FOR_FILTERS,
     "column_profile": profiling.COLUMN_PROFILE,
