@@ -6,38 +6,44 @@ standardised over all scored trips, and the score is their Euclidean length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.clock import minutes_between
 from meterline.models.duration import DurationModel
-from meterline.models.features import usable_trips
+from meterline.models.features import PLAUSIBLE_MINUTES
 from meterline.models.tariff import Tariff
 from meterline.operators.lookup import Lookup
-from meterline.trips.audit import in_range
+from meterline.sources.scratch import pin_as_table
+from meterline.trips.audit import passes
 
 _ROUTE = ["pickup_zone", "dropoff_zone"]
-# Fewer trips than this do not show what is usual for a route.
-_MIN_ROUTE_TRIPS = 5
+_VALUE_RULES = ("dropoff_before_pickup", "distance_range", "fare_range", "tip_range", "total_range")
+_USUAL_PER_ROUTE = ("log_miles", "extras")
 # No signal is scaled up from a spread below this, so that noise in clean data stays small.
 _MIN_SPREAD = 0.01
+# A trip that takes no time at all counts as taking a second, so that it has a logarithm.
+_LEAST_MINUTES = 1 / 60
 
 
 def score_trips(trips: DataFrame) -> DataFrame:
-    """Per trip within the ordinary ranges: ``anomaly_score``, ``main_signal`` and each signal.
+    """Per trip with no value out of range: ``anomaly_score``, ``main_signal`` and each signal.
 
     The signals are ``distance_for_route``, ``minutes_for_distance``, ``fare_for_meter``,
-    ``tip_for_payment`` and ``total_for_parts``. One that cannot be judged is 0.
+    ``tip_for_payment``, ``total_for_parts`` and ``route_rarity``. One that cannot be judged is 0.
+    Tariff and speeds are learnt from plausible durations only, but every duration is scored.
     """
-    optional = [F.isnull(name) | in_range(name) for name in ("tip_amount", "total_amount")]
-    residuals = _residuals(usable_trips(trips).where(optional[0] & optional[1]))
-    signals = residuals.columns[1:]
-    moments = residuals.agg(*[F.struct(F.avg(s), F.stddev_pop(s)) for s in signals]).first()
-    standardised = residuals.withColumns(
-        {
-            signal: (F.col(signal) - (mean or 0.0)) / max(spread or 0.0, _MIN_SPREAD)
-            for signal, (mean, spread) in zip(signals, moments)
-        }
-    ).fillna(0.0, signals)
+    residuals = _residuals(pin_as_table(_measured(trips.where(passes(*_VALUE_RULES)))))
+    signals = residuals.drop("trip_id", "flat_rate").columns
+    # Flat rates stray further from the meter than other fares, and are compared among themselves.
+    fare, is_flat = F.col("fare_for_meter"), F.col("flat_rate")
+    apart = {"fare_for_meter": F.when(~is_flat, fare), "flat_rate": F.when(is_flat, fare)}
+    standardised = (
+        _standardised(residuals.withColumns(apart), [*signals, "flat_rate"])
+        .withColumn("fare_for_meter", F.coalesce(fare, "flat_rate"))
+        .withColumn("route_rarity", F.greatest("route_rarity", F.lit(0.0)))
+        .fillna(0.0, signals)
+    )
     strongest = F.greatest(*map(F.abs, signals))
     return standardised.select(
         "trip_id",
@@ -47,34 +53,77 @@ def score_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def _residuals(scored: DataFrame) -> DataFrame:
-    tip, total = F.col("tip_amount").cast("double"), F.col("total_amount").cast("double")
-    measured = scored.withColumns(
-        {
-            "log_miles": F.log1p("trip_distance"),
-            "tip_share": tip / F.col("fare"),
-            "extras": total - F.col("fare") - tip,
-        }
-    )
-    routes = (
-        measured.dropna(subset=_ROUTE)
-        .groupBy(*_ROUTE)
-        .agg(
-            F.count("*").alias("route_trips"),
-            F.avg("log_miles").alias("usual_log_miles"),
-            F.avg("extras").alias("usual_extras"),
-        )
-        .where(F.col("route_trips") >= _MIN_ROUTE_TRIPS)
+def _measured(trips: DataFrame) -> DataFrame:
+    fare, tip, total = (F.col(f"{name}_amount") for name in ("fare", "tip", "total"))
+    return trips.select(
+        "trip_id",
+        *_ROUTE,
+        "pickup_datetime",
+        "trip_distance",
+        "payment_type",
+        minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime")).alias("minutes"),
+        fare.cast("double").alias("fare"),
+        F.log1p("trip_distance").alias("log_miles"),
+        (tip.cast("double") / fare).alias("tip_share"),
+        (total - fare - tip).cast("double").alias("extras"),
     )
+
+
+def _residuals(measured: DataFrame) -> DataFrame:
+    minutes, miles = F.col("minutes"), F.col("trip_distance")
+    complete = measured.dropna(subset=["trip_distance", "fare"])
+    usable = complete.where(minutes.between(*PLAUSIBLE_MINUTES))
+    tariff = Tariff.fit(usable)
+    by_route = measured.dropna(subset=_ROUTE).groupBy(*_ROUTE)
+    route_sums = [column for name in _USUAL_PER_ROUTE for column in _route_sums(name)]
+    routes = Lookup(by_route.agg(F.count("*").alias("route_trips"), *route_sums), _ROUTE)
     payments = measured.groupBy("payment_type").agg(F.avg("tip_share").alias("usual_tip_share"))
-    expected = DurationModel.fit(scored).predict(measured)
-    expected = Lookup(routes, _ROUTE).attach(expected, keep_unmatched=True)
+
+    expected = routes.attach(DurationModel.fit(usable).predict(measured), keep_unmatched=True)
+    pace = F.greatest(minutes, F.lit(_LEAST_MINUTES)) / F.col("predicted_minutes")
+    signals = {
+        "distance_for_route": _against_route("log_miles", routes.table),
+        "minutes_for_distance": F.when(minutes.isNotNull() & miles.isNotNull(), F.log(pace)),
+        "fare_for_meter": tariff.overcharge(),
+        "tip_for_payment": F.col("tip_share") - F.col("usual_tip_share"),
+        "total_for_parts": _against_route("extras", routes.table),
+        "route_rarity": -F.log("route_trips"),
+        "flat_rate": tariff.is_flat_rate(),
+    }
     expected = Lookup(payments, ["payment_type"]).attach(expected)
-    return expected.select(
-        "trip_id",
-        (F.col("log_miles") - F.col("usual_log_miles")).alias("distance_for_route"),
-        F.log(F.col("minutes") / F.col("predicted_minutes")).alias("minutes_for_distance"),
-        Tariff.fit(scored).overcharge().alias("fare_for_meter"),
-        (F.col("tip_share") - F.col("usual_tip_share")).alias("tip_for_payment"),
-        (F.col("extras") - F.col("usual_extras")).alias("total_for_parts"),
+    return expected.withColumns(signals).select("trip_id", *signals)
+
+
+def _route_sums(name: str) -> list[Column]:
+    sums = {"count": F.count(name), "sum": F.sum(name), "squares": F.sum(F.col(name) ** 2)}
+    return [value.alias(f"{name}_{part}") for part, value in sums.items()]
+
+
+def _against_route(name: str, routes: DataFrame) -> Column:
+    """How far a value lies from what the route's other trips predict, relative to their say.
+
+    The fewer they are, the more the prediction leans on the whole city and the less sure it is. So
+    even a route's only trip is judged, against the spread between routes.
+    """
+    count, total, squares = (F.col(f"{name}_{part}") for part in ("count", "sum", "squares"))
+    sums = F.sum(count), F.sum(total), F.sum(squares), F.sum(total * total / count), F.count("*")
+    trips, city_total, city_squares, explained, groups = routes.where(count > 0).agg(*sums).first()
+    if not trips:
+        return F.lit(None).cast("double")
+    city_mean = city_total / trips
+    within = max((city_squares - explained) / max(trips - groups, 1), _MIN_SPREAD**2)
+    between = max(city_squares / trips - city_mean**2 - within, _MIN_SPREAD**2)
+    city_weight = within / between
+    weight = F.greatest(count - 1, F.lit(0)) + city_weight
+    others = F.coalesce(total - F.col(name), F.lit(0.0))
+    return (F.col(name) - (others + city_weight * city_mean) / weight) / F.sqrt(1 + 1 / weight)
+
+
+def _standardised(rows: DataFrame, names: list[str]) -> DataFrame:
+    moments = rows.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in names]).first()
+    return rows.withColumns(
+        {
+            name: (F.col(name) - (mean or 0.0)) / max(spread or 0.0, _MIN_SPREAD)
+            for name, (mean, spread) in zip(names, moments)
+        }
     )

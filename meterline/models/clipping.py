@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import sys
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from decimal import Decimal
 from itertools import accumulate, count
 
@@ -22,7 +23,8 @@ from meterline import settings
 from meterline.operators.lookup import Lookup
 from meterline.operators.shaping import union_all
 from meterline.schemas import MONEY
-from meterline.sources.scratch import pin, pin_as_table
+from meterline.sources.folders import Folder
+from meterline.sources.scratch import pin, pin_as_table, workspace
 
 # Executors run helpers from this module, and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,29 +46,31 @@ def ordinary_fares(trips: DataFrame) -> DataFrame:
     counts = trips.where(F.col("fare_amount").isNotNull()).groupBy(*_ZONE, "fare_amount").count()
     cents = (F.col("fare_amount") * 100).cast("long")
     fares = pin(counts.select(*_ZONE, cents.alias("cents"), "count"))
-    limit = settings.TASK_MAX_ROWS.of(trips.sparkSession)
-    parts = []
+    with workspace(trips.sparkSession, "clipping") as passes:
+        parts = pin(union_all(_clipped_parts(fares, passes)))
+    return parts.groupBy(*_ZONE).agg(
+        F.sum("fare_count").alias("fare_count"),
+        F.max("kept_count").alias("kept_count"),
+        _money(F.max("lowest")).alias("min_kept"),
+        _money(F.max("highest")).alias("max_kept"),
+        (F.max("mean") / 100).alias("mean_kept"),
+        F.max("rounds").alias("rounds"),
+    )
+
+
+def _clipped_parts(fares: DataFrame, passes: Folder) -> Iterator[DataFrame]:
+    """Pass by pass, finish the zones that fit a task and take the others one step further."""
+    limit = settings.TASK_MAX_ROWS.of(fares.sparkSession)
     for steps_done in count():
         widths = fares.groupBy(*_ZONE).agg(F.count("*").alias("width"))
         wide = Lookup(widths.where(F.col("width") > limit).drop("width"), _ZONE)
         in_tasks = wide.not_matching(fares).groupBy(*_ZONE).applyInPandas(_clip_zone, _CLIPPED)
-        parts.append(in_tasks.withColumn("rounds", F.col("rounds") + steps_done))
+        yield in_tasks.withColumn("rounds", F.col("rounds") + steps_done)
         if not wide.row_count:
-            break
+            return
         outcome, fares = _clip_once(wide.matching(fares))
-        parts.append(outcome.withColumn("rounds", F.lit(steps_done)))
-    return (
-        union_all(parts)
-        .groupBy(*_ZONE)
-        .agg(
-            F.sum("fare_count").alias("fare_count"),
-            F.max("kept_count").alias("kept_count"),
-            _money(F.max("lowest")).alias("min_kept"),
-            _money(F.max("highest")).alias("max_kept"),
-            (F.max("mean") / 100).alias("mean_kept"),
-            F.max("rounds").alias("rounds"),
-        )
-    )
+        fares = pin_as_table(fares, passes)
+        yield outcome.withColumn("rounds", F.lit(steps_done))
 
 
 def _money(cents: Column) -> Column:
@@ -130,4 +134,4 @@ def _clip_once(fares: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .drop("settled")
     )
-    return outcome, pin_as_table(judged.where(goes_on).select(fares.columns))
+    return outcome, judged.where(goes_on).select(fares.columns)

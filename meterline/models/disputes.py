@@ -7,6 +7,7 @@ tariff, and then a logistic curve over how far a fare lies above it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +26,25 @@ def _inputs(tariff: Tariff) -> dict[str, Column]:
         "overcharge_step": F.floor(tariff.overcharge() * _STEPS_PER_UNIT),
         "at_night": ~F.hour("pickup_datetime").between(6, 21),
         "unmeasured": F.col("trip_distance") == 0,
+        "flat_rate": tariff.is_flat_rate(),
     }
 
 
 def _features() -> dict[str, Column]:
     # Without a measured distance every fare looks too high, which says nothing about the trip.
     step = F.when(F.col("unmeasured"), 0).otherwise(F.col("overcharge_step"))
-    overcharge = step / _STEPS_PER_UNIT
-    ramps = {
-        f"overcharge_from_{low}": F.least(F.greatest(overcharge, F.lit(low)), F.lit(high))
-        for low, high in zip(_KNOTS, _KNOTS[1:])
+    overcharge, is_flat = step / _STEPS_PER_UNIT, F.col("flat_rate")
+
+    def ramp(applies: Column, low: float, high: float) -> Column:
+        value = F.when(applies, overcharge).otherwise(0.0)
+        return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+    return {
+        **{f"overcharge_from_{low}": ramp(~is_flat, low, high) for low, high in pairwise(_KNOTS)},
+        # Whether a flat rate above the meter is resented as well is for the data to say.
+        "flat_rate_overcharge": ramp(is_flat, _KNOTS[0], _KNOTS[-1]),
+        **{name: F.col(name) for name in ("at_night", "unmeasured", "flat_rate")},
     }
-    return {**ramps, "at_night": F.col("at_night"), "unmeasured": F.col("unmeasured")}
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterline import settings
 from meterline.operators.grouping import sum_per_key
 from meterline.operators.lookup import Lookup
-from meterline.sources.scratch import pin, pin_as_table
+from meterline.sources.scratch import pin, pin_as_table, workspace
 
 _RANKS = "zone_name string, pickups long, dropoffs long, flow_rank double"
 
@@ -63,11 +63,12 @@ def _iterate_with_joins(routes: DataFrame, follow: float, tolerance: float) -> D
     zones = pin(sum_per_key(starts.union(ends), ["zone_name"]))
     size = zones.count()
     ranks, moved = zones.withColumn("flow_rank", F.lit(1 / size)), math.inf
-    while moved > tolerance:
-        ranks = pin_as_table(_step(ranks, routes, follow, size))
-        movement = ranks.agg(F.sum(F.abs(F.col("flow_rank") - F.col("earlier")))).first()[0]
-        moved = min(movement, moved * follow)
-    return ranks.drop("earlier")
+    with workspace(routes.sparkSession, "flow") as passes:
+        while moved > tolerance:
+            ranks = pin_as_table(_step(ranks, routes, follow, size), passes)
+            movement = ranks.agg(F.sum(F.abs(F.col("flow_rank") - F.col("earlier")))).first()[0]
+            moved = min(movement, moved * follow)
+        return pin(ranks.drop("earlier"))
 
 
 def _step(ranks: DataFrame, routes: DataFrame, follow: float, size: int) -> DataFrame:

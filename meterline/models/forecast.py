@@ -3,13 +3,16 @@
 A single zone's days are too noisy to show a weekly or yearly rhythm, so both are learnt from the
 whole city. A forecast is the zone's mean day, times the city's factor for that weekday, times the
 city's factor for the season: the weeks just past, and the same weeks a year before.
+
+Revenue is learnt as the number of trips times a median of mean totals. A keying error spoils the
+mean of its own day or week, but not that median, whatever the currency or the level of prices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from statistics import fmean
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +23,8 @@ from meterline.schemas import MONEY_SUM
 from meterline.sources.scratch import pin
 
 _SEASON_DAYS = 28
-# A trip counts with at most this much when learning, so that a keying error is not forecast.
-_BELIEVABLE_TOTAL = 500
+# A day's usual total is the median over the same weekday this many weeks before and after it.
+_NEARBY_WEEKS = 4
 
 
 def forecast_zones(trips: DataFrame, year: int, days: int = 28) -> DataFrame:
@@ -32,12 +35,17 @@ def forecast_zones(trips: DataFrame, year: int, days: int = 28) -> DataFrame:
     span = picked_up_in(trips, TimeRange(history[0], horizon[-1] + timedelta(1)))
     daily = pin(_daily_revenue(span))
 
+    sums = [F.sum("priced").alias("priced"), F.sum("revenue").cast("double").alias("revenue")]
     # One row per day of the year.
-    city = daily.where(is_history).groupBy(day).agg(F.sum("ordinary_revenue").cast("double"))
-    factors = _city_factors(dict(city.collect()), history, horizon)
-    mean_day = F.greatest(F.sum("ordinary_revenue").cast("double") / len(history), F.lit(0.0))
+    city = daily.where(is_history & (F.col("priced") > 0)).groupBy(day).agg(*sums).collect()
+    factors = _city_factors(_usual_revenue(city), history, horizon)
+    week = F.floor(F.unix_date(day) / 7).alias("week")
+    usual_total = F.median(F.try_divide("revenue", "priced"))
+    mean_day = F.greatest(F.sum("priced") / len(history) * usual_total, F.lit(0.0))
     forecasts = (
         daily.where(is_history)
+        .groupBy("pickup_zone", week)
+        .agg(*sums)
         .groupBy("pickup_zone")
         .agg(mean_day.alias("mean_day"))
         .select("pickup_zone", "mean_day", F.posexplode(F.lit(factors)).alias("ahead", "factor"))
@@ -59,15 +67,24 @@ def forecast_zones(trips: DataFrame, year: int, days: int = 28) -> DataFrame:
 
 
 def _daily_revenue(trips: DataFrame) -> DataFrame:
-    """Per zone and day, the exact ``revenue`` and the ``ordinary_revenue`` to learn from."""
-    total = F.coalesce("total_amount", F.lit(0))
-    believable = F.least(F.greatest(total, F.lit(-_BELIEVABLE_TOTAL)), F.lit(_BELIEVABLE_TOTAL))
+    """Per zone and day, the exact ``revenue`` and the number of ``priced`` trips."""
     day = day_of(F.col("pickup_datetime")).alias("forecast_date")
     return trips.groupBy("pickup_zone", day).agg(
-        F.sum("total_amount").alias("revenue"), F.sum(believable).alias("ordinary_revenue")
+        F.sum("total_amount").alias("revenue"), F.count("total_amount").alias("priced")
     )
 
 
+def _usual_revenue(city: Sequence[tuple[date, int, float]]) -> dict[date, float]:
+    """Each day's trips, valued at what a trip usually brings on such a day."""
+    mean_total = {day: revenue / trips for day, trips, revenue in city}
+
+    def usual_total(day: date) -> float:
+        nearby = (day + timedelta(weeks=n) for n in range(-_NEARBY_WEEKS, _NEARBY_WEEKS + 1))
+        return median(mean_total[other] for other in nearby if other in mean_total)
+
+    return {day: trips * usual_total(day) for day, trips, _ in city}
+
+
 def _days_from(first: date, end: date) -> list[date]:
     return [first + timedelta(offset) for offset in range((end - first).days)]
 

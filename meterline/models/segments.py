@@ -1,62 +1,94 @@
 """Kinds of trips, found by k-means over standardised distance, duration and fare.
 
-The many early iterations only need a rough picture, so MLlib runs them on a sample of fixed size.
-Lloyd's steps over all trips then go on until hardly any trip would change its segment.
+The many early iterations run on a fine grid, each of whose cells holds the number and the mean of
+its trips. Every trip thus has its say, in one scan and whatever the partitioning. Lloyd's steps
+over the trips themselves then go on until hardly any would change its segment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.draws import uniform
 from meterline.models.features import usable_trips, variance
-from meterline.sources.scratch import pin
 
 Centres = Sequence[Sequence[float]]
 
 _AXES = ("trip_distance", "minutes", "fare")
-_SEEDING_TRIPS = 20_000
-_SETTLED_SHARE = 0.985
+# At most this number cubed of cells are collected, however many trips there are.
+_CELLS_PER_AXIS = 48
+_STARTS = 4
+_MAX_CELL_STEPS = 200
 # Sums of doubles differ in their last bits with the partitioning; the result must not.
 _DIGITS = 9
 
 
-def segment_trips(trips: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
-    """Each usable trip's ``segment_no``, numbered from 1 by ascending mean fare."""
+def segment_trips(
+    trips: DataFrame, segments: int = 8, seed: int = 0, settled_share: float = 0.995
+) -> DataFrame:
+    """Each usable trip's ``segment_no``, numbered from 1 by ascending mean fare.
+
+    At least ``settled_share`` of the trips are nearest to their own segment's mean; 1 asks for all.
+    """
     usable = usable_trips(trips)
-    count, *variances = usable.agg(F.count("*"), *map(variance, _AXES)).first()
+    spreads = [F.struct(variance(axis), F.min(axis), F.max(axis)) for axis in _AXES]
+    count, *spreads = usable.agg(F.count("*"), *spreads).first()
     if not count:
         return usable.select("trip_id", F.lit(1).alias("segment_no"))
-    scales = [round(value**-0.5, _DIGITS) if value else 0.0 for value in variances]
-    points = usable.select(
-        "trip_id", *[(F.col(axis) * scale).alias(axis) for axis, scale in zip(_AXES, scales)]
-    )
-    centres, means = _settle(points, _seed_centres(points, count, segments, seed), segments)
+    scaled, extents = {}, []
+    for axis, (spread, lowest, highest) in zip(_AXES, spreads):
+        scale = round(spread**-0.5, _DIGITS) if spread else 0.0
+        scaled[axis] = (F.col(axis) - lowest) * scale
+        extents.append((highest - lowest) * scale or 1.0)
+    points = usable.withColumns(scaled).select("trip_id", *_AXES)
+    centres = _fit_cells(*_cells(points, extents), segments, seed)
+    centres, means = _settle(points, centres, segments, min(settled_share, 1))
     by_fare = sorted(range(len(centres)), key=lambda index: means[index][::-1])
     numbers = [by_fare.index(index) + 1 for index in range(len(centres))]
     assigned = _with_nearest(points, centres, "nearest")
     return assigned.select("trip_id", F.get(F.lit(numbers), "nearest").alias("segment_no"))
 
 
-def _seed_centres(points: DataFrame, count: int, segments: int, seed: int) -> Centres:
-    sample = points.where(uniform("trip_id", seed, "segment seeds") < _SEEDING_TRIPS / count)
-    weighted = sample.groupBy(F.array(*_AXES).alias("point")).count()
-    # MLlib's seeding depends on the order of its input, so the sample is put in a fixed one.
-    ordered = pin(weighted.repartition(1).sortWithinPartitions("point"))
-    few = [row["point"] for row in ordered.take(segments + 1)]
-    if len(few) <= segments:
-        return few
-    solver = KMeans(k=segments, weightCol="count", seed=seed, maxIter=30, tol=0.02)
-    model = solver.fit(ordered.withColumn("features", array_to_vector("point")))
-    return [centre.round(_DIGITS).tolist() for centre in model.clusterCenters()]
-
-
-def _settle(points: DataFrame, centres: Centres, segments: int) -> tuple[Centres, Centres]:
+def _cells(points: DataFrame, extents: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the number of trips of every cell that has any."""
+    cell = [
+        F.least(F.floor(F.col(axis) / extent * _CELLS_PER_AXIS), F.lit(_CELLS_PER_AXIS - 1))
+        for axis, extent in zip(_AXES, extents)
+    ]
+    # Decimals add up to the same sum in any order.
+    sums = [F.sum(F.col(axis).cast(f"decimal(18,{_DIGITS})")).cast("double") for axis in _AXES]
+    cells = np.array(sorted(points.groupBy(*cell).agg(*sums, F.count("*")).collect()))
+    return cells[:, len(cell) : -1] / cells[:, -1:], cells[:, -1]
+
+
+def _fit_cells(cells: np.ndarray, weights: np.ndarray, segments: int, seed: int) -> Centres:
+    """The best of a few runs of weighted k-means, each from its own k-means++ start."""
+    rng, fits = np.random.default_rng(seed), []
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return sum((own - other[:, None]) ** 2 for own, other in zip(cells.T, centres.T))
+
+    for _ in range(_STARTS):
+        centres, odds = cells[:0], weights
+        while len(centres) < segments and odds.any():
+            centres = np.vstack([centres, rng.choice(cells, p=odds / odds.sum())])
+            odds = weights * distances(centres).min(axis=0)
+        for _ in range(_MAX_CELL_STEPS):
+            nearest = distances(centres).argmin(axis=0)
+            *sums, sizes = (np.bincount(nearest, weights * values) for values in (*cells.T, 1))
+            earlier, centres = centres, np.array(sums).T[sizes > 0] / sizes[sizes > 0, None]
+            if np.array_equal(earlier, centres):
+                break
+        fits.append((weights @ distances(centres).min(axis=0), centres.round(_DIGITS).tolist()))
+    return min(fits)[1]
+
+
+def _settle(
+    points: DataFrame, centres: Centres, segments: int, settled_share: float
+) -> tuple[Centres, Centres]:
     """Centres under which nearly every trip is closest to its own segment's mean, and the means."""
     earlier: Centres | None = None
     while True:
@@ -64,7 +96,7 @@ def _settle(points: DataFrame, centres: Centres, segments: int) -> tuple[Centres
         if len(means) < segments and (farthest := _farthest_point(points, centres)):
             # An empty segment starts again at the trip that is served worst.
             earlier, centres = None, [*means, farthest]
-        elif earlier and stayed >= _SETTLED_SHARE:
+        elif earlier and stayed >= settled_share:
             return earlier, centres
         else:
             earlier, centres = (centres if len(means) == len(centres) else None), means

@@ -6,7 +6,8 @@ those in one scan with mergeable, numerically stable updates, for any number of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,10 @@ PRICES = ("base_fare", "per_mile", "per_minute")
 _COLLINEAR = 1e-12
 # Below this share of unexplained variance, subtracting moments leaves too few digits.
 _NEARLY_EXACT = 1e-6
-# A single fare on more than this share of all trips is taken to be a flat rate.
-_FLAT_RATE_SHARE = 0.01
+# A flat rate is this many times as common as any fare near it, and no rarity itself.
+_FLAT_RATE_PEAK = 3
+_FLAT_RATE_MIN_TRIPS = 30
+_NEARBY_FARES = 0.1
 
 
 def zone_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
@@ -58,15 +61,30 @@ class Tariff:
         prices = [fit[name] for name in PRICES]
         if None in prices:
             prices = [fit["mean_fare"] or 0.0, 0.0, 0.0]
-        fares = usable.groupBy("fare").count()
-        flat = fares.where(F.col("count") > fit["trip_count"] * _FLAT_RATE_SHARE).collect()
-        return cls(*prices, tuple(sorted(row["fare"] for row in flat)))
+        # Usable fares lie in a fixed range of whole cents, so there are at most about 8,000.
+        trips_by_fare = dict(usable.groupBy("fare").count().collect())
+        return cls(*prices, tuple(_peaks(trips_by_fare)))
 
     def overcharge(self) -> Column:
-        """The logarithm of a usable trip's fare over its metered fare; 0 for a flat rate."""
+        """The logarithm of a trip's fare over its metered fare; null if an input is."""
         metered = _metered(F.lit(self.base_fare), F.lit(self.per_mile), F.lit(self.per_minute))
-        ratio = F.col("fare") / F.greatest(metered, F.lit(1.0))
-        return F.when(F.col("fare").isin(list(self.flat_rates)), 0.0).otherwise(F.log(ratio))
+        return F.log(F.col("fare") / F.when(metered < 1, 1.0).otherwise(metered))
+
+    def is_flat_rate(self) -> Column:
+        """Whether a trip's fare is a flat rate, which follows the meter less closely."""
+        return F.coalesce(F.col("fare").isin(list(self.flat_rates)), F.lit(False))
+
+
+def _peaks(trips_by_fare: Mapping[float, int]) -> Iterator[float]:
+    """The fares far more common than all within a tenth of them, and the next on each side."""
+    fares = sorted(trips_by_fare)
+    counts = [trips_by_fare[fare] for fare in fares]
+    for at, fare in enumerate(fares):
+        first = min(bisect_left(fares, fare * (1 - _NEARBY_FARES)), max(at - 1, 0))
+        end = max(bisect_right(fares, fare * (1 + _NEARBY_FARES)), at + 2)
+        rival = max(counts[first:at] + counts[at + 1 : end], default=0)
+        if counts[at] >= max(_FLAT_RATE_PEAK * rival, _FLAT_RATE_MIN_TRIPS):
+            yield fare
 
 
 def _metered(base_fare: Column, per_mile: Column, per_minute: Column) -> Column:

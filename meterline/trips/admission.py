@@ -19,7 +19,8 @@ from meterline.operators.grouping import sum_per_key
 from meterline.operators.lookup import Lookup
 from meterline.operators.ordering import SLICE, Slices
 from meterline.operators.shaping import union_all
-from meterline.sources.scratch import pin, pin_as_table
+from meterline.sources.folders import Folder
+from meterline.sources.scratch import pin, pin_as_table, workspace
 
 ACCEPTED = "accepted"
 # A batch that spans slices takes the greatest of its verdicts.
@@ -43,10 +44,11 @@ def batch_outcomes(stored: DataFrame, feed: DataFrame) -> DataFrame:
         ["batch_id"],
     )
     contested = batches.attach(claims.where(F.col("batches") > 1)).where(F.isnull("fault"))
-    beaten = [
-        losers.withColumns({"row_count": F.lit(0), "fault": F.lit("existing_key")})
-        for losers in _beaten_batches(pin(contested.select("batch_id", "trip_id")))
-    ]
+    with workspace(feed.sparkSession, "admission") as passes:
+        beaten = [
+            losers.withColumns({"row_count": F.lit(0), "fault": F.lit("existing_key")})
+            for losers in _beaten_batches(pin(contested.select("batch_id", "trip_id")), passes)
+        ]
     return (
         union_all([batches.table, *beaten])
         .groupBy("batch_id")
@@ -73,7 +75,7 @@ def _claims(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return shared_ids.attach(claims, keep_unmatched=True)
 
 
-def _beaten_batches(claims: DataFrame) -> Iterator[DataFrame]:
+def _beaten_batches(claims: DataFrame, passes: Folder) -> Iterator[DataFrame]:
     """Pass by pass, the batches that lose an id to an earlier accepted batch."""
     while not claims.isEmpty():
         slices = Slices.cut(claims, ["batch_id", "trip_id"])
@@ -87,7 +89,7 @@ def _beaten_batches(claims: DataFrame) -> Iterator[DataFrame]:
         lost = Lookup(won, ["trip_id"]).matching(waiting).select("batch_id").distinct()
         losers = Lookup(lost, ["batch_id"])
         yield losers.table
-        claims = pin_as_table(losers.not_matching(waiting))
+        claims = pin_as_table(losers.not_matching(waiting), passes)
 
 
 def _verdicts(slices: Slices) -> DataFrame:

@@ -29,6 +29,12 @@ def _violations() -> dict[str, Column]:
     }
 
 
+def passes(*rule_names: str) -> Column:
+    """Whether a trip violates none of the named rules, or else none at all."""
+    rules = _violations()
+    return ~F.greatest(F.lit(False), *[rules[name] for name in rule_names or rules])
+
+
 def rule_violations(trips: DataFrame) -> DataFrame:
     """Per rule, the trips checked, unchecked and in violation, from one scan."""
     rules = _violations()
@@ -49,8 +55,9 @@ def rule_violations(trips: DataFrame) -> DataFrame:
 def duplicates(trips: DataFrame) -> DataFrame:
     """The trips that equal one with a lower id in all other columns, with that original.
 
-    Only an eight-byte fingerprint of each trip is shuffled. Trips that share a fingerprint are
-    then compared by their values, so a collision cannot make a false copy.
+    Repeats are found by shuffling an eight-byte fingerprint of each trip. Whole trips are shuffled
+    only if too many fingerprints repeat to broadcast them. Trips that share a fingerprint are then
+    compared by their values, so a collision cannot make a false copy.
     """
     values = TRIP_VALUES.names
     marked = trips.withColumn("fingerprint", F.xxhash64(*values))

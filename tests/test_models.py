@@ -5,22 +5,24 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from meterline import settings
-from meterline.models import queries
+from meterline.models import queries, segments
 from meterline.models.clipping import ordinary_fares
 from meterline.models.disputes import held_out_risks
 from meterline.models.duration import estimate_durations
 from meterline.models.flow import flow_ranks
 from meterline.models.forecast import forecast_zones
-from meterline.models.segments import segment_trips
 from meterline.models.tariff import zone_tariffs
 from meterline.schemas import TRIPS
 from meterline.sources.datasets import read_table
+from meterline.sources.scratch import shared_folder
+from meterline.trips import audit
 from tests.odd_tables import ZONES, random_trip
 from tests.support import (
     NOON,
@@ -131,10 +133,27 @@ def test_durations_beat_the_median_on_held_out_trips(spark, learnable_dir):
     assert (actual - held_out["predicted_minutes"]).abs().mean() <= 0.6 * baseline
 
 
+def with_amounts(data_dir, folder, name, change):
+    """A data folder whose trips have other amounts in one column."""
+    rows = stored_rows(data_dir, "trips")
+    changed = [{**row, name: row[name] and round(change(row[name]), 2)} for row in rows]
+    return write_tables(folder, trips=changed)
+
+
 def test_dispute_risks_rank_and_calibrate_on_held_out_trips(spark, learnable_dir):
-    paid = by_id(run_sql(learnable_dir, f"{USABLE} AND payment_type IS NOT NULL"))
+    assert_good_risks(spark, learnable_dir)
+
+
+@pytest.mark.parametrize("step", [Decimal("0.5"), Decimal(1)])
+def test_dispute_risks_hold_when_fares_come_in_coarse_steps(spark, sample_dir, tmp_path, step):
+    rounded = with_amounts(sample_dir, tmp_path, "fare_amount", lambda x: round(x / step) * step)
+    assert_good_risks(spark, rounded)
+
+
+def assert_good_risks(spark, data_dir):
+    paid = by_id(run_sql(data_dir, f"{USABLE} AND payment_type IS NOT NULL"))
     disputed, is_held_out = paid["payment_type"] == "dispute", paid.index % 5 == 0
-    result = by_id(queries.dispute_risk_model(spark, learnable_dir))
+    result = by_id(queries.dispute_risk_model(spark, data_dir))
     assert result["disputed"].equals(disputed[is_held_out])
 
     actual, risk = result["disputed"], result["risk"]
@@ -158,8 +177,8 @@ def test_predictions_stay_in_range_on_odd_and_tiny_tables(spark, odd_dir, tmp_pa
     minutes = by_id(queries.trip_duration_model(spark, data_dir))["predicted_minutes"]
     assert minutes.between(1, 180).all()
     assert by_id(queries.dispute_risk_model(spark, data_dir))["risk"].between(0, 1).all()
-    segments = by_id(queries.trip_segments(spark, data_dir))["segment_no"]
-    assert segments.index.equals(usable.index) and segments.between(1, 8).all()
+    kinds = by_id(queries.trip_segments(spark, data_dir))["segment_no"]
+    assert kinds.index.equals(usable.index) and kinds.between(1, 8).all()
     scores = by_id(queries.trip_anomaly_scores(spark, data_dir))["anomaly_score"]
     assert np.isfinite(scores).all()
     forecasts = column(queries.zone_revenue_forecast(spark, data_dir), "forecast_revenue")
@@ -167,13 +186,23 @@ def test_predictions_stay_in_range_on_odd_and_tiny_tables(spark, odd_dir, tmp_pa
 
 
 def test_the_forecast_beats_zero_and_the_last_week(spark, learnable_dir):
+    assert_good_forecast(spark, learnable_dir)
+
+
+@pytest.mark.parametrize("factor", [Decimal(100), Decimal("0.01")])
+def test_the_forecast_holds_at_any_level_of_prices(spark, sample_dir, tmp_path, factor):
+    rescaled = with_amounts(sample_dir, tmp_path, "total_amount", lambda total: total * factor)
+    assert_good_forecast(spark, rescaled)
+
+
+def assert_good_forecast(spark, data_dir):
     daily = defaultdict(Decimal)
-    for row in stored_rows(learnable_dir, "trips"):
+    for row in stored_rows(data_dir, "trips"):
         if row["pickup_datetime"]:
             daily[row["pickup_zone"], row["pickup_datetime"].date()] += row["total_amount"] or 0
     zones = {zone for zone, day in daily if day.year == 2023}
     days = [date(2024, 1, 1) + timedelta(ahead) for ahead in range(28)]
-    report = tuples(queries.zone_revenue_forecast(spark, learnable_dir))
+    report = tuples(queries.zone_revenue_forecast(spark, data_dir))
     outcomes = [(zone, day, daily[zone, day]) for zone in zones for day in days]
     assert Counter(row[:3] for row in report) == Counter(outcomes)
 
@@ -182,21 +211,21 @@ def test_the_forecast_beats_zero_and_the_last_week(spark, learnable_dir):
     for baseline in (0, np.array(last_week, float)):
         assert ((forecast - actual) ** 2).sum() < ((baseline - actual) ** 2).sum()
 
-    only_2023 = read_table(spark, learnable_dir, "trips").where(F.year("pickup_datetime") == 2023)
+    only_2023 = read_table(spark, data_dir, "trips").where(F.year("pickup_datetime") == 2023)
     blind = forecast_zones(only_2023, 2023).drop("actual_revenue")
     assert_same_rows(blind, [(zone, day, value) for zone, day, _, value in report])
 
 
 def assert_good_segments(data_dir, result):
     usable = by_id(run_sql(data_dir, USABLE))
-    segments = by_id(result)["segment_no"]
+    kinds = by_id(result)["segment_no"]
     points = usable[["trip_distance", "minutes", "fare"]]
     points = (points / points.std(ddof=0).replace(0, np.inf)).to_numpy()
-    assert segments.index.equals(usable.index) and set(segments) == set(range(1, 9))
-    means = np.array([points[segments == number].mean(axis=0) for number in range(1, 9)])
+    assert kinds.index.equals(usable.index) and set(kinds) == set(range(1, 9))
+    means = np.array([points[kinds == number].mean(axis=0) for number in range(1, 9)])
     assert (np.diff(means[:, 2]) >= -1e-9).all()
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
-    own = distances[np.arange(len(points)), segments - 1]
+    own = distances[np.arange(len(points)), kinds - 1]
     assert (own <= distances.min(axis=1)).mean() >= 0.97
     assert own.sum() <= 0.15 * ((points - points.mean(axis=0)) ** 2).sum()
 
@@ -205,16 +234,46 @@ def test_segments_are_tight_settled_and_repeatable(spark, learnable_dir):
     result = queries.trip_segments(spark, learnable_dir)
     assert_good_segments(learnable_dir, result)
     reordered = read_table(spark, learnable_dir, "trips").repartition(3)
-    assert_same_rows(segment_trips(reordered), result)
+    assert_same_rows(segments.segment_trips(reordered), result)
 
 
 def test_all_segments_are_used_even_if_seeded_from_one_point(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("meterline.models.segments._SEEDING_TRIPS", 20)
+    monkeypatch.setattr("meterline.models.segments._CELLS_PER_AXIS", 1)
     rare = [metered(-n, 3.0 * n, 20, 20) for n in range(1, 10)]
     data_dir = write_tables(tmp_path, trips=[*rare, *map(trip, range(3_000))])
     assert_good_segments(data_dir, queries.trip_segments(spark, data_dir))
 
 
+def test_every_usable_trip_weighs_in_from_the_start(spark, sample_dir, monkeypatch):
+    fit, weighed = segments._fit_cells, []
+
+    def recording(cells, weights, *others):
+        weighed.append(weights.sum())
+        return fit(cells, weights, *others)
+
+    monkeypatch.setattr(segments, "_fit_cells", recording)
+    queries.trip_segments(spark, sample_dir)
+    assert weighed == [run_sql(sample_dir, USABLE).num_rows]
+
+
+def test_every_trip_that_passes_the_audit_is_scored(spark, sample_dir, tmp_path):
+    def ride(trip_id, miles, minutes, fare, **values):
+        return metered(trip_id, miles, minutes, fare, tip_amount=0, total_amount=fare, **values)
+
+    impossible = [ride(-1, 25.0, 0.5, 60), ride(-2, 0.5, 600, 7), ride(-3, 3.0, 0, 14)]
+    one_off = ride(-4, 3.0, 13, 14, dropoff_zone="nowhere else")
+    common = [ride(-number, 3.0, 13, 14) for number in range(10, 410)]
+    unknown = {**dict.fromkeys(TRIPS.names), "trip_id": -5}
+    rows = [*stored_rows(sample_dir, "trips"), *impossible, one_off, *common, unknown]
+    data_dir = write_tables(tmp_path, trips=rows)
+    scores = by_id(queries.trip_anomaly_scores(spark, data_dir))["anomaly_score"]
+
+    passing = read_table(spark, data_dir, "trips").where(audit.passes())
+    assert set(column(passing, "trip_id")) <= set(scores.index)
+    assert (scores.rank(pct=True)[[-1, -2, -3]] > 0.99).all()
+    assert scores[-4] > scores[-10] and scores[-5] == 0
+
+
 def test_planted_oddities_score_highest_for_the_right_reason(spark, sample_dir, tmp_path):
     def ride(trip_id, miles=3.0, minutes=13, fare=14, tip=0, extras=0):
         return metered(
@@ -296,5 +355,8 @@ def test_flow_ranks_of_a_graph_too_large_for_a_task(spark, configure):
     rng = random.Random(8)
     starts, ends = ["a", "b", "", None], ["a", "", "dead end"]
     rows = [trip(pickup_zone=rng.choice(starts), dropoff_zone=rng.choice(ends)) for _ in range(60)]
+    scratch = shared_folder(spark).removeprefix("file:")
+    before = set(Path(scratch).rglob("*.parquet"))
     ranks = flow_ranks(frame(spark, TRIPS, rows), follow=0.5, tolerance=1e-10)
     assert_same_rows(ranks, solved_flow(rows, follow=0.5), tolerance=1e-9)
+    assert set(Path(scratch).rglob("*.parquet")) == before
