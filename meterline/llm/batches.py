@@ -8,9 +8,20 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD = 32
+_SPARK_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def ask_for_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session has its own setting.
+
+    Every task holds several copies of a batch outside the heap, which adds up at Spark's default.
+    """
+    if spark.conf.get(_SPARK_BATCH_BYTES, None) is None:
+        spark.conf.set(_SPARK_BATCH_BYTES, BATCH_BYTES)
 
 
 def by_size(

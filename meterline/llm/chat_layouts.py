@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from meterline.llm.batches import ask_for_small_batches
 from meterline.llm.carrying import packed, unpacked
 from meterline.llm.words import let, or_empty
 from meterline.operators.ordering import nulls_last, with_position
@@ -106,6 +107,7 @@ def with_canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> Data
     turns. Null roles and texts are empty. This takes one scan and no shuffle: repeated rows stay,
     no rows give no rows, and a result replaces an input column of its name.
     """
+    ask_for_small_batches(records.sparkSession)
     known = sorted({path.rstrip("?") for steps in layouts.values() for path in _paths(steps)})
     paths = F.array_intersect(F.lit(known), field_paths(F.col("record")))
     fingerprint = F.sha2(F.array_join(paths, "\n"), 256).alias("fingerprint")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.batches import by_size, bytes_of, ranges
+from meterline.llm.batches import ask_for_small_batches, by_size, bytes_of, ranges
 from meterline.llm.carrying import packed, unpacked
 from meterline.llm.optimizer import Adam
 from meterline.llm.words import or_empty
@@ -184,5 +184,6 @@ def with_quality_score(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         parts = by_size([pa.record_batch({"text": texts})], "text")
         return pa.array(np.concatenate([[], *(network.score(part["text"]) for part in parts)]))
 
+    ask_for_small_batches(docs.sparkSession)
     score = F.arrow_udf(scores, "double")(or_empty("text"))
     return unpacked(docs.select(packed(docs), score.alias("score")), "score")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.batches import by_size
+from meterline.llm.batches import ask_for_small_batches, by_size
 from meterline.llm.carrying import packed, unpacked
 from meterline.llm.crf import RESTING_TAG, RULED_OUT, Crf
 from meterline.llm.secret_features import Tokens
@@ -109,6 +109,7 @@ def with_secret_spans(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
         found = (_spans(part["text"].to_pylist(), tagger) for part in parts)
         return pa.array([spans for part in found for spans in part], _SPANS)
 
+    ask_for_small_batches(docs.sparkSession)
     secrets = F.arrow_udf(scan, "array<struct<kind: string, start: int, end: int>>")
     scanned = docs.select(packed(docs), secrets(or_empty("text")).alias("secrets"))
     return unpacked(scanned, "secrets")
