@@ -7,6 +7,7 @@ those are. Empty tables pass through, and each operator states what it does with
 
 from __future__ import annotations
 
+import argparse
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token shards into the shared folder, and list each copy of a document in them."""
-    target = scratch_path(spark, "tokens")
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write token shards, by default into the shared folder, and list each document in them."""
+    target = target or scratch_path(spark, "tokens")
     logger.info("Writing token shards to %s", target)
     return encode_and_list(docs, target)
 
@@ -58,10 +61,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    *preparing, (_, encode) = STAGES
     docs = read_corpus(spark, sf_dir)
     with workspace(spark, "pipeline") as between_stages:
-        for _, stage in STAGES[:-1]:
+        for _, stage in preparing:
             docs = pin_as_table(stage(spark, docs, sf_dir), between_stages)
-        return pin_as_table(STAGES[-1][1](spark, docs, sf_dir))
+        return pin_as_table(encode(spark, docs, sf_dir, target))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="a folder with documents and benchmark")
+    parser.add_argument("--target", required=True, help="a new folder for the token shards")
+    args = parser.parse_args()
+    listed = run(build_session("corpus-pipeline"), args.source, args.target)
+    listed.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
