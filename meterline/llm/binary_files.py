@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.batches import by_size
+from meterline.llm.batches import ask_for_small_batches, by_size
 from meterline.sources.folders import Folder, as_glob
 
 _PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
@@ -23,6 +23,7 @@ _GZIP_FORMAT = 31
 
 def read_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The ``path`` and ``content`` of the named files, and of those in the named folders."""
+    ask_for_small_batches(spark)
     files = spark.read.format("binaryFile").load([as_glob(str(path)) for path in paths])
     return files.select("path", "content")
 

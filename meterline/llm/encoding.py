@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, pairwise
+import re
+from itertools import chain, count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from meterline.llm.batches import bytes_of, ranges
 
 # The bytes with which a Unicode white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_MAX_REMEMBERED_BYTES = 8 << 20
+_MAX_REMEMBERED_WORDS = 650_000
 _WORDS_PER_CALL = 256
+# An added token that no cut can fall into: visible ASCII without a comma or full stop.
+_UNCUT_TOKEN = r"[!-+\-/-~]+"
 
 
 def encoder_for(definition: str) -> TextEncoder:
@@ -32,9 +34,8 @@ def encoder_for(definition: str) -> TextEncoder:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and all(
-            token["content"].isascii()
-            and token["content"].split() == [token["content"]]
-            and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch(_UNCUT_TOKEN, token["content"])
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in parts["added_tokens"]
         )
     )
@@ -65,8 +66,9 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Asks a byte-level BPE tokenizer about each distinct word only once.
 
-    Such a tokenizer always starts anew at the last white space before a word. Texts can therefore
-    be cut there, and the pieces encoded in any order and remembered, without changing an id.
+    Such a tokenizer always starts anew at the last white space before a word, and at punctuation
+    after a letter. Texts can therefore be cut there, and the pieces encoded in any order and
+    remembered, without changing an id.
     """
 
     def __init__(self, definition: str) -> None:
@@ -80,18 +82,22 @@ class WordEncoder(TextEncoder):
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
+        if len(self._entries) > _MAX_REMEMBERED_WORDS:
             self._forget()
         data, offsets = bytes_of(texts)
         is_cut = self._cuts(data, offsets)
         is_cut[offsets] = True
+        is_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+        is_cut[1:-1] |= is_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
         cuts = np.flatnonzero(is_cut)
         buffers = map(pa.py_buffer, (cuts, data))
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
 
-        entries = pc.index_in(pieces.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._entries.get, distinct, repeat(-1)), np.int64)
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        entries[unknown] = len(self._entries) + np.arange(len(unknown))
+        self._entries.update(zip(distinct[unknown], count(len(self._entries))))
         self._learn(pieces.dictionary.take(unknown))
 
         words = pieces.indices.to_numpy()
@@ -118,9 +124,8 @@ class WordEncoder(TextEncoder):
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets[1:], side="right")
         self._offsets = np.r_[self._offsets, len(self._ids) + ends]
         self._ids = np.r_[self._ids, ids]
-        self._words = pa.concat_arrays([self._words, words])
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
+        self._entries: dict[str, int] = {}
         self._ids = np.empty(0, np.int32)
         self._offsets = np.zeros(1, np.int64)

@@ -88,7 +88,7 @@ def _replaceable_pairs(
     sequence: np.ndarray, symbols: int, max_rules: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Places where frequent pairs start without overlap, pair by pair, and how many each has."""
-    pairs, places = _sorted_with_places(sequence[:-1].astype(np.int64) * symbols + sequence[1:])
+    pairs, places = _sorted_pairs(sequence, symbols)
     borders = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1], True])
     counts = np.diff(borders)
     frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
@@ -108,12 +108,19 @@ def _replaceable_pairs(
     return places[is_rule[ranks]], counts[is_rule]
 
 
-def _sorted_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorting values with their places in the low bits is several times faster than argsort."""
-    bits = len(values).bit_length()
-    if int(values.max()).bit_length() + bits > 63:
-        places = np.argsort(values, kind="stable")
-        return values[places], places
-    both = values << bits | np.arange(len(values))
-    both.sort()
-    return both >> bits, both & ((1 << bits) - 1)
+def _sorted_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of neighbours as sorted numbers, and the place of each."""
+    pairs = np.multiply(sequence[:-1], symbols, dtype=np.int64)
+    pairs += sequence[1:]
+    bits = len(pairs).bit_length()
+    if symbols**2 << bits > 2**63:
+        places = np.argsort(pairs, kind="stable")
+        return pairs[places], places
+    # Sorting with the places in the low bits is several times faster than argsort.
+    places = np.arange(len(pairs))
+    pairs <<= bits
+    pairs |= places
+    pairs.sort()
+    np.bitwise_and(pairs, (1 << bits) - 1, out=places)
+    pairs >>= bits
+    return pairs, places

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import settings
-from meterline.llm.batches import by_size, one_by_one
+from meterline.llm.batches import ask_for_small_batches, by_size, one_by_one
 from meterline.llm.binary_files import read_files, write_blocks
 from meterline.llm.encoding import encoder_for
 from meterline.llm.grammar import Grammar
@@ -36,7 +36,10 @@ from meterline.sources.folders import Folder, as_glob
 from meterline.sources.scratch import pin
 
 SHARD_TEXT_BYTES = 2 << 20
-SHARDS_PER_FILE = 64
+# A reader holds a file whole, which at this number is about 15 MB.
+SHARDS_PER_FILE = 16
+# A task is given this many shards, so that the words it has learnt serve many of them.
+_SHARDS_PER_TASK = 32
 
 _MAGIC = b"RPT1"
 _HEADER = "<4sQIQ"
@@ -92,6 +95,7 @@ def write_token_shards(
     and repeated rows are all written. Other columns are ignored, and no rows give an empty dataset.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
+    ask_for_small_batches(spark)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -111,7 +115,9 @@ def write_token_shards(
         F.spark_partition_id().alias("origin"),
     )
     order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
-    ordered = rows.repartitionByRange(settings.parallelism(spark), *order)
+    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    needed = min(text_bytes // (_SHARDS_PER_TASK * shard_text_bytes), settings.MAX_SORT_TASKS)
+    ordered = rows.repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), *order)
     texts = ordered.sortWithinPartitions(*order).select("doc_id", "text")
     with Folder(spark, path).creating() as staged:
         shards = texts.mapInArrow(encode, "shard binary")

@@ -54,9 +54,10 @@ def test_repeats_are_folded_into_nested_rules():
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_encoders_give_the_librarys_own_ids(name, monkeypatch):
-    monkeypatch.setattr(encoding, "_MAX_REMEMBERED_BYTES", 40_000)
+    monkeypatch.setattr(encoding, "_MAX_REMEMBERED_WORDS", 2_000)
     rng, tokenizer = random.Random(5), Tokenizer.from_file(tokenizer_file(name))
-    pieces = [*"   \n\n\t\r\x85\xa0 　\x1c<.'s7é\N{TAXI}", "the", "'ll", "<|endoftext|>"]
+    spaces = "   \n\n\t\r\x85\xa0\x1c\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+    pieces = [*spaces, *"<.,'s7é\N{TAXI}", "the", "'ll", "<|endoftext|>"]
     encoder = encoding.encoder_for(Path(tokenizer_file(name)).read_text())
     for count in (1, *[500] * 8):
         texts = ["", *("".join(rng.choices(pieces, k=size % 25)) for size in range(1, count))]
