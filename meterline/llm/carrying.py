@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.words import or_empty
+
 ROW = "row"
+TEXT_KEY = "text_key"
+
+
+def text_key() -> Column:
+    """The SHA-256 of ``text``. Verdicts are joined back by it, so ids may be null or repeated."""
+    return F.unhex(F.sha2(or_empty("text"), 256)).alias(TEXT_KEY)
 
 
 def packed(rows: DataFrame, carry: Sequence[str] | None = None) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.lookup import Lookup
 from meterline.operators.ordering import Slices
-from meterline.sources.scratch import pin_as_table, workspace
+from meterline.sources.scratch import pin, pin_as_table, workspace
 
 # An odd multiplier near 2 ** 64 over the golden ratio, which scatters neighbouring numbers.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             later = Lookup(labels.toDF("component", "merged"), ["component"])
             merged = F.coalesce("merged", "component").alias("component")
             labels = later.attach(parents, keep_unmatched=True).select("node", merged)
-        return pin_as_table(labels)
+        return pin(labels)
 
 
 def _local_roots(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

@@ -20,11 +20,9 @@ from meterline.llm.subset_sum import fit_budget
 from meterline.llm.words import count_of
 from meterline.operators.lookup import Lookup
 from meterline.operators.ordering import nulls_last, with_position, with_running_totals
-from meterline.sources.scratch import pin_as_table, workspace
+from meterline.sources.scratch import pin, pin_as_table, workspace
 
 _CLASS = ["source", "size"]
-_TICKET = ["draw", "serial"]
-_LAST_TICKET = ["last_draw", "last_serial"]
 
 
 @dataclass(frozen=True)
@@ -48,25 +46,21 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def plan_mix(
-    docs: DataFrame,
-    weights: DataFrame,
-    budget: Budget = Budget(),
-    size: Column | None = None,
-    carry: Sequence[str] | None = None,
+    docs: DataFrame, weights: DataFrame, budget: Budget = Budget(), size: Column | None = None
 ) -> DataFrame:
     """Give every row its ``size``, ``source_size``, its source's ``target`` and its ``copies``.
 
     ``weights`` has a ``weight`` per ``source``. The sources share the budget by weight, but none
     gets more than ``max_copies`` times its size; the excess is shared again among the others.
-    ``size`` is a document's length in tokens, by default its number of words. The sizes are stored
-    once together with the columns in ``carry`` (by default all).
+    ``size`` is a document's length in tokens, by default its number of words. The documents are
+    read twice, and only their sizes and draws are shuffled.
 
     Reads ``doc_id``, ``text`` and ``source``. Null is a source like any other, and one without a
     positive weight gets nothing. A null text has size 0 and comes with its source's whole passes.
     The draw depends on the seed, the id and the text, not on partitioning; repeated rows count
     separately. No rows give no rows, and a result replaces an input column of its name.
     """
-    planned = _planned(docs, weights, budget, size, carry)
+    planned = _planned(docs, weights, budget, size)
     return unpacked(planned, "size", "source_size", "target", "copies")
 
 
@@ -74,7 +68,7 @@ def mix_sources(
     docs: DataFrame, weights: DataFrame, budget: Budget = Budget(), size: Column | None = None
 ) -> DataFrame:
     """The mix itself: each row, with its own columns, as often as ``plan_mix`` takes it."""
-    planned = _planned(docs, weights, budget, size, None)
+    planned = _planned(docs, weights, budget, size)
     return unpacked(planned.select(ROW, F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
@@ -101,40 +95,48 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: Budget) -> Data
     return sources.select("source", "source_size", F.least(cap, weight * level).alias("target"))
 
 
-def _planned(
-    docs: DataFrame,
-    weights: DataFrame,
-    budget: Budget,
-    size: Column | None,
-    carry: Sequence[str] | None,
-) -> DataFrame:
+def _planned(docs: DataFrame, weights: DataFrame, budget: Budget, size: Column | None) -> DataFrame:
     size = count_of("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
-    # The serial number tells repeated rows apart. Once written, no retry can change it.
-    sized = pin_as_table(
-        docs.select(
-            packed(docs, carry),
-            "source",
-            size.alias("size"),
-            F.xxhash64(F.lit(budget.seed), "doc_id", "text").alias("draw"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
+    draw = F.xxhash64(F.lit(budget.seed), "doc_id", "text")
+    sized = docs.select(packed(docs), "source", size.alias("size"), draw.alias("draw"))
     with workspace(docs.sparkSession, "mix") as folder:
-        classes = pin_as_table(sized.groupBy(*_CLASS).count(), folder)
+        draws = pin_as_table(sized.drop(ROW), folder)
+        classes = pin_as_table(draws.groupBy(*_CLASS).count(), folder)
         words = F.sum(F.col("size") * F.col("count")).alias("source_size")
         sizes = pin_as_table(classes.groupBy("source").agg(words), folder)
         targets = Lookup(source_targets(sizes, weights, budget), ["source"])
         quotas = Lookup(_quotas(targets.attach(classes), budget.seed), _CLASS)
-        # The numbering cuts through a length that very many documents of a source share.
-        entered = quotas.attach(sized.select(*_CLASS, *_TICKET))
-        ranked = with_position(entered, "rank", _TICKET, within=_CLASS)
-        last = ranked.where(F.col("rank") == F.col("quota")).select(*_CLASS, *_TICKET)
-        cutoffs = Lookup(last.toDF(*_CLASS, *_LAST_TICKET), _CLASS)
-
-    is_drawn = F.isnotnull("last_draw") & (F.array(*_TICKET) <= F.array(*_LAST_TICKET))
-    copies = _whole_passes() + is_drawn.cast("int")
-    joined = cutoffs.attach(targets.attach(sized), keep_unmatched=True)
-    return joined.withColumn("copies", copies.cast("int"))
+        cutoffs = Lookup(_cutoffs(quotas.attach(draws)), _CLASS)
+    drawn = _with_draw_outcome(targets.attach(sized), cutoffs)
+    return drawn.withColumn("copies", (_whole_passes() + F.col("is_drawn").cast("int")).cast("int"))
+
+
+def _cutoffs(draws: DataFrame) -> DataFrame:
+    """Per source and length, the ``last_draw`` that fills the quota.
+
+    Repeated rows draw alike. If the quota ends among them, ``last_rows`` says how many it takes.
+    The running total cuts through a length that very many documents of a source share.
+    """
+    distinct = draws.groupBy(*_CLASS, "quota", "draw").count()
+    counted = with_running_totals(distinct, ["count"], ["draw"], within=_CLASS)
+    count = F.col("count")
+    wanted = F.col("quota") - (F.col("count_through") - count)
+    return counted.where(wanted.between(1, count)).select(
+        *_CLASS, F.col("draw").alias("last_draw"), F.nullif(wanted, count).alias("last_rows")
+    )
+
+
+def _with_draw_outcome(rows: DataFrame, cutoffs: Lookup) -> DataFrame:
+    rows = cutoffs.attach(rows, keep_unmatched=True)
+    drawn = rows.withColumn("is_drawn", F.expr("(draw <= last_draw) IS TRUE"))
+    if cutoffs.table.where(F.isnotnull("last_rows")).isEmpty():
+        return drawn
+    is_tied = F.isnotnull("last_rows") & (F.col("draw") == F.col("last_draw"))
+    # A serial number tells the repeated rows apart. Once pinned, no retry can change it.
+    tied = pin(rows.where(is_tied).withColumn("serial", F.monotonically_increasing_id()))
+    ranked = with_position(tied, "rank", ["serial"], within=_CLASS)
+    settled = ranked.withColumn("is_drawn", F.col("rank") <= F.col("last_rows"))
+    return drawn.where(~is_tied).unionByName(settled.drop("serial", "rank"))
 
 
 def _whole_passes() -> Column:

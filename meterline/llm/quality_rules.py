@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.carrying import ROW, packed, unpacked
+from meterline.llm.carrying import ROW, TEXT_KEY, packed, text_key, unpacked
 from meterline.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from meterline.llm.words import SPACE, SPACED_WORD, count_of, let, or_empty, shingles_of, words_of
-from meterline.sources.scratch import pin_as_table
+from meterline.operators.lookup import Lookup
+from meterline.sources.scratch import pin_as_table, workspace
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -138,8 +139,11 @@ def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their own columns unchanged."""
-    judged, _ = _with_verdicts(pin_as_table(text_measures(docs)), rules, min_probability)
-    return unpacked(judged.where("kept"))
+    measures = text_measures(docs.select(text_key(), "text"), carry=[TEXT_KEY])
+    with workspace(docs.sparkSession, "quality") as folder:
+        judged, _ = _with_verdicts(pin_as_table(measures, folder), rules, min_probability)
+        rejected = Lookup(unpacked(judged.where("NOT kept")).distinct(), [TEXT_KEY])
+    return unpacked(rejected.not_matching(docs.select(packed(docs), text_key())))
 
 
 def _with_verdicts(

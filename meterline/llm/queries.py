@@ -92,7 +92,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document for a mix of one and a half times the corpus."""
     docs = read_corpus(spark, data_dir)
-    plan = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE), carry=["doc_id"])
+    plan = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 

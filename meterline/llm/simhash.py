@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.anchors import close_pairs
-from meterline.llm.carrying import ROW, packed, unpacked
+from meterline.llm.batches import ask_for_small_batches
+from meterline.llm.carrying import ROW, TEXT_KEY, packed, text_key, unpacked
 from meterline.llm.components import connected_components
 from meterline.llm.words import lower_ascii, shingles_of, words_of
 from meterline.operators.lookup import Lookup
+from meterline.sources.folders import Folder
 from meterline.sources.scratch import pin_as_table, workspace
 
 _HASHES_AT_ONCE = 65_535
@@ -49,8 +51,9 @@ def with_duplicate_groups(
     Repeated rows each get their row. A null id is never the least, so a group of only null ids has
     a null ``component_id``. No rows give no rows, and a result replaces a column of its name.
     """
-    marked, groups = _grouped(docs, shingle_words, max_distance, carry)
-    labelled = groups.attach(marked, keep_unmatched=True)
+    marked = pin_as_table(_fingerprints(docs, shingle_words, carry))
+    with workspace(docs.sparkSession, "simhash") as folder:
+        labelled = _groups(marked, max_distance, folder).attach(marked, keep_unmatched=True)
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return unpacked(labelled, "fingerprint", "component_id")
 
@@ -62,35 +65,42 @@ def drop_near_duplicates(
 
     It is the row with the least ``doc_id``, null last; a hash of the whole row breaks a tie.
     """
-    marked, groups = _grouped(docs, shingle_words, max_distance, None)
+    texts = docs.select("doc_id", "text", text_key())
+    with workspace(docs.sparkSession, "simhash") as folder:
+        marked = pin_as_table(_fingerprints(texts, shingle_words, [TEXT_KEY]), folder)
+        grouped = unpacked(_groups(marked, max_distance, folder).attach(marked), "component")
+        group_of_text = Lookup(grouped.distinct(), [TEXT_KEY])
+    rows = docs.select(packed(docs), "doc_id", text_key())
+    rows = group_of_text.attach(rows, keep_unmatched=True)
     precedence = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.to_json(ROW)))
-    firsts = groups.attach(marked).groupBy("component").agg(F.min_by(ROW, precedence).alias(ROW))
-    return unpacked(groups.not_matching(marked).select(ROW).union(firsts.select(ROW)))
+    groups = rows.where(F.isnotnull("component")).groupBy("component")
+    firsts = groups.agg(F.min_by(ROW, precedence).alias(ROW))
+    return unpacked(rows.where(F.isnull("component")).select(ROW).union(firsts.select(ROW)))
 
 
-def _grouped(
-    docs: DataFrame, shingle_words: int, max_distance: int, carry: Sequence[str] | None
-) -> tuple[DataFrame, Lookup]:
-    """The rows with their fingerprints, and the group of each fingerprint that has company."""
+def _fingerprints(docs: DataFrame, shingle_words: int, carry: Sequence[str] | None) -> DataFrame:
+    ask_for_small_batches(docs.sparkSession)
     words = words_of(lower_ascii(F.col("text"))).alias("words")
     fingerprint = simhash(F.col("words"), shingle_words).alias("fingerprint")
-    split = docs.select(packed(docs, carry), "doc_id", words)
-    marked = pin_as_table(split.select(ROW, "doc_id", fingerprint))
-    with workspace(docs.sparkSession, "simhash") as folder:
-        copies = marked.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-        )
-        distinct = pin_as_table(copies, folder)
-        linked = connected_components(close_pairs(distinct, max_distance))
-        members = (
-            distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-            .where(F.isnotnull("component") | (F.col("copies") > 1))
-            .withColumn("component", F.coalesce("component", "fingerprint"))
-        )
-        members = pin_as_table(members, folder)
-        least_ids = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        groups = Lookup(least_ids, ["component"]).attach(members.select("fingerprint", "component"))
-        return marked, Lookup(groups, ["fingerprint"])
+    return docs.select(packed(docs, carry), "doc_id", words).select(ROW, "doc_id", fingerprint)
+
+
+def _groups(marked: DataFrame, max_distance: int, folder: Folder) -> Lookup:
+    """The ``component`` and ``component_id`` of each fingerprint whose rows are not alone."""
+    copies = marked.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    distinct = pin_as_table(copies, folder)
+    linked = connected_components(close_pairs(distinct, max_distance))
+    members = (
+        distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .where(F.isnotnull("component") | (F.col("copies") > 1))
+        .withColumn("component", F.coalesce("component", "fingerprint"))
+    )
+    members = pin_as_table(members, folder)
+    least_ids = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = Lookup(least_ids, ["component"]).attach(members.select("fingerprint", "component"))
+    return Lookup(groups, ["fingerprint"])
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:
