@@ -3,6 +3,9 @@
 A text is covered by overlapping chunks. Learned filters slide over the bytes of each chunk and are
 max-pooled there. The rectified maxima are averaged over all chunks, and a logistic layer turns the
 averages into one probability. Bytes need no tokenizer, so the network serves every language.
+
+Narrow filters cannot see that a text stutters, so a byte that starts an echo of the bytes shortly
+before it is a symbol of its own.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ CHUNK_STRIDE = 240
 # This byte never occurs in UTF-8. It fills the only chunk of a short text.
 _PADDING = 0xFF
 _CHUNKS_AT_ONCE = 32
+# An echo repeats this many bytes from at most that far back.
+_ECHO_BYTES, _ECHO_REACH = 6, 24
+_SYMBOLS = 2 * 256
 
 
 @dataclass(frozen=True)
@@ -34,17 +40,18 @@ class Training:
     """The size of the network and of its fit.
 
     It is fitted on a seeded sample of at most ``max_examples`` labelled documents, whose whole
-    texts hold at most ``max_bytes`` together. Each step looks at a few chunks of some of them.
+    texts hold at most ``max_bytes`` together. Each step looks at a few chunks of some of them,
+    drawn so that both labels weigh the same however rare one is.
     """
 
     max_examples: int = 4_000
     max_bytes: int = 32 << 20
     filters: int = 24
     filter_width: int = 4
-    steps: int = 300
+    steps: int = 400
     texts_per_step: int = 32
     chunks_per_text: int = 3
-    learning_rate: float = 0.03
+    learning_rate: float = 0.05
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -70,13 +77,20 @@ class Chunks:
         return len(self._starts)
 
     def __getitem__(self, chosen: slice | np.ndarray) -> np.ndarray:
-        """The bytes of the chosen chunks, one chunk per column."""
+        """The symbols of the chosen chunks, one chunk per column: a byte, plus 256 for an echo."""
         places = self._starts[chosen] + np.arange(CHUNK_BYTES)[:, None]
-        return self._data[np.where(places < self._ends[chosen], places, -1)].astype(np.intp)
+        columns = self._data[np.where(places < self._ends[chosen], places, -1)].astype(np.int64)
+        count = CHUNK_BYTES - _ECHO_BYTES + 1
+        runs = sum(columns[at : at + count] << 8 * at for at in range(_ECHO_BYTES))
+        echoes = np.zeros(runs.shape, bool)
+        for back in range(1, _ECHO_REACH + 1):
+            echoes[back:] |= runs[back:] == runs[:-back]
+        columns[:count][echoes & (columns[:count] != _PADDING)] += 256
+        return columns
 
 
 class ByteNetwork(NamedTuple):
-    """The weights. ``filters[k, b, f]`` is what byte ``b`` at offset ``k`` adds to filter ``f``."""
+    """``filters[k, s, f]`` is what symbol ``s`` at offset ``k`` adds to filter ``f``."""
 
     filters: np.ndarray
     filter_bias: np.ndarray
@@ -125,15 +139,16 @@ def train_network(
 ) -> ByteNetwork:
     """Fit a network to texts in memory. Without any, it gives every text 0.5."""
     rng = np.random.default_rng(training.seed)
-    shape = (training.filter_width, 256, training.filters)
+    shape = (training.filter_width, _SYMBOLS, training.filters)
     zeros = [np.zeros(size, np.float32) for size in (training.filters, training.filters, ())]
     network = ByteNetwork(rng.normal(0, 0.15, shape).astype(np.float32), *zeros)
     if not len(texts):
         return network
     chunks, labels = Chunks(pa.array(texts, pa.large_string())), np.asarray(labels)
+    odds = 1 / np.bincount(labels)[labels]
     optimizer = Adam(network, training.learning_rate, training.steps)
     for _ in range(training.steps):
-        picked = rng.integers(len(labels), size=training.texts_per_step)
+        picked = rng.choice(len(labels), training.texts_per_step, p=odds / odds.sum())
         owners = np.repeat(picked, training.chunks_per_text)
         columns = chunks[chunks.firsts[owners] + rng.integers(chunks.counts[owners])]
         optimizer.step(network.gradients(columns, labels[picked]))

@@ -61,9 +61,18 @@ def test_the_end_of_a_long_text_counts(network):
     assert spoiled < 0.5 < clean
 
 
+def test_stutter_is_recognised_in_words_that_were_never_seen():
+    def stuttering(words):
+        return " ".join(word for word in words.split()[:6] for _ in range(20))
+
+    texts = [prose(n) if n % 2 else stuttering(prose(n)) for n in range(40)]
+    network = train_network(texts, [n % 2 for n in range(40)])
+    assert network.score(pa.array([stuttering("quick brown jackdaws vex my sphinx")])) < 0.3
+
+
 def test_gradients_match_finite_differences():
     rng, labels = np.random.default_rng(1), np.array([0, 1])
-    network = ByteNetwork(*[np.array(rng.normal(0, 0.3, size)) for size in ((3, 256, 4), 4, 4, ())])
+    network = ByteNetwork(*[np.array(rng.normal(0, 0.3, size)) for size in ((3, 512, 4), 4, 4, ())])
     texts = pa.array([prose(1, 20), prose(2, 20)])
 
     def loss(step, direction):
