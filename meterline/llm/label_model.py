@@ -20,6 +20,8 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 _START_SHARE, _START_ON_GOOD, _START_ON_BAD = 0.8, 0.98, 0.5
 # These starting values weigh as much as this many documents, which steadies a small corpus.
 _PRIOR_DOCUMENTS = 10
+# In a large corpus a rule could pass for infallible, and then alone overrule all the others.
+_MAX_RATE = 0.99
 _MAX_STEPS = 200
 _TOLERANCE = 1e-9
 
@@ -90,4 +92,5 @@ class LabelModel:
 
 
 def _rate(hits: float, misses: float, start: float) -> float:
-    return (hits + start * _PRIOR_DOCUMENTS) / (hits + misses + _PRIOR_DOCUMENTS)
+    rate = (hits + start * _PRIOR_DOCUMENTS) / (hits + misses + _PRIOR_DOCUMENTS)
+    return min(max(rate, 1 - _MAX_RATE), _MAX_RATE)

@@ -88,6 +88,11 @@ def test_expectation_maximisation_recovers_hidden_accuracies():
     assert model.on_bad == pytest.approx(accuracies[BAD], abs=0.03)
 
 
+def test_no_rule_gains_a_veto_from_the_size_of_the_corpus():
+    small, huge = (LabelModel.fit({(GOOD,) * 4: 9 * n, (BAD,) * 4: n}, 4) for n in (10**4, 10**10))
+    assert small.evidence(0, BAD) == huge.evidence(0, BAD) > -5
+
+
 def test_measuring_needs_no_shuffle_and_no_python(spark, sample_dir):
     plan = plan_of(text_measures(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert not re.search("Exchange|Python|Arrow|Pandas", plan)
