@@ -20,6 +20,7 @@ from meterline.llm.token_shards import write_token_shards
 from meterline.llm.url_lists import drop_blocked
 from meterline.llm.warc import convert_arc
 from meterline.session import build_session
+from meterline.sources.folders import Folder, as_glob
 
 
 def filter_urls(spark: SparkSession, source: str, target: str, entries: str) -> None:
@@ -29,6 +30,7 @@ def filter_urls(spark: SparkSession, source: str, target: str, entries: str) ->
 
 def arc_to_warc(spark: SparkSession, source: str, target: str) -> None:
     """Convert a folder of ARC files to WARC files."""
+    Folder(spark, as_glob(source)).refuse_hidden_files()
     convert_arc(read_files(spark, source), target)
 
 
