@@ -60,6 +60,7 @@ def run_etl(
             source = source if isinstance(source, CsvSource) else open_source(spark, source)
             records = source.records(scratch=scratch)
         with stage(LoadError), Versions(Folder(spark, target)).publishing() as (staged, published):
+            # This first write also shows an unwritable target before any record is read.
             staged.write_text("_environment.txt", environment)
             with stage(TransformError):
                 tables = write_tables(records, staged)

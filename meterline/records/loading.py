@@ -24,7 +24,7 @@ from meterline.functions.number_text import to_number
 from meterline.operators.lookup import Lookup
 from meterline.operators.shaping import with_columns_once
 from meterline.records.validation import INVALID_AMOUNT, MISSING_NAME, REASON, RECORD_RULES
-from meterline.schemas import FILE_IDENTITY, RECORD_TEXT, conform
+from meterline.schemas import FILE_IDENTITY, RECORD_TEXT
 from meterline.sources.datasets import read_parquet
 from meterline.sources.folders import Folder, as_glob
 from meterline.sources.split_files import PROBLEM, PROBLEMS

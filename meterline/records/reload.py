@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.operators.figures import Figures
 from meterline.operators.grouping import latest_per_key
 from meterline.operators.lookup import Lookup
 from meterline.records.loading import CLEAN, judge
 from meterline.records.validation import REASON, RECORD_RULES
 from meterline.schemas import FILE_IDENTITY, conform
 from meterline.sources.csv_sources import CsvSource, in_batches
+from meterline.sources.folders import Folder
 from meterline.sources.scratch import pin_as_table, workspace
 from meterline.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 _VERSION = ["landed_at", "file_id"]
 
 
@@ -33,16 +39,26 @@ class LatestRecords:
         return self.table.read().where(F.col("record_no") > 0)
 
     def merge(self, source: CsvSource) -> None:
-        """Merge delivered files, in whatever order and however often they come."""
+        """Merge delivered files, in whatever order and however often they come.
+
+        A newer file that is unreadable or lacks one of the two columns is logged and left out.
+        """
         newer = Lookup(self._newer_than_stored(source.files()), ["file_id"])
         for batch in in_batches(source, newer):
             with workspace(self.table.spark, "reload") as scratch:
-                base, judged = self.table.manifest(), judge(source.records(batch, scratch))
-                usable = judged.where(F.col("has_name") & F.col("has_amount") & F.isnull(REASON))
-                arrived = pin_as_table(conform(RECORD_RULES.with_numbers(usable), CLEAN), scratch)
-                winners = latest_per_key(_versions(arrived), ["file_path"], _VERSION)
-                records = Lookup(winners.select("file_id"), ["file_id"]).matching(arrived)
-                self.table.merge(records, ["file_path"], base=base)
+                self._merge_records(source.records(batch, scratch), scratch)
+
+    def _merge_records(self, records: DataFrame, scratch: Folder) -> None:
+        base, is_usable = self.table.manifest(), F.col("has_name") & F.col("has_amount")
+        left_out = F.when(~is_usable & (F.col("record_no") == 0), F.col("file_path"))
+        skipped = Figures(files=F.count(left_out), first=F.min(left_out))
+        valid = skipped.of(judge(records)).where(is_usable & F.isnull(REASON))
+        arrived = pin_as_table(conform(RECORD_RULES.with_numbers(valid), CLEAN), scratch)
+        if skipped["files"]:
+            logger.error("Left out %d files, among them %s", skipped["files"], skipped["first"])
+        winners = latest_per_key(_versions(arrived), ["file_path"], _VERSION)
+        newest = Lookup(winners.select("file_id"), ["file_id"]).matching(arrived)
+        self.table.merge(newest, ["file_path"], base=base)
 
     def _newer_than_stored(self, files: DataFrame) -> DataFrame:
         version = F.struct(*_VERSION)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -21,6 +22,8 @@ from meterline.sources.folders import Folder, as_glob
 from meterline.sources.table import Load, Table
 from meterline.streaming.runner import start_stream
 
+logger = logging.getLogger(__name__)
+
 _HOURLY_COUNTS = StructType(
     [
         StructField("hour_start", TimestampNTZType()),
@@ -45,8 +48,13 @@ class RecordLoader:
         return self._start(deliveries, lambda batch, _: Deliveries(batch).records(), interval)
 
     def watch(self, folder: str, interval: str | None = None) -> StreamingQuery:
-        """Follow the CSV files that land in a folder, which must appear there complete."""
+        """Follow the CSV files that land in a folder, which must appear there complete.
+
+        A stream never sees hidden or empty files. Those that are there at its start are logged.
+        """
         spark = self._store.spark
+        for file in Folder(spark, folder).files_passed_over():
+            logger.warning("%s is hidden or empty, and will not be loaded", file["path"])
 
         def records_of(files: DataFrame, scratch: Folder) -> DataFrame:
             # A batch has a bounded number of paths. Reading by path lets large files be split.

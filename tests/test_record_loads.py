@@ -274,7 +274,7 @@ def test_finished_files_are_not_opened_again(spark, tmp_path):
     assert sorted(column(store.tables().clean(), "name")) == ["Ada", "Bo"]
 
 
-def test_reloading_keeps_each_paths_newest_usable_version(spark, tmp_path):
+def test_reloading_keeps_each_paths_newest_usable_version(spark, tmp_path, caplog):
     later, long_ago = NOON + timedelta(1), datetime(2020, 1, 1)
     latest = LatestRecords(spark, str(tmp_path))
     paths = ["replaced", "emptied", "broken", "tied"]
@@ -289,6 +289,7 @@ def test_reloading_keeps_each_paths_newest_usable_version(spark, tmp_path):
     )
     latest.merge(second)
     merged = files_under(tmp_path)
+    assert "Left out 1 files, among them broken" in caplog.text
 
     latest.merge(second)
     latest.merge(source(spark, delivery(20, "name,amount\nstale,3", "emptied", long_ago)))
