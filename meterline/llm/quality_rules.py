@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def text_measures(docs: DataFrame, carry: Sequence[str] | None = None) -> DataFr
         "n_distinct": F.size(F.array_distinct(words)),
         "n_odd_words": F.size(F.filter(words, lambda word: ~word.rlike(_ORDINARY_WORD))),
         "n_echoes": F.size(F.filter(words, is_echo)),
-        "n_repeat_words": let(shingles_of(words, REPEAT_WINDOW), _words_in_repeats),
+        "n_repeat_words": F.when(_may_repeat(words), _words_in_repeats(words)).otherwise(0),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_unfinished_lines": F.size(F.filter(lines, lambda one: ~one.rlike(_ENDS_SENTENCE))),
@@ -166,8 +167,21 @@ def _with_verdicts(
     return judged.withColumn("kept", kept), model
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together; most texts have none and are spared the sort."""
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows have the same hash. This spares most texts the exact count."""
+
+    def doubled(runs: Column, width: int) -> Column:
+        following = F.slice(runs, width + 1, F.size(runs))
+        return F.zip_with(runs, following, lambda first, second: F.xxhash64(first, second))
+
+    hashes = words
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, width=2**power))
+    return F.size(F.array_distinct(hashes)) < F.size(words)
+
+
+def _words_in_repeats(words: Column) -> Column:
+    """Sorting the windows brings equal ones together."""
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
@@ -182,6 +196,6 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(newly, F.lit(0), lambda total, more: total + more)
 
+    windows = shingles_of(words, REPEAT_WINDOW)
     placed = F.transform(windows, lambda one, at: F.struct(one.alias("words"), at.alias("start")))
-    in_repeats = let(let(F.sort_array(placed), starts_of_repeats), covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
+    return let(let(F.sort_array(placed), starts_of_repeats), covered)
