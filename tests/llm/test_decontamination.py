@@ -80,7 +80,7 @@ def test_partial_containment_loses_no_match_to_the_prefix_filter(spark):
 def test_spans_are_found_at_the_very_end_of_a_long_text(spark):
     item = prose(1, 15)
     docs = frame(spark, DOCS, [(1, f"{item} {prose(2, 200_000)} {item}")])
-    found = with_contamination(docs, frame(spark, ITEMS, [(7, item)]))
+    found = with_contamination(docs, frame(spark, ITEMS, [(7, item), (8, "two words")]))
     spans = [{"start": 0, "end": 15}, {"start": 200_015, "end": 200_030}]
     assert tuples(found.select("hit_spans", "items")) == [(spans, ["7"])]
 
