@@ -103,12 +103,13 @@ def planted_examples(docs: DataFrame, max_examples: int = 1_200, seed: int = 0)
     """``max_examples`` labelled texts, built around at most as many short passages of ``text``."""
     draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
-    passages = docs.where(F.col("text") != "").select(
+    # Thinning first keeps every task from offering a full sample of its own.
+    is_drawn = F.pmod(draw, max(docs.count(), 1)) < 2 * max_examples
+    drawn = docs.where(is_drawn & (F.col("text") != "")).select(
         draw.alias("draw"), F.substring("text", start, _PASSAGE_CHARS).alias("passage")
     )
-    sample = passages.orderBy("draw", "passage").limit(max_examples).collect()
-    distinct = dict.fromkeys(passage for _, passage in sample)
-    return plant([one for one in distinct if not re.search(_SUSPECT, one)], max_examples, seed)
+    sample = drawn.distinct().orderBy("draw", "passage").limit(max_examples).collect()
+    return plant([text for _, text in sample if not re.search(_SUSPECT, text)], max_examples, seed)
 
 
 def plant(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
