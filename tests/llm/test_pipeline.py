@@ -1,8 +1,9 @@
 """The planted copies, leaks and junk are made up for the tests."""
 
-import pytest
+import runpy
 
 import corpus_pipeline
+from meterline.llm.token_shards import read_token_shards
 from meterline.sources.scratch import pin_as_table
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_corpus
 from tests.support import column
@@ -35,12 +36,18 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
     assert ids["token_shards"] == ids["source_mix"]
 
 
-@pytest.mark.parametrize("count", [0, 12])
-def test_a_run_lists_tokens_without_gaps(spark, tmp_path, count):
-    documents = [(n, prose(n), "en", str(n % 2), None) for n in range(count)]
-    listed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=documents, benchmark=[]))
-    end = 0
-    for row in listed.orderBy("start").collect():
+def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[], benchmark=[])).isEmpty()
+
+
+def test_the_script_writes_tokens_without_gaps(spark, tmp_path, monkeypatch):
+    documents = [(n, prose(n), "en", str(n % 2), None) for n in range(12)]
+    source, target = write_corpus(tmp_path, documents=documents, benchmark=[]), tmp_path / "tokens"
+    monkeypatch.setattr("sys.argv", ["script", "--source", source, "--target", str(target)])
+    monkeypatch.setattr("meterline.session.build_session", lambda name: spark)
+    runpy.run_module("corpus_pipeline", run_name="__main__")
+    listed, end = read_token_shards(spark, str(target)).orderBy("start").collect(), 0
+    for row in listed:
         assert row["start"] == end
         end += row["n_tokens"]
-    assert listed.count() == count * 3 // 2
+    assert len(listed) == 18
