@@ -15,15 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.carrying import packed, unpacked
+from meterline.llm.carrying import TEXT_KEY, packed, text_key, unpacked
 from meterline.llm.words import BARE_WORD, count_of, lower_ascii, or_empty, words_from, words_of
 from meterline.operators.lookup import Lookup
 from meterline.operators.shaping import with_columns_once
 from meterline.sources.scratch import pin_as_table, workspace
 
-# The same words as BARE_WORD finds after lower-casing, for when they are only counted.
-_BARE_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -55,8 +52,8 @@ def with_contamination(
     ``item_id`` is the empty string, and rows that share one are one item. Repeated documents each
     get their row, either table may be empty, and a result replaces an input column of its name.
     """
-    n_words = count_of("text", _BARE_WORD_IN_ANY_CASE).alias("n_words")
-    keyed = docs.select(packed(docs), _text_key(), n_words)
+    n_words = count_of("text", BARE_WORD).alias("n_words")
+    keyed = docs.select(packed(docs), text_key(), n_words)
     found = _findings(docs, benchmark, matching).attach(keyed, keep_unmatched=True)
     results = {
         "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"),
@@ -71,15 +68,10 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows in which ``with_contamination`` finds nothing, with their columns unchanged."""
-    keyed = docs.select(packed(docs), _text_key())
+    keyed = docs.select(packed(docs), text_key())
     return unpacked(_findings(docs, benchmark, matching).not_matching(keyed))
 
 
-def _text_key() -> Column:
-    """Findings belong to a text, so copies share them and ids may be null or repeated."""
-    return F.unhex(F.sha2(or_empty("text"), 256)).alias("text_key")
-
-
 def _bare_words() -> Column:
     return words_of(lower_ascii(F.col("text")), BARE_WORD).alias("words")
 
@@ -91,16 +83,16 @@ def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Look
         hits = pin_as_table(_occurrences(docs, windows.drop("item").distinct(), matching), folder)
 
         owners = Lookup(windows.select("window_id", "item"), ["window_id"])
-        items = owners.attach(hits.select("text_key", "window_id").distinct()).drop("window_id")
-        places = hits.select("text_key", F.explode(F.sequence("first", "last")).alias("place"))
+        items = owners.attach(hits.select(TEXT_KEY, "window_id").distinct()).drop("window_id")
+        places = hits.select(TEXT_KEY, F.explode(F.sequence("first", "last")).alias("place"))
         per_text = (
             items.unionByName(places, allowMissingColumns=True)
-            .groupBy("text_key")
+            .groupBy(TEXT_KEY)
             .agg(*[F.sort_array(F.collect_set(one)).alias(f"{one}s") for one in ("item", "place")])
         )
         spans = _as_spans(F.col("places")).alias("hit_spans")
-        summary = per_text.select("text_key", "items", F.size("places").alias("n_hit"), spans)
-        return Lookup(summary, ["text_key"])
+        summary = per_text.select(TEXT_KEY, "items", F.size("places").alias("n_hit"), spans)
+        return Lookup(summary, [TEXT_KEY])
 
 
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -136,7 +128,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, matching: Matching) -> Dat
     return (
         with_columns_once(candidates, {"stretch": stretch})
         .where(_shared_shingles(matching.shingle_words) >= F.col("needed"))
-        .select("text_key", "window_id", first.alias("first"), (first + size - 1).alias("last"))
+        .select(TEXT_KEY, "window_id", first.alias("first"), (first + size - 1).alias("last"))
         .distinct()
     )
 
@@ -166,11 +158,11 @@ def _document_shingles(docs: DataFrame, widths: Sequence[int], reach: int) -> Da
     shingle = F.explode(F.array_distinct(F.array(*hashes))) if hashes[1:] else hashes[0]
     context_start = F.greatest(place - reach, F.lit(0))
     return (
-        docs.select(_text_key(), _bare_words())
+        docs.select(text_key(), _bare_words())
         # The outer form keeps Spark from splitting each text a second time to test for emptiness.
         .select("*", F.posexplode_outer(words).alias("place", "word"))
         .select(
-            "text_key",
+            TEXT_KEY,
             place,
             shingle.alias("shingle"),
             F.size(words).alias("n_words"),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 # Anything between ASCII white space, punctuation included.
 SPACED_WORD = f"[^{SPACE}]+"
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, ASCII letters and everything beyond ASCII. Java looks listed characters up in a table,
+# which is several times faster than trying one range after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+BARE_WORD = f"[^{_SEPARATORS}]+"
 
 
 def or_empty(text: Column | str) -> Column:
