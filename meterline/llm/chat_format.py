@@ -19,7 +19,8 @@ from meterline.llm.batches import by_size, from_records
 from meterline.llm.carrying import packed, unpacked
 from meterline.llm.chat_layouts import ASSISTANT, LAYOUTS, Layouts, with_canonical_turns
 from meterline.llm.words import let
-from meterline.operators.shaping import with_columns_once
+from meterline.operators.lookup import Lookup
+from meterline.operators.shaping import union_all, with_columns_once
 
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -121,8 +122,8 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
 
     Returns ``n_turns``, ``turns_sha256`` (of role, line break, text and line break per turn),
     ``loss_chars`` and ``loss_sha256`` (of the text under the mask) and ``formatted_chars``, to be
-    compared with the source of the data. Rows without text are left out. The parts are parsed in
-    parallel, and then stream through the hash one by one, as SHA-256 requires.
+    compared with the source of the data. Rows without text are left out. Only conversations of
+    several parts are shuffled; their parts stream through the hash one by one, as SHA-256 requires.
     """
     text, turns = F.col("text"), F.col("turns")
     lines = F.transform(turns, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
@@ -140,9 +141,16 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
     )
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_DIGESTS)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(
-        lambda batches: from_records(_digests(batches), arrow_schema, "turns_sha256"), schema
+    sizes = formatted.groupBy("conv_id").count()
+    long_ones = Lookup(sizes.where(F.col("count") > 1).drop("count"), ["conv_id"])
+    gathered = long_ones.matching(parts).repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", "part")
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return from_records(_digests(batches), arrow_schema, "turns_sha256")
+
+    return union_all(
+        rows.mapInArrow(digests, schema) for rows in (long_ones.not_matching(parts), in_order)
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from meterline.llm.batches import ask_for_small_batches
 from meterline.llm.carrying import packed, unpacked
 from meterline.llm.words import let, or_empty
+from meterline.operators.lookup import Lookup
 from meterline.operators.ordering import nulls_last, with_position
 from meterline.operators.shaping import with_columns_once
 
@@ -136,18 +137,20 @@ def gather_turns(rows: DataFrame, max_turns: int = 256) -> DataFrame:
     so that none is ever held whole. Null roles and texts are empty, and a null ``conv_id`` is a
     conversation. Null turns come last, ties go by role and text, and repeated rows all stay.
     """
-    said = rows.select(
-        "conv_id",
-        "turn",
-        *[or_empty(name).alias(name) for name in ("role", "text")],
-        # This spreads even a huge number of identical rows over several tasks.
-        F.spark_partition_id().alias("origin"),
-    )
-    order = [*nulls_last("turn"), "role", "text", "origin"]
-    placed = with_position(said, "place", order, within=["conv_id"])
-    part = F.floor((F.col("place") - 1) / max_turns).alias("part")
-    turns = F.sort_array(F.collect_list(F.struct("place", F.struct("role", "text").alias("turn"))))
-    return placed.groupBy("conv_id", part).agg(turns["turn"].alias("turns"))
+    said = rows.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    sizes = rows.groupBy("conv_id").count()
+    long_ones = Lookup(sizes.where(F.col("count") > max_turns).drop("count"), ["conv_id"])
+    order = [*nulls_last("turn"), "role", "text"]
+    parted = long_ones.not_matching(said).withColumn("part", F.lit(0).cast("long"))
+    if long_ones.row_count:
+        # The input partition spreads even a huge number of identical rows over several tasks.
+        spread = long_ones.matching(said).withColumn("origin", F.spark_partition_id())
+        placed = with_position(spread, "place", [*order, "origin"], within=["conv_id"])
+        part = F.floor((F.col("place") - 1) / max_turns)
+        parted = parted.union(placed.select(*said.columns, part))
+    in_order = F.struct(*nulls_last("turn"), F.struct("role", "text").alias("said"))
+    turns = F.sort_array(F.collect_list(in_order))["said"]
+    return parted.groupBy("conv_id", "part").agg(turns.alias("turns"))
 
 
 def field_paths(record: Column) -> Column:
