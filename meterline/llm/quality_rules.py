@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.carrying import ROW, TEXT_KEY, packed, text_key, unpacked
 from meterline.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
-from meterline.llm.words import SPACE, SPACED_WORD, count_of, let, or_empty, shingles_of, words_of
+from meterline.llm.words import SPACED_WORD, count_of, let, or_empty, shingles_of, words_of
 from meterline.operators.lookup import Lookup
 from meterline.sources.scratch import pin_as_table, workspace
 
@@ -26,15 +27,20 @@ MAX_REPEAT_PERCENT = 30
 # The model is fitted on the counts of the vote patterns, of which there are at most 3 ** rules.
 MAX_RULES = 11
 
-# What the rules count besides words and lines.
+# Most of any prose. Listed letters are looked up in a table, which is faster than trying ranges.
+_PLAIN = f"[{ascii_lowercase}{whitespace}]+"
+# The characters that the rules count among the rest.
 _COUNTED = {
-    "n_symbols": r"[#*$%&|<>]",
-    "n_capitals": r"\p{Lu}",
-    "n_non_letters": rf"[^a-z{SPACE}\p{{L}}\p{{M}}]",
+    "n_symbols": r"[#*$%&|<>]+",
+    "n_capitals": r"\p{Lu}+",
+    "n_non_letters": r"[^\p{L}\p{M}]+",
 }
 # Letters, perhaps hyphenated or quoted, with at most one mark of punctuation after them.
-_ORDINARY_WORD = r"""^[("'“‘«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[)"”»]?[.,;:!?]?[)"'”’»]?\z"""
-_ENDS_SENTENCE = r"""[\p{L}\p{M}\p{N})"'”’»][.!?。][)"'”’»]?\s*+\z"""
+_ORDINARY_WORD = r"""[("'“‘«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[)"”»]?[.,;:!?]?[)"'”’»]?"""
+# Passes over ordinary words without ever going back, and ends with the first that is not one.
+_UP_TO_ODD_WORD = rf"\G(?:[a-z]*+\s|{_ORDINARY_WORD}(?:\s|\z))*+\S+"
+_ENDS_SENTENCE = r"""[\p{L}\p{M}\p{N})"'”’»][.!?。][)"'”’»]?\z"""
+_ENDING_CHARS = 3
 
 
 @dataclass(frozen=True)
@@ -95,23 +101,31 @@ def text_measures(docs: DataFrame, carry: Sequence[str] | None = None) -> DataFr
         packed(docs, carry),
         or_empty(text).alias("text"),
         words_of(text).alias("words"),
+        F.regexp_replace(or_empty(text), _PLAIN, "").alias("rest"),
         F.filter(F.split(or_empty(text), "\n"), lambda one: one.rlike(SPACED_WORD)).alias("lines"),
     )
 
     def is_echo(word: Column, at: Column) -> Column:
         return (word == F.get(words, at - 1)) | (word == F.get(words, at - 2))
 
+    def is_unfinished(line: Column) -> Column:
+        ending = F.substring(F.rtrim(line, F.lit(whitespace)), -_ENDING_CHARS, _ENDING_CHARS)
+        return ~ending.rlike(_ENDS_SENTENCE)
+
+    def characters(pattern: str) -> Column:
+        return F.length("rest") - F.length(F.regexp_replace("rest", pattern, ""))
+
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        **{name: count_of(text, pattern) for name, pattern in _COUNTED.items()},
+        **{name: characters(pattern) for name, pattern in _COUNTED.items()},
         "n_distinct": F.size(F.array_distinct(words)),
-        "n_odd_words": F.size(F.filter(words, lambda word: ~word.rlike(_ORDINARY_WORD))),
+        "n_odd_words": count_of(text, _UP_TO_ODD_WORD),
         "n_echoes": F.size(F.filter(words, is_echo)),
         "n_repeat_words": F.when(_may_repeat(words), _words_in_repeats(words)).otherwise(0),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_unfinished_lines": F.size(F.filter(lines, lambda one: ~one.rlike(_ENDS_SENTENCE))),
+        "n_unfinished_lines": F.size(F.filter(lines, is_unfinished)),
     }
     return parts.select(ROW, *[value.cast("long").alias(name) for name, value in measures.items()])
 

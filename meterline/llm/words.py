@@ -8,9 +8,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"\x20\x09-\x0D"
-# Anything between ASCII white space, punctuation included.
-SPACED_WORD = f"[^{SPACE}]+"
+# Anything between ASCII white space, punctuation included. In Java this is exactly
+# [^\x20\x09-\x0D]+, and several times faster.
+SPACED_WORD = r"\S+"
 # Digits, ASCII letters and everything beyond ASCII. Java looks listed characters up in a table,
 # which is several times faster than trying one range after another.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())

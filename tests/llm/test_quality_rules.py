@@ -3,6 +3,8 @@
 import random
 import re
 from collections import Counter
+from string import whitespace
+from unicodedata import category
 
 import pytest
 
@@ -43,6 +45,41 @@ def test_base_counts_follow_their_definitions(spark, tmp_path):
     assert verdicts.where("base_failed AND kept").isEmpty()
 
 
+def measures_by_definition(text):
+    def shape(part):
+        """Every letter as L, mark as M and number as N."""
+        return "".join(category(one)[0] if category(one)[0] in "LMN" else one for one in part)
+
+    ordinary = r"""[("'“‘«¿¡]?L[LM'’-]*[)"”»]?[.,;:!?]?[)"'”’»]?"""
+    finished = r"""(?s).*[LMN)"'”’»][.!?。][)"'”’»]?"""
+    words = re.findall(f"[^{whitespace}]+", text)
+    lines = filter(None, (line.rstrip(whitespace) for line in text.split("\n")))
+    return {
+        "n_words": len(words),
+        "n_symbols": sum(one in "#*$%&|<>" for one in text),
+        "n_capitals": sum(category(one) == "Lu" for one in text),
+        "n_non_letters": sum(category(one)[0] not in "LM" for one in "".join(words)),
+        "n_odd_words": sum(not re.fullmatch(ordinary, shape(word)) for word in words),
+        "n_echoes": sum(word in words[max(at - 2, 0) : at] for at, word in enumerate(words)),
+        "n_unfinished_lines": sum(not re.fullmatch(finished, shape(line)) for line in lines),
+    }
+
+
+def test_the_measures_that_rules_vote_on_follow_their_definitions(spark):
+    rng = random.Random(5)
+    unusual = "\x00\x1c\x85\xa0\N{LINE SEPARATOR}\N{COMBINING ACUTE ACCENT}\N{TAXI}"
+    pieces = [*f"{whitespace}{unusual}    ..,!。()\"'’«»-#7Éé\N{MATHEMATICAL BOLD CAPITAL A}"]
+    pieces += ["ab", "Cd"] * 6
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(3_000)]
+    texts += [*ODD_TEXTS, *junk(1), prose(2, 30_000)]
+    expected = [measures_by_definition(text or "") for text in texts]
+    measured = text_measures(frame(spark, DOCS, enumerate(texts)), carry=["doc_id"])
+    assert_same_rows(
+        measured.select("row.doc_id", *expected[0]),
+        [(doc_id, *counts.values()) for doc_id, counts in enumerate(expected)],
+    )
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_sees(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed")
     kept = dict(tuples(verdicts.select("doc_id", "kept")))
