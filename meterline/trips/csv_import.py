@@ -1,7 +1,8 @@
 """Reading exported trip lines under the declared schema.
 
 The functions take lines as ``file_id``, ``line_no`` and ``line_text``, from a table or from
-``sources.csv_files.file_lines``. Empty lines and header lines hold no data, wherever they stand.
+``sources.csv_files.file_lines``. No two lines share a place, which is their file and number. Empty
+lines and header lines hold no data, wherever they stand.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from meterline.operators.shaping import with_columns_once
 from meterline.schemas import TRIP_CSV_LINES, TRIP_VALUES, TRIPS
 from meterline.sources.datasets import read_parquet
 from meterline.sources.folders import Folder, Versions
-from meterline.sources.scratch import pin
+from meterline.sources.scratch import pin, pin_as_table, workspace
 
 REFUSED_LINES = StructType(
     [
@@ -30,6 +31,7 @@ REFUSED_LINES = StructType(
     ]
 )
 _HEADER_START = "trip_id,"
+_PLACE = ["file_id", "line_no"]
 
 
 @dataclass(frozen=True)
@@ -76,26 +78,29 @@ def good_lines(lines: DataFrame) -> DataFrame:
 def refused_lines(lines: DataFrame) -> DataFrame:
     """The lines that the typed, keyed table would refuse, with their text and the reason."""
     judged = _with_repeated_keys(typed_lines(lines).drop(*TRIP_VALUES.names))
-    return judged.where(F.col("reject_reason").isNotNull()).select(REFUSED_LINES.names)
+    return _refused(judged, lines).select(REFUSED_LINES.names)
 
 
 def import_trips(lines: DataFrame, target: str) -> ImportedTrips:
     """Publish ``trips`` and ``refused``, which share out all data lines, as a new version."""
     root, read = Folder(lines.sparkSession, target), Figures(lines=F.count("*"))
-    judged = _with_repeated_keys(typed_lines(read.of(_data_lines(lines))))
-    is_good = F.isnull("reject_reason")
-    trips = judged.where(is_good).select(TRIPS.names)
-    refused = judged.where(~is_good).drop(*TRIPS.names)
+    typed = typed_lines(read.of(_data_lines(lines)))
+    refused_schema = typed.drop(*TRIPS.names).schema
 
     def stored_in(folder: Folder) -> ImportedTrips:
         return ImportedTrips(
             read_parquet(root.spark, [(folder / "trips").path], TRIPS),
-            read_parquet(root.spark, [(folder / "refused").path], refused.schema),
+            read_parquet(root.spark, [(folder / "refused").path], refused_schema),
         )
 
-    with Versions(root).publishing() as (staged, published):
+    with (
+        workspace(root.spark, "typed-lines") as scratch,
+        Versions(root).publishing() as (staged, published),
+    ):
+        judged = _with_repeated_keys(typed, scratch)
+        trips = judged.where(F.isnull("reject_reason")).select(TRIPS.names)
         trips.write.parquet((staged / "trips").path)
-        refused.write.parquet((staged / "refused").path)
+        _refused(judged, lines).write.parquet((staged / "refused").path)
         written = stored_in(staged)
         if written.trips.count() + written.refused.count() != (read["lines"] or 0):
             raise RuntimeError("the loaded and the refused lines do not add up to all data lines")
@@ -141,10 +146,22 @@ def _as_exported(field: StructField) -> Column:
     return F.when(value != "", value) if isinstance(field.dataType, StringType) else value
 
 
-def _with_repeated_keys(typed: DataFrame) -> DataFrame:
-    """Refuse as ``duplicate_key`` each good line whose id is on an earlier good line."""
-    typed = pin(typed)
-    place = F.struct("file_id", "line_no")
+def _refused(judged: DataFrame, lines: DataFrame) -> DataFrame:
+    """The refused lines with their text. The source is read again only if some key repeats."""
+    fault, is_repeat = ["reject_reason", "bad_column"], F.col("reject_reason") == "duplicate_key"
+    bad = judged.where(F.isnotnull("line_text")).select(*lines.columns, *fault)
+    repeats = Lookup(judged.where(is_repeat).select(*_PLACE, *fault), _PLACE)
+    return bad.unionByName(repeats.attach(lines)) if repeats.row_count else bad
+
+
+def _with_repeated_keys(typed: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """Refuse as ``duplicate_key`` each good line whose id is on an earlier good line.
+
+    The lines are parsed once and stored by column. Only those that do not fit keep their text.
+    """
+    bad_text = F.when(F.isnotnull("reject_reason"), F.col("line_text"))
+    typed = pin_as_table(typed.withColumn("line_text", bad_text), scratch)
+    place = F.struct(*_PLACE)
     first_places = (
         typed.where(F.isnull("reject_reason"))
         .groupBy("trip_id")
