@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ _SALT = "_salt"
 _WORD_BYTES = 8
 # A key is hot above this share of the rows, so there are at most 2,000 hot keys.
 _HOT_SHARE = 0.0005
+# A row of the Bloom filter is a block of 64 bits, of which each of its keys sets three. With more
+# keys than this to a block, nearly half of all other keys would pass it too.
+_BLOCK_ROW_BYTES, _MAX_KEYS_PER_BLOCK = 3 * _WORD_BYTES, 32
 
 
 class Lookup:
@@ -24,6 +28,9 @@ class Lookup:
     It is broadcast if its measured size is within the limit. Otherwise both sides are shuffled,
     and the rows of each hot key are dealt over all tasks, which each get a copy of that key's
     lookup rows. Null matches null, as it does in ``groupBy``.
+
+    Where only matches are wanted, a Bloom filter within the same limit first keeps most other rows
+    out of the shuffle. At the default limit it serves up to about 90 million keys.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -33,6 +40,7 @@ class Lookup:
         self.row_count = figures["rows"] or 0
         limit = settings.BROADCAST_MAX_BYTES.of(table.sparkSession)
         self.is_broadcast = (figures["size"] or 0) <= limit
+        self._blocks = min(limit // _BLOCK_ROW_BYTES, self.row_count)
 
     def attach(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """The rows with the lookup's other columns added."""
@@ -50,6 +58,9 @@ class Lookup:
         if self.is_broadcast:
             table, keys = F.broadcast(self.table), self.keys
         else:
+            fits_filter = 0 < self.row_count <= self._blocks * _MAX_KEYS_PER_BLOCK
+            if fits_filter and how in ("inner", "left_semi"):
+                rows = self._possible_matches(rows)
             rows, table = self._salted(rows)
             keys = [*self.keys, _SALT]
         theirs = {key: f"_lookup_{key}" for key in keys}
@@ -57,9 +68,30 @@ class Lookup:
         joined = rows.join(table.withColumnsRenamed(theirs), same_key, how)
         return joined.drop(_SALT, *theirs.values())
 
-    def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _key_hash(self) -> Column:
         types = {field.name: field.dataType for field in self.table.schema}
-        key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in self.keys])
+        return F.xxhash64(*[F.col(key).cast(types[key]) for key in self.keys])
+
+    def _block_and_bits(self) -> tuple[Column, Column]:
+        """A key's place in the Bloom filter. Each shift uses six bits of the hash."""
+        key_hash, one = self._key_hash(), F.lit(1).cast("long")
+        places = [F.shiftright(key_hash, start).cast("int") for start in (46, 52, 58)]
+        bits = [F.call_function("shiftleft", one, place) for place in places]
+        return F.pmod(key_hash, self._blocks), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    @cached_property
+    def _bloom_filter(self) -> DataFrame:
+        block, bits = self._block_and_bits()
+        return pin(self.table.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits")))
+
+    def _possible_matches(self, rows: DataFrame) -> DataFrame:
+        block, bits = self._block_and_bits()
+        may_match = [block == F.col("_block"), bits.bitwiseAND(F.bitwise_not("_bits")) == 0]
+        # Spark would push a semi-join below the making of the key, and make it anew for each bit.
+        return rows.join(F.broadcast(self._bloom_filter), may_match).drop("_block", "_bits")
+
+    def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        key_hash = self._key_hash()
         hot = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
         tasks = settings.parallelism(rows.sparkSession)
         salts = F.when(key_hash.isin(hot), tasks).otherwise(1)

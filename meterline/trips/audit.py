@@ -55,9 +55,9 @@ def rule_violations(trips: DataFrame) -> DataFrame:
 def duplicates(trips: DataFrame) -> DataFrame:
     """The trips that equal one with a lower id in all other columns, with that original.
 
-    Repeats are found by shuffling an eight-byte fingerprint of each trip. Whole trips are shuffled
-    only if too many fingerprints repeat to broadcast them. Trips that share a fingerprint are then
-    compared by their values, so a collision cannot make a false copy.
+    Repeats are found by shuffling an eight-byte fingerprint of each trip. All trips are shuffled
+    whole only if too many fingerprints repeat for even a Bloom filter. Trips that share one are
+    then compared by their values, so a collision cannot make a false copy.
     """
     values = TRIP_VALUES.names
     marked = trips.withColumn("fingerprint", F.xxhash64(*values))

@@ -122,6 +122,23 @@ def test_a_large_lookup_spreads_a_hot_key(spark, one_hot_key):
     assert largest_share(joined) < 0.3
 
 
+def test_a_large_lookup_shuffles_few_rows_that_do_not_match(spark, configure, monkeypatch):
+    configure(settings.BROADCAST_MAX_BYTES, 2_400)
+    rows = spark.range(20_000).withColumn("key", F.nullif("id", F.lit(0)).cast("int"))
+    wanted = rows.where("id % 50 = 0")
+    lookup, shuffled = Lookup(wanted.select(F.col("key").cast("long")), ["key"]), []
+
+    def counting(passed):
+        shuffled.append(passed.count())
+        return Lookup._salted(lookup, passed)
+
+    monkeypatch.setattr(lookup, "_salted", counting)
+    assert_same_rows(lookup.matching(rows), wanted)
+    assert_same_rows(lookup.attach(lookup.attach(rows)), wanted)
+    assert 400 <= max(shuffled) < 1_000
+    assert lookup.not_matching(rows).count() == 19_600
+
+
 @pytest.mark.parametrize("threshold", [1000, -1])
 def test_first_per_group_with_and_without_sparks_group_limit(spark, configure, threshold):
     configure("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
