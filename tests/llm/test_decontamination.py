@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from meterline import settings
 from meterline.llm import queries, sql
 from meterline.llm.decontamination import Matching, drop_contaminated, with_contamination
 from tests.llm.corpus import (
@@ -93,3 +94,11 @@ def test_the_filter_keeps_clean_rows_with_all_their_columns(spark):
     kept = drop_contaminated(docs, frame(spark, ITEMS, [(7, item)]))
     assert kept.columns == docs.columns
     assert column(kept, "text") == [prose(2), None, prose(3), prose(2)]
+
+
+def test_a_benchmark_that_fits_only_a_bloom_filter_loses_no_hit(spark, tmp_path, configure):
+    configure(settings.BROADCAST_MAX_BYTES, 1_200)
+    items = [prose(100 + n, 60) for n in range(5)]
+    texts = [*ODD_TEXTS, *map(prose, range(10)), *[f"{prose(20)} {item}" for item in items[:3]]]
+    data_dir = write_corpus(tmp_path, documents=numbered(texts), benchmark=list(enumerate(items)))
+    assert_matches_the_definition(spark, data_dir)
