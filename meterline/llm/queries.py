@@ -62,7 +62,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    return with_secret_spans(docs, SecretTagger.fit(planted_examples(docs))).select(
+    tagger = SecretTagger.fit(planted_examples(docs))
+    return with_secret_spans(docs, tagger, whole_matches=True).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(joined(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -91,7 +91,9 @@ class SecretTagger(NamedTuple):
         return zip(numbers.tolist(), starts.tolist(), ends.tolist())
 
 
-def with_secret_spans(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
+def with_secret_spans(
+    docs: DataFrame, tagger: SecretTagger, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     The patterns find values of 8 or more characters that are assigned to a name such as
@@ -100,13 +102,16 @@ def with_secret_spans(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     none of them. Spans count code points from 0, exclude their end, and are ordered by start and
     then by kind as named here.
 
+    An ``assign`` span is the value alone, which is what a mask should cover. With ``whole_matches``
+    it is all that the pattern matched, from the name to the end of the value.
+
     This takes one scan and no shuffle. A null or empty text has no secrets, equal texts get equal
     spans, no rows give no rows, and the result replaces an input column of its name.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
         parts = by_size([pa.record_batch({"text": texts})], "text", _TEXT_BYTES_AT_ONCE)
-        found = (_spans(part["text"].to_pylist(), tagger) for part in parts)
+        found = (_spans(part["text"].to_pylist(), tagger, whole_matches) for part in parts)
         return pa.array([spans for part in found for spans in part], _SPANS)
 
     ask_for_small_batches(docs.sparkSession)
@@ -131,13 +136,16 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     return F.aggregate(secrets, nothing, cover, finish)
 
 
-def _spans(texts: list[str], tagger: SecretTagger) -> list[list[tuple[str, int, int]]]:
+def _spans(
+    texts: list[str], tagger: SecretTagger, whole_matches: bool
+) -> list[list[tuple[str, int, int]]]:
     matched: list[list[tuple[str, int, int]]] = [[] for _ in texts]
     for kind, (pattern, min_length) in _PATTERNS.items():
         finder = re.compile(pattern)
+        reported = 0 if whole_matches else finder.groups
         for spans, text in zip(matched, texts):
-            places = (match.span(finder.groups) for match in finder.finditer(text))
-            spans += [(kind, start, end) for start, end in places if end - start >= min_length]
+            found = (m for m in finder.finditer(text) if len(m[finder.groups]) >= min_length)
+            spans += [(kind, *match.span(reported)) for match in found]
     for number, start, end in tagger.find(texts):
         matched[number].append((TAGGED, start, end))
     return [list(_without_covered_tags(spans)) for spans in matched]

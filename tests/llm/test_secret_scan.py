@@ -28,7 +28,7 @@ def pattern_spans(text):
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     assigned = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
-    found = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 8]
+    found = [("assign", *m.span()) for m in assigned if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return ["{}:{}:{}".format(*span) for span in sorted(found, key=lambda span: span[1])]
@@ -51,6 +51,14 @@ def test_pattern_spans_follow_their_definition_and_always_stay(spark, tmp_path):
     assert_same_rows([row[:-1] for row in findings], expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    text = f'\N{TAXI} Token = "{HEX}" passwd=1234567 api_key:AKIA{"X" * 12}'
+    folder = write_corpus(tmp_path, documents=[(1, text)])
+    spans = "assign:2:43,hex:11:43,assign:60:84,access:68:84"
+    (found,) = tuples(queries.secret_findings(spark, folder))
+    assert found[1:5] == (2, 1, 1, hashlib.sha256(spans.encode()).hexdigest())
+
+
 def test_held_out_secrets_are_tagged_exactly(tagger):
     examples = plant([prose(seed, 50) for seed in range(500, 600)], 800, seed=1)
     found = set(tagger.find([example.text for example in examples]))
