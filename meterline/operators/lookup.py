@@ -41,6 +41,7 @@ class Lookup:
         limit = settings.BROADCAST_MAX_BYTES.of(table.sparkSession)
         self.is_broadcast = (figures["size"] or 0) <= limit
         self._blocks = min(limit // _BLOCK_ROW_BYTES, self.row_count)
+        self._fits_filter = 0 < self.row_count <= self._blocks * _MAX_KEYS_PER_BLOCK
 
     def attach(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """The rows with the lookup's other columns added."""
@@ -54,12 +55,23 @@ class Lookup:
         """The rows whose key is not in the lookup."""
         return self._join(rows, "left_anti") if self.row_count else rows
 
+    def not_matching_in_place(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+        """``not_matching`` in two parts: the rows that need no shuffle, and those that do.
+
+        The first stay in their tasks and in their order. A part that cannot have rows is None.
+        """
+        if self.is_broadcast:
+            return self.not_matching(rows), None
+        if not self._fits_filter:
+            return None, self.not_matching(rows)
+        certain = rows.join(F.broadcast(self._bloom_filter), self._may_match(), "left_anti")
+        return certain, self.not_matching(self._possible_matches(rows))
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self.is_broadcast:
             table, keys = F.broadcast(self.table), self.keys
         else:
-            fits_filter = 0 < self.row_count <= self._blocks * _MAX_KEYS_PER_BLOCK
-            if fits_filter and how in ("inner", "left_semi"):
+            if self._fits_filter and how in ("inner", "left_semi"):
                 rows = self._possible_matches(rows)
             rows, table = self._salted(rows)
             keys = [*self.keys, _SALT]
@@ -84,11 +96,13 @@ class Lookup:
         block, bits = self._block_and_bits()
         return pin(self.table.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits")))
 
-    def _possible_matches(self, rows: DataFrame) -> DataFrame:
+    def _may_match(self) -> list[Column]:
         block, bits = self._block_and_bits()
-        may_match = [block == F.col("_block"), bits.bitwiseAND(F.bitwise_not("_bits")) == 0]
+        return [block == F.col("_block"), bits.bitwiseAND(F.bitwise_not("_bits")) == 0]
+
+    def _possible_matches(self, rows: DataFrame) -> DataFrame:
         # Spark would push a semi-join below the making of the key, and make it anew for each bit.
-        return rows.join(F.broadcast(self._bloom_filter), may_match).drop("_block", "_bits")
+        return rows.join(F.broadcast(self._bloom_filter), self._may_match()).drop("_block", "_bits")
 
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         key_hash = self._key_hash()

@@ -13,7 +13,7 @@ is read twice, for the sample and for the shuffle, so pin it first if it is cost
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterline import settings
 from meterline.operators.borders import Borders
+from meterline.operators.shaping import reads_little
 
 Order = Sequence[Column | str]
 
@@ -53,13 +54,15 @@ class Slices:
     count: int
 
     @classmethod
-    def cut(cls, rows: DataFrame, order: Order) -> Slices:
+    def cut(
+        cls, rows: DataFrame, order: Order, tasks_for: Callable[[int], int] | None = None
+    ) -> Slices:
         """Sample the rows in one scan, and cut them into as many slices as their number needs."""
         spark, key = rows.sparkSession, sort_key(order)
         for_all_cores = _SAMPLES_PER_SLICE * settings.parallelism(spark)
         borders = Borders.evenly(
             rows.select(key),
-            lambda row_count: settings.sort_tasks_for(spark, row_count),
+            tasks_for or (lambda row_count: settings.sort_tasks_for(spark, row_count)),
             rate=min(1.0, _SAMPLES_PER_SLICE / settings.TASK_MIN_ROWS.of(spark)),
             max_samples=min(max(for_all_cores, _MIN_SAMPLES), _MAX_SAMPLES),
         )
@@ -87,9 +90,7 @@ def numbered_report(rows: DataFrame, name: str, order: Order) -> DataFrame:
     They cannot outgrow those tables, so if the tables' files are small, no sample is needed to
     know that one task can number them.
     """
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    if stored > settings.SMALL_TABLE_MAX_BYTES.of(rows.sparkSession):
+    if not reads_little(rows):
         return with_position(rows, name, order)
     in_order = rows.repartition(1).sortWithinPartitions(*order)
     return in_order.withColumn(name, F.monotonically_increasing_id() + 1)

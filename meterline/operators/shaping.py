@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline import settings
+
 # By default Spark's JSON keeps only the milliseconds of a time.
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -19,6 +21,13 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
     return spark.tvf.inline(F.array(*[F.struct(*map(F.lit, row)).cast(row_type) for row in rows]))
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether the tables that the rows come from are small on storage. This runs no job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    return stored <= settings.SMALL_TABLE_MAX_BYTES.of(rows.sparkSession)
+
+
 def row_digest(names: Sequence[str]) -> Column:
     """A SHA-256 that is equal for two rows just if the named columns are identical."""
     return F.unhex(F.sha2(F.to_json(F.struct(*names), EXACT_JSON), 256))

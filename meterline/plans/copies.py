@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from meterline.functions.clock import TimeRange
 from meterline.plans.layouts import LAYOUTS, ArrangedCopy
 from meterline.reports import listings
+from meterline.sources.scratch import pin_as_table, workspace
+from meterline.sources.table import Manifest
 from meterline.trips.store import TripStore
 
 
@@ -51,9 +53,18 @@ class StoreCopies:
         return LAYOUTS[layout](table.spark, f"{self.store.path}/copies/{layout}", table)
 
     def refresh(self) -> None:
-        """Bring every existing copy up to date with the table."""
-        for layout in LAYOUTS:
-            self[layout].refresh()
+        """Bring every existing copy up to date with the table, whose changes are found once."""
+        table, found = self.store.table, {}
+        with workspace(table.spark, "refresh") as work:
+
+            def changes(then: Manifest, now: Manifest) -> DataFrame:
+                versions = then.version, now.version
+                if versions not in found:
+                    found[versions] = pin_as_table(table.changes(then, now, ["trip_id"]), work)
+                return found[versions]
+
+            for layout in LAYOUTS:
+                self[layout].refresh(changes)
 
     def serving(self, layout: str) -> ArrangedCopy | PlainTable:
         """What a query that suits this layout reads at present."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +18,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from meterline.functions.clock import TimeRange, day_of, month_of
 from meterline.operators.lookup import Lookup
-from meterline.operators.ordering import with_position
-from meterline.operators.shaping import row_digest
+from meterline.operators.ordering import descending, with_position
 from meterline.reports import listings
 from meterline.schemas import TRIPS, conform
 from meterline.sources.table import Load, Manifest, Table
@@ -49,7 +48,7 @@ class ArrangedCopy(ABC):
 
     @abstractmethod
     def _order(self) -> list[Column]:
-        """The order of the rows within a folder."""
+        """The ascending keys that order the rows within a folder."""
 
     def _part(self) -> Column | None:
         """The number that names a row's folder."""
@@ -95,21 +94,18 @@ class ArrangedCopy(ABC):
             raise ValueError("a copy of a table gets new trips from that table, by refresh()")
         self.table.append(self._stored(trips), load, base=self._current())
 
-    def refresh(self) -> None:
+    def refresh(self, changes: Callable[[Manifest, Manifest], DataFrame] | None = None) -> None:
         """Follow what was inserted into or corrected in the source since the copy last did.
 
         Only the source's files that came or went are compared, and only the copy's files that hold
         a corrected trip are rewritten. It is one commit, so a stopped call can simply be repeated.
+        Copies can share the comparison: ``changes`` then gives its result for two source states.
         """
         base = self.table.manifest()
         if not base.notes.get(self._in_use) or self._is_current(base):
             return
         then, now = self.source.manifest(base.notes[_SOURCE_VERSION]), self.source.manifest()
-        came, went = (
-            self.source.scan(paths).withColumn("digest", row_digest(TRIPS.names))
-            for paths in (now.paths_after(then.version), self.source.without(then.paths, now.paths))
-        )
-        changed = came.join(went.select("digest"), "digest", "left_anti")
+        changed = changes(then, now) if changes else self.source.changes(then, now, ["trip_id"])
         notes = {_SOURCE_VERSION: now.version}
         self.table.merge(self._stored(changed), ["trip_id"], notes=notes, base=base)
 
@@ -158,7 +154,7 @@ class ByZoneAndFare(ArrangedCopy):
         return F.coalesce(F.crc32("pickup_zone") % self.ZONE_GROUPS, F.lit(0))
 
     def _order(self) -> list[Column]:
-        return [F.col("pickup_zone"), F.desc_nulls_first("fare_amount")]
+        return [F.col("pickup_zone"), descending("fare_amount")]
 
     def picked_up_at(self, zone: str) -> DataFrame:
         group = self._read([zlib.crc32(zone.encode()) % self.ZONE_GROUPS])
@@ -172,7 +168,7 @@ class ByZoneAndFare(ArrangedCopy):
         """
         state, zone, order = self._current(), "pickup_zone", listings.fare_order()
         trips = self.table.scan(state.paths)
-        if not state.paths or state.paths != state.paths_after(state.version - 1):
+        if not state.paths or not state.is_one_write():
             return with_position(trips, "zone_position", order, within=[zone])
         file, at = F.col("_metadata.file_path"), F.col("_metadata.row_index")
         located = trips.select("*", file.alias("file"), at.alias("at"))

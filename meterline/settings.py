@@ -33,7 +33,8 @@ class Limit:
 
 # Fewer rows than this are not worth a task of their own.
 TASK_MIN_ROWS = Limit("spark.meterline.task.minRows", 50_000)
-# A report on tables of at most this size on storage is numbered by one task.
+# A report on tables of at most this size on storage is numbered by one task, and a write or merge
+# shuffles them as plain rows.
 SMALL_TABLE_MAX_BYTES = Limit("spark.meterline.smallTable.maxBytes", 32 * _MIB)
 # The most rows that one task is meant to sort, write or hold as a group.
 TASK_MAX_ROWS = Limit("spark.meterline.task.maxRows", 2_000_000)

@@ -8,7 +8,8 @@ lists the paths in force and the loads applied so far. One writer works on a tab
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -17,20 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline import settings
+from meterline.operators.blocks import partitioned_by_range
 from meterline.operators.lookup import Lookup
-from meterline.operators.shaping import row_digest
+from meterline.operators.ordering import Order
+from meterline.operators.shaping import reads_little, row_digest
 from meterline.schemas import conform
 from meterline.sources.datasets import read_parquet
 from meterline.sources.folders import Folder, Versions
-from meterline.sources.scratch import pin
+from meterline.sources.scratch import pin_as_table, workspace
 
 # Numbers that are committed together with the rows, or a function to ask once those are written.
 Notes = Mapping[str, int] | Callable[[], Mapping[str, int]] | None
 
 _MANIFEST = "_manifest.json"
 _PART = "part"
+# A part's folder has this name instead if its rows were only carried over from replaced files.
+_KEPT = "kept"
+_FOLDERS = "*=*"
 # A row group is the unit that a scan skips or hands to a task, so a table keeps them small.
 _ROW_GROUP_ROWS = 150_000
+_SPLIT_BYTES, _OPEN_COST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+# Rows are many times larger in memory than in files, so a split of Spark's default size would be
+# sorted on disk.
+_SORTED_SPLIT_BYTES = "32m"
 
 
 class Load(NamedTuple):
@@ -64,6 +74,10 @@ class Manifest:
         """The paths in force that hold the given parts."""
         return [path for path in self.paths if int(path.split("/")[1].split("=")[1]) in parts]
 
+    def is_one_write(self) -> bool:
+        """Whether all rows were sorted and written together, so that no two files overlap."""
+        return self.paths == self.paths_after(self.version - 1) and not _kept(self.paths)
+
 
 class Table:
     """Rows under a declared schema, in files of bounded size that are sorted by ``order``.
@@ -78,7 +92,7 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        order: Sequence[Column | str],
+        order: Order,
         part: Column | None = None,
         file_rows: int | None = None,
     ) -> None:
@@ -144,21 +158,53 @@ class Table:
         The changes take their place. With ``combine``, its result does: it is given the changes
         together with the stored rows of the same keys. New keys are simply appended, and a merge
         that would leave all rows as they are rewrites nothing.
+
+        If the touched files are small in all, they are sorted anew with the changes. Otherwise each
+        is copied without its replaced rows, which takes no shuffle, and the changes get sorted
+        files of their own.
         """
         base = base or self.manifest()
         if base.has(load):
             return
-        changes = pin(conform(changes, self.schema))
-        changed = Lookup(changes.select(*keys).distinct(), keys)
-        touched = self._files_holding(changed, base)
-        stored = self.scan(touched)
-        if combine:
-            changes = conform(combine(changed.matching(stored).union(changes)), self.schema)
-        if not changed.row_count or (touched and _are_equal(changed.matching(stored), changes)):
-            self._commit(base, None, (), load, notes)
-        else:
-            rows = changed.not_matching(stored).union(changes)
-            self._commit(base, self._arranged(rows), touched, load, notes)
+        with workspace(self.spark, "merge") as work:
+            changes = pin_as_table(conform(changes, self.schema), work)
+            changed = _keys_of(changes, keys)
+            touched = self._files_holding(changed, base)
+            stored = self.scan(touched)
+            in_place = bool(touched) and not reads_little(stored)
+            if in_place:
+                # Without the new keys, the lookup is more often small enough to broadcast.
+                changed = _keys_of(changed.matching(stored.select(*keys)), keys)
+            if combine:
+                changes = conform(combine(changed.matching(stored).union(changes)), self.schema)
+            if not changed.row_count or (touched and _are_equal(changed.matching(stored), changes)):
+                self._commit(base, None, (), load, notes)
+                return
+            if in_place:
+                kept, moved = changed.not_matching_in_place(stored)
+            else:
+                kept, moved = None, changed.not_matching(stored) if touched else None
+            rows = changes if moved is None else moved.union(changes)
+            self._commit(base, self._arranged(rows), touched, load, notes, kept)
+
+    def changes(self, then: Manifest, now: Manifest, keys: Sequence[str]) -> DataFrame:
+        """The rows of a later state that an earlier one did not hold. ``keys`` are the merges'.
+
+        Only files that came or went are read, and rows that were just carried over are passed by.
+        """
+        written = now.paths_after(then.version)
+        kept = _kept(written)
+        came = self.scan(self.without(written, kept))
+        went = self.scan(self.without(then.paths, now.paths))
+        if kept:
+            # A row that came after the earlier state may since have been carried over as well.
+            between = self._folders(range(then.version + 1, now.version), f"{_PART}=*")
+            if passing := self.without(between, now.paths):
+                came = came.union(_keys_of(self.scan(passing), keys).matching(self.scan(kept)))
+            went = _keys_of(came, keys).matching(went)
+        digest = row_digest(self.schema.names).alias("_digest")
+        known = Lookup(went.select(digest), ["_digest"])
+        return known.not_matching(came.select("*", digest)).drop("_digest")
 
     def compact(self, after_version: int = 0) -> None:
         """Rewrite the small files that were added since a version into few sorted ones."""
@@ -169,11 +215,7 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """The files that later writes have replaced. They can go once no reader is on them."""
-        folders = [
-            f"{version}/{part}"
-            for version in self.root.names(Versions.PATTERN)
-            for part in (self.root / version).names(f"{_PART}=*")
-        ]
+        folders = self._folders(int(name[1:]) for name in self.root.names(Versions.PATTERN))
         return [(self.root / path).path for path in self.without(folders, self.manifest().paths)]
 
     def without(self, paths: Sequence[str], removed: Collection[str]) -> list[str]:
@@ -187,6 +229,13 @@ class Table:
             if entry not in removed
         ]
 
+    def _folders(self, versions: Iterable[int], pattern: str = _FOLDERS) -> list[str]:
+        return [
+            f"{version.name}/{part}"
+            for version in map(self._versions.folder, versions)
+            for part in version.names(pattern)
+        ]
+
     def _files_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in (self.root / folder).names("*.parquet")]
 
@@ -207,10 +256,24 @@ class Table:
         rows = conform(rows, self.schema)
         if self._part is not None:
             rows = rows.withColumn(_PART, self._part)
-        if shuffle:
+        if shuffle and reads_little(rows):
             rows = rows.repartitionByRange(*self._order)
+        elif shuffle:
+            rows = partitioned_by_range(rows, self._order)
         return rows.sortWithinPartitions(*self._order)
 
+    def _write(self, rows: DataFrame, staged: Folder, kind: str) -> None:
+        file_rows = self._file_rows or settings.TABLE_FILE_MAX_ROWS.of(self.spark)
+        if self._part is not None:
+            rows = rows.withColumnRenamed(_PART, kind)
+        writer = rows.write.option("maxRecordsPerFile", file_rows)
+        writer = writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+        writer = writer.option("compression", "zstd").option("parquet.writer.version", "v2")
+        if self._part is None:
+            writer.parquet((staged / f"{kind}=0").path)
+        else:
+            writer.mode("append").partitionBy(kind).parquet(staged.path)
+
     def _commit(
         self,
         base: Manifest,
@@ -218,17 +281,18 @@ class Table:
         replaced: Collection[str],
         load: Load | None,
         notes: Notes,
+        kept: DataFrame | None = None,
     ) -> None:
         staged, target = self.root.new_staging(), self._versions.folder(base.version + 1)
+        split_bytes = self.spark.conf.get(_SPLIT_BYTES, None) or _SORTED_SPLIT_BYTES
         if rows is not None:
-            file_rows = self._file_rows or settings.TABLE_FILE_MAX_ROWS.of(self.spark)
-            writer = rows.write.option("maxRecordsPerFile", file_rows)
-            writer = writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
-            if self._part is None:
-                writer.parquet((staged / f"{_PART}=0").path)
-            else:
-                writer.partitionBy(_PART).parquet(staged.path)
-        written = [f"{target.name}/{part}" for part in staged.names(f"{_PART}=*")]
+            with _setting(rows.sparkSession, _SPLIT_BYTES, split_bytes):
+                self._write(rows, staged, _PART)
+        if kept is not None:
+            # Each file gets its own task. Files packed together would merge their distant ranges.
+            with _setting(self.spark, _OPEN_COST, self.spark.conf.get(_SPLIT_BYTES)):
+                self._write(self._arranged(kept, shuffle=False), staged, _KEPT)
+        written = [f"{target.name}/{part}" for part in staged.names(_FOLDERS)]
         state = {
             "paths": self.without(base.paths, replaced) + written,
             "loads": {**base.loads, **({load.source: load.number} if load else {})},
@@ -239,8 +303,32 @@ class Table:
             staged.publish_as(target)
 
 
+def _kept(paths: Iterable[str]) -> list[str]:
+    return [path for path in paths if path.split("/")[1].startswith(_KEPT)]
+
+
+def _keys_of(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    return Lookup(rows.select(*keys).distinct(), keys)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
 def _are_equal(rows: DataFrame, others: DataFrame) -> bool:
-    """Whether two tables hold the same rows equally often."""
+    """Whether two tables hold the same rows equally often. Unequal checksums save the shuffle."""
     digest = row_digest(rows.columns).alias("digest")
     signed = rows.select(digest, F.lit(1).alias("sign")).union(others.select(digest, F.lit(-1)))
+    if signed.agg(F.sum(F.crc32("digest").cast("decimal(20, 0)") * F.col("sign"))).first()[0]:
+        return False
     return signed.groupBy("digest").agg(F.sum("sign").alias("net")).where("net != 0").isEmpty()

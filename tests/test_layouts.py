@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from meterline import settings
 from meterline.functions.clock import TimeRange, wall_clock
+from meterline.operators import blocks
+from meterline.operators.ordering import with_position
 from meterline.plans.copies import PlainTable, StoreCopies
 from meterline.plans.layouts import LAYOUTS, ByTime, ByTotal, CopyNotCurrent
 from meterline.plans.tuning import LayoutChangedResult, compare_layouts
@@ -159,6 +162,66 @@ def test_copies_follow_corrections_and_are_never_served_stale(spark, tmp_path):
     assert rows_scanned(copies.picked_up_at("")) == 1
 
 
+def test_correcting_a_large_store_shuffles_only_the_corrections(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure(settings.SMALL_TABLE_MAX_BYTES, 1)
+    configure(settings.TABLE_FILE_MAX_ROWS, 400)
+    store = TripStore(spark, str(tmp_path)).create(random_trips(spark, 4_000), ids_are_unique=True)
+    copies = StoreCopies(store)
+    assert all(copies[layout].create() for layout in LAYOUTS)
+    write, shuffled = DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        if re.search(r"\bExchange", plan_of(writer._df)):
+            shuffled.append(writer._df.count())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    store.upsert(frame(spark, TRIP_FEED, [message(n, n) for n in range(1, 4_000, 100)]))
+    copies.refresh()
+    assert max(shuffled) == 40
+    for layout in LAYOUTS:
+        assert_same_rows(copies[layout].trips(), store.read())
+    assert rows_scanned(copies.with_total_between(Decimal(100), Decimal(105))) < 900
+
+
+@pytest.mark.parametrize("broadcast_bytes", [settings.BROADCAST_MAX_BYTES.default, 48])
+def test_a_large_copy_follows_several_merges_at_once(spark, tmp_path, configure, broadcast_bytes):
+    def correct(fares):
+        feed = [message(n, n, fare_amount=str(fare)) for n, fare in fares.items()]
+        store.upsert(frame(spark, TRIP_FEED, feed))
+
+    configure(settings.SMALL_TABLE_MAX_BYTES, 1)
+    configure(settings.BROADCAST_MAX_BYTES, broadcast_bytes)
+    rows = frame(spark, TRIPS, [trip(n, fare_amount=str(n)) for n in range(200)])
+    store = TripStore(spark, str(tmp_path)).create(rows.coalesce(1), ids_are_unique=True)
+    copy, first = StoreCopies(store)["by_zone_fare"], store.table.manifest()
+    copy.create()
+    correct({n: 150 - n for n in range(30)})
+    correct({0: 0, 1: 7, 50: 50, 200: 9})
+
+    changes = store.table.changes(first, store.table.manifest(), ["trip_id"])
+    assert sorted(column(changes, "trip_id")) == [*range(1, 30), 200]
+    copy.refresh()
+    fares = {n: 150 - n if 0 < n < 30 else n for n in range(200)} | {1: 7, 200: 9}
+    expected = frame(spark, TRIPS, [trip(n, fare_amount=str(fare)) for n, fare in fares.items()])
+    places = with_position(expected, "zone_position", listings.fare_order(), ["pickup_zone"])
+    assert_same_rows(copy.with_zone_positions(), places)
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_rows_shuffled_in_blocks_arrive_unchanged(spark, odd_dir, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    monkeypatch.setattr(blocks, "_HELD_BYTES", 1)
+    # These bytes are made up for the test, and are no valid UTF-8.
+    garbled = F.concat("payment_type", F.unhex(F.lit("FF00C3")).cast("string"))
+    trips = read_table(spark, odd_dir, "trips").withColumn("garbled", garbled)
+    moved = blocks.partitioned_by_range(trips, ["total_amount", "trip_id"])
+    assert "MapInArrow" in plan_of(moved)
+    assert_same_rows(*[rows.withColumn("garbled", F.hex("garbled")) for rows in (moved, trips)])
+
+
 def test_the_tuning_report_times_the_sorts_on_every_layout(spark, monkeypatch):
     save, plans = DataFrameWriter.save, []
 
